@@ -15,9 +15,8 @@ from cabtally.periods import Period
 from cabtally.plans import report_runs, saved_counts
 from cabtally.plans.reports import distance_report, duration_report, location_report, weekday_report
 from cabtally.sinks.folders import write_table
-from cabtally.sources.count_lines import folder_name
 from cabtally.sources.tables import open_trips
-from cabtally.sources.text_files import read_lines
+from cabtally.sources.text_files import folder_name, read_lines
 
 commands = Commands()
 

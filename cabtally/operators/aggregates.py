@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,22 @@ from cabtally.functions.places import GRID_KEYS, Grid, has_known_point
 
 @dataclass(frozen=True)
 class Summary:
-    """A grouping, its aggregates and a last step over the groups.
+    """A grouping and its aggregates, with the rows that are `wanted` and a last step over the groups.
 
-    Keeping the three apart lets a reader of raw lines add grouping keys of its own, so that one
-    scan yields both the summary and the lines it could not read.
+    Keeping these apart lets a reader of raw lines add grouping keys of its own, so that one scan
+    yields both the summary and the lines it could not read.
     """
 
-    keys: Sequence[Column]
+    keys: Sequence[Column | str]
     aggregates: Sequence[Column]
+    wanted: Column = field(default_factory=lambda: F.lit(True))
     finish: Callable[[DataFrame], DataFrame] = lambda groups: groups
 
     def of(self, rows: DataFrame) -> DataFrame:
-        return self.finish(rows.groupBy(*self.keys).agg(*self.aggregates))
+        return self.finish(rows.where(self.wanted).groupBy(*self.keys).agg(*self.aggregates))
+
+    def where(self, condition: Column) -> Summary:
+        return replace(self, wanted=condition & self.wanted)
 
 
 def row_count(name: str = "pickups") -> Column:
@@ -45,7 +50,7 @@ def labelled_mean(label: str, value: Column) -> Summary:
     return Summary(
         [F.lit(label).alias("metric")],
         [F.avg(value).alias("value")],
-        lambda means: means.dropna(subset="value"),
+        finish=lambda means: means.dropna(subset="value"),
     )
 
 
@@ -54,21 +59,16 @@ def count_by_key(key: Column) -> Summary:
     return Summary([key], [row_count()])
 
 
-def count_by_square(grid: Grid) -> Summary:
-    """One row per square of `grid`, with its `pickups`. Unknown points are left out."""
-    return Summary(
-        grid.nullable_keys,
-        [row_count()],
-        lambda counts: counts.dropna(subset=GRID_KEYS).select(grid.label, "pickups"),
-    )
+def count_by_square(grid: Grid, keys: Sequence[Column] = (), aggregates: Sequence[Column] = ()) -> Summary:
+    """One row per `keys` and square, with its `pickups` or other `aggregates`. Unknown points are left out."""
+    finish = partial(label_squares, grid=grid)
+    return Summary([*keys, *grid.keys], aggregates or [row_count()], has_known_point(), finish)
 
 
 def by_square(
-    trips: DataFrame, grid: Grid, keys: Sequence[Column | str] = (), aggregates: Sequence[Column] = ()
+    trips: DataFrame, grid: Grid, keys: Sequence[Column] = (), aggregates: Sequence[Column] = ()
 ) -> DataFrame:
-    """Group trips with a known point by `keys` and square. The default aggregate is `pickups`."""
-    groups = trips.where(has_known_point()).groupBy(*keys, *grid.keys).agg(*(aggregates or [row_count()]))
-    return label_squares(groups, grid)
+    return count_by_square(grid, keys, aggregates).of(trips)
 
 
 def label_squares(rows: DataFrame, grid: Grid) -> DataFrame:

@@ -54,9 +54,12 @@ def frequent_locations(trips: DataFrame, period: Period, share: float = 0.001) -
         .groupBy("merge_group")
         .agg(row_count(), F.expr(f"approx_top_k_accumulate(location, {tracked}) AS sketch"))
     )
-    merged = sketches.selectExpr("sum(pickups) AS total_pickups", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    # With a constant key, no trips give no row. Spark fails on combining no sketches at all.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("pickups").alias("total_pickups"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("location", "estimated_pickups")
-    found = merged.where(F.col("total_pickups") > 0).select(items, "total_pickups")
+    found = merged.select(items, "total_pickups")
     return found.where(F.col("estimated_pickups") >= F.col("total_pickups") * share * 0.75)
 
 

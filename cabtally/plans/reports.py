@@ -57,9 +57,8 @@ class Report:
         if len(outputs) != (1 if self.key is None else 2):
             raise ValueError("a mean report takes one output folder and a count report takes two")
         check_outputs([lines], *outputs, rejected)
-        result, unreadable = summarize_lines(
-            lines, self.summary, self.fields, where=period.holds(), strict=rejected is None
-        )
+        summary = self.summary.where(period.holds())
+        result, unreadable = summarize_lines(lines, summary, self.fields, strict=rejected is None)
         writes = self._writes(result, outputs)
         if rejected is not None:
             writes.append(partial(write_table, unreadable, rejected))

@@ -30,7 +30,8 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     """A session on the same cluster, with a copy of the settings that can be changed freely."""
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
     return sibling
 
 

@@ -81,7 +81,9 @@ class StoredTable:
     ) -> None:
         """Put `rows` in the place of the partitions `replacing`. They may open new ones too."""
         version = self.version + 1
-        folder = f"{self.path}/rows/version={version}"
+        folder, commit_file = (f"{self.path}/{kind}/version={version}" for kind in ("rows", "commits"))
+        if paths.exists(self.spark, commit_file):
+            raise FileExistsError(f"another writer has changed the table under {self.path}")
         placed = rows.select(*self.schema.names, self.partition.alias("part"))
         if self._regroup:
             placed = placed.hint("rebalance", "part")
@@ -102,7 +104,7 @@ class StoredTable:
             "ledger": self._commit["ledger"] if ledger is None else version,
             "properties": self.properties | properties,
         }
-        paths.publish_text(self.spark, f"{self.path}/commits/version={version}", json.dumps(commit))
+        paths.publish_text(self.spark, commit_file, json.dumps(commit))
         self._commit = commit
 
     def merge(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.text import parse_count
@@ -31,14 +31,9 @@ def read_count_table(spark: SparkSession, path: str, key: str) -> DataFrame:
     return parse_count_lines(spark.read.text(path).select(F.col("value").alias("line")), key, strict=True).accepted
 
 
-def folder_name() -> Column:
-    """The name of the folder that holds a line's file, without any `column=` in front."""
-    return F.regexp_extract("file_id", r"([^/=]*)/[^/]*\z", 1)
-
-
 def read_sorted_report(spark: SparkSession, path: str | list[str], key: str) -> DataFrame:
     """The `position`, `pickups` and key of each line of sorted reports, per report `folder`."""
-    lines = number_lines(read_lines(spark, path).withColumn("folder", folder_name()), by=["folder"])
+    lines = number_lines(read_lines(spark, path), per_folder=True)
     return lines.select(
         "folder",
         (F.col("line_no") + 1).alias("position"),

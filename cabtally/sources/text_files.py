@@ -6,9 +6,7 @@ number the rows of a task, so these readers give every block a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.operators.lookups import Lookup
@@ -54,18 +52,24 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_block(reader.text(folder))
 
 
-def number_lines(lines: DataFrame, by: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Replace the block columns of `read_lines` by a `line_no` that runs from 0 in each group.
+def folder_name() -> Column:
+    """The name of the folder that holds a line's file, without any `column=` in front."""
+    parent = F.substring_index(F.substring_index("file_id", "/", -2), "/", 1)
+    return F.substring_index(parent, "=", -1)
+
+
+def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
+    """Replace the block columns of `read_lines` by a `line_no` that runs from 0 in each file.
 
-    A group of several files is numbered in the order of Spark's part files. This costs one more
-    scan, which counts the lines of each block; the lines themselves are not shuffled.
+    With `per_folder` it runs through each `folder`, in the order of Spark's part files. Numbering
+    costs one more scan, which counts the lines of each block; the lines are not shuffled.
     """
-    block = ["file_id", "block_start"]
-    sizes = lines.groupBy(*dict.fromkeys([*by, *block])).count()
-    in_order = Window.partitionBy(*by).orderBy(F.length("file_id"), *block)
-    firsts = sizes.select(*block, (F.sum("count").over(in_order) - F.col("count")).alias("first_line"))
+    block, group = ["file_id", "block_start"], "folder" if per_folder else "file_id"
+    sizes = lines.groupBy(*block).count().withColumn("folder", folder_name())
+    in_order = Window.partitionBy(group).orderBy(F.length("file_id"), *block)
+    firsts = sizes.withColumn("first_line", F.sum("count").over(in_order) - F.col("count"))
     line_no = (F.col("first_line") + F.col("block_line")).alias("line_no")
-    return Lookup(firsts, block).attach(lines).select(*by, line_no, "line")
+    return Lookup(firsts, block).attach(lines).select(group, line_no, "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -79,26 +79,19 @@ def has_fields(fields: Sequence[Field]) -> Column:
 
 
 def summarize_lines(
-    lines: DataFrame,
-    summary: Summary,
-    needed: Sequence[Field],
-    *,
-    optional: Sequence[Field] = (),
-    where: Column | None = None,
-    strict: bool = False,
+    lines: DataFrame, summary: Summary, needed: Sequence[Field], optional: Sequence[Field] = (), strict: bool = False
 ) -> Screened:
-    """Summarize the trips that meet `where`, and find the lines that lack a `needed` field.
+    """Summarize the trips in raw lines, and find the lines that lack a `needed` field.
 
     Both come from one scan: an unreadable line passes through the aggregation as a group of its
-    own. With `strict`, the first such line fails the job, whether or not it would meet `where`.
+    own. With `strict`, the first such line fails the job, even if its trip would not be wanted.
     """
     lines = data_lines(lines)
     readable = has_fields(needed)
     trips = parse_fields(lines, [*needed, *optional])
     if strict:
         trips = fail_unless(trips, readable, f"needs {', '.join(f.name for f in needed)}", lines.columns)
-    if where is not None:
-        trips = trips.where(~readable | where)
+    trips = trips.where(~readable | summary.wanted)
     unreadable = [F.when(~readable, F.col(name)).alias(name) for name in lines.columns]
     groups = materialize(trips.groupBy(*summary.keys, *unreadable).agg(*summary.aggregates))
     return Screened(

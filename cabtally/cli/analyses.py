@@ -12,7 +12,7 @@ from cabtally.models.linear import load_model, save_model
 from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans import demand, distributions, estimates, locations, maps, quality
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import write_parquet, write_table
 from cabtally.sources.tables import open_trips
 
 commands = Commands()
@@ -73,25 +73,25 @@ MODEL = argument("model", "the folder of the saved model")
 def analyse(spark: SparkSession, name: str, trips: str, output: str, period: Period | None) -> None:
     """Run one analysis and write its result as a Parquet table."""
     rows = open_trips(spark, trips)
-    check_outputs([rows], output)
+    check_outputs(rows, output)
     if name in PERIOD_ANALYSES:
-        write_table(PERIOD_ANALYSES[name](rows, period or USUAL_YEAR), output)
+        write_parquet(PERIOD_ANALYSES[name](rows, period or USUAL_YEAR), output)
     else:
-        write_table(WHOLE_TABLE_ANALYSES[name](period.select(rows) if period else rows), output)
+        write_parquet(WHOLE_TABLE_ANALYSES[name](period.select(rows) if period else rows), output)
 
 
 @commands.add(TRIP_TABLE, OUTPUT, period_option("2016"))
 def heat_map(spark: SparkSession, trips: str, output: str, period: Period) -> None:
     """Write map tiles of pickup counts, one subfolder per zoom level."""
-    write_table(maps.heat_map(open_trips(spark, trips), period), output, "tile_size")
+    write_parquet(maps.heat_map(open_trips(spark, trips), period), output, "tile_size")
 
 
 @commands.add(TRIP_TABLE, argument("sketches", "the folder to replace with one sketch per day"), OUTPUT)
 def distinct_locations(spark: SparkSession, trips: str, sketches: str, output: str) -> None:
     """Save daily sketches, and estimate from them the locations served per day, month and year."""
     rows = open_trips(spark, trips)
-    check_outputs([rows], sketches, output)
-    write_table(estimates.distinct_locations(write_table(estimates.daily_location_sketches(rows), sketches)), output)
+    check_outputs(rows, sketches, output)
+    write_parquet(estimates.distinct_locations(write_table(estimates.daily_location_sketches(rows), sketches)), output)
 
 
 @commands.add(
@@ -104,16 +104,16 @@ def distinct_locations(spark: SparkSession, trips: str, sketches: str, output: s
 def sample(spark: SparkSession, trips: str, drawn: str, output: str, period: Period, one_in: int) -> None:
     """Save a repeatable sample of trips, and estimate the weekday totals from it."""
     rows = open_trips(spark, trips)
-    check_outputs([rows], drawn, output)
+    check_outputs(rows, drawn, output)
     saved = write_table(estimates.sample_trips(rows, period, one_in), drawn)
-    write_table(estimates.weekday_estimates(saved, one_in), output)
+    write_parquet(estimates.weekday_estimates(saved, one_in), output)
 
 
 @commands.add(MODEL_KIND, TRIP_TABLE, MODEL, period_option("2016"))
 def train(spark: SparkSession, kind: str, trips: str, model: str, period: Period) -> None:
     """Fit a model to a period's trips and save it."""
     rows = open_trips(spark, trips)
-    check_outputs([rows], model)
+    check_outputs(rows, model)
     fit, _ = MODELS[kind]
     fitted = fit(rows, period)
     if fitted is None:
@@ -125,6 +125,6 @@ def train(spark: SparkSession, kind: str, trips: str, model: str, period: Period
 def predict(spark: SparkSession, kind: str, trips: str, model: str, output: str, period: Period | None) -> None:
     """Apply a saved model to trips."""
     rows = open_trips(spark, trips)
-    check_outputs([rows], model, output)
+    check_outputs(rows, model, output)
     _, apply = MODELS[kind]
-    write_table(apply(load_model(model), period.select(rows) if period else rows), output)
+    write_parquet(apply(load_model(model), period.select(rows) if period else rows), output)

@@ -14,7 +14,7 @@ from cabtally.operators.ordering import COUNT_ORDERS
 from cabtally.periods import Period
 from cabtally.plans import report_runs, saved_counts
 from cabtally.plans.reports import distance_report, duration_report, location_report, weekday_report
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import write_parquet
 from cabtally.sources.tables import open_trips
 from cabtally.sources.text_files import folder_name, read_lines
 
@@ -123,4 +123,4 @@ def merge_counts(spark: SparkSession, tables: list[tuple[str, str]], output: str
 @commands.add(TRIP_TABLE, SAVED, OUTPUT, period_option("2016-01"))
 def location_change(spark: SparkSession, trips: str, saved: str, output: str, period: Period) -> None:
     """Compare a period's pickups per location with saved location counts."""
-    write_table(saved_counts.location_change(open_trips(spark, trips), period, read_lines(spark, saved)), output)
+    write_parquet(saved_counts.location_change(open_trips(spark, trips), period, read_lines(spark, saved)), output)

@@ -8,7 +8,7 @@ from cabtally.cli.commands import OUTPUT, TRIP_FILES, TRIP_TABLE, Commands, argu
 from cabtally.paths import check_outputs, protect_files
 from cabtally.plans import corrections, intake
 from cabtally.plans.incremental import DeliveredTrips, LocationCounts
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import write_parquet
 from cabtally.sinks.stored_table import read_stored_table, superseded_folders
 from cabtally.sources.deliveries import FolderDeliveries
 from cabtally.sources.tables import open_trips
@@ -32,15 +32,15 @@ def load(spark: SparkSession, files: str, output: str, rejected: str) -> None:
 def validate(spark: SparkSession, files: str, output: str, rejected: str) -> None:
     """List every field that would stop a strict run, and set the faulty lines aside."""
     lines = read_numbered_lines(spark, files)
-    check_outputs([lines], output, rejected)
-    write_table(intake.validate_trips(lines, rejected), output)
+    check_outputs(lines, output, rejected)
+    write_parquet(intake.validate_trips(lines, rejected), output)
 
 
 @commands.add(DELIVERIES, OUTPUT)
 def audit(spark: SparkSession, folder: str, output: str) -> None:
     """Check each delivered file for a missing header, bad lines and trips outside its month."""
     deliveries = FolderDeliveries(spark, folder)
-    write_table(intake.audit_files(deliveries.files, deliveries.lines_of(deliveries.files)), output)
+    write_parquet(intake.audit_files(deliveries.files, deliveries.lines_of(deliveries.files)), output)
 
 
 @commands.add(DELIVERIES, OUTPUT)
@@ -48,7 +48,7 @@ def redelivery_changes(spark: SparkSession, folder: str, output: str) -> None:
     """Show which lines each corrected file added or removed."""
     deliveries = FolderDeliveries(spark, folder)
     protect_files(spark, deliveries.uris, output)
-    write_table(intake.redelivery_changes(deliveries), output)
+    write_parquet(intake.redelivery_changes(deliveries), output)
 
 
 @commands.add(DELIVERIES, STORED)
@@ -76,13 +76,13 @@ def merge_feed(spark: SparkSession, trips: str, feed: str, table: str) -> None:
 @commands.add(TRIP_TABLE, FEED, OUTPUT)
 def feed_changes(spark: SparkSession, trips: str, feed: str, output: str) -> None:
     """Show which monthly location counts the meter messages would change."""
-    write_table(corrections.count_changes(spark.read.parquet(trips), spark.read.parquet(feed)), output)
+    write_parquet(corrections.count_changes(spark.read.parquet(trips), spark.read.parquet(feed)), output)
 
 
 @commands.add(STORED, OUTPUT)
 def export(spark: SparkSession, table: str, output: str) -> None:
     """Write the current rows of a stored table as plain Parquet."""
-    write_table(read_stored_table(spark, table), output)
+    write_parquet(read_stored_table(spark, table), output)
 
 
 @commands.add(STORED)

@@ -27,15 +27,14 @@ def log_band(value: Column, per_unit: float) -> Column:
     return F.signum(value).cast("long") * F.floor(F.log1p(F.abs(value)) * per_unit)
 
 
-def measure_rows() -> Column:
-    """Two rows per trip, `measure` and `value`, for its distance and its duration."""
-    pairs = (F.lit("distance"), finite_distance(), F.lit("duration"), elapsed_seconds().cast("double"))
-    return F.stack(F.lit(2), *pairs).alias("measure", "value")
+def trip_measures() -> dict[str, Column]:
+    """A trip's two measures by name, as doubles that are finite or null."""
+    return {"distance": finite_distance(), "duration": elapsed_seconds().cast("double")}
 
 
 def trip_means() -> list[Column]:
     """The aggregates `mean_distance` and `mean_duration`."""
-    return [F.avg(finite_distance()).alias("mean_distance"), F.avg(elapsed_seconds()).alias("mean_duration")]
+    return [F.avg(value).alias(f"mean_{measure}") for measure, value in trip_measures().items()]
 
 
 def sum_and_count(measure: str, value: Column) -> list[Column]:
@@ -45,7 +44,7 @@ def sum_and_count(measure: str, value: Column) -> list[Column]:
 
 def mean_parts() -> list[Column]:
     """The aggregates named in `MEAN_PARTS`."""
-    return [*sum_and_count("distance", finite_distance()), *sum_and_count("duration", elapsed_seconds())]
+    return [part for measure, value in trip_measures().items() for part in sum_and_count(measure, value)]
 
 
 def mean_from_parts(measure: str) -> Column:

@@ -20,8 +20,12 @@ GRID_KEYS = ("lat_key", "lon_key")
 CELL = ("lat_index", "lon_index")
 CELLS_PER_DEGREE = 10_000
 
-# Floats of this size are whole numbers, so they need no rounding, and may not fit a bigint.
+# A faulty coordinate can have more steps than a bigint holds. From `_HUGE` degrees on, its key is
+# `(ln(degrees) + _LOG_SHIFT) * _LOG_STEPS` instead, which is above all other keys and fine enough
+# to give the float back exactly.
 _HUGE = 1e9
+_LOG_SHIFT = 10_000
+_LOG_STEPS = 2**32
 
 
 def _point() -> tuple[Column, Column]:
@@ -79,22 +83,21 @@ class Grid:
         return F.concat(F.lit("("), latitude, F.lit(","), longitude, F.lit(")")).alias(self.name)
 
     def _snap(self, degrees: Column) -> Column:
-        scale = 10**self.decimals
-        # Grouping merges 0.0 with -0.0, so a quarter step with the right sign stands for zero.
-        steps = F.greatest(F.floor(F.abs(degrees) * scale + 0.5), F.lit(0.25))
-        sign = F.signum(F.when(degrees == 0, F.pow(degrees, -1)).otherwise(degrees))
-        return F.when(F.abs(degrees) < _HUGE, sign * steps / scale).otherwise(degrees)
+        """The number of grid steps from zero, with its bits flipped if there is a minus sign."""
+        size = F.abs(degrees)
+        huge_steps = (F.log(size) + _LOG_SHIFT) * _LOG_STEPS
+        steps = F.floor(F.when(size < _HUGE, size * 10**self.decimals + 0.5).otherwise(huge_steps))
+        # Only its reciprocal tells -0.0 from 0.0.
+        has_minus = F.when(degrees == 0, F.pow(degrees, -1)).otherwise(degrees) < 0
+        return steps.bitwiseXOR(-has_minus.cast("long"))
 
     def _print(self, key: Column) -> Column:
-        scale = 10**self.decimals
-        size = F.abs(key)
-        digits = F.concat(
-            F.when(key < 0, "-").otherwise(""),
-            F.floor(size).cast("string"),
-            F.lit("."),
-            F.lpad((F.floor(size * scale + 0.5) % scale).cast("string"), self.decimals, "0"),
-        )
-        return F.when(size >= _HUGE, F.format_string(f"%.{self.decimals}f", key)).otherwise(digits)
+        scale, steps = 10**self.decimals, F.greatest(key, F.bitwise_not(key))
+        fraction = F.lpad((steps % scale).cast("string"), self.decimals, "0")
+        digits = F.concat(F.floor(steps / scale).cast("string"), F.lit("."), fraction)
+        huge_digits = F.format_string(f"%.{self.decimals}f", F.exp(steps / _LOG_STEPS - _LOG_SHIFT).cast("float"))
+        sign = F.when(key < 0, "-").otherwise("")
+        return F.concat(sign, F.when(steps > _LOG_SHIFT * _LOG_STEPS, huge_digits).otherwise(digits))
 
 
 LOCATION = Grid("location", 4)

@@ -1,7 +1,8 @@
 """Expressions over wall-clock times (`timestamp_ntz`).
 
 None of them depends on the session's time zone or locale. That rules out `timestamp_diff`,
-`date_trunc` and `date_format`, which move the hour that daylight saving skips.
+`date_trunc` and `date_format`, which move the hour that daylight saving skips. On this type,
+`unix_timestamp` involves no zone and is a mere division, so most of them start from it.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+WEEK = 7 * DAY
 
 # Weekday names as the reports print them, in the order of `weekday_no`.
 WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
 
 EPOCH = date(1970, 1, 1)
+_A_MONDAY = date(1970, 1, 5)
 
 
 def wall_clock(day: date) -> Column:
@@ -48,7 +51,7 @@ def period_label(grain: str, time: str = "pickup_ts") -> Column:
 
 def weekday_no(time: str = "pickup_ts") -> Column:
     """0 for Monday to 6 for Sunday."""
-    return F.weekday(calendar_date(time))
+    return _place_in_week(time, DAY)
 
 
 def weekday_label(number: Column) -> Column:
@@ -65,7 +68,11 @@ def is_weekend(time: str = "pickup_ts") -> Column:
 
 def hour_of_week(time: str = "pickup_ts") -> Column:
     """0 for Monday's first hour to 167 for Sunday's last."""
-    return weekday_no(time) * 24 + F.hour(time)
+    return _place_in_week(time, HOUR)
+
+
+def _place_in_week(time: str, unit: int) -> Column:
+    return (F.pmod(seconds_since(_A_MONDAY, time), WEEK) / unit).cast("int")
 
 
 def weekday_and_hour(week_hour: str) -> list[Column]:
@@ -77,11 +84,11 @@ def weekday_and_hour(week_hour: str) -> list[Column]:
 
 
 def seconds_of_day(time: str = "pickup_ts") -> Column:
-    return F.hour(time) * HOUR + F.minute(time) * MINUTE + F.second(time)
+    return F.pmod(F.unix_timestamp(time), DAY).cast("int")
 
 
 def seconds_since(origin: date, time: str = "pickup_ts") -> Column:
-    return (F.col(time) - wall_clock(origin)).cast("long")
+    return F.unix_timestamp(time) - (origin - EPOCH).days * DAY
 
 
 def time_after(origin: date, seconds: Column) -> Column:
@@ -100,7 +107,7 @@ def slot_start(seconds: int, slot: str) -> Column:
 
 def elapsed_seconds() -> Column:
     """Drop-off minus pickup, dates included: 23:50 to 00:10 is 1,200 seconds."""
-    return (F.col("dropoff_ts") - F.col("pickup_ts")).cast("long")
+    return F.unix_timestamp("dropoff_ts") - F.unix_timestamp("pickup_ts")
 
 
 def clock_seconds() -> Column:

@@ -14,6 +14,7 @@ from cabtally.operators.aggregates import label_squares, row_count, sums
 from cabtally.operators.clustering import cluster_means, squared_distances, with_nearest
 from cabtally.operators.ordering import SortedRows
 from cabtally.periods import USUAL_YEAR, Period
+from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import materialize
 
@@ -71,7 +72,7 @@ def rhythm_groups(
     profiles = SortedRows(_hourly_profiles(trips, period, fewest_pickups), ["morning", "area"])
     areas = profiles.in_order().count()
     if not areas:
-        return trips.sparkSession.createDataFrame([], "area string, pickups bigint, group_no int, gap double")
+        return no_rows(trips.sparkSession, "area string, pickups bigint, group_no int, gap double")
     size, larger = divmod(areas, groups)
     starts = F.lit([run * size + min(run, larger) + 1 for run in range(groups)])
     run = F.size(F.filter(starts, lambda start: start <= F.col("position")))

@@ -13,6 +13,7 @@ from cabtally.functions.times import HOUR, elapsed_seconds, is_weekend
 from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, load_model, save_model, time_and_place
 from cabtally.operators.aggregates import row_count
 from cabtally.periods import USUAL_YEAR, Period
+from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import new_folder
 
@@ -94,7 +95,7 @@ def predicted_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_trips(spark, data_dir)
     model = fit_duration_model(trips, TRAINING)
     if model is None:
-        return spark.createDataFrame([], "trip_id bigint, actual_seconds bigint, predicted_seconds double")
+        return no_rows(spark, "trip_id bigint, actual_seconds bigint, predicted_seconds double")
     path = new_folder(spark, "duration-model")
     save_model(model, path)
     predicted = predict_durations(load_model(path), plausible_trips(trips, HELD_OUT))

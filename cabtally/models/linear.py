@@ -47,7 +47,7 @@ def fit_groups(
     hasher = FeatureHasher(
         inputCols=[*categories, *numbers], categoricalCols=categories, outputCol="features", numFeatures=HASHED_FEATURES
     )
-    estimator.setParams(weightCol="trips", regParam=penalty / trips, standardization=False, tol=1e-4)
+    estimator.setParams(weightCol="trips", regParam=penalty / trips, standardization=False, maxIter=30, tol=1e-4)
     return Pipeline(stages=[hasher, estimator]).fit(groups)
 
 

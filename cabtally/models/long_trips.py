@@ -13,6 +13,7 @@ from cabtally.functions.places import has_known_point
 from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, load_model, save_model, time_and_place
 from cabtally.operators.aggregates import row_count
 from cabtally.periods import Period
+from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import new_folder
 
@@ -49,7 +50,7 @@ def predicted_long_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_trips(spark, data_dir)
     model = fit_long_trip_model(trips, TRAINING)
     if model is None:
-        return spark.createDataFrame([], "trip_id bigint, is_long boolean, probability double")
+        return no_rows(spark, "trip_id bigint, is_long boolean, probability double")
     path = new_folder(spark, "long-trip-model")
     save_model(model, path)
     predicted = predict_long_trips(load_model(path), labelled_trips(trips, HELD_OUT))

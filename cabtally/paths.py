@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from itertools import permutations
 from urllib.parse import unquote
 
@@ -104,9 +104,9 @@ def _contains(folder: str, path: str) -> bool:
     return f"{path}/".startswith(f"{folder.rstrip('/')}/")
 
 
-def check_outputs(inputs: Sequence[DataFrame], *outputs: str | None) -> None:
-    """Refuse output folders whose replacement would destroy an input file or another output."""
-    protect_files(inputs[0].sparkSession, (uri for rows in inputs for uri in rows.inputFiles()), *outputs)
+def check_outputs(rows: DataFrame, *outputs: str | None) -> None:
+    """Refuse output folders whose replacement would destroy a file of `rows` or another output."""
+    protect_files(rows.sparkSession, rows.inputFiles(), *outputs)
 
 
 def protect_files(spark: SparkSession, uris: Iterable[str], *outputs: str | None) -> None:

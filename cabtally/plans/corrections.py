@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.places import LOCATION
 from cabtally.functions.times import month_start
-from cabtally.operators.aggregates import by_square
+from cabtally.operators.aggregates import by_square, row_count
+from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import last_rows
 from cabtally.sinks.stored_table import StoredTable, last_commit
 from cabtally.sources.tables import SCHEMAS, TRIP_FIELDS, read_table, read_trips
@@ -22,6 +23,7 @@ TRIPS_PER_PARTITION = 4_000_000
 FEWEST_PARTITIONS = 8
 MOST_PARTITIONS = 4_096
 SHORTEST_ID_RANGE = 32_768
+MOST_FILES_PER_PARTITION = 16
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -50,23 +52,25 @@ class TripStore:
         spark = trips.sparkSession
         if last_commit(spark, path)["version"]:
             return cls(spark, path)
-        size, lowest, highest = trips.agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).first()
+        size, id_span, overlap = _id_layout(trips)
         partitions = min(max(size // TRIPS_PER_PARTITION, FEWEST_PARTITIONS), MOST_PARTITIONS)
-        store = cls(spark, path, max((highest - lowest) // partitions + 1 if size else 0, SHORTEST_ID_RANGE))
+        store = cls(spark, path, max(id_span // partitions + 1, SHORTEST_ID_RANGE))
         loaded = store.table.read().unionByName(trips.withColumn("was_loaded", F.lit(True)), allowMissingColumns=True)
-        store.table.commit(loaded, [], id_range=store.id_range)
+        store.table.commit(loaded, [], regroup=overlap > MOST_FILES_PER_PARTITION, id_range=store.id_range)
         return store
 
-    def merge(self, messages: DataFrame, **properties: Any) -> list[str]:
+    def merge(self, messages: DataFrame) -> list[str]:
         """Apply `messages`, and return the partitions that were rewritten."""
-        latest = materialize(latest_messages(messages))
-        touched = self.table.partitions_of(latest)
-        version = F.struct(*MESSAGE_ORDER, *TRIP_FIELDS)
-        stored = self.table.read(touched).select("trip_id", "was_loaded", version.alias("stored"))
-        both = stored.join(latest.select("trip_id", version.alias("sent")), "trip_id", "full")
-        # A loaded trip has no message, and its nulls order before any message.
-        merged = both.withColumn("newer", F.greatest("stored", "sent")).select("trip_id", "was_loaded", "newer.*")
-        self.table.commit(merged.fillna({"was_loaded": False}), touched, id_range=self.id_range, **properties)
+        latest = Lookup(latest_messages(messages), ["trip_id"])
+        touched = self.table.partitions_of(latest.rows)
+        stored = self.table.read(touched)
+        if latest.is_small:
+            # Trips without a message are copied over as they lie, and only the others are shuffled.
+            changed = self.table.regrouped(_newer(latest.attach(stored, "left_semi"), latest.rows))
+            merged = changed.unionByName(latest.attach(stored, "left_anti"))
+        else:
+            merged = self.table.regrouped(_newer(stored, latest.rows))
+        self.table.commit(merged, touched, regroup=False, id_range=self.id_range)
         return touched
 
     def read(self) -> DataFrame:
@@ -75,6 +79,24 @@ class TripStore:
         return self.table.read().select("trip_id", *TRIP_FIELDS, "message_id", outcome.alias("outcome"))
 
 
+def _id_layout(trips: DataFrame) -> tuple[int, int, float]:
+    """The number of trips, the span of their ids, and how many scan tasks cover an id on average."""
+    trip_id = F.col("trip_id").cast("double")
+    tasks = trips.groupBy(F.spark_partition_id()).agg(
+        row_count("trips"), F.min(trip_id).alias("low"), F.max(trip_id).alias("high")
+    )
+    size, span, covered = tasks.selectExpr("sum(trips)", "max(high) - min(low) + 1", "sum(high - low)").first()
+    return (size, int(span), covered / span) if size else (0, 0, 0.0)
+
+
+def _newer(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each trip's stored row or its message. A loaded row has null for a message, and so is older."""
+    version = F.struct(*MESSAGE_ORDER, *TRIP_FIELDS)
+    old = stored.select("trip_id", "was_loaded", version.alias("old"))
+    both = old.join(messages.select("trip_id", version.alias("new")), "trip_id", "full").fillna({"was_loaded": False})
+    return both.withColumn("newer", F.greatest("old", "new")).select("trip_id", "was_loaded", "newer.*")
+
+
 def count_changes(trips: DataFrame, messages: DataFrame) -> DataFrame:
     """The monthly location counts that would change if `messages` were merged into `trips`."""
     place = ("pickup_ts", "pickup_longitude", "pickup_latitude")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabtally.functions.measures import finite_distance, measure_rows
+from cabtally.functions.measures import finite_distance, trip_measures
 from cabtally.functions.times import MINUTE, elapsed_seconds, month_start
 from cabtally.operators.aggregates import row_count
 from cabtally.operators.clipping import clip_outliers
@@ -88,8 +88,9 @@ def monthly_clipped_means(trips: DataFrame, deviations: float = 3) -> DataFrame:
 
 
 def _measures(trips: DataFrame) -> DataFrame:
-    dated = trips.dropna(subset="pickup_ts").withColumn("pickup_month", month_start())
-    return dated.select("pickup_month", measure_rows())
+    measures = trip_measures()
+    dated = trips.dropna(subset="pickup_ts").withColumns({"pickup_month": month_start(), **measures})
+    return dated.unpivot("pickup_month", list(measures), "measure", "value")
 
 
 def _ranked_measures(trips: DataFrame) -> DataFrame:

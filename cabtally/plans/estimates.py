@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.measures import measure_rows
-from cabtally.functions.places import AREA, GRID_KEYS, LOCATION, has_known_point
+from cabtally.functions.measures import trip_measures
+from cabtally.functions.places import AREA, LOCATION, has_known_point
 from cabtally.functions.times import WEEKDAYS, calendar_date, period_label, weekday_label, weekday_no
-from cabtally.operators.aggregates import add_up, row_count, sums
+from cabtally.operators.aggregates import add_up, by_square, row_count, sums
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans.demand import GRAINS
 from cabtally.plans.distributions import PERCENTS
@@ -67,11 +67,15 @@ def area_percentiles(
     trips: DataFrame, period: Period, percents: Sequence[int] = PERCENTS, accuracy: int = 5_000
 ) -> DataFrame:
     """Percentiles of distance and duration per area, off by at most 1/`accuracy` of the ranks."""
-    values = period.select(trips).where(has_known_point()).select("*", *AREA.keys).select(*GRID_KEYS, measure_rows())
-    found = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("found")
-    areas = values.dropna(subset="value").groupBy(*GRID_KEYS, "measure").agg(row_count("trips"), found)
-    percentiles = (F.get("found", place).alias(f"p{percent}") for place, percent in enumerate(percents))
-    return areas.select(AREA.label, "measure", "trips", *percentiles)
+    shares = [percent / 100 for percent in percents]
+    summaries = (
+        F.struct(F.lit(measure), F.count(value), F.percentile_approx(value, shares, accuracy))
+        for measure, value in trip_measures().items()
+    )
+    areas = by_square(period.select(trips), AREA, aggregates=[F.array(*summaries).alias("summaries")])
+    measures = areas.select("area", F.inline("summaries").alias("measure", "trips", "found")).where("trips > 0")
+    percentiles = {f"p{percent}": F.get("found", place) for place, percent in enumerate(percents)}
+    return measures.withColumns(percentiles).drop("found")
 
 
 def sample_trips(trips: DataFrame, period: Period, one_in: int = 10, seed: int = 0) -> DataFrame:

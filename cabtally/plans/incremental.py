@@ -59,7 +59,7 @@ class DeliveredTrips:
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint") -> None:
         schema = f"file_id {id_type}, line_no bigint, {TRIP_FIELD_TYPES}, pickup_month date"
         self._ledger_schema = f"file_name string, file_id {id_type}, delivered_ts timestamp_ntz"
-        self.table = StoredTable(spark, path, schema, F.md5(F.col("file_id").cast("string")), regroup=False)
+        self.table = StoredTable(spark, path, schema, F.md5(F.col("file_id").cast("string")))
 
     def standing(self) -> DataFrame:
         """The delivery that stands for each `file_name`."""
@@ -74,7 +74,7 @@ class DeliveredTrips:
         stored = arrived.count()
         if stored:
             superseded = self.table.partitions_of(before.join(after, "file_id", "left_anti"))
-            self.table.commit(typed_trips(deliveries.lines_of(arrived)), superseded, ledger=after)
+            self.table.commit(typed_trips(deliveries.lines_of(arrived)), superseded, ledger=after, regroup=False)
         return stored
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from cabtally.operators.aggregates import sums
 from cabtally.operators.lookups import Lookup
 from cabtally.paths import check_outputs
 from cabtally.session import run_together
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import write_parquet, write_table
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import read_table
 from cabtally.sources.trip_lines import ALL_FIELDS, PICKUP, data_lines, field_texts, has_fields, parse_fields
@@ -35,12 +35,12 @@ def load_trip_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     Lines that fit no month go to the table `rejected`. Nothing is shuffled: a file holds mostly
     one month, so each task writes few files as it is.
     """
-    check_outputs([lines], table, rejected)
+    check_outputs(lines, table, rejected)
     undated = parse_fields(data_lines(lines), [PICKUP]).where(~has_fields([PICKUP])).select(*lines.columns)
     stored, _ = run_together(
         lines.sparkSession,
         partial(write_table, typed_trips(lines), table, "pickup_month"),
-        partial(write_table, undated, rejected),
+        partial(write_parquet, undated, rejected),
     )
     return stored
 

@@ -6,6 +6,7 @@ first and never brings one location's trips together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import add
@@ -26,7 +27,8 @@ from cabtally.functions.times import (
     weekday_label,
     weekday_no,
 )
-from cabtally.operators.aggregates import add_up, by_square, label_squares, row_count
+from cabtally.operators.aggregates import by_square, label_squares, row_count
+from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import busiest_first, top_rows
 from cabtally.operators.quantiles import value_at, with_ranks_in_small_groups
 from cabtally.periods import USUAL_MONTH, USUAL_YEAR, Period
@@ -76,14 +78,13 @@ def month_shares(trips: DataFrame, year: int, month: int) -> DataFrame:
     in_month = F.count_if(Period.month(year, month).holds()).alias("month_pickups")
     year_trips = Period.year(year).select(trips)
     counts = materialize(by_square(year_trips, LOCATION, aggregates=[row_count("year_pickups"), in_month]))
+    spectrum = _count_spectrum(counts.unpivot([], ["year_pickups", "month_pickups"], "span", "pickups"), by=["span"])
+    rank = F.when(F.col("pickups") > 0, F.col("locations_at_least") - F.col("locations") + 1)
+    ranks = Lookup(spectrum.select("span", "pickups", rank.alias("rank"), "total"), ["span", "pickups"])
     ranked = counts
     for span in ("year", "month"):
-        pickups = f"{span}_pickups"
-        rank = F.when(F.col("pickups") > 0, F.col("locations_at_least") - F.col("locations") + 1)
-        ranks = _count_spectrum(counts, pickups).select(
-            F.col("pickups").alias(pickups), rank.alias(f"{span}_rank"), F.col("total").alias(f"{span}_total")
-        )
-        ranked = ranked.join(F.broadcast(ranks), pickups)
+        keyed = ranked.withColumns({"span": F.lit(f"{span}_pickups"), "pickups": F.col(f"{span}_pickups")})
+        ranked = ranks.attach(keyed).withColumnsRenamed({"rank": f"{span}_rank", "total": f"{span}_total"})
     share = F.col("month_pickups") / F.col("year_pickups")
     lift = F.try_divide(share, F.col("month_total") / F.col("year_total"))
     return ranked.select(*counts.columns, share.alias("month_share"), lift.alias("lift"), "year_rank", "month_rank")
@@ -91,19 +92,19 @@ def month_shares(trips: DataFrame, year: int, month: int) -> DataFrame:
 
 def concentration(trips: DataFrame, period: Period) -> DataFrame:
     """For each count of pickups, how many locations reach it and what share of demand they carry."""
-    spectrum = _count_spectrum(by_square(period.select(trips), LOCATION), "pickups")
+    spectrum = _count_spectrum(by_square(period.select(trips), LOCATION))
     share = (F.col("pickups_at_least") / F.col("total")).alias("share_at_least")
     return spectrum.select("pickups", "locations", "locations_at_least", share)
 
 
-def _count_spectrum(counts: DataFrame, pickups: str) -> DataFrame:
-    """One row per distinct count, with the locations and pickups at or above it.
+def _count_spectrum(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct count of `pickups`, with the locations and pickups at or above it.
 
-    k distinct counts take at least k(k-1)/2 trips, so even a trillion trips give under 1.5 million
-    rows. That bound is what allows the single window here, and a broadcast of the result.
+    k distinct counts take at least k(k-1)/2 trips, so even a trillion trips give the window here
+    fewer than 1.5 million rows.
     """
-    spectrum = counts.groupBy(F.col(pickups).alias("pickups")).agg(row_count("locations"))
-    downwards = Window.orderBy(F.desc("pickups"))
+    spectrum = counts.groupBy(*by, "pickups").agg(row_count("locations"))
+    downwards = Window.partitionBy(*by).orderBy(F.desc("pickups"))
     held = F.sum(F.col("pickups") * F.col("locations"))
     return spectrum.withColumns(
         {
@@ -147,27 +148,34 @@ def pickup_gaps(trips: DataFrame, period: Period) -> DataFrame:
     """The mean, exact median and longest wait, in seconds, from one pickup to the next per location.
 
     Each step is bounded by the calendar, however busy a location is. A day has at most 86,400
-    distinct pickup times. Gaps between days come from each day's first and last time. And since
-    a location's gaps sum to no more than the period, a year has under 8,000 distinct ones.
+    distinct pickup times, and since its gaps sum to less than that, at most 416 distinct gaps. Only
+    these, and each day's first and last time for the gaps between days, are brought together.
     """
     days = (
-        period.select(trips).where(has_known_point())
+        period.select(trips)
+        .where(has_known_point())
         .select(*LOCATION.keys, seconds_since(period.start).alias("second"))
         .groupBy(*GRID_KEYS, F.floor(F.col("second") / DAY).alias("day"))
         .agg(row_count(), F.sort_array(F.collect_set("second")).alias("seconds"))
     )
-    edges = days.select(
-        *GRID_KEYS, F.array_min("seconds").alias("first"), F.array_max("seconds").alias("last"),
-        (F.col("pickups") - F.size("seconds")).alias("repeats"),
+    # A day's first time has no gap before it yet. Its row carries the day's ends and its repeats.
+    is_first = F.col("place") == 0
+    within_days = (
+        days.select("*", F.posexplode("seconds").alias("place", "second"))
+        .groupBy(*GRID_KEYS, "day", (F.col("second") - F.get("seconds", F.col("place") - 1)).alias("gap"))
+        .agg(
+            row_count("copies"),
+            F.max(F.when(is_first, F.col("second"))).alias("first"),
+            F.max(F.when(is_first, F.element_at("seconds", -1))).alias("last"),
+            F.max(F.when(is_first, F.col("pickups") - F.size("seconds"))).alias("repeats"),
+        )
     )
     overnight = F.col("first") - F.lag("last").over(Window.partitionBy(*GRID_KEYS).orderBy("first"))
-    between = edges.withColumn("overnight", overnight).select(
-        *GRID_KEYS, F.expr("stack(2, overnight, 1L, 0L, repeats) AS (value, copies)")
-    )
-    within = days.select(*GRID_KEYS, "seconds", F.posexplode("seconds")).select(
-        *GRID_KEYS, (F.col("col") - F.get("seconds", F.col("pos") - 1)).alias("value"), F.lit(1).alias("copies")
+    gaps = (
+        within_days.withColumn("gap", F.coalesce("gap", overnight))
+        .select(*GRID_KEYS, F.expr("stack(2, gap, copies, 0L, repeats) AS (value, copies)"))
+        .where("value IS NOT NULL AND copies > 0")
     )
-    gaps = add_up(within.union(between).where("value IS NOT NULL AND copies > 0"), *GRID_KEYS, "value")
     middle = value_at(F.expr("(total + 1) div 2")) + value_at(F.expr("total div 2 + 1"))
     figures = (
         with_ranks_in_small_groups(gaps, GRID_KEYS)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from cabtally.operators.graphs import follow_links
 from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import busiest_first, top_rows
 from cabtally.periods import USUAL_YEAR, Period
+from cabtally.session import no_rows
 from cabtally.sinks.folders import write_table
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import materialize, new_folder
@@ -136,15 +138,18 @@ def place_stands(
     cells = materialize(cells)
 
     placed = [Cluster(tuple(cell), 0) for cell in cells.orderBy(*busiest_first(*CELL)).select(*CELL).take(stands)]
-    for _ in range(steps if placed else 0):
+    schema = "stand int, latitude double, longitude double, pickups bigint"
+    if not placed:
+        return no_rows(trips.sparkSession, schema)
+    for _ in range(steps):
         centres = [stand.centre for stand in placed]
         means = cluster_means(with_nearest(cells, CELL, centres), CELL, "pickups")
         placed = [means.get(number, Cluster(centre, 0)) for number, centre in enumerate(centres, 1)]
     rows = [
-        (number, *(index / CELLS_PER_DEGREE for index in stand.centre), stand.weight)
-        for number, stand in enumerate(placed, 1)
+        {"stand": number, "latitude": lat / CELLS_PER_DEGREE, "longitude": lon / CELLS_PER_DEGREE, "pickups": pickups}
+        for number, ((lat, lon), pickups) in enumerate(placed, 1)
     ]
-    return trips.sparkSession.createDataFrame(rows, "stand int, latitude double, longitude double, pickups bigint")
+    return trips.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
 def heat_map_query(spark: SparkSession, data_dir: str) -> DataFrame:

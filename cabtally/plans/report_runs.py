@@ -32,7 +32,7 @@ def write_all_reports(trips: DataFrame, root: str, year: int, month: int) -> Non
     A mean goes to `root/REPORT`, counts to `root/REPORT/counts` and `root/REPORT/sorted`. Every
     run replaces all of them, so a stopped run only has to be started again.
     """
-    paths.check_outputs([trips], *(f"{root}/{name}" for name in MEAN_REPORTS + COUNT_REPORTS))
+    paths.check_outputs(trips, *(f"{root}/{name}" for name in MEAN_REPORTS + COUNT_REPORTS))
     in_month = Period.month(year, month).holds()
     year_groups = materialize(
         Period.year(year).select(trips)
@@ -80,7 +80,7 @@ def backfill_location_reports(trips: DataFrame, root: str, months_per_job: int =
     time, so a run that follows a stop redoes only the rest.
     """
     spark = trips.sparkSession
-    paths.check_outputs([trips], root)
+    paths.check_outputs(trips, root)
     pending = trips.dropna(subset="pickup_ts")
     for stretch in _stretches(finished_months(spark, root)):
         pending = pending.where(~stretch.holds())

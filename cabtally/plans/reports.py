@@ -20,7 +20,7 @@ from cabtally.operators.ordering import sort_by_count
 from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_MONTH, USUAL_YEAR, Period
 from cabtally.session import run_together
-from cabtally.sinks.folders import count_report_writes, write_table, write_tsv
+from cabtally.sinks.folders import count_report_writes, write_parquet, write_tsv
 from cabtally.sources.count_lines import read_mean_report, read_sorted_report
 from cabtally.sources.tables import read_table
 from cabtally.sources.trip_lines import DISTANCE, DROPOFF, LOCATION_FIELDS, PICKUP, Field, summarize_lines
@@ -56,12 +56,12 @@ class Report:
         """
         if len(outputs) != (1 if self.key is None else 2):
             raise ValueError("a mean report takes one output folder and a count report takes two")
-        check_outputs([lines], *outputs, rejected)
+        check_outputs(lines, *outputs, rejected)
         summary = self.summary.where(period.holds())
         result, unreadable = summarize_lines(lines, summary, self.fields, strict=rejected is None)
         writes = self._writes(result, outputs)
         if rejected is not None:
-            writes.append(partial(write_table, unreadable, rejected))
+            writes.append(partial(write_parquet, unreadable, rejected))
         run_together(lines.sparkSession, *writes)
 
     def read(self, spark: SparkSession, outputs: Sequence[str]) -> DataFrame:

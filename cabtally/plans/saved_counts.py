@@ -13,7 +13,7 @@ from cabtally.operators.ordering import SortedRows, count_order
 from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_MONTH, Period
 from cabtally.session import run_together
-from cabtally.sinks.folders import write_table, write_tsv
+from cabtally.sinks.folders import write_parquet, write_tsv
 from cabtally.sources.count_lines import parse_count_lines
 from cabtally.sources.tables import read_table, read_trips
 from cabtally.workspace import new_folder
@@ -35,7 +35,7 @@ def sort_saved_counts(
 
     Returns the written rows with their `position`.
     """
-    check_outputs([lines], output, rejected)
+    check_outputs(lines, output, rejected)
     counts, unreadable = parse_count_lines(lines, key, as_text=order == "text", strict=rejected is None)
     by = [folder_by] if folder_by else []
     # Ties end on the line's origin, so that a flood of equal lines is spread over many tasks.
@@ -49,17 +49,16 @@ def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = Non
     """Add up saved tables into one count table per `kind`, in key order, under `output`.
 
     `lines` has the columns `kind`, `run_id` and `line`. Keys are compared exactly. A sum beyond
-    64 bits is null, and is written as an empty field. Returns the rows with the number of `runs`
+    64 bits is written in full but returned as null. The returned rows also have the number of `runs`
     behind each and their `position`.
     """
-    check_outputs([lines], output, rejected)
+    check_outputs(lines, output, rejected)
     counts, unreadable = parse_count_lines(lines, "count_key", strict=rejected is None)
-    merged = counts.groupBy("kind", "count_key").agg(
-        _wide_sum("pickups").try_cast("long").alias("pickups"), F.count_distinct("run_id").alias("runs")
-    )
+    runs = F.count_distinct("run_id").alias("runs")
+    merged = counts.groupBy("kind", "count_key").agg(_wide_sum("pickups").alias("pickups"), runs)
     ordered = SortedRows(merged, ["count_key"], by=["kind"])
     _write(ordered.in_order().drop("runs"), output, "kind", unreadable, rejected)
-    return ordered.with_position()
+    return ordered.with_position().withColumn("pickups", F.col("pickups").try_cast("long"))
 
 
 def location_change(trips: DataFrame, period: Period, saved_lines: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def _wide_sum(name: str) -> Column:
 
 
 def _write(rows: DataFrame, output: str, folder_by: str | None, unreadable: DataFrame, rejected: str | None) -> None:
-    set_aside = [] if rejected is None else [partial(write_table, unreadable, rejected)]
+    set_aside = [] if rejected is None else [partial(write_parquet, unreadable, rejected)]
     run_together(rows.sparkSession, partial(write_tsv, rows, output, folder_by), *set_aside)
 
 

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,11 @@ def build_session(name: str = "cabtally") -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so plans no work for."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session on the same cluster, with a copy of the settings that can be changed freely."""
     sibling = spark.newSession()

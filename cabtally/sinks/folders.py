@@ -18,18 +18,21 @@ def write_tsv(rows: DataFrame, path: str, folder_by: str | None = None, keep_oth
     Sorted rows stay sorted across the part files, taken in name order. With `folder_by`, each
     value of that column gets a subfolder, and `keep_others` spares the subfolders of other values.
     """
-    check_outputs([rows], path)
+    check_outputs(rows, path)
     folders = [folder_by] if folder_by else []
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns if name != folder_by)
     writer = rows.select(*folders, F.concat_ws("\t", *fields)).write.mode("overwrite").partitionBy(*folders)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").text(path)
 
 
+def write_parquet(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
+    check_outputs(rows, path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=folder_by)
+
+
 def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return it as it is stored."""
-    check_outputs([rows], path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=folder_by)
+    write_parquet(rows, path, folder_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

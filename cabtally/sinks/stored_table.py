@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cabtally import paths
 from cabtally.operators.aggregates import add_up
+from cabtally.session import no_rows, run_together
+from cabtally.sinks.folders import write_parquet
 from cabtally.workspace import materialize
 
 
@@ -24,27 +27,19 @@ class StoredTable:
     """The table under `path`, which may have one writer at a time.
 
     `partition` gives a row's partition. Its values must be few enough to list, such as months or
-    bucket numbers, and must print as letters, digits, `-` and `_`. Rows are regrouped for writing,
-    which gives a small partition one file and spreads a large one over many tasks. Turn `regroup`
-    off to save that shuffle where they already arrive partition by partition.
+    bucket numbers, and must print as letters, digits, `-` and `_`.
 
     A commit can also carry `properties` and a `ledger`, a second table such as the list of files
     already counted. Both change together with the rows or not at all.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition: Column | None = None,
-        regroup: bool = True,
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = (F.lit("all") if partition is None else partition).cast("string")
-        self._regroup = regroup
+        self.partition = F.lit("all") if partition is None else partition
         self._commit = last_commit(spark, path)
 
     @property
@@ -62,7 +57,7 @@ class StoredTable:
 
     def reopened(self) -> StoredTable:
         """The table as of its latest commit, which another process may have made."""
-        return StoredTable(self.spark, self.path, self.schema, self.partition, self._regroup)
+        return StoredTable(self.spark, self.path, self.schema, self.partition)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         versions = self._commit["partitions"]
@@ -74,23 +69,33 @@ class StoredTable:
         return self._read([f"{self.path}/ledger/version={version}"] if version else [], schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        return [name for (name,) in rows.select(self.partition).distinct().collect()]
+        return [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""
+        return rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part").drop("part")
 
     def commit(
-        self, rows: DataFrame, replacing: Iterable[str], ledger: DataFrame | None = None, **properties: Any
+        self,
+        rows: DataFrame,
+        replacing: Iterable[str],
+        ledger: DataFrame | None = None,
+        regroup: bool = True,
+        **properties: Any,
     ) -> None:
-        """Put `rows` in the place of the partitions `replacing`. They may open new ones too."""
+        """Put `rows` in the place of the partitions `replacing`. They may open new ones too.
+
+        Turn `regroup` off to save a shuffle where each task holds rows of few partitions already.
+        """
         version = self.version + 1
         folder, commit_file = (f"{self.path}/{kind}/version={version}" for kind in ("rows", "commits"))
         if paths.exists(self.spark, commit_file):
             raise FileExistsError(f"another writer has changed the table under {self.path}")
-        placed = rows.select(*self.schema.names, self.partition.alias("part"))
-        if self._regroup:
-            placed = placed.hint("rebalance", "part")
-        writer = placed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy="part")
+        placed = (self.regrouped(rows) if regroup else rows).select(*self.schema.names, self.partition.alias("part"))
+        writes = [partial(write_parquet, placed, folder, "part")]
         if ledger is not None:
-            ledger.write.parquet(f"{self.path}/ledger/version={version}", mode="overwrite")
+            writes.append(partial(write_parquet, ledger, f"{self.path}/ledger/version={version}"))
+        run_together(self.spark, *writes)
 
         replaced = set(replacing)
         kept = {name: old for name, old in self._commit["partitions"].items() if name not in replaced}
@@ -128,7 +133,7 @@ class StoredTable:
 
     def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*sorted(folders))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.text import parse_count
+from cabtally.functions.text import computed_once, parse_count
 from cabtally.sources.screening import Screened, fail_unless
 from cabtally.sources.text_files import number_lines, read_lines
 
-# Java's \s is ASCII white space only, so a no-break space does not separate tokens.
-_FIRST_TWO_TOKENS = r"\A\s*+(\S++)\s++(\S++)"
+# The ASCII white space that separates tokens. A no-break space does not.
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def parse_count_lines(lines: DataFrame, key: str, *, as_text: bool = False, strict: bool = False) -> Screened:
@@ -18,12 +18,13 @@ def parse_count_lines(lines: DataFrame, key: str, *, as_text: bool = False, stri
 
     Further tokens are remarks. The count must be a 64-bit integer, unless it is kept `as_text`.
     """
-    count_text = F.regexp_extract("line", _FIRST_TWO_TOKENS, 2)
-    count = count_text if as_text else parse_count(count_text)
-    readable = count_text != "" if as_text else count.isNotNull()
-    kept = fail_unless(lines, readable, "needs a key and a count", lines.columns) if strict else lines.where(readable)
-    tokens = {key: F.regexp_extract("line", _FIRST_TWO_TOKENS, 1), "pickups": count}
-    return Screened(accepted=kept.withColumns(tokens).drop("line"), rejected=lines.where(~readable))
+    key_text, count_text = (F.get("_tokens", place) for place in (0, 1))
+    tokens = lines.withColumn("_tokens", F.split(F.ltrim("line", F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+", 3))
+    count = F.nullif(count_text, F.lit("")) if as_text else parse_count(count_text)
+    counts = tokens.select(*lines.columns, computed_once({key: key_text, "pickups": count}))
+    readable = F.isnotnull("pickups")
+    kept = fail_unless(counts, readable, "needs a key and a count", lines.columns) if strict else counts.where(readable)
+    return Screened(accepted=kept.drop("line"), rejected=counts.where(~readable).select(*lines.columns))
 
 
 def read_count_table(spark: SparkSession, path: str, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.operators.lookups import Lookup
-from cabtally.session import sibling_session
+from cabtally.session import no_rows, sibling_session
 from cabtally.sources.tables import BATCH_BYTES
 
 # `monotonically_increasing_id` keeps the row's number within its task in the low 33 bits.
@@ -43,7 +43,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     `file_id` is the file's URI, `block_start` the byte at which the line's block starts, and
     `block_line` the line's number within that block, from 0.
     """
-    return _with_block_line(_with_block(_one_block_per_task(spark).read.text(path)))
+    lines = _with_block_line(_with_block(_one_block_per_task(spark).read.text(path)))
+    # The union hands the rows back to the caller's session. The scan keeps the settings of its own.
+    return no_rows(spark, lines.schema).union(lines)
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:

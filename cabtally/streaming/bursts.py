@@ -1,12 +1,15 @@
 """Live bursts: unbroken runs of pickups at one location, as when a train arrives.
 
-Spark's session windows would need a watermark, which drops late trips, and would send all trips
-of the busiest rank to one task. So bursts are merged as intervals against the stored table.
+A session window on the stream itself would need a watermark, which drops late trips, and would send
+all trips of the busiest rank to one task. So each micro-batch is first cut down to short pieces of
+bursts, and these are merged with the stored bursts near them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.places import LOCATION
@@ -31,14 +34,11 @@ def burst_pieces(trips: DataFrame, gap: int) -> DataFrame:
 
 def join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     """Join each location's pieces that overlap or lie at most `gap` seconds apart."""
-    in_time = Window.partitionBy("location").orderBy("first", "last")
-    reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("begins", F.when(F.col("first") - reached <= gap, None).otherwise(F.col("first")))
-        .withColumn("first", F.max("begins").over(in_time))
-        .groupBy("location", "first")
-        .agg(F.max("last").alias("last"), *sums("pickups"))
-    )
+    # The half second makes a distance of exactly `gap` an overlap, as times are whole seconds.
+    reach = F.make_interval(secs=F.col("last") - F.col("first") + (gap + Decimal("0.5")))
+    bursts = pieces.groupBy("location", F.session_window(F.timestamp_seconds("first"), reach))
+    joined = bursts.agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums("pickups"))
+    return joined.drop("session_window")
 
 
 class PickupBursts(LiveTable):

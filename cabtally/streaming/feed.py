@@ -57,7 +57,7 @@ class CorrectedWeekdayCounts(LiveTable):
             .groupBy(*(key.alias(name) for name, key in keys.items()))
             .agg(row_count(), *sum_and_count("distance", finite_distance()))
         )
-        untouched = self.table.read_ledger(f"part string, {self._FIGURES}").where(~F.col("part").isin(touched))
+        untouched = self.table.read_ledger(f"part bigint, {self._FIGURES}").where(~F.col("part").isin(touched))
         subtotals = materialize(untouched.unionByName(recounted))
         totals = add_up(subtotals.drop("part"), "pickup_month", "weekday")
         self.table.commit(totals, self.table.partitions, ledger=subtotals, batch=batch)

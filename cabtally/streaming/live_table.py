@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabtally.session import default_settings
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import write_parquet
 from cabtally.sinks.stored_table import StoredTable
 
 # State that no watermark clears would outgrow the heap, so it is kept on disk.
@@ -87,7 +87,7 @@ class LiveTable(StreamJob):
 
     def set_aside(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add `rows` to the side table `name`. A repeated micro-batch replaces its own part."""
-        write_table(rows, f"{self.folder}/{name}/batch={batch}")
+        write_parquet(rows, f"{self.folder}/{name}/batch={batch}")
 
     def read_side_table(self, name: str) -> DataFrame:
         """All rows of the side table `name`, with the `batch` that each came in."""

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtally.cli.commands import OUTPUT, TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.commands import OUTPUT, RESULT, TRIP_TABLE, Commands, argument, period_option
 from cabtally.models import areas, durations, long_trips, oddness
-from cabtally.models.linear import load_model, save_model
-from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans import demand, distributions, estimates, locations, maps, quality
-from cabtally.sinks.folders import write_parquet, write_table
+from cabtally.sinks.folders import create_table
 from cabtally.sources.tables import open_trips
 
 commands = Commands()
@@ -61,70 +60,63 @@ MODELS = {
     "long-trips": (long_trips.fit_long_trip_model, long_trips.predict_long_trips),
 }
 MODEL_KIND = argument("kind", "what the model predicts", choices=list(MODELS))
-MODEL = argument("model", "the folder of the saved model")
+MODEL = argument("model", "the folder of the saved model, which training makes")
 
 
 @commands.add(
     argument("name", "one of %(choices)s", choices=[*WHOLE_TABLE_ANALYSES, *PERIOD_ANALYSES], metavar="name"),
     TRIP_TABLE,
-    OUTPUT,
+    RESULT,
     period_option(None, purpose="pickups to use, by default 2016, or all for an analysis that needs no period"),
 )
 def analyse(spark: SparkSession, name: str, trips: str, output: str, period: Period | None) -> None:
     """Run one analysis and write its result as a Parquet table."""
     rows = open_trips(spark, trips)
-    check_outputs(rows, output)
     if name in PERIOD_ANALYSES:
-        write_parquet(PERIOD_ANALYSES[name](rows, period or USUAL_YEAR), output)
+        create_table(PERIOD_ANALYSES[name](rows, period or USUAL_YEAR), output)
     else:
-        write_parquet(WHOLE_TABLE_ANALYSES[name](period.select(rows) if period else rows), output)
+        create_table(WHOLE_TABLE_ANALYSES[name](period.select(rows) if period else rows), output)
 
 
 @commands.add(TRIP_TABLE, OUTPUT, period_option("2016"))
 def heat_map(spark: SparkSession, trips: str, output: str, period: Period) -> None:
     """Write map tiles of pickup counts, one subfolder per zoom level."""
-    write_parquet(maps.heat_map(open_trips(spark, trips), period), output, "tile_size")
+    maps.write_heat_map(open_trips(spark, trips), period, output)
 
 
-@commands.add(TRIP_TABLE, argument("sketches", "the folder to replace with one sketch per day"), OUTPUT)
+@commands.add(TRIP_TABLE, argument("sketches", "a new folder for one sketch per day"), RESULT)
 def distinct_locations(spark: SparkSession, trips: str, sketches: str, output: str) -> None:
     """Save daily sketches, and estimate from them the locations served per day, month and year."""
-    rows = open_trips(spark, trips)
-    check_outputs(rows, sketches, output)
-    write_parquet(estimates.distinct_locations(write_table(estimates.daily_location_sketches(rows), sketches)), output)
+    saved = create_table(estimates.daily_location_sketches(open_trips(spark, trips)), sketches)
+    create_table(estimates.distinct_locations(saved), output)
 
 
 @commands.add(
     TRIP_TABLE,
-    argument("drawn", "the folder to replace with the drawn trips"),
-    OUTPUT,
+    argument("drawn", "a new folder for the drawn trips"),
+    RESULT,
     period_option("2016"),
     argument("--one-in", "draw one trip in this many", type=int, default=10),
 )
 def sample(spark: SparkSession, trips: str, drawn: str, output: str, period: Period, one_in: int) -> None:
     """Save a repeatable sample of trips, and estimate the weekday totals from it."""
-    rows = open_trips(spark, trips)
-    check_outputs(rows, drawn, output)
-    saved = write_table(estimates.sample_trips(rows, period, one_in), drawn)
-    write_parquet(estimates.weekday_estimates(saved, one_in), output)
+    saved = create_table(estimates.sample_trips(open_trips(spark, trips), period, one_in), drawn)
+    create_table(estimates.weekday_estimates(saved, one_in), output)
 
 
 @commands.add(MODEL_KIND, TRIP_TABLE, MODEL, period_option("2016"))
 def train(spark: SparkSession, kind: str, trips: str, model: str, period: Period) -> None:
     """Fit a model to a period's trips and save it."""
-    rows = open_trips(spark, trips)
-    check_outputs(rows, model)
     fit, _ = MODELS[kind]
-    fitted = fit(rows, period)
+    fitted = fit(open_trips(spark, trips), period)
     if fitted is None:
         raise ValueError("the period has no usable trips to learn from")
-    save_model(fitted, model)
+    fitted.save(model)
 
 
-@commands.add(MODEL_KIND, TRIP_TABLE, MODEL, OUTPUT, period_option(None))
+@commands.add(MODEL_KIND, TRIP_TABLE, MODEL, RESULT, period_option(None))
 def predict(spark: SparkSession, kind: str, trips: str, model: str, output: str, period: Period | None) -> None:
     """Apply a saved model to trips."""
     rows = open_trips(spark, trips)
-    check_outputs(rows, model, output)
     _, apply = MODELS[kind]
-    write_parquet(apply(load_model(model), period.select(rows) if period else rows), output)
+    create_table(apply(PipelineModel.load(model), period.select(rows) if period else rows), output)

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.cli.commands import OUTPUT, REJECTED, TRIP_FILES, TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.commands import OUTPUT, REJECTED, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument, period_option
 from cabtally.functions.times import DURATION_RULES
 from cabtally.operators.ordering import COUNT_ORDERS
 from cabtally.periods import Period
 from cabtally.plans import report_runs, saved_counts
 from cabtally.plans.reports import distance_report, duration_report, location_report, weekday_report
-from cabtally.sinks.folders import write_parquet
+from cabtally.sinks.folders import create_table
 from cabtally.sources.tables import open_trips
 from cabtally.sources.text_files import folder_name, read_lines
 
@@ -98,7 +98,7 @@ def sort_counts(
 ) -> None:
     """Run only the sorting stage, on saved counts."""
     lines = read_lines(spark, saved).withColumn("run_id", folder_name())
-    saved_counts.sort_saved_counts(lines, "key", sorted_counts, rejected, order, "run_id" if each_folder else None)
+    saved_counts.sort_saved_counts(lines, "key", sorted_counts, rejected, order, ["run_id"] if each_folder else [])
 
 
 def _kind_and_path(text: str) -> tuple[str, str]:
@@ -120,7 +120,7 @@ def merge_counts(spark: SparkSession, tables: list[tuple[str, str]], output: str
     saved_counts.merge_count_tables(reduce(DataFrame.union, lines), output, rejected)
 
 
-@commands.add(TRIP_TABLE, SAVED, OUTPUT, period_option("2016-01"))
+@commands.add(TRIP_TABLE, SAVED, RESULT, period_option("2016-01"))
 def location_change(spark: SparkSession, trips: str, saved: str, output: str, period: Period) -> None:
     """Compare a period's pickups per location with saved location counts."""
-    write_parquet(saved_counts.location_change(open_trips(spark, trips), period, read_lines(spark, saved)), output)
+    create_table(saved_counts.location_change(open_trips(spark, trips), period, read_lines(spark, saved)), output)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from cabtally.cli.commands import OUTPUT, TRIP_FILES, TRIP_TABLE, Commands, argument
-from cabtally.paths import check_outputs, protect_files
+from cabtally.cli.commands import OUTPUT, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument
+from cabtally.paths import protect_files
 from cabtally.plans import corrections, intake
 from cabtally.plans.incremental import DeliveredTrips, LocationCounts
-from cabtally.sinks.folders import write_parquet
+from cabtally.sinks.folders import create_table
 from cabtally.sinks.stored_table import read_stored_table, superseded_folders
 from cabtally.sources.deliveries import FolderDeliveries
 from cabtally.sources.tables import open_trips
@@ -28,27 +28,23 @@ def load(spark: SparkSession, files: str, output: str, rejected: str) -> None:
     intake.load_trip_table(read_numbered_lines(spark, files), output, rejected)
 
 
-@commands.add(TRIP_FILES, OUTPUT, QUARANTINE)
+@commands.add(TRIP_FILES, RESULT, QUARANTINE)
 def validate(spark: SparkSession, files: str, output: str, rejected: str) -> None:
     """List every field that would stop a strict run, and set the faulty lines aside."""
-    lines = read_numbered_lines(spark, files)
-    check_outputs(lines, output, rejected)
-    write_parquet(intake.validate_trips(lines, rejected), output)
+    create_table(intake.validate_trips(read_numbered_lines(spark, files), rejected), output)
 
 
-@commands.add(DELIVERIES, OUTPUT)
+@commands.add(DELIVERIES, RESULT)
 def audit(spark: SparkSession, folder: str, output: str) -> None:
     """Check each delivered file for a missing header, bad lines and trips outside its month."""
     deliveries = FolderDeliveries(spark, folder)
-    write_parquet(intake.audit_files(deliveries.files, deliveries.lines_of(deliveries.files)), output)
+    create_table(intake.audit_files(deliveries.files, deliveries.lines_of(deliveries.files)), output)
 
 
-@commands.add(DELIVERIES, OUTPUT)
+@commands.add(DELIVERIES, RESULT)
 def redelivery_changes(spark: SparkSession, folder: str, output: str) -> None:
     """Show which lines each corrected file added or removed."""
-    deliveries = FolderDeliveries(spark, folder)
-    protect_files(spark, deliveries.uris, output)
-    write_parquet(intake.redelivery_changes(deliveries), output)
+    create_table(intake.redelivery_changes(FolderDeliveries(spark, folder)), output)
 
 
 @commands.add(DELIVERIES, STORED)
@@ -70,19 +66,19 @@ def update_trips(spark: SparkSession, folder: str, table: str) -> None:
 @commands.add(TRIP_TABLE, FEED, STORED)
 def merge_feed(spark: SparkSession, trips: str, feed: str, table: str) -> None:
     """Merge meter messages into a stored copy of the trips, which the first run makes."""
-    corrections.TripStore.copy_of(spark.read.parquet(trips), table).merge(spark.read.parquet(feed))
+    corrections.TripStore.copy_of(open_trips(spark, trips), table).merge(spark.read.parquet(feed))
 
 
-@commands.add(TRIP_TABLE, FEED, OUTPUT)
+@commands.add(TRIP_TABLE, FEED, RESULT)
 def feed_changes(spark: SparkSession, trips: str, feed: str, output: str) -> None:
     """Show which monthly location counts the meter messages would change."""
-    write_parquet(corrections.count_changes(spark.read.parquet(trips), spark.read.parquet(feed)), output)
+    create_table(corrections.count_changes(open_trips(spark, trips), spark.read.parquet(feed)), output)
 
 
-@commands.add(STORED, OUTPUT)
+@commands.add(STORED, RESULT)
 def export(spark: SparkSession, table: str, output: str) -> None:
     """Write the current rows of a stored table as plain Parquet."""
-    write_parquet(read_stored_table(spark, table), output)
+    create_table(read_stored_table(spark, table), output)
 
 
 @commands.add(STORED)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,11 @@ from pyspark.sql import functions as F
 from cabtally.functions.places import AREA, GRID_KEYS, has_known_point
 from cabtally.functions.times import WEEKDAYS, calendar_date
 from cabtally.operators.aggregates import label_squares, row_count, sums
-from cabtally.operators.clustering import cluster_means, squared_distances, with_nearest
+from cabtally.operators.clustering import refine_clusters
 from cabtally.operators.ordering import SortedRows
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
-from cabtally.workspace import materialize
 
 FORECAST_HISTORY = Period(USUAL_YEAR.start, date(2016, 12, 1))
 HALF_LIFE_WEEKS = 12
@@ -76,21 +74,8 @@ def rhythm_groups(
     size, larger = divmod(areas, groups)
     starts = F.lit([run * size + min(run, larger) + 1 for run in range(groups)])
     run = F.size(F.filter(starts, lambda start: start <= F.col("position")))
-    points = grouped = materialize(profiles.with_position().withColumn("cluster", run))
-
-    def centres_of(rows: DataFrame) -> list[tuple[float, ...]]:
-        return [cluster.centre for _, cluster in sorted(cluster_means(rows, HOURS).items())]
-
-    centres = centres_of(grouped)
-    for _ in range(most_steps):
-        regrouped = with_nearest(points, HOURS, centres)
-        moved = centres_of(regrouped)
-        if len(moved) < len(centres) or max(map(math.dist, centres, moved)) < 1e-12:
-            break
-        grouped, centres = regrouped, moved
-
-    gap = F.sqrt(F.element_at(squared_distances(HOURS, centres), F.col("cluster")))
-    return grouped.select("area", "pickups", F.col("cluster").alias("group_no"), gap.alias("gap"))
+    grouped = refine_clusters(profiles.with_position().withColumn("cluster", run), HOURS, most_steps)
+    return grouped.select("area", "pickups", F.col("cluster").alias("group_no"), "gap")
 
 
 def _hourly_profiles(trips: DataFrame, period: Period, fewest_pickups: int) -> DataFrame:

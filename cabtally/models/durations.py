@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import HOUR, elapsed_seconds, is_weekend
-from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, load_model, save_model, time_and_place
+from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, time_and_place
 from cabtally.operators.aggregates import row_count
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.session import no_rows
@@ -97,6 +97,6 @@ def predicted_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return no_rows(spark, "trip_id bigint, actual_seconds bigint, predicted_seconds double")
     path = new_folder(spark, "duration-model")
-    save_model(model, path)
-    predicted = predict_durations(load_model(path), plausible_trips(trips, HELD_OUT))
+    model.save(path)
+    predicted = predict_durations(PipelineModel.load(path), plausible_trips(trips, HELD_OUT))
     return predicted.select("trip_id", "actual_seconds", "predicted_seconds")

@@ -49,11 +49,3 @@ def fit_groups(
     )
     estimator.setParams(weightCol="trips", regParam=penalty / trips, standardization=False, maxIter=30, tol=1e-4)
     return Pipeline(stages=[hasher, estimator]).fit(groups)
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

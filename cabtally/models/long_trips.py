@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.measures import finite_distance
 from cabtally.functions.places import has_known_point
-from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, load_model, save_model, time_and_place
+from cabtally.models.linear import HELD_OUT, TRAINING, fit_groups, time_and_place
 from cabtally.operators.aggregates import row_count
 from cabtally.periods import Period
 from cabtally.session import no_rows
@@ -52,6 +52,6 @@ def predicted_long_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return no_rows(spark, "trip_id bigint, is_long boolean, probability double")
     path = new_folder(spark, "long-trip-model")
-    save_model(model, path)
-    predicted = predict_long_trips(load_model(path), labelled_trips(trips, HELD_OUT))
+    model.save(path)
+    predicted = predict_long_trips(PipelineModel.load(path), labelled_trips(trips, HELD_OUT))
     return predicted.select("trip_id", "is_long", "probability")

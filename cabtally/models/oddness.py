@@ -1,7 +1,7 @@
 """Scores that say how unlike the usual trips a trip is, and in which respect.
 
 The model is a small Bayesian network over bands of time, place, distance and duration, learned by
-counting. Each aspect is judged given those it depends on, so that a trip can be odd although none
+counting. Each aspect is weighed given those it depends on, so that a trip can be odd although none
 of its values is: ten units of distance are usual from the airport, and twenty minutes are usual,
 but not for ten units in the rush hour. A missing value is a band like any other.
 """
@@ -22,7 +22,7 @@ from cabtally.operators.aggregates import row_count
 from cabtally.operators.lookups import Lookup
 from cabtally.sources.tables import read_trips
 
-# For each aspect of a trip: its band, then the bands that it is judged by.
+# For each aspect of a trip: its band, then the bands that it depends on.
 ASPECTS = {
     "date": ("month",),
     "place": ("area",),

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.workspace import materialize
+
 Point = tuple[float, ...]
 
+# Gaps up to this size are floating-point error.
+_NO_GAP = 1e-12
+
 
 class Cluster(NamedTuple):
     centre: Point
@@ -38,3 +44,29 @@ def cluster_means(points: DataFrame, axes: Sequence[str], weight: str = "1") ->
     moments = F.expr(f"array({', '.join(f'sum({axis} * {weight})' for axis in axes)})")
     rows = points.groupBy("cluster").agg(F.expr(f"sum({weight})"), moments).collect()
     return {number: Cluster(tuple(moment / total for moment in sums), total) for number, total, sums in rows}
+
+
+def refine_clusters(points: DataFrame, axes: Sequence[str], most_steps: int) -> DataFrame:
+    """Improve the points' `cluster`s, numbered from 1, until they settle; add each `gap` to its mean.
+
+    No step raises the sum of squared gaps. A cluster that falls empty starts again on the point
+    that is served worst, so one is lost only if there are fewer distinct points than clusters.
+    """
+
+    def centres_of(rows: DataFrame) -> list[Point]:
+        return [cluster.centre for _, cluster in sorted(cluster_means(rows, axes).items())]
+
+    points = clustered = materialize(points)
+    seeds = centres = centres_of(points)
+    for _ in range(most_steps):
+        assigned = with_nearest(points, axes, seeds)
+        moved = centres_of(assigned)
+        if len(moved) < len(seeds):
+            gap = F.sqrt(F.array_min(squared_distances(axes, moved)))
+            seeds = moved + [tuple(row) for row in points.where(gap > _NO_GAP).orderBy(-gap).select(*axes).take(1)]
+            continue
+        settled = max(map(math.dist, seeds, moved)) <= _NO_GAP
+        clustered, centres, seeds = assigned, moved, moved
+        if settled:
+            break
+    return clustered.withColumn("gap", F.sqrt(F.element_at(squared_distances(axes, centres), F.col("cluster"))))

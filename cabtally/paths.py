@@ -9,12 +9,18 @@ from collections.abc import Iterable
 from itertools import permutations
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _open(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds `path`, with the session's settings, and the path on it."""
+    target = _path(spark, path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,8 +63,7 @@ def list_files(spark: SparkSession, pattern: str) -> dict[str, int]:
             children = system.listStatus(status.getPath())
             pending.extend(child for child in children if child.getPath().getName()[0] not in "._")
         else:
-            _, file = _open(spark, status.getPath().toString())
-            files[file.toUri().toString()] = status.getModificationTime()
+            files[_path(spark, status.getPath().toString()).toUri().toString()] = status.getModificationTime()
     return files
 
 
@@ -79,7 +84,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and fail if it is there already."""
     system, target = _open(spark, path)
-    _, draft = _open(spark, f"{target.getParent()}/.draft-{uuid.uuid4().hex}")
+    draft = _path(spark, f"{target.getParent()}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))

@@ -26,13 +26,14 @@ MONTHLY_TRIMMED_MEANS = f"""
 
 MONTHLY_CLIPPED_MEANS = f"""
     WITH RECURSIVE steps AS (
-        SELECT pickup_month, measure, trips, sorted AS remaining, 0 AS rounds FROM {_SORTED_VALUES}
+        SELECT pickup_month, measure, value, 0 AS rounds FROM {MEASURES}
         UNION ALL
-        SELECT pickup_month, measure, trips, list(value), rounds + 1
-        FROM (SELECT * EXCLUDE (remaining), len(remaining) AS size, list_avg(remaining) AS mean,
-                     list_stddev_pop(remaining) AS deviation, unnest(remaining) AS value
-              FROM steps WHERE list_min(remaining) < list_max(remaining))
-        WHERE abs(value - mean) <= 3 * deviation
-        GROUP BY pickup_month, measure, trips, rounds, size HAVING count(*) < size)
-    SELECT pickup_month, measure, trips, len(remaining) AS kept, rounds, list_avg(remaining) AS clipped_mean
-    FROM steps QUALIFY rounds = max(rounds) OVER (PARTITION BY pickup_month, measure)"""
+        SELECT pickup_month, measure, value, rounds + 1
+        FROM (SELECT *, min(value) OVER same < max(value) OVER same
+                        AND abs(value - avg(value) OVER same) > 3 * stddev_pop(value) OVER same AS goes
+              FROM steps WINDOW same AS (PARTITION BY pickup_month, measure))
+        QUALIFY bool_or(goes) OVER (PARTITION BY pickup_month, measure) AND NOT goes)
+    SELECT pickup_month, measure, max(count(*)) OVER same AS trips, count(*) AS kept, rounds,
+           avg(value) AS clipped_mean
+    FROM steps GROUP BY pickup_month, measure, rounds
+    WINDOW same AS (PARTITION BY pickup_month, measure) QUALIFY rounds = max(rounds) OVER same"""

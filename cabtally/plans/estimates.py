@@ -15,7 +15,7 @@ from cabtally.operators.aggregates import add_up, by_square, row_count, sums
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans.demand import GRAINS
 from cabtally.plans.distributions import PERCENTS
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import create_table
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import new_folder
 
@@ -98,7 +98,7 @@ def weekday_estimates(sample: DataFrame, one_in: int = 10) -> DataFrame:
 
 def distinct_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = daily_location_sketches(read_trips(spark, data_dir))
-    return distinct_locations(write_table(sketches, new_folder(spark, "daily-sketches")))
+    return distinct_locations(create_table(sketches, new_folder(spark, "daily-sketches")))
 
 
 def frequent_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +111,4 @@ def area_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_estimates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = sample_trips(read_trips(spark, data_dir), USUAL_YEAR)
-    return weekday_estimates(write_table(sample, new_folder(spark, "sampled-trips")))
+    return weekday_estimates(create_table(sample, new_folder(spark, "sampled-trips")))

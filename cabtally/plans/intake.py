@@ -16,7 +16,7 @@ from cabtally.operators.aggregates import sums
 from cabtally.operators.lookups import Lookup
 from cabtally.paths import check_outputs
 from cabtally.session import run_together
-from cabtally.sinks.folders import write_parquet, write_table
+from cabtally.sinks.folders import read_back, replace_table
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import read_table
 from cabtally.sources.trip_lines import ALL_FIELDS, PICKUP, data_lines, field_texts, has_fields, parse_fields
@@ -37,12 +37,13 @@ def load_trip_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     """
     check_outputs(lines, table, rejected)
     undated = parse_fields(data_lines(lines), [PICKUP]).where(~has_fields([PICKUP])).select(*lines.columns)
-    stored, _ = run_together(
+    trips = typed_trips(lines)
+    run_together(
         lines.sparkSession,
-        partial(write_table, typed_trips(lines), table, "pickup_month"),
-        partial(write_parquet, undated, rejected),
+        partial(replace_table, trips, table, ["pickup_month"]),
+        partial(replace_table, undated, rejected),
     )
-    return stored
+    return read_back(trips, table)
 
 
 def validate_trips(lines: DataFrame, rejected: str) -> DataFrame:
@@ -51,6 +52,7 @@ def validate_trips(lines: DataFrame, rejected: str) -> DataFrame:
     A field is `missing` if it is absent or empty, and otherwise `malformed`.
     """
     faulty = parse_fields(data_lines(lines)).where(~has_fields(ALL_FIELDS)).select(*lines.columns)
+    replace_table(faulty, rejected)
     checks = (
         F.struct(
             F.lit(field.name).alias("field"),
@@ -59,7 +61,7 @@ def validate_trips(lines: DataFrame, rejected: str) -> DataFrame:
         )
         for field in ALL_FIELDS
     )
-    fields = field_texts(write_table(faulty, rejected)).select("file_id", "line_no", F.inline(F.array(*checks)))
+    fields = field_texts(read_back(faulty, rejected)).select("file_id", "line_no", F.inline(F.array(*checks)))
     problem = F.when(F.isnull("raw_value"), "missing").otherwise("malformed").alias("problem")
     return fields.where("is_bad").select("file_id", "line_no", "field", problem, "raw_value")
 

@@ -32,7 +32,7 @@ from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import busiest_first, top_rows
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.session import no_rows
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import read_back, replace_table
 from cabtally.sources.tables import read_trips
 from cabtally.workspace import materialize, new_folder
 
@@ -48,6 +48,13 @@ def heat_map(trips: DataFrame, period: Period, tile_sizes: Sequence[int] = TILE_
     return sized.groupBy("tile_size", *tile).agg(*sums("pickups"), row_count("cells"))
 
 
+def write_heat_map(trips: DataFrame, period: Period, root: str, tile_sizes: Sequence[int] = TILE_SIZES) -> DataFrame:
+    """Replace `root` with the `heat_map`, one subfolder per tile size, and return it as it is stored."""
+    tiles = heat_map(trips, period, tile_sizes)
+    replace_table(tiles, root, ["tile_size"])
+    return read_back(tiles, root)
+
+
 def neighbourhoods(trips: DataFrame, period: Period, radius: int = 3) -> DataFrame:
     """The pickups within `radius` cells of each cell, and whether no cell there has more."""
     cells = over_neighbours(
@@ -153,7 +160,7 @@ def place_stands(
 
 
 def heat_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(heat_map(read_trips(spark, data_dir), USUAL_YEAR), new_folder(spark, "heat-map"), "tile_size")
+    return write_heat_map(read_trips(spark, data_dir), USUAL_YEAR, new_folder(spark, "heat-map"))
 
 
 def neighbourhoods_query(spark: SparkSession, data_dir: str) -> DataFrame:

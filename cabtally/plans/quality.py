@@ -21,7 +21,7 @@ from cabtally.operators.aggregates import label_squares, row_count
 from cabtally.operators.lookups import Lookup
 from cabtally.operators.quantiles import lower_medians
 from cabtally.periods import USUAL_YEAR, Period
-from cabtally.sinks.folders import write_table
+from cabtally.sinks.folders import create_table
 from cabtally.sources.tables import TRIP_FIELDS, read_trips
 from cabtally.workspace import new_folder
 
@@ -118,7 +118,7 @@ def quality_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(without_copies(read_trips(spark, data_dir)), new_folder(spark, "distinct-trips"))
+    return create_table(without_copies(read_trips(spark, data_dir)), new_folder(spark, "distinct-trips"))
 
 
 def midnight_error_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ DERIVED_FIELDS = f"""
     FROM {TRIPS}"""
 
 QUALITY_BY_MONTH = f"""
-    WITH judged AS (
+    WITH points AS (
         SELECT *, coalesce(isfinite(pickup_latitude) AND isfinite(pickup_longitude), false) AS has_point,
                (pickup_latitude = 0)::INT + (pickup_longitude = 0)::INT AS zeros,
                abs(pickup_latitude) > 90 OR abs(pickup_longitude) > 180 AS off_earth
@@ -24,7 +24,7 @@ QUALITY_BY_MONTH = f"""
            count(*) FILTER (has_point AND zeros = 2) AS zero_point,
            count(*) FILTER (has_point AND zeros = 1) AS half_zero_point,
            count(*) FILTER (has_point AND zeros = 0 AND off_earth) AS impossible_point
-    FROM judged GROUP BY ALL"""
+    FROM points GROUP BY ALL"""
 
 WITHOUT_COPIES = f"SELECT min(trip_id) AS trip_id, {', '.join(TRIP_FIELDS)}, count(*) AS copies FROM trips GROUP BY ALL"
 

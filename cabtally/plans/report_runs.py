@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial, reduce
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cabtally import paths
 from cabtally.functions.measures import MEAN_PARTS, finite_distance, mean_from_parts, sum_and_count
 from cabtally.functions.places import GRID_KEYS, LOCATION
-from cabtally.functions.times import elapsed_seconds, month_start, weekday_label, weekday_no
+from cabtally.functions.times import elapsed_seconds, month_start, wall_clock, weekday_label, weekday_no
 from cabtally.operators.aggregates import by_square, label_squares, row_count, sums
 from cabtally.operators.ordering import count_order
 from cabtally.periods import USUAL_MONTH, Period
@@ -82,15 +83,16 @@ def backfill_location_reports(trips: DataFrame, root: str, months_per_job: int =
     spark = trips.sparkSession
     paths.check_outputs(trips, root)
     pending = trips.dropna(subset="pickup_ts")
-    for stretch in _stretches(finished_months(spark, root)):
-        pending = pending.where(~stretch.holds())
+    for first, last in _stretches(finished_months(spark, root)):
+        start, end = wall_clock(first), wall_clock(last) + F.expr("INTERVAL 1 MONTH")
+        pending = pending.where((F.col("pickup_ts") < start) | (F.col("pickup_ts") >= end))
     counts = materialize(by_square(pending, LOCATION, [month_start().alias("pickup_month")]))
     months = sorted(month for (month,) in counts.select("pickup_month").distinct().collect())
 
-    for first in range(0, len(months), months_per_job):
-        chunk = months[first : first + months_per_job]
-        rows = counts.where(F.col("pickup_month").isin(chunk)).select("pickup_month", "pickups", "location")
-        write_tsv(rows.orderBy("pickup_month", *count_order("location")), root, "pickup_month", keep_others=True)
+    for chunk in batched(months, months_per_job):
+        in_chunk = F.col("pickup_month").between(chunk[0].isoformat(), chunk[-1].isoformat())
+        rows = counts.where(in_chunk).select("pickup_month", "pickups", "location")
+        write_tsv(rows.orderBy("pickup_month", *count_order("location")), root, ["pickup_month"], keep_others=True)
         for month in chunk:
             paths.mark_complete(spark, _month_folder(root, month))
     return months
@@ -120,13 +122,11 @@ def _month_folder(root: str, month: date) -> str:
     return f"{root}/pickup_month={month.isoformat()}"
 
 
-def _stretches(months: list[date]) -> list[Period]:
-    """Sorted months joined into unbroken periods, which a scan can skip as ranges."""
-    stretches: list[Period] = []
-    for month in months:
-        start = stretches.pop().start if stretches and stretches[-1].end == month else month
-        stretches.append(Period(start, Period.month(month.year, month.month).end))
-    return stretches
+def _stretches(months: list[date]) -> list[tuple[date, date]]:
+    """The first and last of each unbroken run of sorted `months`, which a scan can skip as a range."""
+    runs = groupby(enumerate(months), lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
+    stretches = ([month for _, month in run] for _, run in runs)
+    return [(stretch[0], stretch[-1]) for stretch in stretches]
 
 
 def all_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ Zero, negative and huge values count, and so does every repeat of a trip.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from cabtally.operators.ordering import sort_by_count
 from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_MONTH, USUAL_YEAR, Period
 from cabtally.session import run_together
-from cabtally.sinks.folders import count_report_writes, write_parquet, write_tsv
+from cabtally.sinks.folders import count_report_writes, replace_table, write_tsv
 from cabtally.sources.count_lines import read_mean_report, read_sorted_report
 from cabtally.sources.tables import read_table
 from cabtally.sources.trip_lines import DISTANCE, DROPOFF, LOCATION_FIELDS, PICKUP, Field, summarize_lines
@@ -31,73 +33,96 @@ DURATION_LABEL = "Average Duration"
 
 
 @dataclass(frozen=True)
-class Report:
-    """A summary of one period's pickups, and the fields of a trip file that it needs.
-
-    A count report also has the `key` that it counts by and the `order` of its sorted form.
-    """
+class Report(ABC):
+    """A summary of one period's pickups, and the fields of a trip file that it needs."""
 
     summary: Summary
     fields: Sequence[Field]
-    key: str | None = None
-    order: str = "numeric"
+
+    output_names: ClassVar[tuple[str, ...]]
 
     def of(self, trips: DataFrame, period: Period) -> DataFrame:
-        """The report over typed trips: one labelled mean, or the counts in ascending order."""
-        result = self.summary.of(period.select(trips))
-        return result if self.key is None else sort_by_count(result, self.key, self.order)
+        """The report over typed trips."""
+        return self.summary.of(period.select(trips))
 
     def run(self, lines: DataFrame, period: Period, outputs: Sequence[str], rejected: str | None = None) -> None:
-        """Scan the raw `lines` once and replace the `outputs` with the report.
+        """Scan the raw `lines` once and replace the folders `outputs` with the report.
 
-        A mean has one output folder. A count report has two: the counts and their sorted form.
         Unreadable lines are set aside in the table `rejected`. Without it the run is strict: the
         first such line fails it, before any output is touched.
         """
-        if len(outputs) != (1 if self.key is None else 2):
-            raise ValueError("a mean report takes one output folder and a count report takes two")
+        if len(outputs) != len(self.output_names):
+            raise ValueError(f"expected one output folder for each of {self.output_names}")
         check_outputs(lines, *outputs, rejected)
         summary = self.summary.where(period.holds())
         result, unreadable = summarize_lines(lines, summary, self.fields, strict=rejected is None)
-        writes = self._writes(result, outputs)
-        if rejected is not None:
-            writes.append(partial(write_parquet, unreadable, rejected))
-        run_together(lines.sparkSession, *writes)
+        set_aside = [] if rejected is None else [partial(replace_table, unreadable, rejected)]
+        run_together(lines.sparkSession, *self.writes(result, outputs), *set_aside)
+
+    @abstractmethod
+    def writes(self, result: DataFrame, outputs: Sequence[str]) -> list[Callable[[], None]]:
+        """The actions that write the summarized `result`."""
+
+    @abstractmethod
+    def read(self, spark: SparkSession, outputs: Sequence[str]) -> DataFrame:
+        """What `run` wrote."""
+
+
+@dataclass(frozen=True)
+class MeanReport(Report):
+    """One line of `metric` and `value`, or none if the period has no trips."""
+
+    output_names = ("mean",)
+
+    def writes(self, result: DataFrame, outputs: Sequence[str]) -> list[Callable[[], None]]:
+        return [partial(write_tsv, result, *outputs)]
 
     def read(self, spark: SparkSession, outputs: Sequence[str]) -> DataFrame:
-        """What `run` wrote: the mean, or the sorted counts with the `position` of each."""
-        if self.key is None:
-            return read_mean_report(spark, outputs[0])
-        return read_sorted_report(spark, outputs[1], self.key).drop("folder")
-
-    def _writes(self, result: DataFrame, outputs: Sequence[str]) -> list[Callable[[], None]]:
-        if self.key is None:
-            return [partial(write_tsv, result, *outputs)]
+        return read_mean_report(spark, *outputs)
+
+
+@dataclass(frozen=True)
+class CountReport(Report):
+    """The `pickups` per `key`, once by key and once by ascending count in the given `order`."""
+
+    key: str
+    order: str = "numeric"
+
+    output_names = ("counts", "sorted")
+
+    def of(self, trips: DataFrame, period: Period) -> DataFrame:
+        return sort_by_count(super().of(trips, period), self.key, self.order)
+
+    def writes(self, result: DataFrame, outputs: Sequence[str]) -> list[Callable[[], None]]:
         return count_report_writes(result, self.key, *outputs, self.order)
 
+    def read(self, spark: SparkSession, outputs: Sequence[str]) -> DataFrame:
+        return read_sorted_report(spark, outputs[-1], self.key).drop("folder")
+
 
-def distance_report() -> Report:
-    return Report(labelled_mean(DISTANCE_LABEL, finite_distance()), (PICKUP, DISTANCE))
+def distance_report() -> MeanReport:
+    return MeanReport(labelled_mean(DISTANCE_LABEL, finite_distance()), (PICKUP, DISTANCE))
 
 
-def duration_report(rule: str = "elapsed") -> Report:
+def duration_report(rule: str = "elapsed") -> MeanReport:
     """`elapsed` is right across midnight. `clock` ignores the dates, as older reports did."""
-    return Report(labelled_mean(DURATION_LABEL, DURATION_RULES[rule]()), (PICKUP, DROPOFF))
+    return MeanReport(labelled_mean(DURATION_LABEL, DURATION_RULES[rule]()), (PICKUP, DROPOFF))
 
 
-def location_report() -> Report:
+def location_report() -> CountReport:
     """Pickups per square of 0.0001 degrees, without those at (0,0)."""
-    return Report(count_by_square(LOCATION), LOCATION_FIELDS, "location")
+    return CountReport(count_by_square(LOCATION), LOCATION_FIELDS, "location")
 
 
-def weekday_report(order: str = "numeric") -> Report:
+def weekday_report(order: str = "numeric") -> CountReport:
     """`numeric` puts the busiest day last. `text` compares counts as text, as older reports did."""
-    return Report(count_by_key(weekday_name().alias("weekday")), (PICKUP,), "weekday", order)
+    return CountReport(count_by_key(weekday_name().alias("weekday")), (PICKUP,), "weekday", order)
 
 
 def _run_on_table(spark: SparkSession, data_dir: str, report: Report, period: Period) -> DataFrame:
+    """Run a report leniently on the table of raw lines, and return what it wrote."""
     root = new_folder(spark, "report")
-    outputs = [f"{root}/mean"] if report.key is None else [f"{root}/counts", f"{root}/sorted"]
+    outputs = [f"{root}/{name}" for name in report.output_names]
     report.run(read_table(spark, data_dir, "trip_lines"), period, outputs, f"{root}/rejected")
     return report.read(spark, outputs)
 

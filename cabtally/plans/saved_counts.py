@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from cabtally.operators.ordering import SortedRows, count_order
 from cabtally.paths import check_outputs
 from cabtally.periods import USUAL_MONTH, Period
 from cabtally.session import run_together
-from cabtally.sinks.folders import write_parquet, write_tsv
+from cabtally.sinks.folders import replace_table, write_tsv
 from cabtally.sources.count_lines import parse_count_lines
 from cabtally.sources.tables import read_table, read_trips
 from cabtally.workspace import new_folder
@@ -25,24 +26,23 @@ def sort_saved_counts(
     output: str,
     rejected: str | None = None,
     order: str = "numeric",
-    folder_by: str | None = None,
+    folders_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace `output` with the saved `lines` as `count<TAB>key`, by ascending count.
 
     Nothing is summed, so repeated keys keep their lines. In `text` order the count is not even
-    converted. With `folder_by`, each value of that column is sorted into a subfolder of its own.
+    converted. Each value of the columns `folders_by` is sorted into a subfolder of its own.
     Unreadable lines go to the table `rejected`; without it they fail the job.
 
     Returns the written rows with their `position`.
     """
     check_outputs(lines, output, rejected)
     counts, unreadable = parse_count_lines(lines, key, as_text=order == "text", strict=rejected is None)
-    by = [folder_by] if folder_by else []
     # Ties end on the line's origin, so that a flood of equal lines is spread over many tasks.
-    origin = [name for name in lines.columns if name not in ("line", folder_by)]
-    ordered = SortedRows(counts, [*count_order(key, order), *origin], by)
-    _write(ordered.in_order().select(*by, "pickups", key), output, folder_by, unreadable, rejected)
-    return ordered.with_position().select(*by, "position", "pickups", key)
+    origin = [name for name in lines.columns if name not in ("line", *folders_by)]
+    ordered = SortedRows(counts, [*count_order(key, order), *origin], folders_by)
+    _write(ordered.in_order().select(*folders_by, "pickups", key), output, folders_by, unreadable, rejected)
+    return ordered.with_position().select(*folders_by, "position", "pickups", key)
 
 
 def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = Non
     runs = F.count_distinct("run_id").alias("runs")
     merged = counts.groupBy("kind", "count_key").agg(_wide_sum("pickups").alias("pickups"), runs)
     ordered = SortedRows(merged, ["count_key"], by=["kind"])
-    _write(ordered.in_order().drop("runs"), output, "kind", unreadable, rejected)
+    _write(ordered.in_order().drop("runs"), output, ["kind"], unreadable, rejected)
     return ordered.with_position().withColumn("pickups", F.col("pickups").try_cast("long"))
 
 
@@ -88,9 +88,9 @@ def _wide_sum(name: str) -> Column:
     return F.sum(F.col(name).cast("decimal(28,0)"))
 
 
-def _write(rows: DataFrame, output: str, folder_by: str | None, unreadable: DataFrame, rejected: str | None) -> None:
-    set_aside = [] if rejected is None else [partial(write_parquet, unreadable, rejected)]
-    run_together(rows.sparkSession, partial(write_tsv, rows, output, folder_by), *set_aside)
+def _write(rows: DataFrame, output: str, by: Sequence[str], unreadable: DataFrame, rejected: str | None) -> None:
+    set_aside = [] if rejected is None else [partial(replace_table, unreadable, rejected)]
+    run_together(rows.sparkSession, partial(write_tsv, rows, output, by), *set_aside)
 
 
 def _lines_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -106,7 +106,7 @@ def sort_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_weekdays_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "sorted-weekdays")
     lines = _lines_of_kind(spark, data_dir, "weekday").select("run_id", "line_no", "line")
-    rows = sort_saved_counts(lines, "weekday", f"{root}/sorted", f"{root}/rejected", "text", "run_id")
+    rows = sort_saved_counts(lines, "weekday", f"{root}/sorted", f"{root}/rejected", "text", ["run_id"])
     return rows.withColumnRenamed("pickups", "count_text")
 
 

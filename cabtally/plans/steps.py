@@ -6,7 +6,6 @@ They show what a report sees at each stage, for tracing a surprising figure back
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabtally.functions.measures import finite_distance
 from cabtally.functions.places import LOCATION, has_known_point

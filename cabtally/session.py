@@ -6,7 +6,6 @@ import inspect
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +53,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once. Return their results, or raise the first failure."""
+def run_together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [run.result() for run in runs]
+    for run in runs:
+        run.result()
 
 
 def runs_in_tasks(function: Callable) -> Callable:

@@ -1,38 +1,44 @@
-"""Output folders that a job replaces as a whole, also when a stopped run left them half written."""
+"""Output folders of text reports and Parquet tables.
+
+A folder that is replaced, as reports are, is replaced as a whole through Spark's overwrite mode,
+also when a stopped run left it half written. It is first checked to hold none of the input.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabtally.operators.ordering import sort_by_count, sort_by_key
 from cabtally.paths import check_outputs
 
 
-def write_tsv(rows: DataFrame, path: str, folder_by: str | None = None, keep_others: bool = False) -> None:
-    """Write tab-separated lines without header or quoting; a null is an empty field.
+def write_tsv(rows: DataFrame, path: str, folders_by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Replace `path` with tab-separated lines, without header or quoting. A null is an empty field.
 
-    Sorted rows stay sorted across the part files, taken in name order. With `folder_by`, each
-    value of that column gets a subfolder, and `keep_others` spares the subfolders of other values.
+    Sorted rows stay sorted across the part files, taken in name order. Each value of the columns
+    `folders_by` gets a subfolder, and `keep_others` spares the subfolders of other values.
     """
-    check_outputs(rows, path)
-    folders = [folder_by] if folder_by else []
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns if name != folder_by)
-    writer = rows.select(*folders, F.concat_ws("\t", *fields)).write.mode("overwrite").partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").text(path)
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns if name not in folders_by)
+    _replacing(rows.select(*folders_by, F.concat_ws("\t", *fields)), path, folders_by, keep_others).text(path)
 
 
-def write_parquet(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
-    check_outputs(rows, path)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=folder_by)
+def replace_table(rows: DataFrame, path: str, folders_by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Replace `path` with a Parquet table. The other arguments are those of `write_tsv`."""
+    _replacing(rows, path, folders_by, keep_others).parquet(path)
+
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a folder that must not exist yet, and return it as it is stored."""
+    rows.write.parquet(path, mode="errorifexists")
+    return read_back(rows, path)
 
-def write_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
-    """Write a Parquet table and return it as it is stored."""
-    write_parquet(rows, path, folder_by)
+
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The Parquet table that `rows` were written to."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -47,3 +53,9 @@ def count_report_writes(
         partial(write_tsv, sort_by_key(counts, key), counts_path),
         partial(write_tsv, sort_by_count(counts, key, order), sorted_path),
     ]
+
+
+def _replacing(rows: DataFrame, path: str, folders_by: Sequence[str], keep_others: bool) -> DataFrameWriter:
+    check_outputs(rows, path)
+    writer = rows.write.mode("overwrite").partitionBy(*folders_by)
+    return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cabtally import paths
 from cabtally.operators.aggregates import add_up
 from cabtally.session import no_rows, run_together
-from cabtally.sinks.folders import write_parquet
+from cabtally.sinks.folders import replace_table
 from cabtally.workspace import materialize
 
 
@@ -92,9 +92,9 @@ class StoredTable:
         if paths.exists(self.spark, commit_file):
             raise FileExistsError(f"another writer has changed the table under {self.path}")
         placed = (self.regrouped(rows) if regroup else rows).select(*self.schema.names, self.partition.alias("part"))
-        writes = [partial(write_parquet, placed, folder, "part")]
+        writes = [partial(replace_table, placed, folder, ["part"])]
         if ledger is not None:
-            writes.append(partial(write_parquet, ledger, f"{self.path}/ledger/version={version}"))
+            writes.append(partial(replace_table, ledger, f"{self.path}/ledger/version={version}"))
         run_together(self.spark, *writes)
 
         replaced = set(replacing)

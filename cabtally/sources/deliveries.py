@@ -17,7 +17,7 @@ from cabtally.sources.text_files import read_numbered_lines
 DELIVERY_ORDER = ("delivered_ts", "file_id")
 
 # Up to this many files are named in a filter, which lets the scan skip the lines of all others.
-NAMED_FILES = 10_000
+NAMED_FILES = 1_000
 
 
 class Deliveries(Protocol):

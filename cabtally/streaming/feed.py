@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from cabtally import paths
 from cabtally.functions.measures import finite_distance, mean_from_parts, sum_and_count
-from cabtally.functions.times import DAY, HOUR, calendar_date, month_start, weekday_name
+from cabtally.functions.times import DAY, EPOCH, HOUR, calendar_date, month_start, seconds_since, slot_no, weekday_name
 from cabtally.operators.aggregates import add_up, row_count, sums
+from cabtally.operators.lookups import Lookup
 from cabtally.plans.corrections import TRIPS_PER_PARTITION, TripStore
+from cabtally.session import no_rows
+from cabtally.sinks.folders import replace_table
 from cabtally.sources.tables import SCHEMAS, watch_table
 from cabtally.streaming.live_table import LiveTable, StreamJob
 from cabtally.workspace import materialize, new_folder
@@ -18,19 +22,63 @@ from cabtally.workspace import materialize, new_folder
 CLOSE_SECONDS = DAY + 2 * HOUR
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each message once. A copy may come after any time, so the state store keeps every id."""
-    return stream.dropDuplicates(["message_id"])
+class MessageLog:
+    """A Parquet table that holds each message once, in folders by month sent and micro-batch.
+
+    A copy may come after any time, so dropping copies in the state store would keep every id there
+    for ever, and would send all copies of a much-repeated message to one task. Here copies within
+    a micro-batch are merged before the shuffle. And since a copy has the `sent_ts` of its first,
+    earlier ones are looked for in those months' folders only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+
+    def add(self, messages: DataFrame, batch: int) -> DataFrame:
+        """Store and return the messages that no earlier micro-batch had. This is harmless to repeat."""
+        distinct = messages.dropDuplicates(["message_id"]).withColumn("sent_month", month_start("sent_ts"))
+        new = self._unseen(Lookup(distinct, ["message_id"]), batch)
+        stored = new.select(*self.schema.names, "sent_month").hint("rebalance", "sent_month")
+        replace_table(stored.withColumn("batch", F.lit(batch)), self.path, ["sent_month", "batch"], keep_others=True)
+        return new.drop("sent_month")
+
+    def read(self) -> DataFrame:
+        if not paths.exists(self.spark, self.path):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _unseen(self, arrived: Lookup, batch: int) -> DataFrame:
+        logged = set(paths.child_names(self.spark, self.path, "sent_month="))
+        if not logged:
+            return arrived.rows
+        extent = arrived.rows.selectExpr("collect_set(string(sent_month))", "min(message_id)", "max(message_id)")
+        months, lowest, highest = extent.first()
+        folders = [f"{self.path}/sent_month={month}" for month in logged.intersection(months)]
+        earlier = (
+            self.spark.read.schema("message_id bigint, batch bigint")
+            .option("basePath", self.path)
+            .parquet(*folders)
+            .where((F.col("batch") < batch) & F.col("message_id").between(lowest, highest))
+        )
+        # With few arrivals, the logged ids are sifted where they lie instead of being shuffled.
+        copies = arrived.attach(earlier, "left_semi") if arrived.is_small else earlier
+        return materialize(arrived.rows.join(copies, "message_id", "left_anti"))
 
 
 class LandedFeed(StreamJob):
-    """A Parquet table to which every message is appended exactly once."""
+    """The feed as a table under `messages`, to which every message is appended exactly once."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return first_copies(stream).writeStream.format("parquet").option("path", f"{self.folder}/messages")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.log = MessageLog(spark, f"{folder}/messages", SCHEMAS["trip_feed"])
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.log.add(rows, batch)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["trip_feed"]).parquet(f"{self.folder}/messages")
+        return self.log.read()
 
 
 class CorrectedWeekdayCounts(LiveTable):
@@ -76,13 +124,12 @@ class LateMessages(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "pickup_date date, on_time_messages bigint, late_messages bigint, longest_delay bigint"
         super().__init__(spark, folder, schema)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        since_midnight = (F.col("sent_ts") - calendar_date().cast("timestamp_ntz")).cast("long")
-        return first_copies(stream.dropna(subset="pickup_ts")).withColumn("delay", since_midnight - CLOSE_SECONDS)
+        self.seen = MessageLog(spark, f"{folder}/seen", "message_id bigint")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        messages, is_late = materialize(rows), F.col("delay") > 0
+        close = slot_no(DAY) * DAY + CLOSE_SECONDS
+        new = self.seen.add(rows.dropna(subset="pickup_ts"), batch)
+        messages, is_late = new.withColumn("delay", seconds_since(EPOCH, "sent_ts") - close), F.col("delay") > 0
         self.set_aside("late", messages.where(is_late), batch)
         days = messages.groupBy(calendar_date().alias("pickup_date")).agg(
             F.count_if(~is_late).alias("on_time_messages"),

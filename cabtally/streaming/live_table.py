@@ -10,10 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cabtally.session import default_settings
-from cabtally.sinks.folders import write_parquet
+from cabtally.sinks.folders import replace_table
 from cabtally.sinks.stored_table import StoredTable
 
 # State that no watermark clears would outgrow the heap, so it is kept on disk.
@@ -28,13 +28,19 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and all of its output under one `folder`."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run on the stream itself, stateful ones among them."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The plan and sink of the query."""
+    def process(self, rows: DataFrame, batch: int) -> None:
+        """Store one micro-batch of the prepared stream. After a stop, the last one may come again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -43,9 +49,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as `1 minute`, stop once all input is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.writer(stream).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with default_settings(stream.sparkSession, STATE_SETTINGS):
-            return writer.start()
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all input that has arrived, and return the result."""
@@ -54,48 +60,45 @@ class StreamJob(ABC):
 
 
 class LiveTable(StreamJob):
-    """A job that merges each micro-batch into a stored table.
+    """A job that merges each micro-batch into a stored table exactly once.
 
-    After a stop, Spark offers the last micro-batch again. So `apply` must end with one commit that
-    records the `batch` number, and whatever it writes before that must be harmless to write twice.
+    For that, `apply` must end with one commit that records the `batch` number, and whatever it
+    writes before that must be harmless to write twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(spark, f"{folder}/table", schema, partition)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, stateful ones among them."""
-        return stream
-
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Merge one micro-batch of the prepared stream into the table."""
+        """Merge a micro-batch that the table does not have yet."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def present(self, stored: DataFrame) -> DataFrame:
+        """Turn the stored rows into the result."""
+        return stored
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        applied = self.table.properties.get("batch", -1)
+        if batch > applied:
+            self.apply(rows, batch)
+        elif batch == applied:
+            # The table has these rows, but stateful steps only save their state when they are run.
+            rows.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(f"the checkpoint under {self.folder} is older than the table beside it")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         self.table = self.table.reopened()
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
+        return super().start(stream, every)
 
     def read(self) -> DataFrame:
         return self.present(self.table.reopened().read())
 
-    def present(self, stored: DataFrame) -> DataFrame:
-        """Turn the stored rows into the result."""
-        return stored
-
     def set_aside(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add `rows` to the side table `name`. A repeated micro-batch replaces its own part."""
-        write_parquet(rows, f"{self.folder}/{name}/batch={batch}")
+        replace_table(rows, f"{self.folder}/{name}/batch={batch}")
 
     def read_side_table(self, name: str) -> DataFrame:
         """All rows of the side table `name`, with the `batch` that each came in."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
-
-    def _apply_once(self, rows: DataFrame, batch: int) -> None:
-        if batch > self.table.properties.get("batch", -1):
-            self.apply(rows, batch)
-        else:
-            # The table has these rows, but stateful steps only save their state when they are run.
-            rows.write.format("noop").mode("overwrite").save()

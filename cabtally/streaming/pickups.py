@@ -14,7 +14,7 @@ from cabtally.functions.times import HOUR, MINUTE, hour_of_week, month_start, sl
 from cabtally.operators.aggregates import add_up, by_square, row_count
 from cabtally.operators.ordering import busiest_first, top_rows
 from cabtally.periods import Period
-from cabtally.sinks.folders import write_parquet
+from cabtally.sinks.folders import replace_table
 from cabtally.sources.tables import read_trips, watch_table
 from cabtally.streaming.live_table import LiveTable
 from cabtally.workspace import materialize, new_folder
@@ -100,7 +100,7 @@ class SurgeAlerts(LiveTable):
         if not paths.is_complete(self.spark, f"{self.folder}/expected"):
             counts = by_square(self.history.select(trips), AREA, [hour_of_week().alias("week_hour")])
             expected = counts.select("area", "week_hour", (F.col("pickups") / weeks).alias("expected"))
-            write_parquet(expected, f"{self.folder}/expected")
+            replace_table(expected, f"{self.folder}/expected")
             paths.mark_complete(self.spark, f"{self.folder}/expected")
         return self
 

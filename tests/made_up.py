@@ -41,7 +41,7 @@ EDGE_TIMES = [
     "1969-12-31 23:55:00", "2009-01-01 00:00:00", "2015-11-30 12:00:00", "2015-12-28 09:00:00", "2015-12-31 23:59:59",
     "2016-01-01 00:00:00", "2016-01-31 23:59:59", "2016-02-01 00:00:00", "2016-02-29 10:00:00", "2016-03-13 01:55:00",
     "2016-03-13 02:30:00", "2016-07-03 23:59:59", "2016-07-04 00:00:00", "2016-11-06 01:30:00", "2016-12-05 08:00:00",
-    "2016-12-31 23:59:59", "2017-01-01 00:00:00", "2041-06-15 12:00:00",
+    "2016-12-31 23:59:59", "2017-01-01 00:00:00", "2041-06-15 12:00:00", "0001-01-02 12:00:00", "1582-10-10 12:00:00",
 ]
 EDGE_SECONDS = [None, -90_000, -60, 0, 1, 299, 300, 3_600, 10_800, 10_801, 400_000, 40_000_000]
 EDGE_DISTANCES = [None, math.nan, math.inf, -math.inf, -2.5, -0.0, 0.0, 1e-9, 5.0, 30.0, 100.0, 3_000.0, 1e25]
@@ -62,7 +62,7 @@ ODD_NUMBER_TEXTS = [
 ]
 ODD_COUNT_LINES = [
     "", "   ", "{key}", "{key}\t", "  {key}   7 ", "\t{key}\x0b8\x0cremark", "{key}\xa03", "{key}\t+007", "{key}\t-4",
-    "{key}\t3.0", "{key}\tn/a", "{key}\t４", "{key}\t9223372036854775808", "﻿{key}\t1", '#"{key}\t2', "é{key} 2",
+    "{key}\t3.0", "{key}\tn/a", "{key}\t４", "{key}\t9223372036854775808", "\ufeff{key}\t1", '#"{key}\t2', "é{key} 2",
     "\U0001f695 2", "～ 2", "huge 9223372036854775807", "huge 9223372036854775807", "low -9223372036854775808",
 ]
 
@@ -80,7 +80,8 @@ def numbered(trips: Iterable[tuple]) -> list[tuple]:
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -112,7 +113,8 @@ def _edge_trip(chance: random.Random) -> tuple:
     def often(usual, odd: list):
         return usual if chance.random() < 0.75 else chance.choice(odd)
 
-    time = datetime.fromisoformat(chance.choice(EDGE_TIMES)) + timedelta(seconds=often(chance.randrange(-9, 9) * 300, [0, 1]))
+    time = datetime.fromisoformat(chance.choice(EDGE_TIMES))
+    time += timedelta(seconds=often(chance.randrange(-9, 9) * 300, [0, 1]))
     point = (40.75 + chance.randrange(-6, 7) / 10_000, -73.99 + chance.randrange(-6, 7) / 10_000)
     return trip(
         often(str(time), [str(time), None]),
@@ -136,7 +138,7 @@ def edge_case_tables() -> dict[str, list[tuple]]:
     """Small tables crowded with faults, period edges, ties, copies and one very busy point."""
     chance = random.Random(7)
     trips = [_edge_trip(chance) for _ in range(1_500)]
-    trips = numbered(trips + trips[:60])
+    trips = numbered([*trips, *trips[:60], trip("9999-12-31 12:00:00")])
 
     feed = [
         (number, chance.randrange(1_400, 1_700), datetime.fromisoformat(chance.choice(EDGE_TIMES)), *_edge_trip(chance))
@@ -158,9 +160,10 @@ def edge_case_tables() -> dict[str, list[tuple]]:
     texts |= {file_id: [TEN_TRIPS[0], *(_edge_line(chance) for _ in range(250))] for file_id in (4, 5, 6, 99)}
     lines = [(file_id, *line) for file_id, text in (texts | {8: [HEADER]}).items() for line in enumerate(text)]
 
-    keys = {"location": ["(40.7463,-73.9716)", "(40.7500,-73.9900)", "(1.0000,1.0000)"], "weekday": ["MONDAY", "Monday"]}
+    keys = {"location": ["(40.7463,-73.9716)", "(40.7500,-73.9900)", "(1.0,1.0)"], "weekday": ["MONDAY", "Monday"]}
+    runs = [("location", 1), ("location", 1), ("location", 2), ("weekday", 1), ("weekday", 2)]
     saved = []
-    for run_id, (kind, month) in enumerate([("location", 1), ("location", 1), ("location", 2), ("weekday", 1), ("weekday", 2)]):
+    for run_id, (kind, month) in enumerate(runs):
         forms = chance.sample(ODD_COUNT_LINES, 19) + [f"{{key}}\t{count}" for count in (100, 20, 9, 9, 9)]
         text = [form.format(key=chance.choice(keys[kind])) for form in forms]
         saved += [(run_id, line_no, kind, date(2015, month, 1), line) for line_no, line in enumerate(text)]

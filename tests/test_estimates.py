@@ -40,7 +40,7 @@ def test_frequent_locations(spark, data_dir):
 
 def test_frequent_locations_among_far_more_than_a_sketch_holds(spark):
     # 200 places just at the threshold, 200 just under half of it, and 280,000 that are seen once.
-    place = "CASE WHEN id % 5 = 0 THEN id % 1000 WHEN id % 10 = 1 AND id > 4000 THEN 1000 + id % 2000 ELSE 5000 + id END"
+    place = "if(id % 5 = 0, id % 1000, if(id % 10 = 1 AND id > 4000, 1000 + id % 2000, 5000 + id))"
     trips = spark.range(0, 400_000, numPartitions=5).selectExpr(
         "TIMESTAMP_NTZ '2016-05-01' AS pickup_ts", f"double({place}) AS pickup_latitude", "1D AS pickup_longitude"
     )

@@ -14,7 +14,7 @@ from tests.made_up import numbered, trip, trips_frame, write_tables
 
 
 def trips_in(cells: dict[tuple[int, int], int]) -> list[tuple]:
-    return [trip("2016-05-01", point=(lat / 1e4, lon / 1e4)) for (lat, lon), count in cells.items() for _ in range(count)]
+    return [trip("2016-05-01", point=(y / 1e4, x / 1e4)) for (y, x), count in cells.items() for _ in range(count)]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_tile_borders_do_not_show(spark, winding_dir, many_tasks):
 
 def test_stands_match_plain_k_means(spark, data_dir):
     (south, north), (west, east) = maps.SERVICE_AREA
-    cells = {(y, x): count for (y, x), count in cell_counts(data_dir).items() if south <= y <= north and west <= x <= east}
+    cells = {(y, x): n for (y, x), n in cell_counts(data_dir).items() if south <= y <= north and west <= x <= east}
     stands = sorted(cells, key=lambda cell: (-cells[cell], cell))[:20]
     for _ in range(10):
         sums = [[0, 0, 0] for _ in stands]

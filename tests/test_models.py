@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cabtally.models import areas, durations, long_trips, oddness
 from cabtally.models.linear import HELD_OUT, TRAINING
@@ -68,7 +67,8 @@ def test_one_trip_is_enough_to_learn_from_and_answers_are_not_needed(spark, dist
     trips = trips_frame(spark, [trip("2016-05-01", 700, distance), trip("2016-11-02", 100, 4.0, (1.0, 1.0))])
     unanswered = HELD_OUT.select(trips).drop("dropoff_ts")
     seconds = durations.predict_durations(durations.fit_duration_model(trips, TRAINING), unanswered)
-    odds = long_trips.predict_long_trips(long_trips.fit_long_trip_model(trips, TRAINING), unanswered.drop("trip_distance"))
+    unmeasured = unanswered.drop("trip_distance")
+    odds = long_trips.predict_long_trips(long_trips.fit_long_trip_model(trips, TRAINING), unmeasured)
     assert seconds.first().predicted_seconds == pytest.approx(700)
     assert odds.first().probability == pytest.approx(float(distance > 5))
 
@@ -94,7 +94,7 @@ def test_forecasts_beat_the_weaker_of_two_baselines(spark, usual_dir):
 def test_forecasts_learn_the_weekly_pattern_and_ignore_the_future(spark):
     fridays = [trip(str(date(2016, 1, 1) + timedelta(weeks=week))) for week in range(48)] * 100
     alone, with_future = (
-        areas.forecast_pickups(trips_frame(spark, trips), areas.FORECAST_HISTORY).select("pickup_date", "forecast_pickups")
+        areas.forecast_pickups(trips_frame(spark, trips), areas.FORECAST_HISTORY).drop("area", "actual_pickups")
         for trips in (fridays, fridays + [trip("2016-12-05")] * 500)
     )
     assert_same_rows(with_future, alone)
@@ -135,7 +135,8 @@ def test_planted_faults_score_above_nearly_all_real_trips(spark, medium_dir):
         "usual": trip("2016-05-04 09:00", 600, 2.0, rank),
     }
     trips = read_trips(spark, medium_dir)
-    *faults, usual = sorted(oddness.score_trips(oddness.learn_usual_trips(trips), trips_frame(spark, planted.values())).collect())
+    model = oddness.learn_usual_trips(trips)
+    *faults, usual = sorted(oddness.score_trips(model, trips_frame(spark, planted.values())).collect())
     real = oddness.odd_trips(trips).collect()
     assert [row.oddest for row in faults] == list(planted)[:4]
     assert all(row.is_odd and row.score > np.quantile([other.score for other in real], 0.97) for row in faults)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtally.operators import clipping, graphs, lookups
+from cabtally.operators.clustering import refine_clusters
 from cabtally.operators.ordering import SortedRows
 from cabtally.operators.quantiles import histogram, lower_medians, with_ranks
 from tests.comparing import assert_same_rows
@@ -44,7 +45,7 @@ def test_positions_run_through_each_group(spark, groups):
 def test_ranks_count_the_values_below(spark, groups):
     ranked = with_ranks(histogram(value_rows(spark, groups), ["name"]), ["name"])
     in_order = {name: sorted(values) for name, values in groups.items()}
-    expected = {(name, value, values.index(value), len(values)) for name, values in in_order.items() for value in values}
+    expected = {(name, v, values.index(v), len(values)) for name, values in in_order.items() for v in values}
     assert_same_rows(ranked.select("name", "value", "below", "total"), expected)
 
 
@@ -94,3 +95,10 @@ def test_components_of_paths_stars_and_rings(spark, monkeypatch, edges_per_task)
     edges = [*zip(path, path[1:]), *((max(star), node) for node in star), *zip(ring, ring[1:] + ring[:1]), (900, 900)]
     found = graphs.connected_components(spark.createDataFrame(edges, "node bigint, neighbour bigint"))
     assert_same_rows(found, [(node, min(part)) for part in (path, star, ring) for node in part])
+
+
+@pytest.mark.parametrize(("places", "clusters"), [([0, 0, 10, 10, 10, 11], 3), ([0, 0, 10, 10, 10, 10], 2)])
+def test_a_cluster_that_falls_empty_starts_again_if_it_can(spark, places, clusters):
+    points = spark.createDataFrame(zip(places, [1, 2, 2, 3, 3, 3]), "x int, cluster int")
+    rows = refine_clusters(points, ["x"], most_steps=20).collect()
+    assert {row.cluster for row in rows} == set(range(1, clusters + 1)) and {row.gap for row in rows} == {0}

@@ -70,16 +70,14 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(trips, plan, analysis, shuffl
     assert not any(step in text for step in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
 
 
-class FakeCluster:
+def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """Just enough of a session on a cluster to see which checkpoint folder is chosen."""
-
-    def __init__(self, settings: dict[str, str]) -> None:
-        chosen = [None]
-        self.conf = settings
-        self.sparkContext = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert workspace.shared_folder(FakeCluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert workspace.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(FakeCluster({}))
+        workspace.shared_folder(cluster_session({}))

@@ -17,7 +17,12 @@ from tests.comparing import assert_same_rows
 from tests.made_up import HEADER, TEN_TRIPS, folder_lines, trip, trips_frame, write_file
 
 GOOD_LINE = "1,2016-01-05 10:00:00,2016-01-05 10:10:00,1,2.0,-73.99,40.75"
-REPORTS = {"distance": distance_report, "duration": duration_report, "location": location_report, "weekday": weekday_report}
+REPORTS = {
+    "distance": distance_report,
+    "duration": duration_report,
+    "location": location_report,
+    "weekday": weekday_report,
+}
 
 
 @pytest.fixture
@@ -28,7 +33,7 @@ def ten_trips(spark, tmp_path):
 
 
 def run(report, lines, period, root, rejected=None) -> list[list[str]]:
-    folders = [root / name for name in (["mean"] if report.key is None else ["counts", "sorted"])]
+    folders = [root / name for name in report.output_names]
     report.run(lines, period, [str(folder) for folder in folders], rejected and str(rejected))
     return [folder_lines(folder) for folder in folders]
 
@@ -59,7 +64,8 @@ def test_weekday_counts_sort_as_numbers_or_as_text(spark, tmp_path):
 def test_reports_work_on_typed_trips_too(ten_trips):
     trips = typed_trips(ten_trips)
     assert distance_report().of(trips, USUAL_YEAR).collect() == [("Average Distance", 3.0)]
-    assert weekday_report().of(trips, USUAL_MONTH).collect() == [(1, "MONDAY"), (1, "SATURDAY"), (2, "FRIDAY"), (2, "SUNDAY")]
+    weekdays = weekday_report().of(trips, USUAL_MONTH)
+    assert weekdays.collect() == [(1, "MONDAY"), (1, "SATURDAY"), (2, "FRIDAY"), (2, "SUNDAY")]
 
 
 def test_a_period_without_trips_gives_empty_reports(ten_trips, tmp_path):
@@ -104,7 +110,7 @@ def test_the_folder_of_a_stopped_run_is_replaced(ten_trips, tmp_path):
     assert not (tmp_path / "mean" / "_temporary").exists()
 
 
-@pytest.mark.parametrize("outputs", [("in", "b"), ("a", "."), ("in/long.csv", "b"), ("a", "a/b"), ("a", "link/../link")])
+@pytest.mark.parametrize("outputs", [("in", "b"), ("a", "."), ("in/long.csv", "b"), ("a", "a/b"), ("a", "link/")])
 def test_outputs_may_cover_neither_the_input_nor_each_other(ten_trips, tmp_path, outputs):
     (tmp_path / "link").symlink_to(tmp_path / "in")
     with pytest.raises(ValueError, match="output folder"):
@@ -127,8 +133,8 @@ def test_all_reports_agree_with_the_single_ones_and_stay_sorted_across_files(spa
         assert folder_lines(tmp_path / name / "counts") == sorted(f"{key}\t{count}" for count, key in rows)
 
 
-def test_a_stopped_backfill_redoes_only_unfinished_months(spark, small_dir, tmp_path, monkeypatch, many_tasks):
-    trips, root = read_trips(spark, small_dir), str(tmp_path / "resumed")
+def test_a_stopped_backfill_redoes_only_unfinished_months(spark, edge_dir, tmp_path, monkeypatch, many_tasks):
+    trips, root = read_trips(spark, edge_dir), str(tmp_path / "resumed")
     months = report_runs.backfill_location_reports(trips, str(tmp_path / "whole"))
 
     def mark_four(session, folder, mark=report_runs.paths.mark_complete):

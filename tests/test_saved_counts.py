@@ -28,9 +28,9 @@ def test_saved_lines_are_sorted_from_the_first_on(spark, tmp_path, order, expect
     assert folder_lines(tmp_path / "out") == expected
 
 
-@pytest.mark.parametrize(("order", "bad"), [("numeric", ["", "MONDAY\xa05", "MONDAY n/a"]), ("text", ["", "MONDAY\xa05"])])
+@pytest.mark.parametrize(("order", "bad"), [("numeric", ["", "A\xa05", "A n/a"]), ("text", ["", "A\xa05"])])
 def test_bad_lines_fail_the_sort_or_are_set_aside(spark, tmp_path, order, bad):
-    lines = read_lines(spark, write_file(tmp_path / "saved", [*SAVED, "", "MONDAY\xa05", "MONDAY n/a"]))
+    lines = read_lines(spark, write_file(tmp_path / "saved", [*SAVED, "", "A\xa05", "A n/a"]))
     with pytest.raises(PySparkException, match="Unreadable line"):
         sort_saved_counts(lines, "key", f"{tmp_path}/out", order=order)
     assert sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", order).count() == 7 - len(bad)
@@ -46,7 +46,7 @@ def test_a_flood_of_equal_lines_is_spread_over_tasks(spark, tmp_path, many_tasks
 
 def test_each_run_is_written_in_position_order(spark, medium_dir, tmp_path, many_tasks):
     lines = read_table(spark, medium_dir, "count_lines")
-    rows = sorted(sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", "text", "run_id").collect())
+    rows = sorted(sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", "text", ["run_id"]).collect())
     written = [line for folder in sorted(tmp_path.glob("out/run_id=*")) for line in folder_lines(folder)]
     assert written == [f"{row.pickups}\t{row.key}" for row in rows]
 

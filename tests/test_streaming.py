@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cabtally.operators import lookups
 from cabtally.periods import Period
 from cabtally.sources.tables import read_trips, watch_parquet
 from cabtally.sources.text_files import watch_lines
@@ -101,12 +102,35 @@ def test_each_late_message_is_set_aside_once(edge_dir, bumpy_run):
     assert_same_rows(job.read_side_table("late").select("message_id"), sql_rows(edge_dir, late))
 
 
-def test_a_copy_is_dropped_however_long_after_it_comes(spark, tmp_path):
-    old, new = (1, 1, datetime(2016, 1, 1), *trip("2016-01-01")), (2, 1, datetime(2030, 1, 1), *trip("2016-01-01"))
+@pytest.mark.parametrize("broadcast_rows", [lookups.BROADCAST_ROWS, 0])
+def test_a_copy_is_dropped_however_long_after_it_comes(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+    old, other, new = ((n, 1, datetime(year, 1, 1), *trip("2016-01-01")) for n, year in enumerate([2016, 2016, 2030]))
     inbox = Inbox(spark, tmp_path / "inbox", "trip_feed")
-    for rows in ([old, old], [new], [old]):
+    for rows in ([old, old], [new], [], [old, other], [new]):
         landed = LandedFeed(spark, f"{tmp_path}/job").catch_up(inbox.add(rows))
-    assert_same_rows(landed, [old, new])
+    assert_same_rows(landed, [old, other, new])
+
+
+def test_a_micro_batch_that_is_landed_twice_is_there_once(spark, edge_dir, tmp_path):
+    class StoppedAfterWriting(LandedFeed):
+        def process(self, rows, batch):
+            super().process(rows, batch)
+            raise InterruptedError("stopped by the test")
+
+    feed, inbox = pq.read_table(f"{edge_dir}/trip_feed.parquet"), Inbox(spark, tmp_path / "inbox", "trip_feed")
+    LandedFeed(spark, f"{tmp_path}/job").catch_up(inbox.add(feed[:200]))
+    with pytest.raises(Exception, match="stopped by the test"):
+        StoppedAfterWriting(spark, f"{tmp_path}/job").catch_up(inbox.add(feed[200:400]))
+    landed = LandedFeed(spark, f"{tmp_path}/job").catch_up(inbox.add(feed[400:]))
+    assert_matches_sql(landed, edge_dir, feed_sql.LANDED_FEED)
+
+
+def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, tmp_path):
+    job = SlidingAreaPickups(spark, str(tmp_path))
+    job.process(trips_frame(spark, [trip("2016-01-01")]), batch=5)
+    with pytest.raises(ValueError, match="older than the table"):
+        job.process(trips_frame(spark, [trip("2016-01-02")]), batch=0)
 
 
 def test_raw_files_are_picked_up_by_a_running_job(spark, tmp_path):
@@ -132,6 +156,7 @@ def test_a_location_returns_to_the_list_with_its_full_count(spark, tmp_path):
         for latitude, count in [(1.0, 2), (2.0, 3), (1.0, 2)]
     ]
     assert leaders == [("(1.0000,1.0000)", 2), ("(2.0000,1.0000)", 3), ("(1.0000,1.0000)", 4)]
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_late_trip_joins_two_bursts(spark, tmp_path):
@@ -147,7 +172,8 @@ def test_a_correction_withdraws_a_trip_without_residue(spark, tmp_path):
         return number, trip_id, datetime(2016, 2, 1), *trip(pickup, distance=distance)
 
     inbox, job = Inbox(spark, tmp_path / "inbox", "trip_feed"), CorrectedWeekdayCounts(spark, f"{tmp_path}/job", 2)
-    job.catch_up(inbox.add([message(1, 1, "2016-01-04", 0.5), message(2, 2, "2016-01-04", 1e30), message(3, 3, "2016-01-05", 1)]))
+    first = [message(1, 1, "2016-01-04", 0.5), message(2, 2, "2016-01-04", 1e30), message(3, 3, "2016-01-05", 1)]
+    job.catch_up(inbox.add(first))
     counts = job.catch_up(inbox.add([message(4, 2, "2016-01-04", 1.5), message(5, 3, None, 1)]))
     assert counts.collect() == [(date(2016, 1, 1), "MONDAY", 2, 1.0)]
 

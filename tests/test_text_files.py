@@ -29,8 +29,9 @@ def test_files_folders_globs_line_ends_and_compression(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "2"})
+    text = [f"{number} {'x' * (2_000 if number == 7 else 9)}" for number in range(500)]
     for name in "ab":
-        write_file(tmp_path / f"{name}.csv", [f"{number} {'x' * (2_000 if number == 7 else 9)}" for number in range(500)])
+        write_file(tmp_path / f"{name}.csv", text)
     assert read_lines(spark, str(tmp_path)).select("block_start").distinct().count() > 10
     assert len(kept_lines(spark, tmp_path)) == 998
 

@@ -39,7 +39,8 @@ def test_loading_twice_leaves_one_table_by_month_and_the_undated_lines(spark, tm
     for _ in range(2):
         table = intake.load_trip_table(read_numbered_lines(spark, path), f"{tmp_path}/trips", f"{tmp_path}/bad")
     assert table.count() == 11 and len(list(tmp_path.glob("trips/pickup_month=*"))) == 4
-    assert_same_rows(Period.month(2016, 2).select(table).select("line_no", "trip_distance"), [(7, 5.0), (8, 8.0), (13, None)])
+    february = Period.month(2016, 2).select(table)
+    assert_same_rows(february.select("line_no", "trip_distance"), [(7, 5.0), (8, 8.0), (13, None)])
     assert spark.read.parquet(f"{tmp_path}/bad").collect() == [(f"file:{path}", 12, "junk")]
 
 

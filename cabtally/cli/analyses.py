@@ -8,11 +8,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.cli.commands import OUTPUT, RESULT, TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.inputs import open_trips
 from cabtally.models import areas, durations, long_trips, oddness
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans import demand, distributions, estimates, locations, maps, quality
 from cabtally.sinks.folders import create_table
-from cabtally.sources.tables import open_trips
 
 commands = Commands()
 
@@ -26,6 +26,7 @@ WHOLE_TABLE_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "percentiles": distributions.monthly_percentiles,
     "trimmed-means": distributions.monthly_trimmed_means,
     "clipped-means": distributions.monthly_clipped_means,
+    "location-sketches": estimates.daily_location_sketches,
     "odd-trips": oddness.odd_trips,
 }
 
@@ -84,11 +85,10 @@ def heat_map(spark: SparkSession, trips: str, output: str, period: Period) -> No
     maps.write_heat_map(open_trips(spark, trips), period, output)
 
 
-@commands.add(TRIP_TABLE, argument("sketches", "a new folder for one sketch per day"), RESULT)
-def distinct_locations(spark: SparkSession, trips: str, sketches: str, output: str) -> None:
-    """Save daily sketches, and estimate from them the locations served per day, month and year."""
-    saved = create_table(estimates.daily_location_sketches(open_trips(spark, trips)), sketches)
-    create_table(estimates.distinct_locations(saved), output)
+@commands.add(argument("sketches", "a folder or glob of results of the analysis location-sketches"), RESULT)
+def distinct_locations(spark: SparkSession, sketches: str, output: str) -> None:
+    """Estimate from saved daily sketches the locations served per day, month and year."""
+    create_table(estimates.distinct_locations(spark.read.parquet(sketches)), output)
 
 
 @commands.add(

@@ -29,7 +29,7 @@ def _period(text: str) -> Period:
 
 
 TRIP_FILES = argument("files", "a file, folder or glob of raw trip files")
-TRIP_TABLE = argument("trips", "a Parquet table of typed trips")
+TRIP_TABLE = argument("trips", "typed trips, as a Parquet table or a stored table")
 OUTPUT = argument("output", "the folder to replace with the result")
 RESULT = argument("output", "a new folder for the result, a Parquet table")
 REJECTED = argument("--rejected", "set unreadable lines aside in this folder instead of failing on them")

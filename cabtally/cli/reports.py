@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.cli.commands import OUTPUT, REJECTED, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.inputs import open_trips
 from cabtally.functions.times import DURATION_RULES
 from cabtally.operators.ordering import COUNT_ORDERS
 from cabtally.periods import Period
 from cabtally.plans import report_runs, saved_counts
 from cabtally.plans.reports import distance_report, duration_report, location_report, weekday_report
 from cabtally.sinks.folders import create_table
-from cabtally.sources.tables import open_trips
 from cabtally.sources.text_files import folder_name, read_lines
 
 commands = Commands()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.cli.commands import TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.inputs import open_trips
 from cabtally.periods import Period
-from cabtally.sources.tables import open_trips, watch_parquet
+from cabtally.sinks.folders import create_table
+from cabtally.sources.tables import watch_parquet
 from cabtally.sources.text_files import watch_lines
 from cabtally.streaming.bursts import PickupBursts
 from cabtally.streaming.feed import CorrectedWeekdayCounts, LandedFeed, LateMessages
@@ -23,35 +25,38 @@ STREAM = (
     argument("watched", "the folder in which input files arrive"),
     argument("folder", "the job's own folder, for its checkpoint and its tables"),
     argument("--every", "keep running at an interval such as '1 minute', instead of stopping when caught up"),
+    argument("--export", "a new folder for the result once the job has caught up"),
 )
 
 
 @commands.add(*STREAM)
-def stream_means(spark: SparkSession, watched: str, folder: str, every: str | None) -> None:
+def stream_means(spark: SparkSession, watched: str, folder: str, **running: str | None) -> None:
     """Keep monthly means current as raw trip files arrive."""
-    _run(MonthlyMeans(spark, folder), watch_lines(spark, watched), every)
+    _run(MonthlyMeans(spark, folder), watch_lines(spark, watched), **running)
 
 
 @commands.add(argument("name", "the view to keep", choices=list(TRIP_JOBS)), *STREAM)
-def stream_trips(spark: SparkSession, name: str, watched: str, folder: str, every: str | None) -> None:
+def stream_trips(spark: SparkSession, name: str, watched: str, folder: str, **running: str | None) -> None:
     """Keep a view of demand current as Parquet files of trips arrive."""
-    _run(TRIP_JOBS[name](spark, folder), watch_parquet(spark, watched, "trips"), every)
+    _run(TRIP_JOBS[name](spark, folder), watch_parquet(spark, watched, "trips"), **running)
 
 
 @commands.add(TRIP_TABLE, *STREAM, period_option("2016-01-04..2016-07-03", "--history", "whole weeks of usual demand"))
 def stream_surges(
-    spark: SparkSession, trips: str, watched: str, folder: str, every: str | None, history: Period
+    spark: SparkSession, trips: str, watched: str, folder: str, history: Period, **running: str | None
 ) -> None:
     """Raise an alert for each area and hour whose demand is far above its history."""
     alerts = SurgeAlerts(spark, folder, history).learn(open_trips(spark, trips))
-    _run(alerts, watch_parquet(spark, watched, "trips"), every)
+    _run(alerts, watch_parquet(spark, watched, "trips"), **running)
 
 
 @commands.add(argument("name", "the job to run", choices=list(FEED_JOBS)), *STREAM)
-def stream_feed(spark: SparkSession, name: str, watched: str, folder: str, every: str | None) -> None:
+def stream_feed(spark: SparkSession, name: str, watched: str, folder: str, **running: str | None) -> None:
     """Follow the meter feed as Parquet files of messages arrive."""
-    _run(FEED_JOBS[name](spark, folder), watch_parquet(spark, watched, "trip_feed"), every)
+    _run(FEED_JOBS[name](spark, folder), watch_parquet(spark, watched, "trip_feed"), **running)
 
 
-def _run(job: StreamJob, stream: DataFrame, every: str | None) -> None:
+def _run(job: StreamJob, stream: DataFrame, every: str | None, export: str | None) -> None:
     job.start(stream, every).awaitTermination()
+    if export is not None:
+        create_table(job.read(), export)

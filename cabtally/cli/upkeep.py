@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cabtally.cli.commands import OUTPUT, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument
+from cabtally.cli.inputs import open_trips
 from cabtally.paths import protect_files
 from cabtally.plans import corrections, intake
 from cabtally.plans.incremental import DeliveredTrips, LocationCounts
 from cabtally.sinks.folders import create_table
 from cabtally.sinks.stored_table import read_stored_table, superseded_folders
 from cabtally.sources.deliveries import FolderDeliveries
-from cabtally.sources.tables import open_trips
 from cabtally.sources.text_files import read_numbered_lines
 
 commands = Commands()

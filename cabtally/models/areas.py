@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.places import AREA, GRID_KEYS, has_known_point
@@ -17,7 +18,8 @@ from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
 
 FORECAST_HISTORY = Period(USUAL_YEAR.start, date(2016, 12, 1))
-HALF_LIFE_WEEKS = 12
+# A day's weight halves every twelve weeks.
+DECAY = 0.5 ** (1 / 84)
 # With this many weighted pickups, an area's own weekday pattern is trusted by half.
 PATTERN_PICKUPS = 200
 
@@ -31,32 +33,45 @@ def forecast_pickups(trips: DataFrame, history: Period, days: int = 14) -> DataF
     A forecast is the area's mean for that weekday, with recent weeks weighing more. For a quiet
     area, whose weekdays differ mostly by chance, it is drawn towards the mean of all weekdays.
     """
-    week = len(WEEKDAYS)
-    decay = 0.5 ** (1 / (HALF_LIFE_WEEKS * week))
-    # Days are numbered from the first one forecast, so history is negative.
-    exposure = [sum(decay**-day for day in range(phase - week, -history.days - 1, -week)) for phase in range(week)]
-    day, pickups = F.col("day"), F.col("pickups")
-    daily = (
-        history.extended(days).select(trips).where(has_known_point())
-        .groupBy(*AREA.keys, F.datediff(calendar_date(), F.lit(history.end)).alias("day"))
-        .agg(row_count())
-        .withColumn("weighted", F.when(day < 0, pickups * F.pow(F.lit(decay), -day)))
-    )
+    week, day = len(WEEKDAYS), F.col("day")
     phases = F.array(*(F.expr(f"sum(if(pmod(day, {week}) = {phase}, weighted, 0))") for phase in range(week)))
     actual = F.array(*(F.expr(f"sum(if(day = {ahead}, pickups, 0))") for ahead in range(days)))
-    areas = daily.groupBy(*GRID_KEYS).agg(*sums("weighted"), phases.alias("phases"), actual.alias("actual"))
-    known = label_squares(areas.dropna(subset="weighted"), AREA)
-    ahead = known.select("*", F.posexplode("actual").alias("day", "pickups"))
+    areas = (
+        _weighted_days(trips, history, days)
+        .groupBy(*GRID_KEYS)
+        .agg(*sums("weighted"), phases.alias("phases"), actual.alias("actual"))
+        .dropna(subset="weighted")
+    )
+    ahead = label_squares(areas, AREA).select("*", F.posexplode("actual").alias("day", "actual_pickups"))
 
+    # The total weight of each weekday's days, with or without trips.
+    exposure = [sum(DECAY**-past for past in range(phase - week, -history.days - 1, -week)) for phase in range(week)]
     level = F.col("weighted") / sum(exposure)
     weekday_level = F.try_divide(F.zeroifnull(F.get("phases", day % week)), F.get(F.lit(exposure), day % week))
     trust = F.col("weighted") / (F.col("weighted") + PATTERN_PICKUPS)
-    return ahead.select(
-        "area",
-        F.date_add(F.lit(history.end), day).alias("pickup_date"),
-        pickups.alias("actual_pickups"),
-        (level + trust * F.zeroifnull(weekday_level - level)).alias("forecast_pickups"),
+    forecast = (level + trust * F.zeroifnull(weekday_level - level)).alias("forecast_pickups")
+    return ahead.select("area", F.date_add(F.lit(history.end), day).alias("pickup_date"), "actual_pickups", forecast)
+
+
+def _weighted_days(trips: DataFrame, history: Period, days: int) -> DataFrame:
+    """Each area's `pickups` per `day`, which counts from the first one forecast.
+
+    Days of the history also get their `weighted` pickups. One festival or flood of repeated trips
+    must not set the forecast, so a day counts at most about twice what the area's busiest tenth reach.
+    """
+    daily = (
+        history.extended(days)
+        .select(trips)
+        .where(has_known_point())
+        .groupBy(*AREA.keys, F.datediff(calendar_date(), F.lit(history.end)).alias("day"))
+        .agg(row_count())
+        .withColumn("past", F.when(F.col("day") < 0, F.col("pickups")))
     )
+    busiest_days = Window.partitionBy(*GRID_KEYS).orderBy(F.desc("past"))
+    all_days = busiest_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ceiling = 2 * (F.zeroifnull(F.nth_value("past", math.ceil(history.days / 10)).over(all_days)) + 1)
+    weighted = F.least("past", ceiling) * F.pow(F.lit(DECAY), -F.col("day"))
+    return daily.withColumn("weighted", F.when(F.isnotnull("past"), weighted))
 
 
 def rhythm_groups(

@@ -22,6 +22,8 @@ TILE_BITS = 8
 
 # A longitude index shifted by half of this range fits these bits.
 _LON_BITS = 22
+# Corners of cells are numbered around this, far above all cell numbers.
+_CORNERS = 2**62
 
 Offset = tuple[int, int]
 
@@ -103,12 +105,10 @@ def with_regions(cells: DataFrame) -> DataFrame:
     links them, and only these links are left for a search across tiles.
     """
     numbered = materialize(cells.withColumn("node", cell_number()))
-    # Two cells touch exactly if they share a corner. Corners are numbered after all cells.
-    first_corner = 2**62
-    corners = F.explode(F.array(*(F.lit(first_corner + number_shift((n, e))) for n in (0, 1) for e in (0, 1))))
-    edges = in_nearby_tiles(numbered, 1, 0).withColumn("corner", corners)
-    edges = edges.withColumn("neighbour", F.col("node") + F.col("corner"))
-    labels = materialize(components_within(edges, TILE).where(F.col("node") < first_corner // 2))
+    # Two cells touch exactly if they share a corner, so each is linked to its four corners.
+    corners = (F.col("node") + (_CORNERS + number_shift(offset)) for offset in [(0, 0), (0, 1), (1, 0), (1, 1)])
+    edges = in_nearby_tiles(numbered, below=1, above=0).withColumn("neighbour", F.explode(F.array(*corners)))
+    labels = materialize(components_within(edges, TILE).where(F.col("node") < _CORNERS // 2))
 
     lowest = labels.groupBy("node").agg(F.min("component").alias("label"))
     links = labels.join(lowest, "node").select("component", "label").toDF("node", "neighbour")

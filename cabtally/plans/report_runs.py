@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 from itertools import batched, groupby
@@ -36,7 +37,8 @@ def write_all_reports(trips: DataFrame, root: str, year: int, month: int) -> Non
     paths.check_outputs(trips, *(f"{root}/{name}" for name in MEAN_REPORTS + COUNT_REPORTS))
     in_month = Period.month(year, month).holds()
     year_groups = materialize(
-        Period.year(year).select(trips)
+        Period.year(year)
+        .select(trips)
         .groupBy(F.when(in_month, weekday_no()).alias("month_weekday"), *LOCATION.nullable_keys)
         .agg(
             row_count(),
@@ -52,7 +54,7 @@ def write_all_reports(trips: DataFrame, root: str, year: int, month: int) -> Non
     def locations(groups: DataFrame) -> DataFrame:
         return label_squares(groups.dropna(subset=GRID_KEYS).groupBy(*GRID_KEYS).agg(*sums("pickups")), LOCATION)
 
-    def count_writes(name: str, counts: DataFrame, key: str) -> list:
+    def count_writes(name: str, counts: DataFrame, key: str) -> list[Callable[[], None]]:
         return count_report_writes(counts, key, f"{root}/{name}/counts", f"{root}/{name}/sorted")
 
     weekdays = month_groups.groupBy(weekday_label(F.col("month_weekday")).alias("weekday")).agg(*sums("pickups"))

@@ -1,6 +1,7 @@
 """The standard reports: mean distance, mean duration, and pickups per location and per weekday.
 
-Each can be computed from typed trips, or run as a job from raw trip files to report folders.
+Each can be computed from typed trips, or run as a job from raw lines to report folders. The lines
+come from text files, as on the command line (`cabtally.cli.reports`), or from the table of lines.
 Zero, negative and huge values count, and so does every repeat of a trip.
 """
 

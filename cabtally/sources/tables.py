@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TRIP_FIELDS = ("pickup_ts", "dropoff_ts", "trip_distance", "pickup_longitude", "pickup_latitude")
 TRIP_FIELD_TYPES = (
@@ -31,14 +30,6 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips")
 
 
-def open_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet table of typed trips. Loaded ones get a hash of their file and line as `trip_id`."""
-    trips = spark.read.parquet(path)
-    if "trip_id" not in trips.columns and {"file_id", "line_no"} <= set(trips.columns):
-        return trips.withColumn("trip_id", F.xxhash64("file_id", "line_no"))
-    return trips
-
-
 def watch_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files in a folder or glob, and those that arrive later, as a stream of `name`."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)

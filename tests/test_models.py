@@ -101,6 +101,12 @@ def test_forecasts_learn_the_weekly_pattern_and_ignore_the_future(spark):
     assert all(forecast > 90 if day.weekday() == 4 else forecast < 2 for day, forecast in alone.collect())
 
 
+def test_a_flood_of_repeated_trips_hardly_moves_a_forecast(spark):
+    daily = [trip(str(date(2016, 1, 1) + timedelta(day))) for day in range(335)] * 10
+    rows = areas.forecast_pickups(trips_frame(spark, daily + [trip("2016-11-28")] * 2_000), areas.FORECAST_HISTORY)
+    assert all(10 <= row.forecast_pickups < 11 for row in rows.collect())
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "edge_dir"])
 def test_rhythm_groups_improve_on_a_split_by_morning_share(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -67,10 +67,12 @@ def count_weekdays(
     argument("root", "the folder under which each report's folder is replaced"),
     argument("year", "the year of the yearly reports", type=int),
     argument("month", "its month for the monthly reports", type=int, choices=range(1, 13), metavar="month"),
+    argument("--raw", "read raw trip files instead of a table, passing over unreadable fields", action="store_true"),
 )
-def all_reports(spark: SparkSession, trips: str, root: str, year: int, month: int) -> None:
-    """Write all five reports from one scan of a trip table."""
-    report_runs.write_all_reports(open_trips(spark, trips), root, year, month)
+def all_reports(spark: SparkSession, trips: str, root: str, year: int, month: int, raw: bool) -> None:
+    """Write all five reports from one scan."""
+    rows = typed_trips(read_lines(spark, trips)) if raw else open_trips(spark, trips)
+    report_runs.write_all_reports(rows, root, year, month)
 
 
 @commands.add(

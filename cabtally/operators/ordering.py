@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtally.operators.lookups import Lookup
 from cabtally.workspace import materialize
 
 COUNT_ORDERS = ("numeric", "text")
@@ -36,7 +37,7 @@ def sort_by_count(counts: DataFrame, key: str, order: str = "numeric") -> DataFr
     return swap_key_count(counts, key).orderBy(*count_order(key, order))
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, by: Sequence[str] = ()) -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows, overall or of each group, with their `position`.
 
     Spark cuts both forms to `limit` rows per task before it moves them.
@@ -78,4 +79,4 @@ class SortedRows:
         before = F.sum("rows").over(Window.partitionBy(*self._by).orderBy("_slice")) - F.col("rows")
         shifts = slices.select(*keys, (before - F.col("first") + 1).alias("_shift"))
         position = (F.col("_row") + F.col("_shift")).alias("position")
-        return self._sliced.join(shifts, keys).select(*self._columns, position)
+        return Lookup(shifts, keys).attach(self._sliced).select(*self._columns, position)

@@ -10,6 +10,7 @@ from cabtally.functions.times import month_start
 from cabtally.operators.aggregates import by_square, row_count
 from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import last_rows
+from cabtally.paths import check_outputs
 from cabtally.sinks.stored_table import StoredTable, last_commit
 from cabtally.sources.tables import SCHEMAS, TRIP_FIELDS, read_table, read_trips
 from cabtally.workspace import new_folder
@@ -17,10 +18,12 @@ from cabtally.workspace import new_folder
 # Of two messages about one trip, the one that is greater in these columns is the later.
 MESSAGE_ORDER = ("sent_ts", "message_id")
 
+# A partition aims at about 100 MB, within limits that keep a store parallel and easy to list.
 TRIPS_PER_PARTITION = 4_000_000
 FEWEST_PARTITIONS = 8
 MOST_PARTITIONS = 4_096
 SHORTEST_ID_RANGE = 32_768
+# Trips that lie roughly in id order are copied without a shuffle, if that makes no more files than this.
 MOST_FILES_PER_PARTITION = 16
 
 
@@ -50,6 +53,7 @@ class TripStore:
         spark = trips.sparkSession
         if last_commit(spark, path)["version"]:
             return cls(spark, path)
+        check_outputs(trips, path)
         size, id_span, overlap = _id_layout(trips)
         partitions = min(max(size // TRIPS_PER_PARTITION, FEWEST_PARTITIONS), MOST_PARTITIONS)
         store = cls(spark, path, max(id_span // partitions + 1, SHORTEST_ID_RANGE))

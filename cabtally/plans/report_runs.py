@@ -1,4 +1,4 @@
-"""Runs that write many reports from a typed trip table: the whole set, and the whole history."""
+"""Runs that write many reports from typed trips: the whole set, and the whole history."""
 
 from __future__ import annotations
 
@@ -17,11 +17,12 @@ from cabtally.functions.times import elapsed_seconds, month_start, wall_clock, w
 from cabtally.operators.aggregates import by_square, label_squares, row_count, sums
 from cabtally.operators.ordering import count_order
 from cabtally.periods import USUAL_MONTH, Period
+from cabtally.plans.intake import typed_trips
 from cabtally.plans.reports import DISTANCE_LABEL, DURATION_LABEL, location_report
 from cabtally.session import run_together
 from cabtally.sinks.folders import count_report_writes, write_tsv
 from cabtally.sources.count_lines import read_sorted_report
-from cabtally.sources.tables import read_trips
+from cabtally.sources.tables import read_table, read_trips
 from cabtally.workspace import materialize, new_folder
 
 MEAN_REPORTS = ("distance_year", "duration_month")
@@ -131,10 +132,19 @@ def _stretches(months: list[date]) -> list[tuple[date, date]]:
     return [(stretch[0], stretch[-1]) for stretch in stretches]
 
 
+def _usual_reports(trips: DataFrame) -> DataFrame:
+    root = new_folder(trips.sparkSession, "reports")
+    write_all_reports(trips, root, USUAL_MONTH.start.year, USUAL_MONTH.start.month)
+    return read_all_reports(trips.sparkSession, root)
+
+
 def all_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_folder(spark, "reports")
-    write_all_reports(read_trips(spark, data_dir), root, USUAL_MONTH.start.year, USUAL_MONTH.start.month)
-    return read_all_reports(spark, root)
+    return _usual_reports(read_trips(spark, data_dir))
+
+
+def all_line_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of five lenient runs on the raw lines, for the price of one scan."""
+    return _usual_reports(typed_trips(read_table(spark, data_dir, "trip_lines")))
 
 
 def backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The report set and the backfill in DuckDB SQL."""
 
-from cabtally.sql_parts import TRIPS
+from cabtally.sql_parts import LINE_TRIPS, TRIPS
 
-ALL_REPORTS = f"""
-    WITH t AS {TRIPS}
+_REPORTS = """
     SELECT * FROM (
         SELECT 'distance_year' AS report, 'Average Distance' AS item, avg(distance) AS value
         FROM t WHERE in_year
@@ -13,6 +12,9 @@ ALL_REPORTS = f"""
         UNION ALL SELECT 'locations_month', location, count(*) FROM t WHERE in_month GROUP BY location)
     WHERE item IS NOT NULL AND value IS NOT NULL"""
 
+ALL_REPORTS = f"WITH t AS {TRIPS} {_REPORTS}"
+ALL_LINE_REPORTS = f"WITH t AS {LINE_TRIPS} {_REPORTS}"
+
 BACKFILL = f"""
     SELECT pickup_month, row_number() OVER (PARTITION BY pickup_month ORDER BY count(*), location) AS position,
            count(*) AS pickups, location

@@ -27,14 +27,12 @@ def sort_saved_counts(
     rejected: str | None = None,
     order: str = "numeric",
     folders_by: Sequence[str] = (),
-) -> DataFrame:
+) -> SortedRows:
     """Replace `output` with the saved `lines` as `count<TAB>key`, by ascending count.
 
     Nothing is summed, so repeated keys keep their lines. In `text` order the count is not even
     converted. Each value of the columns `folders_by` is sorted into a subfolder of its own.
     Unreadable lines go to the table `rejected`; without it they fail the job.
-
-    Returns the written rows with their `position`.
     """
     check_outputs(lines, output, rejected)
     counts, unreadable = parse_count_lines(lines, key, as_text=order == "text", strict=rejected is None)
@@ -42,15 +40,14 @@ def sort_saved_counts(
     origin = [name for name in lines.columns if name not in ("line", *folders_by)]
     ordered = SortedRows(counts, [*count_order(key, order), *origin], folders_by)
     _write(ordered.in_order().select(*folders_by, "pickups", key), output, folders_by, unreadable, rejected)
-    return ordered.with_position().select(*folders_by, "position", "pickups", key)
+    return ordered
 
 
-def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = None) -> DataFrame:
+def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = None) -> SortedRows:
     """Add up saved tables into one count table per `kind`, in key order, under `output`.
 
-    `lines` has the columns `kind`, `run_id` and `line`. Keys are compared exactly. A sum beyond
-    64 bits is written in full but returned as null. The returned rows also have the number of `runs`
-    behind each and their `position`.
+    `lines` has the columns `kind`, `run_id` and `line`. Keys are compared exactly, and sums are
+    decimals that cannot overflow. The returned rows also have the number of `runs` behind each.
     """
     check_outputs(lines, output, rejected)
     counts, unreadable = parse_count_lines(lines, "count_key", strict=rejected is None)
@@ -58,7 +55,7 @@ def merge_count_tables(lines: DataFrame, output: str, rejected: str | None = Non
     merged = counts.groupBy("kind", "count_key").agg(_wide_sum("pickups").alias("pickups"), runs)
     ordered = SortedRows(merged, ["count_key"], by=["kind"])
     _write(ordered.in_order().drop("runs"), output, ["kind"], unreadable, rejected)
-    return ordered.with_position().withColumn("pickups", F.col("pickups").try_cast("long"))
+    return ordered
 
 
 def location_change(trips: DataFrame, period: Period, saved_lines: DataFrame) -> DataFrame:
@@ -100,19 +97,22 @@ def _lines_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def sort_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "sorted-locations")
     lines = _lines_of_kind(spark, data_dir, "location").select("run_id", "line_no", "line")
-    return sort_saved_counts(lines, "location", f"{root}/sorted", f"{root}/rejected")
+    rows = sort_saved_counts(lines, "location", f"{root}/sorted", f"{root}/rejected")
+    return rows.with_position().select("position", "pickups", "location")
 
 
 def sort_weekdays_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "sorted-weekdays")
     lines = _lines_of_kind(spark, data_dir, "weekday").select("run_id", "line_no", "line")
     rows = sort_saved_counts(lines, "weekday", f"{root}/sorted", f"{root}/rejected", "text", ["run_id"])
-    return rows.withColumnRenamed("pickups", "count_text")
+    return rows.with_position().select("run_id", "position", F.col("pickups").alias("count_text"), "weekday")
 
 
 def merge_count_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged counts with their `position`. A sum beyond 64 bits is null."""
     root = new_folder(spark, "merged-counts")
-    return merge_count_tables(read_table(spark, data_dir, "count_lines"), f"{root}/counts", f"{root}/rejected")
+    rows = merge_count_tables(read_table(spark, data_dir, "count_lines"), f"{root}/counts", f"{root}/rejected")
+    return rows.with_position().withColumn("pickups", F.col("pickups").try_cast("long"))
 
 
 def location_change_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ of every partition. Until that file exists, readers and reruns see the table as
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 from typing import Any
 
@@ -60,15 +60,18 @@ class StoredTable:
         return StoredTable(self.spark, self.path, self.schema, self.partition)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the named `partitions` as far as they exist."""
         versions = self._commit["partitions"]
         names = versions.keys() if partitions is None else versions.keys() & partitions
         return self._read([_partition_folder(self.path, versions[name], name) for name in names], self.schema)
 
     def read_ledger(self, schema: StructType | str) -> DataFrame:
+        """The ledger that was committed last; empty if there has been none."""
         version = self._commit["ledger"]
         return self._read([f"{self.path}/ledger/version={version}"] if version else [], schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that `rows` fall in."""
         return [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
 
     def regrouped(self, rows: DataFrame) -> DataFrame:
@@ -112,24 +115,13 @@ class StoredTable:
         paths.publish_text(self.spark, commit_file, json.dumps(commit))
         self._commit = commit
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        ledger: DataFrame | None = None,
-        **properties: Any,
-    ) -> None:
-        """Rewrite the partitions that `changes` touch as `combine` of their old and new rows."""
-        if not self.partitions:
-            self.commit(combine(changes), [], ledger, **properties)
-            return
-        changes = materialize(changes)
-        touched = self.partitions_of(changes)
-        self.commit(combine(self.read(touched).unionByName(changes)), touched, ledger, **properties)
-
     def add(self, changes: DataFrame, keys: list[str], ledger: DataFrame | None = None, **properties: Any) -> None:
-        """Add the figures in `changes` to those stored under the same `keys`."""
-        self.merge(changes, lambda rows: add_up(rows, *keys), ledger, **properties)
+        """Add the figures in `changes` to those under the same `keys`, rewriting only their partitions."""
+        touched = []
+        if self.partitions:
+            changes = materialize(changes)
+            touched = self.partitions_of(changes)
+        self.commit(add_up(self.read(touched).unionByName(changes), *keys), touched, ledger, **properties)
 
     def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
@@ -142,6 +134,7 @@ def _partition_folder(path: str, version: int | str, name: str) -> str:
 
 
 def last_commit(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The latest commit of the table under `path`. Its `version` is 0 if there is no table yet."""
     version = max(map(int, paths.child_names(spark, f"{path}/commits", "version=")), default=0)
     if not version:
         return {"version": 0, "partitions": {}, "ledger": None, "properties": {}}

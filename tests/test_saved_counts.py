@@ -33,26 +33,29 @@ def test_bad_lines_fail_the_sort_or_are_set_aside(spark, tmp_path, order, bad):
     lines = read_lines(spark, write_file(tmp_path / "saved", [*SAVED, "", "A\xa05", "A n/a"]))
     with pytest.raises(PySparkException, match="Unreadable line"):
         sort_saved_counts(lines, "key", f"{tmp_path}/out", order=order)
-    assert sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", order).count() == 7 - len(bad)
+    sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", order)
+    assert len(folder_lines(tmp_path / "out")) == 7 - len(bad)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad").select("line"), [(line,) for line in bad])
 
 
 def test_a_flood_of_equal_lines_is_spread_over_tasks(spark, tmp_path, many_tasks):
     lines = spark.range(4_000).select(F.col("id").alias("line_no"), F.lit("MONDAY 1").alias("line"))
-    rows = sort_saved_counts(lines, "key", str(tmp_path))
+    rows = sort_saved_counts(lines, "key", str(tmp_path)).with_position()
     assert sorted(row.position for row in rows.collect()) == list(range(1, 4_001))
     assert max(len(part.read_text().splitlines()) for part in tmp_path.glob("part-*")) < 1_000
 
 
 def test_each_run_is_written_in_position_order(spark, medium_dir, tmp_path, many_tasks):
     lines = read_table(spark, medium_dir, "count_lines")
-    rows = sorted(sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", "text", ["run_id"]).collect())
+    ordered = sort_saved_counts(lines, "key", f"{tmp_path}/out", f"{tmp_path}/bad", "text", ["run_id"])
+    rows = ordered.with_position().orderBy("run_id", "position").collect()
     written = [line for folder in sorted(tmp_path.glob("out/run_id=*")) for line in folder_lines(folder)]
     assert written == [f"{row.pickups}\t{row.key}" for row in rows]
 
 
 def test_merged_tables_are_in_key_order_and_can_be_read_again(spark, medium_dir, tmp_path, many_tasks):
-    merged = merge_count_tables(read_table(spark, medium_dir, "count_lines"), f"{tmp_path}/out", f"{tmp_path}/bad")
+    lines = read_table(spark, medium_dir, "count_lines")
+    merged = merge_count_tables(lines, f"{tmp_path}/out", f"{tmp_path}/bad").with_position()
     for kind in ("location", "weekday"):
         rows = merged.where(F.col("kind") == kind).orderBy("position").select("count_key", "pickups").collect()
         assert folder_lines(tmp_path / "out" / f"kind={kind}") == [f"{key}\t{count}" for key, count in rows]

@@ -6,8 +6,6 @@ has to match a pattern before it is cast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,12 +27,3 @@ def parse_decimal(text: Column, data_type: str = "double") -> Column:
 def parse_count(text: Column) -> Column:
     """ASCII digits with an optional sign that fit 64 bits."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
-
-
-def computed_once(columns: Mapping[str, Column]) -> Column:
-    """Select the named `columns` so that a later filter on them does not compute them again.
-
-    Spark pushes a filter below a projection by copying the projection's expressions into it, which
-    would parse every line several times. It cannot push one below this one-row generator.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

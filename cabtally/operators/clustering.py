@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.workspace import materialize
@@ -22,21 +23,23 @@ class Cluster(NamedTuple):
     weight: int
 
 
-def squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    """An array of the squared distances from the point in the columns `axes` to each centre."""
+def with_distances(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+    """Add the array of `squared_distances` from the point in the columns `axes` to each centre.
 
-    def to(centre: Point) -> str:
-        gaps = (f"({axis} - {float(place)!r}D)" for axis, place in zip(axes, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(to, centres))})")
+    The centres come in as data and not as constants. Every step thus runs the same generated code,
+    which is compiled only once.
+    """
+    names = [[f"_{axis}_{number}" for axis in axes] for number in range(len(centres))]
+    places = ", ".join(f"{float(place)!r}D AS {name}" for place, name in zip(chain(*centres), chain(*names)))
+    squares = (" + ".join(f"({axis} - {name}) * ({axis} - {name})" for axis, name in zip(axes, row)) for row in names)
+    beside_centres = points.selectExpr("*", f"inline(array(struct({places})))")
+    return beside_centres.selectExpr(*points.columns, f"array({', '.join(squares)}) AS squared_distances")
 
 
 def with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     """Set `cluster` to the number, from 1, of the nearest centre; ties go to the lower number."""
-    measured = points.withColumn("_distances", squared_distances(axes, centres))
-    nearest = F.expr("cast(array_position(_distances, array_min(_distances)) as int)")
-    return measured.withColumn("cluster", nearest).drop("_distances")
+    nearest = F.array_position("squared_distances", F.array_min("squared_distances")).cast("int")
+    return with_distances(points, axes, centres).withColumn("cluster", nearest).drop("squared_distances")
 
 
 def cluster_means(points: DataFrame, axes: Sequence[str], weight: str = "1") -> dict[int, Cluster]:
@@ -62,11 +65,13 @@ def refine_clusters(points: DataFrame, axes: Sequence[str], most_steps: int) ->
         assigned = with_nearest(points, axes, seeds)
         moved = centres_of(assigned)
         if len(moved) < len(seeds):
-            gap = F.sqrt(F.array_min(squared_distances(axes, moved)))
-            seeds = moved + [tuple(row) for row in points.where(gap > _NO_GAP).orderBy(-gap).select(*axes).take(1)]
+            gap = F.sqrt(F.array_min("squared_distances"))
+            worst_served = with_distances(points, axes, moved).where(gap > _NO_GAP).orderBy(gap.desc())
+            seeds = moved + [tuple(point) for point in worst_served.select(*axes).take(1)]
             continue
         settled = max(map(math.dist, seeds, moved)) <= _NO_GAP
         clustered, centres, seeds = assigned, moved, moved
         if settled:
             break
-    return clustered.withColumn("gap", F.sqrt(F.element_at(squared_distances(axes, centres), F.col("cluster"))))
+    gap = F.sqrt(F.element_at("squared_distances", F.col("cluster")))
+    return with_distances(clustered, axes, centres).withColumn("gap", gap).drop("squared_distances")

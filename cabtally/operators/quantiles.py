@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtally.functions.evaluation import computed_once
 from cabtally.functions.measures import log_band
 from cabtally.operators.aggregates import row_count
 from cabtally.operators.lookups import Lookup
@@ -71,7 +72,8 @@ def lower_medians(values: DataFrame, by: Sequence[str], fewest_values: int = 1)
     counts them in coarse bands, which tells the band that holds the median, and a second scan
     ranks only the values in that band.
     """
-    banded = values.dropna(subset="value").withColumn("_band", log_band(F.col("value"), BANDS_PER_UNIT))
+    band = log_band(F.col("value"), BANDS_PER_UNIT).alias("_band")
+    banded = values.dropna(subset="value").select("*", computed_once(band))
     bands = with_ranks_in_small_groups(banded.groupBy(*by, "_band").agg(row_count("copies")), by, "_band")
     middle = percent_rank(50)
     middle_bands = bands.where(holds_rank(middle) & (F.col("total") >= fewest_values))

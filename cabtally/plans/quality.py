@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtally.functions.evaluation import computed_once
 from cabtally.functions.measures import finite_distance, is_finite
 from cabtally.functions.places import AREA, GRID_KEYS, LOCATION, has_known_point
 from cabtally.functions.times import (
@@ -99,7 +100,8 @@ def pace_outliers(trips: DataFrame, period: Period, factor: float = 4, fewest_tr
     Areas with fewer than `fewest_trips` have no trustworthy median and give no rows.
     """
     moving = period.select(trips).where(has_known_point() & (finite_distance() > 0) & (elapsed_seconds() > 0))
-    paces = moving.select("trip_id", *AREA.keys, F.try_divide(elapsed_seconds(), "trip_distance").alias("value"))
+    seconds_per_unit = F.try_divide(elapsed_seconds(), "trip_distance")
+    paces = moving.select("trip_id", computed_once(*AREA.keys, seconds_per_unit.alias("value")))
     medians = Lookup(lower_medians(paces, GRID_KEYS, fewest_trips), GRID_KEYS)
     pace, median = F.col("value"), F.col("median")
     verdict = F.when(pace > median * factor, "slow").when(pace < median / factor, "fast")

@@ -29,6 +29,7 @@ from cabtally.sources.tables import read_table
 from cabtally.sources.trip_lines import DISTANCE, DROPOFF, LOCATION_FIELDS, PICKUP, Field, summarize_lines
 from cabtally.workspace import new_folder
 
+# The labels that the two mean reports print in front of their value.
 DISTANCE_LABEL = "Average Distance"
 DURATION_LABEL = "Average Duration"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.text import computed_once, parse_count
+from cabtally.functions.evaluation import computed_once
+from cabtally.functions.text import parse_count
 from cabtally.sources.screening import Screened, fail_unless
 from cabtally.sources.text_files import number_lines, read_lines
 
@@ -21,7 +22,7 @@ def parse_count_lines(lines: DataFrame, key: str, *, as_text: bool = False, stri
     key_text, count_text = (F.get("_tokens", place) for place in (0, 1))
     tokens = lines.withColumn("_tokens", F.split(F.ltrim("line", F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+", 3))
     count = F.nullif(count_text, F.lit("")) if as_text else parse_count(count_text)
-    counts = tokens.select(*lines.columns, computed_once({key: key_text, "pickups": count}))
+    counts = tokens.select(*lines.columns, computed_once(key_text.alias(key), count.alias("pickups")))
     readable = F.isnotnull("pickups")
     kept = fail_unless(counts, readable, "needs a key and a count", lines.columns) if strict else counts.where(readable)
     return Screened(accepted=kept.drop("line"), rejected=counts.where(~readable).select(*lines.columns))

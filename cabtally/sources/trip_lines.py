@@ -15,8 +15,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.evaluation import computed_once
 from cabtally.functions.measures import is_finite
-from cabtally.functions.text import computed_once, parse_decimal, parse_time
+from cabtally.functions.text import parse_decimal, parse_time
 from cabtally.operators.aggregates import Summary
 from cabtally.sources.screening import Screened, fail_unless
 from cabtally.sources.text_files import skip_headers
@@ -68,7 +69,7 @@ def field_texts(lines: DataFrame, fields: Sequence[Field] = ALL_FIELDS) -> DataF
 def parse_fields(lines: DataFrame, fields: Sequence[Field] = ALL_FIELDS) -> DataFrame:
     """Add each field as a typed column; null where it is missing or malformed."""
     values = field_texts(lines, fields).withColumns({f.name: f.parse(F.col(f.name)) for f in fields})
-    return values.select(*lines.columns, computed_once({f.name: f.in_range(F.col(f.name)) for f in fields}))
+    return values.select(*lines.columns, computed_once(*(f.in_range(F.col(f.name)).alias(f.name) for f in fields)))
 
 
 def has_fields(fields: Sequence[Field]) -> Column:

@@ -27,7 +27,8 @@ class TopLocations(LiveTable):
     """Each month's busiest locations.
 
     The state store holds every location's full count and emits those that changed. Counts only
-    grow, so the new list is found among these and the old list, without looking at the others.
+    grow, so the new list is found among these and the old list, without looking at the others. For
+    the same reason `limit` cannot be raised once the job has run.
     """
 
     output_mode = "update"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out, and it then gets a temporary folder.
+    Without that setting it is the checkpoint folder that the context was given. Only a local session
+    may have neither, and it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cabtally-"))
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and (current is None or f"{urlparse(named).path.strip('./')}/" not in current):
+        context.setCheckpointDir(named)
+    elif current is None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabtally-"))
+    elif current is None:
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return context.getCheckpointDir()
 
 

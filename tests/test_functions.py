@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values and against exact decimal arithmetic."""
+"""Column expressions against hand-worked values and against exact decimal arithmetic, on made-up input."""
 
 from __future__ import annotations
 

@@ -79,5 +79,8 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert workspace.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    session.sparkContext.setCheckpointDir("file:/tmp/elsewhere")
+    assert workspace.shared_folder(session) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))

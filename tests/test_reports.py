@@ -1,4 +1,7 @@
-"""The standard reports from text files to report folders, against results worked out by hand."""
+"""The standard reports from text files to report folders, against results worked out by hand.
+
+All trip lines here, sound or broken, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams end in the batch result, however rows arrive and wherever the job is stopped."""
+"""Streams end in the batch result, however rows arrive and wherever the job is stopped.
+
+All trips, lines and messages here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Loading files, and keeping tables current through repeats, stops and any order of arrival."""
+"""Loading files, and keeping tables current through repeats, stops and any order of arrival.
+
+All trip lines here, sound or broken, are made up for the tests.
+"""
 
 from __future__ import annotations
 

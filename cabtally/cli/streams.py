@@ -24,7 +24,7 @@ FEED_JOBS = {"land": LandedFeed, "weekday-counts": CorrectedWeekdayCounts, "late
 STREAM = (
     argument("watched", "the folder in which input files arrive"),
     argument("folder", "the job's own folder, for its checkpoint and its tables"),
-    argument("--every", "keep running at an interval such as '1 minute', instead of stopping when caught up"),
+    argument("--every", "keep running at an interval such as '15 minutes', instead of stopping when caught up"),
     argument("--export", "a new folder for the result once the job has caught up"),
 )
 

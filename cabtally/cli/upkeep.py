@@ -12,7 +12,7 @@ from cabtally.plans.incremental import DeliveredTrips, LocationCounts
 from cabtally.sinks.folders import create_table
 from cabtally.sinks.stored_table import read_stored_table, superseded_folders
 from cabtally.sources.deliveries import FolderDeliveries
-from cabtally.sources.text_files import read_numbered_lines
+from cabtally.sources.text_files import read_lines
 
 commands = Commands()
 
@@ -25,13 +25,13 @@ STORED = argument("table", "the folder of the stored table")
 @commands.add(TRIP_FILES, OUTPUT, QUARANTINE)
 def load(spark: SparkSession, files: str, output: str, rejected: str) -> None:
     """Turn raw trip files into a typed table stored by pickup month."""
-    intake.load_trip_table(read_numbered_lines(spark, files), output, rejected)
+    intake.load_trip_table(read_lines(spark, files), output, rejected)
 
 
 @commands.add(TRIP_FILES, RESULT, QUARANTINE)
 def validate(spark: SparkSession, files: str, output: str, rejected: str) -> None:
     """List every field that would stop a strict run, and set the faulty lines aside."""
-    create_table(intake.validate_trips(read_numbered_lines(spark, files), rejected), output)
+    create_table(intake.validate_trips(read_lines(spark, files), rejected), output)
 
 
 @commands.add(DELIVERIES, RESULT)

@@ -19,6 +19,7 @@ from cabtally.plans.intake import typed_trips
 from cabtally.sinks.stored_table import StoredTable
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import TRIP_FIELD_TYPES, read_table
+from cabtally.sources.text_files import number_lines
 from cabtally.sources.trip_lines import LOCATION_FIELDS, data_lines, has_fields, parse_fields
 from cabtally.workspace import materialize, new_folder
 
@@ -74,7 +75,8 @@ class DeliveredTrips:
         stored = arrived.count()
         if stored:
             superseded = self.table.partitions_of(before.join(after, "file_id", "left_anti"))
-            self.table.commit(typed_trips(deliveries.lines_of(arrived)), superseded, ledger=after, regroup=False)
+            trips = typed_trips(number_lines(deliveries.lines_of(arrived)))
+            self.table.commit(trips, superseded, ledger=after, regroup=False)
         return stored
 
     def read(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """Taking in raw trip files: loading them, and finding what is wrong with them.
 
-All jobs take numbered lines (`file_id`, `line_no`, `line`), from the table `trip_lines` or from
-`read_numbered_lines`.
+All jobs take their lines from the table `trip_lines` or, through `read_lines`, from text files.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from cabtally.session import run_together
 from cabtally.sinks.folders import read_back, replace_table
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import read_table
+from cabtally.sources.text_files import is_header, number_lines, skip_headers
 from cabtally.sources.trip_lines import ALL_FIELDS, PICKUP, data_lines, field_texts, has_fields, parse_fields
 from cabtally.workspace import new_folder
 
@@ -36,6 +36,7 @@ def load_trip_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     one month, so each task writes few files as it is.
     """
     check_outputs(lines, table, rejected)
+    lines = number_lines(lines)
     undated = parse_fields(data_lines(lines), [PICKUP]).where(~has_fields([PICKUP])).select(*lines.columns)
     trips = typed_trips(lines)
     run_together(
@@ -51,6 +52,7 @@ def validate_trips(lines: DataFrame, rejected: str) -> DataFrame:
 
     A field is `missing` if it is absent or empty, and otherwise `malformed`.
     """
+    lines = number_lines(lines)
     faulty = parse_fields(data_lines(lines)).where(~has_fields(ALL_FIELDS)).select(*lines.columns)
     replace_table(faulty, rejected)
     checks = (
@@ -71,7 +73,7 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     `loses_first_trip` is true if the line that every job skips as a header is in fact a trip.
     """
-    is_data = F.col("line_no") != 0
+    is_data = ~is_header(lines)
     by_month = (
         parse_fields(lines)
         .withColumn("data_pickup", F.when(is_data, F.col("pickup_ts")))
@@ -109,7 +111,7 @@ def redelivery_changes(deliveries: Deliveries) -> DataFrame:
     # A delivery in the middle of a chain is the later file of one pair and the previous of the next.
     sides = pairs.dropna().withColumn("file_id", F.explode(F.array("later_file_id", "previous_file_id")))
     roles = Lookup(sides, ["file_id"])
-    lines = deliveries.lines_of(roles.rows.select("file_id").distinct()).where(F.col("line_no") != 0)
+    lines = skip_headers(deliveries.lines_of(roles.rows.select("file_id").distinct()))
     is_later = F.col("file_id") == F.col("later_file_id")
     return (
         roles.attach(lines)

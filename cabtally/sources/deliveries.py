@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabtally.functions.times import EPOCH, time_after
 from cabtally.operators.lookups import Lookup
 from cabtally.paths import exact_path, list_files
-from cabtally.sources.text_files import read_numbered_lines
+from cabtally.sources.text_files import read_lines
 
 # Of two deliveries under one name, the one that is greater in these columns is the later.
 DELIVERY_ORDER = ("delivered_ts", "file_id")
@@ -25,7 +25,7 @@ class Deliveries(Protocol):
     """One row per delivery: `file_id`, `file_name`, `data_month` and `delivered_ts`."""
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """`file_id`, `line_no` and `line` for some of the rows of `self.files`."""
+        """The lines of some of `self.files`. Numbering them can cost a scan, so it is left to `number_lines`."""
 
 
 class TableDeliveries:
@@ -65,4 +65,4 @@ class FolderDeliveries:
     def lines_of(self, files: DataFrame) -> DataFrame:
         # Spark lists the files of a scan in one place in any case, so these names can be collected.
         paths = [exact_path(uri) for (uri,) in files.select("file_id").collect()]
-        return read_numbered_lines(files.sparkSession, paths)
+        return read_lines(files.sparkSession, paths)

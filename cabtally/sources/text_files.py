@@ -64,8 +64,11 @@ def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
     """Replace the block columns of `read_lines` by a `line_no` that runs from 0 in each file.
 
     With `per_folder` it runs through each `folder`, in the order of Spark's part files. Numbering
-    costs one more scan, which counts the lines of each block; the lines are not shuffled.
+    costs one more scan, which counts the lines of each block; the lines are not shuffled. Lines
+    that have their numbers already are returned as they are.
     """
+    if "line_no" in lines.columns:
+        return lines
     block, group = ["file_id", "block_start"], "folder" if per_folder else "file_id"
     sizes = lines.groupBy(*block).count().withColumn("folder", folder_name())
     in_order = Window.partitionBy(group).orderBy(F.length("file_id"), *block)
@@ -74,18 +77,15 @@ def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
     return Lookup(firsts, block).attach(lines).select(group, line_no, "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files in the shape of the `trip_lines` table, with the file's URI as its `file_id`."""
-    return number_lines(read_lines(spark, path))
+def is_header(lines: DataFrame) -> Column:
+    """Whether a line, numbered or from `read_lines`, is the first of its file."""
+    if "line_no" in lines.columns:
+        return F.col("line_no") == 0
+    return (F.col("block_start") == 0) & (F.col("block_line") == 0)
 
 
 def skip_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file, whatever it holds.
-
-    Takes numbered lines, the result of `read_lines` or a micro-batch of `watch_lines`.
-    """
-    if "line_no" in lines.columns:
-        return lines.where(F.col("line_no") != 0)
-    if "block_line" not in lines.columns:
+    """Drop the first line of each file, whatever it holds. Also takes a micro-batch of `watch_lines`."""
+    if {"line_no", "block_line"}.isdisjoint(lines.columns):
         lines = _with_block_line(lines)
-    return lines.where((F.col("block_start") != 0) | (F.col("block_line") != 0))
+    return lines.where(~is_header(lines))

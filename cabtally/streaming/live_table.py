@@ -47,7 +47,7 @@ class StreamJob(ABC):
         """The result as it is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval such as `1 minute`, stop once all input is done."""
+        """Start or resume. Without an interval such as `15 minutes`, stop once all input is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with default_settings(stream.sparkSession, STATE_SETTINGS):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gzip
 
-from cabtally.sources.text_files import read_lines, read_numbered_lines, skip_headers
+from cabtally.sources.text_files import number_lines, read_lines, skip_headers
 from tests.made_up import write_file
 
 
@@ -35,7 +35,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path, se
     assert read_lines(spark, str(tmp_path)).select("block_start").distinct().count() > 10
     assert len(kept_lines(spark, tmp_path)) == 998
 
-    lines = read_numbered_lines(spark, str(tmp_path))
+    lines = number_lines(read_lines(spark, str(tmp_path)))
     # Joined from the caller's session, whose own settings would pack blocks together.
     rows = spark.range(500).toDF("line_no").join(lines, "line_no").collect()
     assert len(rows) == 1_000 and all(row.line_no == int(row.line.split()[0]) for row in rows)

@@ -20,7 +20,7 @@ from cabtally.plans.quality import without_copies
 from cabtally.sources import deliveries
 from cabtally.sources.deliveries import FolderDeliveries, TableDeliveries
 from cabtally.sources.tables import read_table, read_trips
-from cabtally.sources.text_files import read_numbered_lines
+from cabtally.sources.text_files import read_lines
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import HEADER, TEN_TRIPS, write_file
 from tests.stops import stopped_at_commit
@@ -40,7 +40,7 @@ def deliver(folder, name: str, lines: list[str], second: int) -> None:
 def test_loading_twice_leaves_one_table_by_month_and_the_undated_lines(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", [HEADER, *TEN_TRIPS, "", "junk", ",2016-02-03 10:00:00"])
     for _ in range(2):
-        table = intake.load_trip_table(read_numbered_lines(spark, path), f"{tmp_path}/trips", f"{tmp_path}/bad")
+        table = intake.load_trip_table(read_lines(spark, path), f"{tmp_path}/trips", f"{tmp_path}/bad")
     assert table.count() == 11 and len(list(tmp_path.glob("trips/pickup_month=*"))) == 4
     february = Period.month(2016, 2).select(table)
     assert_same_rows(february.select("line_no", "trip_distance"), [(7, 5.0), (8, 8.0), (13, None)])
@@ -48,7 +48,7 @@ def test_loading_twice_leaves_one_table_by_month_and_the_undated_lines(spark, tm
 
 
 def test_a_line_with_several_faults_is_set_aside_once(spark, tmp_path):
-    lines = read_numbered_lines(spark, write_file(tmp_path / "a.csv", [HEADER, TEN_TRIPS[0], HEADER]))
+    lines = read_lines(spark, write_file(tmp_path / "a.csv", [HEADER, TEN_TRIPS[0], HEADER]))
     assert intake.validate_trips(lines, f"{tmp_path}/bad").where("problem = 'malformed'").count() == 5
     assert spark.read.parquet(f"{tmp_path}/bad").select("line_no", "line").collect() == [(2, HEADER)]
 
@@ -103,6 +103,10 @@ def test_deliveries_in_a_folder_may_be_empty_or_oddly_named(spark, tmp_path):
         audit.select("file_name", "loses_first_trip", "data_lines", "outside_month"),
         [(odd_name, False, 3, 0), (odd_name, False, 3, 1), ("b.csv", True, 1, None), ("b.csv", False, 0, None)],
     )
+    changes = intake.redelivery_changes(found).select("line", "copies_before", "copies_after")
+    assert_same_rows(changes, [(TEN_TRIPS[2], 1, 0), (TEN_TRIPS[6], 0, 1), (TEN_TRIPS[1], 1, 0)])
+    counts = LocationCounts(spark, f"{tmp_path}/counts")
+    assert counts.add_new_files(found) == 4 and sum(row.pickups for row in counts.read().collect()) == 7
     trips = DeliveredTrips(spark, f"{tmp_path}/trips", id_type="string")
     assert trips.apply(found) == 2
     assert_same_rows(trips.summary().select("pickup_month", "trips"), [(date(2016, 1, 1), 2), (date(2016, 2, 1), 1)])

@@ -147,32 +147,12 @@ def turnover(trips: DataFrame, year: int) -> DataFrame:
 def pickup_gaps(trips: DataFrame, period: Period) -> DataFrame:
     """The mean, exact median and longest wait, in seconds, from one pickup to the next per location.
 
-    Each step is bounded by the calendar, however busy a location is. A day has at most 86,400
-    distinct pickup times, and since its gaps sum to less than that, at most 416 distinct gaps. Only
-    these, and each day's first and last time for the gaps between days, are brought together.
+    A location's days are worked out apart, and only their few distinct gaps are brought together.
     """
-    days = (
-        period.select(trips)
-        .where(has_known_point())
-        .select(*LOCATION.keys, seconds_since(period.start).alias("second"))
-        .groupBy(*GRID_KEYS, F.floor(F.col("second") / DAY).alias("day"))
-        .agg(row_count(), F.sort_array(F.collect_set("second")).alias("seconds"))
-    )
-    # A day's first time has no gap before it yet. Its row carries the day's ends and its repeats.
-    is_first = F.col("place") == 0
-    within_days = (
-        days.select("*", F.posexplode("seconds").alias("place", "second"))
-        .groupBy(*GRID_KEYS, "day", (F.col("second") - F.get("seconds", F.col("place") - 1)).alias("gap"))
-        .agg(
-            row_count("copies"),
-            F.max(F.when(is_first, F.col("second"))).alias("first"),
-            F.max(F.when(is_first, F.element_at("seconds", -1))).alias("last"),
-            F.max(F.when(is_first, F.col("pickups") - F.size("seconds"))).alias("repeats"),
-        )
-    )
     overnight = F.col("first") - F.lag("last").over(Window.partitionBy(*GRID_KEYS).orderBy("first"))
     gaps = (
-        within_days.withColumn("gap", F.coalesce("gap", overnight))
+        _daily_gaps(trips, period)
+        .withColumn("gap", F.coalesce("gap", overnight))
         .select(*GRID_KEYS, F.expr("stack(2, gap, copies, 0L, repeats) AS (value, copies)"))
         .where("value IS NOT NULL AND copies > 0")
     )
@@ -190,6 +170,35 @@ def pickup_gaps(trips: DataFrame, period: Period) -> DataFrame:
     return label_squares(figures, LOCATION)
 
 
+def _daily_gaps(trips: DataFrame, period: Period) -> DataFrame:
+    """The `copies` of each `gap` between the distinct pickup times of a location and day.
+
+    The day's first time has a null gap. Its row carries the day's `first` and `last` time, and the
+    number of pickups that are `repeats` of a time. However busy a location is, a day has at most
+    86,400 distinct times and, since its gaps sum to less than that, at most 415 distinct gaps.
+    """
+    days = (
+        period.select(trips)
+        .where(has_known_point())
+        .select(*LOCATION.keys, seconds_since(period.start).alias("second"))
+        .groupBy(*GRID_KEYS, F.floor(F.col("second") / DAY).alias("day"))
+        .agg(row_count(), F.sort_array(F.collect_set("second")).alias("seconds"))
+    )
+    whole_day = {
+        "first": F.array_min("seconds"),
+        "last": F.array_max("seconds"),
+        "repeats": F.col("pickups") - F.size("seconds"),
+    }
+    with_previous = F.inline(F.arrays_zip("seconds", F.array_prepend("seconds", None))).alias("second", "previous")
+    return (
+        days.withColumns(whole_day)
+        .select(*GRID_KEYS, "day", *whole_day, with_previous)
+        .dropna(subset="second")
+        .groupBy(*GRID_KEYS, "day", (F.col("second") - F.col("previous")).alias("gap"))
+        .agg(row_count("copies"), *(F.max(F.when(F.isnull("previous"), F.col(name))).alias(name) for name in whole_day))
+    )
+
+
 def top_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_locations(read_trips(spark, data_dir), USUAL_YEAR)
 

@@ -8,8 +8,18 @@ import pkgutil
 import pytest
 
 import cabtally
+from cabtally.operators import lookups
 from tests.comparing import assert_matches_sql
 
+QUERIES_WITH_LOOKUPS = {
+    "reports.year_locations",
+    "saved_counts.merge_count_tables",
+    "intake.redelivery_changes",
+    "quality.pace_outliers",
+    "locations.month_shares",
+    "maps.peak_basins",
+}
+
 
 def queries_with_sql() -> list:
     """Each constant `NAME` of a module `x_sql`, with the function `name_query` of the module `x`."""
@@ -26,3 +36,9 @@ def queries_with_sql() -> list:
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
 def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id in QUERIES_WITH_LOOKUPS])
+def test_query_matches_sql_when_nothing_may_be_broadcast(spark, edge_dir, many_tasks, monkeypatch, query, sql):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    assert_matches_sql(query(spark, edge_dir), edge_dir, sql)

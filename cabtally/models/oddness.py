@@ -3,7 +3,8 @@
 The model is a small Bayesian network over bands of time, place, distance and duration, learned by
 counting. Each aspect is weighed given those it depends on, so that a trip can be odd although none
 of its values is: ten units of distance are usual from the airport, and twenty minutes are usual,
-but not for ten units in the rush hour. A missing value is a band like any other.
+but not for ten units in the rush hour. A missing or impossible value is never learned as usual,
+however often meters send it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.measures import finite_distance, log_band
-from cabtally.functions.places import AREA
+from cabtally.functions.places import AREA, Grid, has_known_point
 from cabtally.functions.times import MINUTE, elapsed_seconds, is_weekend, month_start
 from cabtally.operators.aggregates import row_count
 from cabtally.operators.lookups import Lookup
@@ -25,13 +26,17 @@ from cabtally.sources.tables import read_trips
 # For each aspect of a trip: its band, then the bands that it depends on.
 ASPECTS = {
     "date": ("month",),
-    "place": ("area",),
+    "place": ("district",),
     "time_of_day": ("day_part", "area"),
     "distance": ("distance_band", "area"),
     "duration": ("duration_band", "distance_band", "day_part"),
 }
 BANDS_PER_UNIT = 3
 DAY_PART_HOURS = 3
+# The place is weighed on a coarse grid, so that a quiet street is not taken for a faulty position.
+DISTRICT = Grid("district", 1)
+# The band of a value that is missing or, for a distance or duration, not above zero.
+NO_BAND = 0
 
 
 def learn_usual_trips(trips: DataFrame) -> DataFrame:
@@ -41,11 +46,11 @@ def learn_usual_trips(trips: DataFrame) -> DataFrame:
     average trip in the same setting, and 0 for bands that are commoner than that.
     """
     patterns = (
-        F.struct(F.lit(aspect), F.xxhash64(F.lit(aspect), *bands[1:]), _pattern(aspect))
-        for aspect, bands in ASPECTS.items()
+        F.struct(F.lit(aspect), F.xxhash64(F.lit(aspect), *setting), _pattern(aspect), F.col(band) != NO_BAND)
+        for aspect, (band, *setting) in ASPECTS.items()
     )
-    seen = _banded(trips).select(F.inline(F.array(*patterns)).alias("aspect", "setting", "pattern"))
-    counts = seen.groupBy("aspect", "setting", "pattern").agg(row_count("trips"))
+    seen = _banded(trips).select(F.inline(F.array(*patterns)).alias("aspect", "setting", "pattern", "is_sound"))
+    counts = seen.where("is_sound").groupBy("aspect", "setting", "pattern").agg(row_count("trips"))
     usual = counts.groupBy("setting").agg((F.sum(F.col("trips") * F.log("trips")) / F.sum("trips")).alias("usual"))
     surprise = F.greatest(F.col("usual") - F.log("trips"), F.lit(0.0))
     return counts.join(usual, "setting").select("aspect", "pattern", "trips", surprise.alias("surprise"))
@@ -83,19 +88,18 @@ def odd_trips(trips: DataFrame) -> DataFrame:
 
 
 def _banded(trips: DataFrame) -> DataFrame:
-    def band(value: Column) -> Column:
-        # Adding the sign gives zero a band of its own, apart from the smallest values on each side.
-        return F.coalesce(log_band(value, BANDS_PER_UNIT) + F.signum(value), F.lit(math.nan))
-
-    day_part = is_weekend().cast("int") * 24 + F.floor(F.hour("pickup_ts") / DAY_PART_HOURS)
-    return trips.select(
-        "trip_id",
-        month_start().alias("month"),
-        F.xxhash64(*AREA.nullable_keys).alias("area"),
-        F.coalesce(day_part, F.lit(-1)).alias("day_part"),
-        band(finite_distance()).alias("distance_band"),
-        band(elapsed_seconds() / MINUTE).alias("duration_band"),
-    )
+    def size_band(value: Column) -> Column:
+        return F.when(value > 0, log_band(value, BANDS_PER_UNIT) + 1)
+
+    bands = {
+        "month": F.when(F.isnotnull("pickup_ts"), F.xxhash64(month_start())),
+        "day_part": is_weekend().cast("int") * 24 + F.floor(F.hour("pickup_ts") / DAY_PART_HOURS) + 1,
+        "district": F.when(has_known_point(), F.xxhash64(*DISTRICT.keys)),
+        "area": F.when(has_known_point(), F.xxhash64(*AREA.keys)),
+        "distance_band": size_band(finite_distance()),
+        "duration_band": size_band(elapsed_seconds() / MINUTE),
+    }
+    return trips.select("trip_id", *(F.coalesce(band, F.lit(NO_BAND)).alias(name) for name, band in bands.items()))
 
 
 def _pattern(aspect: str) -> Column:

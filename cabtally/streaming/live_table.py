@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cabtally import paths
 from cabtally.session import default_settings
 from cabtally.sinks.folders import replace_table
 from cabtally.sinks.stored_table import StoredTable
@@ -48,10 +49,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as `15 minutes`, stop once all input is done."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not paths.exists(self.spark, checkpoint) and self.read().inputFiles():
+            raise ValueError(f"{self.folder} holds results but no checkpoint, so input would be counted again")
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with default_settings(stream.sparkSession, STATE_SETTINGS):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all input that has arrived, and return the result."""

@@ -131,7 +131,7 @@ def test_rhythm_groups_find_planted_rhythms(spark):
     assert {row.group_no for row in rows} == {1, 2, 3, 4} and max(row.gap for row in rows) < 1e-9
 
 
-def test_planted_faults_score_above_nearly_all_real_trips(spark, medium_dir):
+def test_planted_faults_score_above_nearly_all_complete_trips(spark, medium_dir):
     rank = (40.7463, -73.9716)
     planted = {
         "date": trip("2030-05-04 09:00", 600, 2.0, rank),
@@ -143,10 +143,14 @@ def test_planted_faults_score_above_nearly_all_real_trips(spark, medium_dir):
     trips = read_trips(spark, medium_dir)
     model = oddness.learn_usual_trips(trips)
     *faults, usual = sorted(oddness.score_trips(model, trips_frame(spark, planted.values())).collect())
-    real = oddness.odd_trips(trips).collect()
-    assert [row.oddest for row in faults] == list(planted)[:4]
-    assert all(row.is_odd and row.score > np.quantile([other.score for other in real], 0.97) for row in faults)
-    assert not usual.is_odd and np.mean([row.is_odd for row in real]) < 0.03
+    assert [row.oddest for row in faults] == list(planted)[:4] and not usual.is_odd
+
+    sql = f"SELECT trip_id, distance > 0 AND duration > 0 AND area IS NOT NULL FROM {TRIPS}"
+    is_complete, scored = dict(sql_rows(medium_dir, sql)), oddness.odd_trips(trips).collect()
+    complete = [row for row in scored if is_complete[row.trip_id]]
+    assert all(row.is_odd for row in scored if not is_complete[row.trip_id])
+    assert np.mean([row.is_odd for row in complete]) < 0.01
+    assert all(row.is_odd and row.score > np.quantile([other.score for other in complete], 0.99) for row in faults)
 
 
 def test_every_trip_gets_a_finite_score(spark, edge_dir):

@@ -24,7 +24,7 @@ from cabtally.streaming.feed import CorrectedWeekdayCounts, LandedFeed, LateMess
 from cabtally.streaming.pickups import SURGE_HISTORY, SlidingAreaPickups, SurgeAlerts, TopLocations
 from cabtally.streaming.trip_files import MonthlyMeans
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
-from tests.made_up import HEADER, TEN_TRIPS, arrow_table, numbered, trip, trips_frame, write_file
+from tests.made_up import HEADER, TEN_TRIPS, arrow_table, frame, numbered, trip, trips_frame, write_file
 from tests.stops import stopped_at_commit
 
 
@@ -136,6 +136,14 @@ def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, tmp_path):
         job.process(trips_frame(spark, [trip("2016-01-02")]), batch=0)
 
 
+@pytest.mark.parametrize("new_job", [LandedFeed, LateMessages])
+def test_results_without_their_checkpoint_are_refused(spark, tmp_path, new_job):
+    job = new_job(spark, f"{tmp_path}/job")
+    job.process(frame(spark, "trip_feed", [(1, 1, datetime(2016, 1, 1), *trip("2016-01-01"))]), batch=0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        job.start(Inbox(spark, tmp_path / "inbox", "trip_feed").stream)
+
+
 def test_raw_files_are_picked_up_by_a_running_job(spark, tmp_path):
     write_file(tmp_path / "inbox" / "a.csv", [HEADER, *TEN_TRIPS[:2]])
     write_file(tmp_path / "inbox" / "b.csv", [TEN_TRIPS[9], TEN_TRIPS[2]])

@@ -22,6 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     options = vars(build_parser().parse_args(arguments))
     run = options.pop("run")
     try:

@@ -42,6 +42,7 @@ def has_known_point() -> Column:
 
 @cache
 def has_point_on_earth() -> Column:
+    """A known point whose latitude and longitude are in range."""
     latitude, longitude = _point()
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
 

@@ -55,6 +55,7 @@ def weekday_no(time: str = "pickup_ts") -> Column:
 
 
 def weekday_label(number: Column) -> Column:
+    """The name for a `weekday_no`."""
     return F.get(F.split(F.lit(" ".join(WEEKDAYS)), " "), number)
 
 
@@ -102,6 +103,7 @@ def slot_no(seconds: int, time: str = "pickup_ts") -> Column:
 
 
 def slot_start(seconds: int, slot: str) -> Column:
+    """The time at which the slot with the `slot_no` in the column `slot` starts."""
     return time_after(EPOCH, F.col(slot) * seconds)
 
 

@@ -106,8 +106,10 @@ def _hourly_profiles(trips: DataFrame, period: Period, fewest_pickups: int) -> D
 
 
 def forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two weeks of December 2016, forecast from January to November."""
     return forecast_pickups(read_trips(spark, data_dir), FORECAST_HISTORY)
 
 
 def rhythm_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas of 2016 in four groups by daily rhythm, such as morning or night-life areas."""
     return rhythm_groups(read_trips(spark, data_dir), USUAL_YEAR)

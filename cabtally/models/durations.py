@@ -87,6 +87,7 @@ def _distance_terms() -> dict[str, Column]:
 
 
 def duration_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed time and the time per unit of distance in 2016, by hour and type of day."""
     return duration_lines(read_trips(spark, data_dir), USUAL_YEAR)
 
 

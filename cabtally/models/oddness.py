@@ -107,4 +107,5 @@ def _pattern(aspect: str) -> Column:
 
 
 def trip_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every trip in the table, so that the oddest can be looked into first."""
     return odd_trips(read_trips(spark, data_dir))

@@ -68,6 +68,7 @@ def count_by_square(grid: Grid, keys: Sequence[Column] = (), aggregates: Sequenc
 def by_square(
     trips: DataFrame, grid: Grid, keys: Sequence[Column] = (), aggregates: Sequence[Column] = ()
 ) -> DataFrame:
+    """`count_by_square` applied to `trips`."""
     return count_by_square(grid, keys, aggregates).of(trips)
 
 

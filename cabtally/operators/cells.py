@@ -57,10 +57,12 @@ def square(reach: int) -> list[Offset]:
 
 
 def disc(radius: int) -> list[Offset]:
+    """The offsets within a straight-line distance of `radius`."""
     return [(north, east) for north, east in square(radius) if north**2 + east**2 <= radius**2]
 
 
 def own_tile(bits: int = TILE_BITS) -> dict[str, Column]:
+    """The `TILE` columns of the tile, 2^`bits` cells wide, that a cell lies in."""
     return {tile: F.shiftright(index, bits) for tile, index in zip(TILE, CELL)}
 
 

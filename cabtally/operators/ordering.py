@@ -22,18 +22,22 @@ def count_order(key: str, order: str = "numeric") -> list[Column]:
 
 
 def busiest_first(*keys: str) -> list[Column]:
+    """Descending `pickups`, ties by ascending `keys`."""
     return [F.desc("pickups"), *map(F.col, keys)]
 
 
 def swap_key_count(counts: DataFrame, key: str) -> DataFrame:
+    """A count table with the count in front of the key."""
     return counts.select("pickups", key)
 
 
 def sort_by_key(counts: DataFrame, key: str) -> DataFrame:
+    """The first form of a count report: key and count, in byte order of the key."""
     return counts.select(key, "pickups").orderBy(key)
 
 
 def sort_by_count(counts: DataFrame, key: str, order: str = "numeric") -> DataFrame:
+    """The second form of a count report: count and key, in `count_order`."""
     return swap_key_count(counts, key).orderBy(*count_order(key, order))
 
 

@@ -57,6 +57,7 @@ def percent_rank(percent: int) -> Column:
 
 
 def holds_rank(rank: Column) -> Column:
+    """Whether a row of a ranked histogram covers `rank`, which counts from 1."""
     return (F.col("below") < rank) & (rank <= F.col("below") + F.col("copies"))
 
 

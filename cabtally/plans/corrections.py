@@ -28,6 +28,7 @@ MOST_FILES_PER_PARTITION = 16
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
+    """The latest message about each trip."""
     return last_rows(messages, "trip_id", MESSAGE_ORDER)
 
 
@@ -119,10 +120,12 @@ def count_changes(trips: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def merged_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the trip table, merge the whole feed into the copy, and return it."""
     store = TripStore.copy_of(read_trips(spark, data_dir), new_folder(spark, "trip-store"))
     store.merge(read_table(spark, data_dir, "trip_feed"))
     return store.read()
 
 
 def count_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published monthly location counts that the whole feed changes."""
     return count_changes(read_trips(spark, data_dir), read_table(spark, data_dir, "trip_feed"))

@@ -156,24 +156,30 @@ def trips_under_way(trips: DataFrame, period: Period) -> DataFrame:
 
 
 def period_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means of every day, month and year in the table."""
     return period_means(read_trips(spark, data_dir))
 
 
 def busiest_weekdays_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest weekdays of every month in the table."""
     return busiest_weekdays(read_trips(spark, data_dir))
 
 
 def week_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average week of 2016, hour by hour."""
     return week_profile(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def daily_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend of pickups over the days of 2016."""
     return daily_trend(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def unusual_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of 2016, each marked as high, low or usual."""
     return unusual_days(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def trips_under_way_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cabs needed in each hour of 2016, for sizing the fleet."""
     return trips_under_way(read_trips(spark, data_dir), USUAL_YEAR)

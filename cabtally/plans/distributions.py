@@ -98,16 +98,20 @@ def _ranked_measures(trips: DataFrame) -> DataFrame:
 
 
 def joint_histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the trips of 2016 are spread over distance and duration."""
     return joint_histogram(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def monthly_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and the 90th and 99th percentile of both measures in every month."""
     return monthly_percentiles(read_trips(spark, data_dir))
 
 
 def monthly_trimmed_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's means without the extreme hundredth at each end."""
     return monthly_trimmed_means(read_trips(spark, data_dir))
 
 
 def monthly_clipped_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's means after clipping at three standard deviations."""
     return monthly_clipped_means(read_trips(spark, data_dir))

@@ -97,18 +97,22 @@ def weekday_estimates(sample: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 def distinct_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a sketch of every day, and answer for all periods from the saved sketches."""
     sketches = daily_location_sketches(read_trips(spark, data_dir))
     return distinct_locations(create_table(sketches, new_folder(spark, "daily-sketches")))
 
 
 def frequent_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations with a thousandth or more of the pickups of 2016."""
     return frequent_locations(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def area_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate median and tails of both measures for each area in 2016."""
     return area_percentiles(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def weekday_estimates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a tenth of the trips of 2016, and estimate the weekday totals from them."""
     sample = sample_trips(read_trips(spark, data_dir), USUAL_YEAR)
     return weekday_estimates(create_table(sample, new_folder(spark, "sampled-trips")))

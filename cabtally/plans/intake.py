@@ -123,18 +123,22 @@ def redelivery_changes(deliveries: Deliveries) -> DataFrame:
 
 
 def load_trip_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all raw lines into a typed table by month, and return it."""
     root = new_folder(spark, "loaded-trips")
     return load_trip_table(read_table(spark, data_dir, "trip_lines"), f"{root}/trips", f"{root}/rejected")
 
 
 def validate_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad field of the raw lines, for their senders to repair."""
     return validate_trips(read_table(spark, data_dir, "trip_lines"), new_folder(spark, "faulty-lines"))
 
 
 def audit_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each delivered file."""
     return audit_files(read_table(spark, data_dir, "trip_files"), read_table(spark, data_dir, "trip_lines"))
 
 
 def redelivery_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corrected file changed."""
     files, lines = read_table(spark, data_dir, "trip_files"), read_table(spark, data_dir, "trip_lines")
     return redelivery_changes(TableDeliveries(files, lines))

@@ -200,28 +200,35 @@ def _daily_gaps(trips: DataFrame, period: Period) -> DataFrame:
 
 
 def top_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred busiest locations of 2016."""
     return top_locations(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def top_locations_by_hour_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest locations of 2016 for each hour of the week."""
     return top_locations_by_hour(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def location_profiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every location served in 2016."""
     return location_profiles(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def month_shares_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January against the whole of 2016, to find seasonal places."""
     return month_shares(read_trips(spark, data_dir), USUAL_MONTH.start.year, USUAL_MONTH.start.month)
 
 
 def concentration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few locations carried how much of the demand in 2016."""
     return concentration(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def turnover_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the set of served locations changed from month to month in 2016."""
     return turnover(read_trips(spark, data_dir), USUAL_YEAR.start.year)
 
 
 def pickup_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cabs waited between pickups at each location in 2016."""
     return pickup_gaps(read_trips(spark, data_dir), USUAL_YEAR)

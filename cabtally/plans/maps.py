@@ -160,24 +160,30 @@ def place_stands(
 
 
 def heat_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the map tiles of 2016 at five zoom levels, and return them."""
     return write_heat_map(read_trips(spark, data_dir), USUAL_YEAR, new_folder(spark, "heat-map"))
 
 
 def neighbourhoods_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups of 2016 within a short walk, three cells, of each cell."""
     return neighbourhoods(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def catchments_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catchments of the 200 busiest cells of 2016."""
     return catchments(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def hot_regions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole hot spots of 2016, such as a forecourt or a stretch of street."""
     return hot_regions(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def peak_basins_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell of 2016 credited to the stand that it belongs to."""
     return peak_basins(read_trips(spark, data_dir), USUAL_YEAR)
 
 
 def place_stands_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty waiting points close to the demand of 2016."""
     return place_stands(read_trips(spark, data_dir), USUAL_YEAR)

@@ -112,20 +112,25 @@ def pace_outliers(trips: DataFrame, period: Period, factor: float = 4, fewest_tr
 
 
 def derived_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The derived fields of every trip in the table."""
     return derived_fields(read_trips(spark, data_dir))
 
 
 def quality_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doubtful values of every month in the table."""
     return quality_by_month(read_trips(spark, data_dir))
 
 
 def without_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trip table without its copies, and return it."""
     return create_table(without_copies(read_trips(spark, data_dir)), new_folder(spark, "distinct-trips"))
 
 
 def midnight_error_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the two duration rules in every month."""
     return midnight_error(read_trips(spark, data_dir))
 
 
 def pace_outliers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely meter faults of 2016: trips four times too slow or too fast for their area."""
     return pace_outliers(read_trips(spark, data_dir), USUAL_YEAR)

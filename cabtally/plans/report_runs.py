@@ -110,6 +110,7 @@ def redo_location_report(trips: DataFrame, root: str, year: int, month: int) ->
 
 
 def finished_months(spark: SparkSession, root: str) -> list[date]:
+    """The months whose report under `root` is complete, in order."""
     months = map(date.fromisoformat, paths.child_names(spark, root, "pickup_month="))
     return [month for month in months if paths.is_complete(spark, _month_folder(root, month))]
 
@@ -139,6 +140,7 @@ def _usual_reports(trips: DataFrame) -> DataFrame:
 
 
 def all_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five reports for 2016 and its January from the trip table, and return their lines."""
     return _usual_reports(read_trips(spark, data_dir))
 
 
@@ -148,6 +150,7 @@ def all_line_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sorted location report of every month, and return their lines."""
     root = new_folder(spark, "backfill")
     backfill_location_reports(read_trips(spark, data_dir), root)
     return read_location_reports(spark, root)

@@ -103,6 +103,7 @@ class CountReport(Report):
 
 
 def distance_report() -> MeanReport:
+    """The mean over all trips, however they are spread over files and tasks."""
     return MeanReport(labelled_mean(DISTANCE_LABEL, finite_distance()), (PICKUP, DISTANCE))
 
 
@@ -130,28 +131,35 @@ def _run_on_table(spark: SparkSession, data_dir: str, report: Report, period: Pe
 
 
 def year_distance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean trip distance of 2016."""
     return _run_on_table(spark, data_dir, distance_report(), USUAL_YEAR)
 
 
 def month_duration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean elapsed duration of January 2016, in seconds."""
     return _run_on_table(spark, data_dir, duration_report("elapsed"), USUAL_MONTH)
 
 
 def month_clock_duration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean duration of January 2016 by time of day alone, for comparing with older reports."""
     return _run_on_table(spark, data_dir, duration_report("clock"), USUAL_MONTH)
 
 
 def year_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups per location in 2016, numbered by ascending count."""
     return _run_on_table(spark, data_dir, location_report(), USUAL_YEAR)
 
 
 def month_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups per location in January 2016, numbered by ascending count."""
     return _run_on_table(spark, data_dir, location_report(), USUAL_MONTH)
 
 
 def month_weekdays_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups per weekday in January 2016, with the busiest last."""
     return _run_on_table(spark, data_dir, weekday_report("numeric"), USUAL_MONTH)
 
 
 def month_weekdays_text_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups per weekday in January 2016, in the text order of older reports."""
     return _run_on_table(spark, data_dir, weekday_report("text"), USUAL_MONTH)

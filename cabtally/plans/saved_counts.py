@@ -95,6 +95,7 @@ def _lines_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def sort_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the saved location counts of all runs together, by number."""
     root = new_folder(spark, "sorted-locations")
     lines = _lines_of_kind(spark, data_dir, "location").select("run_id", "line_no", "line")
     rows = sort_saved_counts(lines, "location", f"{root}/sorted", f"{root}/rejected")
@@ -102,6 +103,7 @@ def sort_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_weekdays_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each run's saved weekday counts by themselves, as text."""
     root = new_folder(spark, "sorted-weekdays")
     lines = _lines_of_kind(spark, data_dir, "weekday").select("run_id", "line_no", "line")
     rows = sort_saved_counts(lines, "weekday", f"{root}/sorted", f"{root}/rejected", "text", ["run_id"])
@@ -116,6 +118,7 @@ def merge_count_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_change_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2016 against the location counts that were saved for January 2015."""
     year_before = F.add_months(F.lit(USUAL_MONTH.start), -12)
     saved = _lines_of_kind(spark, data_dir, "location").where(F.col("data_month") == year_before)
     return location_change(read_trips(spark, data_dir), USUAL_MONTH, saved)

@@ -40,36 +40,44 @@ def typed_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips picked up in 2016."""
     return USUAL_YEAR.select(read_trips(spark, data_dir))
 
 
 def month_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips picked up in January 2016."""
     return USUAL_MONTH.select(read_trips(spark, data_dir))
 
 
 def located_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the location reports can place."""
     return read_trips(spark, data_dir).where(has_known_point())
 
 
 def date_parts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup date, year, month and day."""
     return read_trips(spark, data_dir).select("trip_id", calendar_date().alias("pickup_date"), *date_parts())
 
 
 def weekday_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup weekday."""
     return read_trips(spark, data_dir).select("trip_id", weekday_name().alias("weekday"))
 
 
 def seconds_of_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup and drop-off as seconds since midnight."""
     seconds = (seconds_of_day(f"{end}_ts").alias(f"{end}_second") for end in ("pickup", "dropoff"))
     return read_trips(spark, data_dir).select("trip_id", *seconds)
 
 
 def durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's duration by both rules."""
     durations = clock_seconds().alias("clock_seconds"), elapsed_seconds().alias("elapsed_seconds")
     return read_trips(spark, data_dir).select("trip_id", *durations)
 
 
 def location_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's location, null if its point is not known."""
     return label_squares(read_trips(spark, data_dir).select("trip_id", *LOCATION.nullable_keys), LOCATION)
 
 

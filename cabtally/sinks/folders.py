@@ -19,8 +19,9 @@ from cabtally.paths import check_outputs
 def write_tsv(rows: DataFrame, path: str, folders_by: Sequence[str] = (), keep_others: bool = False) -> None:
     """Replace `path` with tab-separated lines, without header or quoting. A null is an empty field.
 
-    Sorted rows stay sorted across the part files, taken in name order. Each value of the columns
-    `folders_by` gets a subfolder, and `keep_others` spares the subfolders of other values.
+    Each value of the columns `folders_by` gets a subfolder, and `keep_others` spares the subfolders
+    of other values. Rows that are sorted, by those columns first, stay sorted across the part files
+    taken in name order.
     """
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns if name not in folders_by)
     _replacing(rows.select(*folders_by, F.concat_ws("\t", *fields)), path, folders_by, keep_others).text(path)

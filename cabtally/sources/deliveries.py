@@ -21,6 +21,8 @@ NAMED_FILES = 1_000
 
 
 class Deliveries(Protocol):
+    """A source of delivered files."""
+
     files: DataFrame
     """One row per delivery: `file_id`, `file_name`, `data_month` and `delivered_ts`."""
 

@@ -23,6 +23,7 @@ BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name`, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -36,5 +37,6 @@ def watch_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name` as a stream of its files."""
     # The braces make a glob, through which a stream accepts a single file as well as a folder.
     return watch_parquet(spark, f"{data_dir}/{{{name}.parquet}}", name)

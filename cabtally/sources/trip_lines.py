@@ -26,6 +26,8 @@ from cabtally.workspace import materialize
 
 @dataclass(frozen=True)
 class Field:
+    """A field of a trip file: its column name, its place in the line from 0, and its type."""
+
     name: str
     position: int
     data_type: str

@@ -79,4 +79,5 @@ class PickupBursts(LiveTable):
 
 
 def pickup_bursts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts with gaps of at most ten minutes once the trip table has been streamed."""
     return PickupBursts(spark, new_folder(spark, "live-bursts")).catch_up(watch_table(spark, data_dir, "trips"))

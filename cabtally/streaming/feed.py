@@ -146,13 +146,16 @@ class LateMessages(LiveTable):
 
 
 def landed_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed messages once the feed has been streamed."""
     return LandedFeed(spark, new_folder(spark, "landed-feed")).catch_up(watch_table(spark, data_dir, "trip_feed"))
 
 
 def corrected_weekday_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected counts once the feed has been streamed."""
     counts = CorrectedWeekdayCounts(spark, new_folder(spark, "live-weekdays"))
     return counts.catch_up(watch_table(spark, data_dir, "trip_feed"))
 
 
 def late_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily tally of late messages once the feed has been streamed."""
     return LateMessages(spark, new_folder(spark, "late-messages")).catch_up(watch_table(spark, data_dir, "trip_feed"))

@@ -129,13 +129,16 @@ class SurgeAlerts(LiveTable):
 
 
 def top_locations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten busiest locations once the trip table has been streamed."""
     return TopLocations(spark, new_folder(spark, "live-top-locations")).catch_up(watch_table(spark, data_dir, "trips"))
 
 
 def sliding_area_pickups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding windows once the trip table has been streamed."""
     return SlidingAreaPickups(spark, new_folder(spark, "live-areas")).catch_up(watch_table(spark, data_dir, "trips"))
 
 
 def surge_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours from July 2016 on against the 26 weeks before, once the trip table has been streamed."""
     alerts = SurgeAlerts(spark, new_folder(spark, "live-surges"), SURGE_HISTORY).learn(read_trips(spark, data_dir))
     return alerts.catch_up(watch_table(spark, data_dir, "trips"))

@@ -35,4 +35,5 @@ class MonthlyMeans(LiveTable):
 
 
 def monthly_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live means once the table of raw lines has been streamed."""
     return MonthlyMeans(spark, new_folder(spark, "live-means")).catch_up(watch_table(spark, data_dir, "trip_lines"))

@@ -9,7 +9,7 @@ import pytest
 
 import cabtally
 from cabtally.operators import lookups
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sql_rows
 
 QUERIES_WITH_LOOKUPS = {
     "reports.year_locations",
@@ -38,6 +38,10 @@ def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
+def test_the_edge_cases_give_every_query_something_to_compare(edge_dir):
+    assert [case.id for case in queries_with_sql() if not sql_rows(edge_dir, case.values[1])] == []
+
+
 @pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id in QUERIES_WITH_LOOKUPS])
 def test_query_matches_sql_when_nothing_may_be_broadcast(spark, edge_dir, many_tasks, monkeypatch, query, sql):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +57,21 @@ class TripStore:
         if last_commit(spark, path)["version"]:
             return cls(spark, path)
         check_outputs(trips, path)
-        size, id_span, overlap = _id_layout(trips)
-        partitions = min(max(size // TRIPS_PER_PARTITION, FEWEST_PARTITIONS), MOST_PARTITIONS)
-        store = cls(spark, path, max(id_span // partitions + 1, SHORTEST_ID_RANGE))
+        id_range, overlap = _id_layout(trips)
+        store = cls(spark, path, max(id_range, SHORTEST_ID_RANGE))
         loaded = store.table.read().unionByName(trips.withColumn("was_loaded", F.lit(True)), allowMissingColumns=True)
         store.table.commit(loaded, [], regroup=overlap > MOST_FILES_PER_PARTITION, id_range=store.id_range)
         return store
 
+    @classmethod
+    def for_feed(cls, messages: DataFrame, path: str, shortest_range: int = TRIPS_PER_PARTITION) -> TripStore:
+        """The store under `path`. A new one is empty, with longer ranges if the ids of `messages` are sparse."""
+        spark = messages.sparkSession
+        if last_commit(spark, path)["version"]:
+            return cls(spark, path)
+        id_range, _ = _id_layout(messages)
+        return cls(spark, path, max(id_range, shortest_range))
+
     def merge(self, messages: DataFrame) -> list[str]:
         """Apply `messages`, and return the partitions that were rewritten."""
         latest = Lookup(latest_messages(messages), ["trip_id"])
@@ -82,14 +92,18 @@ class TripStore:
         return self.table.read().select("trip_id", *TRIP_FIELDS, "message_id", outcome.alias("outcome"))
 
 
-def _id_layout(trips: DataFrame) -> tuple[int, int, float]:
-    """The number of trips, the span of their ids, and how many scan tasks cover an id on average."""
-    trip_id = F.col("trip_id").cast("double")
-    tasks = trips.groupBy(F.spark_partition_id()).agg(
-        row_count("trips"), F.min(trip_id).alias("low"), F.max(trip_id).alias("high")
-    )
-    size, span, covered = tasks.selectExpr("sum(trips)", "max(high) - min(low) + 1", "sum(high - low)").first()
-    return (size, int(span), covered / span) if size else (0, 0, 0.0)
+def _id_layout(trips: DataFrame) -> tuple[int, float]:
+    """The range of ids that suits a partition, and how many scan tasks cover an id on average.
+
+    Each task's outermost hundredths are left out, so that a stray id does not stretch the ranges.
+    """
+    ends = F.percentile_approx(F.col("trip_id").cast("double"), [0.01, 0.99], 1_000).alias("ends")
+    tasks = trips.groupBy(F.spark_partition_id()).agg(row_count("trips"), ends)
+    size, span, cover = tasks.selectExpr("sum(trips)", "max(ends[1]) - min(ends[0])", "sum(ends[1] - ends[0])").first()
+    if not span:
+        return 1, 0.0
+    partitions = min(max(size // TRIPS_PER_PARTITION, FEWEST_PARTITIONS), MOST_PARTITIONS)
+    return math.ceil(span / partitions), cover / span
 
 
 def _newer(stored: DataFrame, messages: DataFrame) -> DataFrame:

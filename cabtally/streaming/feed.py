@@ -96,7 +96,7 @@ class CorrectedWeekdayCounts(LiveTable):
         self.id_range = id_range
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        trips = TripStore(self.spark, f"{self.folder}/trips", self.id_range)
+        trips = TripStore.for_feed(rows, f"{self.folder}/trips", self.id_range)
         touched = trips.merge(rows)
         keys = {"part": trips.table.partition, "pickup_month": month_start(), "weekday": weekday_name()}
         recounted = (

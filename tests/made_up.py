@@ -148,12 +148,12 @@ def edge_case_tables() -> dict[str, list[tuple]]:
     feed += [(500 + late, -1 - late, close + timedelta(seconds=late), *trip("2016-03-12 10:00:00")) for late in (0, 1)]
     feed += feed[:40]
 
-    january, noon = date(2016, 1, 1), datetime(2016, 7, 1)
+    january, july = date(2016, 1, 1), datetime(2016, 7, 1)
     files = [
-        (1, "a.csv", january, datetime(2016, 2, 1)), (3, "a.csv", january, noon), (2, "a.csv", None, noon),
+        (1, "a.csv", january, datetime(2016, 2, 1)), (3, "a.csv", january, july), (2, "a.csv", None, july),
         (4, "A.csv", date(2016, 3, 1), datetime(2017, 1, 1)), (5, "", None, datetime(2016, 5, 1)),
-        (6, "emptied/é.csv", january, noon), (7, "emptied/é.csv", january, datetime(2017, 2, 1)),
-        (8, "header only.csv", january, noon),
+        (6, "emptied/é.csv", january, july), (7, "emptied/é.csv", january, datetime(2017, 2, 1)),
+        (8, "header only.csv", january, july), (9, "a.csv", january, datetime(2016, 1, 31)),
     ]
     shared = [_edge_line(chance) for _ in range(150)]
     texts = {file_id: [HEADER, *chance.choices(shared, k=150)] for file_id in (1, 2, 3)}

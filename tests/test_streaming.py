@@ -189,6 +189,14 @@ def test_a_correction_withdraws_a_trip_without_residue(spark, tmp_path):
     assert counts.collect() == [(date(2016, 1, 1), "MONDAY", 2, 1.0)]
 
 
+def test_a_surge_must_exceed_three_times_the_usual_and_reach_five(spark, tmp_path):
+    job = SurgeAlerts(spark, str(tmp_path), SURGE_HISTORY).learn(trips_frame(spark, [trip("2016-01-04 08:00")] * 52))
+    hours = {"2016-07-04 08:00": 6, "2016-07-04 09:00": 4, "2016-07-11 08:00": 7, "2016-07-11 09:00": 5}
+    job.process(trips_frame(spark, [trip(hour) for hour, pickups in hours.items() for _ in range(pickups)]), batch=0)
+    rows = job.read().orderBy("hour_start").select("pickups", "expected", "surge")
+    assert rows.collect() == [(6, 2, False), (4, 0, False), (7, 2, True), (5, 0, True)]
+
+
 def test_surge_history_must_be_whole_weeks(spark, tmp_path):
     with pytest.raises(ValueError, match="whole weeks"):
         SurgeAlerts(spark, str(tmp_path), Period.month(2016, 1)).learn(trips_frame(spark, []))

@@ -64,7 +64,7 @@ def test_no_file_is_counted_twice_or_lost_after_a_stop(spark, edge_dir, delivere
     with stopped_at_commit(after):
         LocationCounts(spark, str(tmp_path)).add_new_files(delivered(1, 2, 4))
     counts = LocationCounts(spark, str(tmp_path))
-    assert counts.add_new_files(delivered()) == (4 if after else 6)
+    assert counts.add_new_files(delivered()) == (5 if after else 7)
     version = counts.table.version
     assert counts.add_new_files(delivered()) == 0 and counts.table.version == version
     assert_matches_sql(counts.read(), edge_dir, incremental_sql.LOCATION_COUNTS)
@@ -78,7 +78,7 @@ def test_deliveries_give_the_same_trips_in_any_order_and_after_a_stop(spark, edg
     with stopped_at_commit():
         trips.apply(delivered(3, 7))
     trips = DeliveredTrips(spark, str(tmp_path))
-    assert [trips.apply(delivered(*ids)) for ids in [(3, 7), (1, 2, 6), (3, 5, 8)]] == [2, 0, 2]
+    assert [trips.apply(delivered(*ids)) for ids in [(3, 7), (1, 2, 6, 9), (3, 5, 8)]] == [2, 0, 2]
     assert other_name <= set(trips.read().inputFiles())
     assert_matches_sql(trips.summary(), edge_dir, incremental_sql.DELIVERED_TRIPS)
     assert {row.file_id for row in trips.read().collect()} == {3, 4, 5}
@@ -126,3 +126,10 @@ def test_feed_batches_merge_alike_in_any_order_and_after_a_stop(spark, edge_dir,
         store = TripStore.copy_of(trips, str(tmp_path))
         store.merge(feed.where(~recent))
         assert_matches_sql(store.read(), edge_dir, corrections_sql.MERGED_TRIPS)
+
+
+@pytest.mark.parametrize("trip_id", ["id", "xxhash64(id)", "if(id = 5, 9000000000000000000, id)"])
+def test_a_store_has_a_handful_of_partitions_however_its_ids_are_spread(spark, tmp_path, trip_id):
+    messages = spark.range(5_000).selectExpr(f"{trip_id} AS trip_id")
+    store = TripStore.for_feed(messages, str(tmp_path), shortest_range=10)
+    assert 5 <= len(store.table.partitions_of(messages)) <= 12

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.evaluation import computed_once
 from cabtally.functions.text import parse_count
-from cabtally.sources.screening import Screened, fail_unless
+from cabtally.sources.screening import Screened, unreadable_line_error
 from cabtally.sources.text_files import number_lines, read_lines
 
 # The ASCII white space that separates tokens. A no-break space does not.
@@ -23,9 +23,13 @@ def parse_count_lines(lines: DataFrame, key: str, *, as_text: bool = False, stri
     tokens = lines.withColumn("_tokens", F.split(F.ltrim("line", F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+", 3))
     count = F.nullif(count_text, F.lit("")) if as_text else parse_count(count_text)
     counts = tokens.select(*lines.columns, computed_once(key_text.alias(key), count.alias("pickups")))
-    readable = F.isnotnull("pickups")
-    kept = fail_unless(counts, readable, "needs a key and a count", lines.columns) if strict else counts.where(readable)
-    return Screened(accepted=kept.drop("line"), rejected=counts.where(~readable).select(*lines.columns))
+    if strict:
+        failure = unreadable_line_error("a key and a count", lines.columns)
+        counts = counts.withColumn("pickups", F.coalesce("pickups", failure))
+    return Screened(
+        accepted=counts.where(F.isnotnull("pickups")).drop("line"),
+        rejected=counts.where(F.isnull("pickups")).select(*lines.columns),
+    )
 
 
 def read_count_table(spark: SparkSession, path: str, key: str) -> DataFrame:

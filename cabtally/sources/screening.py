@@ -16,7 +16,6 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def fail_unless(rows: DataFrame, readable: Column, reason: str, shown: Sequence[str]) -> DataFrame:
-    """The same rows, but computing one that is not `readable` fails and names its `shown` columns."""
-    message = F.concat(F.lit(f"Unreadable line ({reason}): "), F.to_json(F.struct(*shown)))
-    return rows.where(F.when(readable, True).otherwise(F.raise_error(message)))
+def unreadable_line_error(needs: str, shown: Sequence[str]) -> Column:
+    """An expression that fails the job, naming what a line `needs` and its `shown` columns."""
+    return F.raise_error(F.concat(F.lit(f"Unreadable line (needs {needs}): "), F.to_json(F.struct(*shown))))

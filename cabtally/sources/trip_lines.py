@@ -19,7 +19,7 @@ from cabtally.functions.evaluation import computed_once
 from cabtally.functions.measures import is_finite
 from cabtally.functions.text import parse_decimal, parse_time
 from cabtally.operators.aggregates import Summary
-from cabtally.sources.screening import Screened, fail_unless
+from cabtally.sources.screening import Screened, unreadable_line_error
 from cabtally.sources.text_files import skip_headers
 from cabtally.workspace import materialize
 
@@ -91,7 +91,8 @@ def summarize_lines(
     readable = has_fields(needed)
     trips = parse_fields(lines, [*needed, *optional])
     if strict:
-        trips = fail_unless(trips, readable, f"needs {', '.join(f.name for f in needed)}", lines.columns)
+        failure = unreadable_line_error(", ".join(field.name for field in needed), lines.columns)
+        trips = trips.where(F.when(readable, True).otherwise(failure))
     trips = trips.where(~readable | summary.wanted)
     unreadable = [F.when(~readable, F.col(name)).alias(name) for name in lines.columns]
     groups = materialize(trips.groupBy(*summary.keys, *unreadable).agg(*summary.aggregates))

@@ -38,6 +38,15 @@ def test_bad_lines_fail_the_sort_or_are_set_aside(spark, tmp_path, order, bad):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad").select("line"), [(line,) for line in bad])
 
 
+def test_a_later_filter_does_not_hide_a_bad_line_from_a_strict_read(spark, tmp_path):
+    path = write_file(tmp_path / "saved", [*SAVED, "A n/a"])
+    with pytest.raises(PySparkException, match="Unreadable line"):
+        read_count_table(spark, path, "key").where("pickups > 10").collect()
+    lines = read_lines(spark, path).withColumns({"kind": F.lit("weekday"), "run_id": F.lit(1)})
+    with pytest.raises(PySparkException, match="Unreadable line"):
+        merge_count_tables(lines, f"{tmp_path}/out")
+
+
 def test_a_flood_of_equal_lines_is_spread_over_tasks(spark, tmp_path, many_tasks):
     lines = spark.range(4_000).select(F.col("id").alias("line_no"), F.lit("MONDAY 1").alias("line"))
     rows = sort_saved_counts(lines, "key", str(tmp_path)).with_position()

@@ -10,6 +10,8 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
 from cabtally.cli import analyses, reports, streams, upkeep
+from cabtally.cli.commands import NewFolder
+from cabtally.paths import exists
 from cabtally.session import build_session
 
 
@@ -26,7 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     run = options.pop("run")
     try:
-        run(build_session(), **options)
+        spark = build_session()
+        for value in options.values():
+            if isinstance(value, NewFolder) and exists(spark, value):
+                raise FileExistsError(f"{value} exists already")
+        run(spark, **options)
     except (ValueError, OSError, PySparkException, Py4JError) as failure:
         print(f"cabtally: {failure}", file=sys.stderr)
         return 1

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtally.cli.commands import OUTPUT, RESULT, TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.commands import OUTPUT, RESULT, TRIP_TABLE, Commands, NewFolder, argument, period_option
 from cabtally.cli.inputs import open_trips
 from cabtally.models import areas, durations, long_trips, oddness
 from cabtally.periods import USUAL_YEAR, Period
@@ -61,7 +61,8 @@ MODELS = {
     "long-trips": (long_trips.fit_long_trip_model, long_trips.predict_long_trips),
 }
 MODEL_KIND = argument("kind", "what the model predicts", choices=list(MODELS))
-MODEL = argument("model", "the folder of the saved model, which training makes")
+MODEL = argument("model", "the folder of a saved model")
+NEW_MODEL = argument("model", "a new folder for the model", type=NewFolder)
 
 
 @commands.add(
@@ -93,7 +94,7 @@ def distinct_locations(spark: SparkSession, sketches: str, output: str) -> None:
 
 @commands.add(
     TRIP_TABLE,
-    argument("drawn", "a new folder for the drawn trips"),
+    argument("drawn", "a new folder for the drawn trips", type=NewFolder),
     RESULT,
     period_option("2016"),
     argument("--one-in", "draw one trip in this many", type=int, default=10),
@@ -104,7 +105,7 @@ def sample(spark: SparkSession, trips: str, drawn: str, output: str, period: Per
     create_table(estimates.weekday_estimates(saved, one_in), output)
 
 
-@commands.add(MODEL_KIND, TRIP_TABLE, MODEL, period_option("2016"))
+@commands.add(MODEL_KIND, TRIP_TABLE, NEW_MODEL, period_option("2016"))
 def train(spark: SparkSession, kind: str, trips: str, model: str, period: Period) -> None:
     """Fit a model to a period's trips and save it."""
     fit, _ = MODELS[kind]

@@ -11,6 +11,10 @@ from cabtally.periods import Period
 Argument = tuple[str, dict[str, Any]]
 
 
+class NewFolder(str):
+    """A path argument that must not exist yet, which is checked before any work starts."""
+
+
 def argument(name: str, purpose: str, **settings: Any) -> Argument:
     shown = f"{purpose} (default: %(default)s)" if "default" in settings else purpose
     return name, {"help": shown, **settings}
@@ -31,7 +35,7 @@ def _period(text: str) -> Period:
 TRIP_FILES = argument("files", "a file, folder or glob of raw trip files")
 TRIP_TABLE = argument("trips", "typed trips, as a Parquet table or a stored table")
 OUTPUT = argument("output", "the folder to replace with the result")
-RESULT = argument("output", "a new folder for the result, a Parquet table")
+RESULT = argument("output", "a new folder for the result, a Parquet table", type=NewFolder)
 REJECTED = argument("--rejected", "set unreadable lines aside in this folder instead of failing on them")
 
 

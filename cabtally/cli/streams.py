@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtally.cli.commands import TRIP_TABLE, Commands, argument, period_option
+from cabtally.cli.commands import TRIP_TABLE, Commands, NewFolder, argument, period_option
 from cabtally.cli.inputs import open_trips
+from cabtally.paths import check_apart
 from cabtally.periods import Period
 from cabtally.sinks.folders import create_table
 from cabtally.sources.tables import watch_parquet
@@ -25,19 +26,21 @@ STREAM = (
     argument("watched", "the folder in which input files arrive"),
     argument("folder", "the job's own folder, for its checkpoint and its tables"),
     argument("--every", "keep running at an interval such as '15 minutes', instead of stopping when caught up"),
-    argument("--export", "a new folder for the result once the job has caught up"),
+    argument("--export", "a new folder for the result once the job has caught up", type=NewFolder),
 )
 
 
 @commands.add(*STREAM)
 def stream_means(spark: SparkSession, watched: str, folder: str, **running: str | None) -> None:
     """Keep monthly means current as raw trip files arrive."""
+    check_apart(spark, watched, folder)
     _run(MonthlyMeans(spark, folder), watch_lines(spark, watched), **running)
 
 
 @commands.add(argument("name", "the view to keep", choices=list(TRIP_JOBS)), *STREAM)
 def stream_trips(spark: SparkSession, name: str, watched: str, folder: str, **running: str | None) -> None:
     """Keep a view of demand current as Parquet files of trips arrive."""
+    check_apart(spark, watched, folder)
     _run(TRIP_JOBS[name](spark, folder), watch_parquet(spark, watched, "trips"), **running)
 
 
@@ -46,6 +49,7 @@ def stream_surges(
     spark: SparkSession, trips: str, watched: str, folder: str, history: Period, **running: str | None
 ) -> None:
     """Raise an alert for each area and hour whose demand is far above its history."""
+    check_apart(spark, watched, folder)
     alerts = SurgeAlerts(spark, folder, history).learn(open_trips(spark, trips))
     _run(alerts, watch_parquet(spark, watched, "trips"), **running)
 
@@ -53,6 +57,7 @@ def stream_surges(
 @commands.add(argument("name", "the job to run", choices=list(FEED_JOBS)), *STREAM)
 def stream_feed(spark: SparkSession, name: str, watched: str, folder: str, **running: str | None) -> None:
     """Follow the meter feed as Parquet files of messages arrive."""
+    check_apart(spark, watched, folder)
     _run(FEED_JOBS[name](spark, folder), watch_parquet(spark, watched, "trip_feed"), **running)
 
 

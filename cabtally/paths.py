@@ -109,6 +109,13 @@ def _contains(folder: str, path: str) -> bool:
     return f"{path}/".startswith(f"{folder.rstrip('/')}/")
 
 
+def check_apart(spark: SparkSession, *folders: str) -> None:
+    """Refuse folders of which one is, or lies in, another."""
+    for outer, inner in permutations([_qualified(spark, folder) for folder in folders], 2):
+        if _contains(outer, inner):
+            raise ValueError(f"an output folder must stand apart, but {outer} and {inner} overlap")
+
+
 def check_outputs(rows: DataFrame, *outputs: str | None) -> None:
     """Refuse output folders whose replacement would destroy a file of `rows` or another output."""
     protect_files(rows.sparkSession, rows.inputFiles(), *outputs)
@@ -116,10 +123,9 @@ def check_outputs(rows: DataFrame, *outputs: str | None) -> None:
 
 def protect_files(spark: SparkSession, uris: Iterable[str], *outputs: str | None) -> None:
     """`check_outputs` for input files that are not part of a DataFrame yet."""
-    folders = [_qualified(spark, path) for path in outputs if path is not None]
-    for outer, inner in permutations(folders, 2):
-        if _contains(outer, inner):
-            raise ValueError(f"the output folders {outer} and {inner} overlap")
+    named = [path for path in outputs if path is not None]
+    check_apart(spark, *named)
+    folders = [_qualified(spark, path) for path in named]
     for file in (_without_links(unquote(uri)) for uri in uris):
         for folder in folders:
             if _contains(folder, file):

@@ -1,4 +1,7 @@
-"""Following links and finding connected components, in graphs whose nodes are bigints."""
+"""Following links and finding connected components, in graphs whose nodes are bigints.
+
+Every join here is between stored tables, a form in which adaptive execution splits the rows of a hub.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.session import runs_in_tasks
+from cabtally.session import no_rows, runs_in_tasks
 from cabtally.workspace import store
 
-EDGES_PER_TASK = 1_000_000
+COMPONENTS = "node bigint, component bigint"
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Move each `node`'s `target` on to the root of its tree, and count the `hops` to it.
 
     A root is its own target, and there must be no other cycles. Each join doubles the distance
-    covered, so a path of n links takes about log2(n) of them. Other columns are kept.
+    covered, so a path of n links takes about log2(n) of them, and each writes only the nodes that
+    were still under way. Other columns are kept.
     """
     is_root = F.col("node") == F.col("target")
-    paths = store(links.withColumns({"hops": (~is_root).cast("int"), "arrived": is_root}))
-    while not (moving := paths.where(~F.col("arrived"))).isEmpty():
-        onward = paths.select(F.col("node").alias("via"), F.struct("target", "hops", "arrived").alias("onward"))
+    latest = store(links.withColumns({"hops": (~is_root).cast("int"), "arrived": is_root}))
+    finished = latest.where("arrived")
+    while not (moving := latest.where(~F.col("arrived"))).isEmpty():
+        known = finished.union(moving)
+        onward = known.select(F.col("node").alias("via"), F.struct("target", "hops", "arrived").alias("onward"))
         moved = moving.join(onward, F.col("target") == F.col("via")).withColumns(
             {
                 "target": F.col("onward.target"),
@@ -32,8 +38,9 @@ def follow_links(links: DataFrame) -> DataFrame:
                 "arrived": F.col("onward.arrived"),
             }
         )
-        paths = store(paths.where("arrived").union(moved.select(*paths.columns)))
-    return paths.drop("arrived")
+        latest = store(moved.select(*moving.columns))
+        finished = finished.union(latest.where("arrived"))
+    return finished.drop("arrived")
 
 
 def components_within(edges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -41,19 +48,18 @@ def components_within(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A group goes to one task, so the caller must bound its size.
     """
-    groups = edges.select(*by, "node", "neighbour").groupBy(*by)
-    return groups.applyInArrow(_label_components, "node bigint, component bigint")
+    return edges.select(*by, "node", "neighbour").groupBy(*by).applyInArrow(label_components, COMPONENTS)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of each `node` that has a `neighbour` other than itself.
+    """The `component`, named by its lowest node, of each `node` that has a `neighbour` other than itself.
 
-    While the graph is too large for a task, every node is merged into its lowest neighbour, which
-    at least halves the nodes in every two steps.
+    Every node is merged into its lowest neighbour until no edge is left, which at least halves the
+    nodes in every two steps.
     """
     edges = store(edges.where(F.col("node") != F.col("neighbour")).select("node", "neighbour").distinct())
-    if edges.count() <= EDGES_PER_TASK:
-        return components_within(edges, by=[])
+    if edges.isEmpty():
+        return no_rows(edges.sparkSession, COMPONENTS)
 
     both_ways = edges.union(edges.select("neighbour", "node"))
     lowest = both_ways.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("target"))
@@ -65,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _label_components(edges: pa.Table) -> pa.Table:
+def label_components(edges: pa.Table) -> pa.Table:
+    """The `component` of each `node`, for as many edges as fit into one task."""
     ends = np.stack([edges["node"].to_numpy(), edges["neighbour"].to_numpy()])
     nodes, places = np.unique(ends.ravel(), return_inverse=True)
     left, right = places.reshape(ends.shape)

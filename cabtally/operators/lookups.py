@@ -4,27 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from cabtally.session import shuffle_partitions
 from cabtally.workspace import materialize
 
-BROADCAST_ROWS = 1_000_000
-SALTS = 32
+BROADCAST_BYTES = 64 * 2**20
 
 
 class Lookup:
-    """A table of narrow rows, computed once and counted, so that its joins can be chosen by size."""
+    """A table that is computed once and measured, so that its joins can be chosen by its bytes."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = materialize(rows)
         self.keys = list(keys)
-        self.is_small = self.rows.count() <= BROADCAST_ROWS
+        self.is_small = table_bytes(self.rows) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows` with the lookup: by broadcast if it is small, else by a salted shuffle."""
+        """Join `rows` with the lookup: by broadcast if it is small, else by `spread_join`."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return spread_join(rows, self.rows, self.keys, how)
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by a shuffle that splits the heavy keys of `rows`, and copies only their rows of `lookup`.
+
+    Finding those keys takes one more pass over `rows`.
+    """
+    keys = list(keys)
+    heavy = F.broadcast(materialize(heavy_keys(rows, keys)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than a shuffle partition's share, and how many `_salts` each needs.
+
+    There are fewer of them than partitions, so they can always be broadcast.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"), F.grouping_id().alias("_level"))
+    # The row of all keys together is among the largest.
+    largest = counts.orderBy(F.desc("_rows")).limit(partitions + 1)
+    shares = F.ceil(F.col("_rows") / F.max("_rows").over(Window.partitionBy()) * partitions).cast("int")
+    return largest.withColumn("_salts", shares).where("_level = 0 AND _salts > 1").select(*keys, "_salts")
+
+
+def table_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take once broadcast."""
+    return rows.agg(F.sum(_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, 2 * slot, lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot

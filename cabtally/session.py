@@ -31,6 +31,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session on the same cluster, with a copy of the settings that can be changed freely."""
     sibling = spark.newSession()

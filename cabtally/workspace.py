@@ -8,7 +8,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtally.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +46,10 @@ def store(rows: DataFrame) -> DataFrame:
     """`materialize` for the steps of a loop of joins.
 
     A checkpoint inherits the size estimate of its plan, which every join squares. A written table
-    is planned by its true size.
+    is planned by its true size. Nothing reads the step's shuffles again, so Spark may free their
+    disk space as soon as the table is written.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cabtally.sources.tables import SCHEMAS
-
 # DuckDB's names for the types that results have, and Spark's.
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -26,10 +24,8 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        table = Path(data_dir, f"{name}.parquet")
-        if table.exists():
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 

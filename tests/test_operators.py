@@ -73,7 +73,7 @@ def test_clipping_is_exact_whether_or_not_cuts_split_bands(spark, groups, monkey
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_join(spark, monkeypatch, how):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 2)
     rows = spark.range(300).withColumn("key", F.expr("if(id % 3 = 0, 0, nullif(id % 11, 9))"))
     table = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (50, "d")], "key bigint, name string")
     lookup = lookups.Lookup(table, ["key"])
@@ -81,15 +81,21 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_join(spark, monkeypatch,
     assert_same_rows(lookup.attach(rows, how), rows.join(table, "key", how))
 
 
+def test_a_lookup_is_measured_by_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 10_000)
+    keys = spark.range(5)
+    assert lookups.Lookup(keys.withColumn("name", F.lit("short")), ["id"]).is_small
+    for wide in (F.repeat(F.lit("x"), 3000), F.struct(F.array_repeat(F.lit("xxxxxxxx"), 200))):
+        assert not lookups.Lookup(keys.withColumn("name", wide), ["id"]).is_small
+
+
 def test_links_are_followed_along_long_paths(spark):
     links = [(node, max(node - 1, 0)) for node in range(70)] + [(100, 100), (101, 100), (102, 100)]
     paths = graphs.follow_links(spark.createDataFrame(links, "node bigint, target bigint"))
     assert_same_rows(paths, [(node, 0, node) for node in range(70)] + [(100, 100, 0), (101, 100, 1), (102, 100, 1)])
 
 
-@pytest.mark.parametrize("edges_per_task", [graphs.EDGES_PER_TASK, 10])
-def test_components_of_paths_stars_and_rings(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graphs, "EDGES_PER_TASK", edges_per_task)
+def test_components_of_paths_stars_and_rings(spark):
     nodes = random.Random(5).sample(range(-500, 500), 300)
     path, star, ring = nodes[:150], nodes[150:260], nodes[260:]
     edges = [*zip(path, path[1:]), *((max(star), node) for node in star), *zip(ring, ring[1:] + ring[:1]), (900, 900)]

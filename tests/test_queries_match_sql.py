@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import importlib
+import itertools
 import pkgutil
 
 import pytest
 
-import cabtally
+from cabtally import models, plans, streaming
 from cabtally.operators import lookups
 from tests.comparing import assert_matches_sql, sql_rows
 
@@ -24,7 +25,8 @@ QUERIES_WITH_LOOKUPS = {
 def queries_with_sql() -> list:
     """Each constant `NAME` of a module `x_sql`, with the function `name_query` of the module `x`."""
     cases = []
-    for found in pkgutil.walk_packages(cabtally.__path__, "cabtally."):
+    modules = (pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.") for jobs in (models, plans, streaming))
+    for found in itertools.chain(*modules):
         if found.name.endswith("_sql"):
             queries = importlib.import_module(found.name.removesuffix("_sql"))
             for name, sql in vars(importlib.import_module(found.name)).items():
@@ -44,5 +46,5 @@ def test_the_edge_cases_give_every_query_something_to_compare(edge_dir):
 
 @pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id in QUERIES_WITH_LOOKUPS])
 def test_query_matches_sql_when_nothing_may_be_broadcast(spark, edge_dir, many_tasks, monkeypatch, query, sql):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     assert_matches_sql(query(spark, edge_dir), edge_dir, sql)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabtally.operators.lookups import spread_join
 from cabtally.periods import USUAL_YEAR
 from cabtally.plans import corrections, demand, locations, maps, quality
 from cabtally.plans.reports import location_report
@@ -54,3 +57,11 @@ def test_copies_are_merged_before_any_shuffle(spark, name):
     result = JOBS[name](flood.checkpoint())
     assert result.collect()
     assert 0 < max(shuffled_rows(result._jdf.queryExecution().executedPlan())) < COPIES / 20
+
+
+def test_a_spread_join_splits_the_heavy_key_and_copies_no_other(spark, many_tasks):
+    rows = spark.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
+    joined = spread_join(rows, spark.range(30_000).toDF("key"), ["key"]).select(F.spark_partition_id())
+    tasks = Counter(task for (task,) in joined.collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) < 15_000
+    assert max(shuffled_rows(joined._jdf.queryExecution().executedPlan())) < 30_008

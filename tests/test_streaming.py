@@ -105,9 +105,9 @@ def test_each_late_message_is_set_aside_once(edge_dir, bumpy_run):
     assert_same_rows(job.read_side_table("late").select("message_id"), sql_rows(edge_dir, late))
 
 
-@pytest.mark.parametrize("broadcast_rows", [lookups.BROADCAST_ROWS, 0])
-def test_a_copy_is_dropped_however_long_after_it_comes(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_a_copy_is_dropped_however_long_after_it_comes(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     old, other, new = ((n, 1, datetime(year, 1, 1), *trip("2016-01-01")) for n, year in enumerate([2016, 2016, 2030]))
     inbox = Inbox(spark, tmp_path / "inbox", "trip_feed")
     for rows in ([old, old], [new], [], [old, other], [new]):

@@ -112,9 +112,9 @@ def test_deliveries_in_a_folder_may_be_empty_or_oddly_named(spark, tmp_path):
     assert_same_rows(trips.summary().select("pickup_month", "trips"), [(date(2016, 1, 1), 2), (date(2016, 2, 1), 1)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [lookups.BROADCAST_ROWS, 0])
-def test_feed_batches_merge_alike_in_any_order_and_after_a_stop(spark, edge_dir, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_feed_batches_merge_alike_in_any_order_and_after_a_stop(spark, edge_dir, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(corrections, "SHORTEST_ID_RANGE", 1)
     trips, feed = read_trips(spark, edge_dir), read_table(spark, edge_dir, "trip_feed")
     recent = F.year("sent_ts") >= 2016

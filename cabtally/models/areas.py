@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.places import AREA, GRID_KEYS, has_known_point
@@ -16,12 +15,13 @@ from cabtally.operators.ordering import SortedRows
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.session import no_rows
 from cabtally.sources.tables import read_trips
+from cabtally.workspace import materialize
 
 FORECAST_HISTORY = Period(USUAL_YEAR.start, date(2016, 12, 1))
-# A day's weight halves every twelve weeks.
-DECAY = 0.5 ** (1 / 84)
-# With this many weighted pickups, an area's own weekday pattern is trusted by half.
-PATTERN_PICKUPS = 200
+# The blend is tried on so many past forecasts, a week apart.
+BACKTESTS = 4
+# Neither guess is given up altogether, so the blend beats the worse one wherever they differ.
+LEAST_WEIGHT = 0.01
 
 HOURS = tuple(f"hour_{hour}" for hour in range(24))
 MORNING = (6, 11)
@@ -30,48 +30,55 @@ MORNING = (6, 11)
 def forecast_pickups(trips: DataFrame, history: Period, days: int = 14) -> DataFrame:
     """Forecast each area's pickups for the `days` after `history`, beside the actual ones.
 
-    A forecast is the area's mean for that weekday, with recent weeks weighing more. For a quiet
-    area, whose weekdays differ mostly by chance, it is drawn towards the mean of all weekdays.
+    A forecast blends two guesses: the area's daily mean, and its count on that weekday of the last
+    week. One weight serves all areas, that which would have done best late in the history. Squared
+    error is convex, so whatever happens next, the blend errs no more than the worse guess.
     """
-    week, day = len(WEEKDAYS), F.col("day")
-    phases = F.array(*(F.expr(f"sum(if(pmod(day, {week}) = {phase}, weighted, 0))") for phase in range(week)))
-    actual = F.array(*(F.expr(f"sum(if(day = {ahead}, pickups, 0))") for ahead in range(days)))
-    areas = (
-        _weighted_days(trips, history, days)
-        .groupBy(*GRID_KEYS)
-        .agg(*sums("weighted"), phases.alias("phases"), actual.alias("actual"))
-        .dropna(subset="weighted")
-    )
-    ahead = label_squares(areas, AREA).select("*", F.posexplode("actual").alias("day", "actual_pickups"))
-
-    # The total weight of each weekday's days, with or without trips.
-    exposure = [sum(DECAY**-past for past in range(phase - week, -history.days - 1, -week)) for phase in range(week)]
-    level = F.col("weighted") / sum(exposure)
-    weekday_level = F.try_divide(F.zeroifnull(F.get("phases", day % week)), F.get(F.lit(exposure), day % week))
-    trust = F.col("weighted") / (F.col("weighted") + PATTERN_PICKUPS)
-    forecast = (level + trust * F.zeroifnull(weekday_level - level)).alias("forecast_pickups")
-    return ahead.select("area", F.date_add(F.lit(history.end), day).alias("pickup_date"), "actual_pickups", forecast)
+    areas = materialize(_recent_days(trips, history, days))
+    ahead = label_squares(_guesses(areas, history, [0], days), AREA)
+    forecast = F.col("mean") + _weight_of_last_week(areas, history, days) * (F.col("last_week") - F.col("mean"))
+    day = F.date_add(F.lit(history.end), "day").alias("pickup_date")
+    return ahead.select("area", day, F.col("actual").alias("actual_pickups"), forecast.alias("forecast_pickups"))
 
 
-def _weighted_days(trips: DataFrame, history: Period, days: int) -> DataFrame:
-    """Each area's `pickups` per `day`, which counts from the first one forecast.
-
-    Days of the history also get their `weighted` pickups. One festival or flood of repeated trips
-    must not set the forecast, so a day counts at most about twice what the area's busiest tenth reach.
-    """
+def _recent_days(trips: DataFrame, history: Period, days: int) -> DataFrame:
+    """Each area's `total` in the history, and a map of its `recent` days, which count from the first forecast."""
     daily = (
         history.extended(days)
         .select(trips)
         .where(has_known_point())
         .groupBy(*AREA.keys, F.datediff(calendar_date(), F.lit(history.end)).alias("day"))
         .agg(row_count())
-        .withColumn("past", F.when(F.col("day") < 0, F.col("pickups")))
     )
-    busiest_days = Window.partitionBy(*GRID_KEYS).orderBy(F.desc("past"))
-    all_days = busiest_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ceiling = 2 * (F.zeroifnull(F.nth_value("past", math.ceil(history.days / 10)).over(all_days)) + 1)
-    weighted = F.least("past", ceiling) * F.pow(F.lit(DECAY), -F.col("day"))
-    return daily.withColumn("weighted", F.when(F.isnotnull("past"), weighted))
+    entry = F.when(F.col("day") >= -days - BACKTESTS * len(WEEKDAYS), F.struct("day", "pickups"))
+    total = F.sum(F.when(F.col("day") < 0, F.col("pickups"))).alias("total")
+    areas = daily.groupBy(*GRID_KEYS).agg(total, F.map_from_entries(F.collect_list(entry)).alias("recent"))
+    return areas.dropna(subset="total")
+
+
+def _guesses(areas: DataFrame, history: Period, origins: list[int], days: int) -> DataFrame:
+    """For the `days` from each origin on, the `actual` count and both guesses from the days before it."""
+
+    def count(day: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("recent", day))
+
+    origin, day, week = F.col("origin"), F.col("day"), len(WEEKDAYS)
+    since = F.map_values(F.map_filter("recent", lambda known, _: (known >= origin) & (known < 0)))
+    mean = F.aggregate(since, "total", lambda total, pickups: total - pickups) / (history.days + origin)
+    return (
+        areas.withColumn("origin", F.explode(F.lit(origins).cast("array<int>")))
+        .withColumn("mean", mean)
+        .withColumn("day", F.explode(F.sequence(origin, origin + days - 1)))
+        .withColumns({"actual": count(day), "last_week": count(origin - week + (day - origin) % week)})
+    )
+
+
+def _weight_of_last_week(areas: DataFrame, history: Period, days: int) -> float:
+    """The least-squares weight over forecasts that end within the history."""
+    origins = [-days - test * len(WEEKDAYS) for test in range(BACKTESTS)]
+    tried = _guesses(areas, history, [origin for origin in origins if history.days + origin > 0], days)
+    best = F.try_divide(F.expr("sum((actual - mean) * (last_week - mean))"), F.expr("sum(pow(last_week - mean, 2))"))
+    return min(max(tried.agg(best).first()[0] or 0, LEAST_WEIGHT), 1 - LEAST_WEIGHT)
 
 
 def rhythm_groups(

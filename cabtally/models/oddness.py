@@ -1,84 +1,115 @@
 """Scores that say how unlike the usual trips a trip is, and in which respect.
 
-The model is a small Bayesian network over bands of time, place, distance and duration, learned by
-counting. Each aspect is weighed given those it depends on, so that a trip can be odd although none
-of its values is: ten units of distance are usual from the airport, and twenty minutes are usual,
-but not for ten units in the rush hour. A missing or impossible value is never learned as usual,
-however often meters send it.
+Each measure of a trip is set against the trips of the same setting, by their median and their spread
+on that side of it. So a trip can be odd although none of its values is: ten units of distance are
+usual from the airport, and ten minutes are usual, but not for ten units in the rush hour. Medians and
+spreads come from ranks, so a fault is not learned as usual while it is rarer than the tails left out.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
-from operator import add
+from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.measures import finite_distance, log_band
-from cabtally.functions.places import AREA, Grid, has_known_point
-from cabtally.functions.times import MINUTE, elapsed_seconds, is_weekend, month_start
-from cabtally.operators.aggregates import row_count
+from cabtally.functions.evaluation import computed_once
+from cabtally.functions.measures import finite_distance
+from cabtally.functions.places import AREA, has_known_point
+from cabtally.functions.times import DAY, elapsed_seconds, is_weekend, slot_no
 from cabtally.operators.lookups import Lookup
+from cabtally.operators.quantiles import histogram, percent_rank, value_at, with_ranks_in_small_groups
 from cabtally.sources.tables import read_trips
 
-# For each aspect of a trip: its band, then the bands that it depends on.
-ASPECTS = {
-    "date": ("month",),
-    "place": ("district",),
-    "time_of_day": ("day_part", "area"),
-    "distance": ("distance_band", "area"),
-    "duration": ("duration_band", "distance_band", "day_part"),
+
+class Measure(NamedTuple):
+    """A number that tells about an `aspect`, learned in bins of `step`, and its settings from the finest on."""
+
+    aspect: str
+    step: float
+    least_spread: float
+    settings: tuple[tuple[str, ...], ...] = ()
+
+
+MEASURES = {
+    "day": Measure("date", 1, 30),
+    "latitude": Measure("place", 0.002, 0.05),
+    "longitude": Measure("place", 0.002, 0.05),
+    "log_distance": Measure("distance", 0.02, 0.5, (("area",),)),
+    "log_seconds": Measure("duration", 0.02, 0.5),
+    "log_pace": Measure("duration", 0.02, 0.25, (("distance_band", "day_part"), ("distance_band",))),
 }
-BANDS_PER_UNIT = 3
+ASPECTS = tuple(dict.fromkeys(measure.aspect for measure in MEASURES.values()))
+
+# A spread is read off at this percentile from each end.
+TAIL_PERCENT = 3
+# A setting with fewer trips gives way to the next coarser one, and in the end to all trips.
+FEWEST_TRIPS = 300
+# Faults may crowd the tail of one setting, so no spread counts for more than this times that of all trips.
+WIDEST_SPREAD = 1.5
+DISTANCE_BANDS_PER_UNIT = 2
 DAY_PART_HOURS = 3
-# The place is weighed on a coarse grid, so that a quiet street is not taken for a faulty position.
-DISTRICT = Grid("district", 1)
-# The band of a value that is missing or, for a distance or duration, not above zero.
-NO_BAND = 0
 
 
 def learn_usual_trips(trips: DataFrame) -> DataFrame:
-    """The model: the `surprise` of each `pattern` of bands that occurs, per `aspect`.
+    """The model: for each `measure` and `setting`, the median and the spreads below and above it, as `usual`.
 
-    A surprise is the natural logarithm of how many times rarer a band is than the band of the
-    average trip in the same setting, and 0 for bands that are commoner than that.
+    Spreads are scaled to match the standard deviation of normal values. The setting of all trips is null.
     """
-    patterns = (
-        F.struct(F.lit(aspect), F.xxhash64(F.lit(aspect), *setting), _pattern(aspect), F.col(band) != NO_BAND)
-        for aspect, (band, *setting) in ASPECTS.items()
+    binned = (
+        F.struct(F.lit(name), _setting(name, columns), F.round(F.col(name) / measure.step) * measure.step)
+        for name, measure in MEASURES.items()
+        for columns in (*measure.settings, ())
     )
-    seen = _banded(trips).select(F.inline(F.array(*patterns)).alias("aspect", "setting", "pattern", "is_sound"))
-    counts = seen.where("is_sound").groupBy("aspect", "setting", "pattern").agg(row_count("trips"))
-    usual = counts.groupBy("setting").agg((F.sum(F.col("trips") * F.log("trips")) / F.sum("trips")).alias("usual"))
-    surprise = F.greatest(F.col("usual") - F.log("trips"), F.lit(0.0))
-    return counts.join(usual, "setting").select("aspect", "pattern", "trips", surprise.alias("surprise"))
-
-
-def score_trips(model: DataFrame, trips: DataFrame, odd_ratio: float = 1_000) -> DataFrame:
-    """Each trip's surprise per aspect, their sum as its `score`, and the `oddest` aspect.
-
-    A trip `is_odd` if it is over `odd_ratio` times rarer than an average one. A pattern that the
-    model has never seen counts as rarer than any it has.
+    by = ["measure", "setting"]
+    values = _measured(trips).select(F.inline(F.array(*binned)).alias(*by, "value"))
+    ranked = with_ranks_in_small_groups(histogram(values, by), by)
+    low, median, high = (value_at(percent_rank(percent)) for percent in (TAIL_PERCENT, 50, 100 - TAIL_PERCENT))
+    width = NormalDist().inv_cdf(1 - TAIL_PERCENT / 100)
+    down, up = (median - low) / width, (high - median) / width
+    usual = F.struct(median.alias("median"), down.alias("down"), up.alias("up"))
+    settings = ranked.groupBy(*by).agg(F.max("total").alias("trips"), usual.alias("usual"))
+    return settings.where(F.isnull("setting") | (F.col("trips") >= FEWEST_TRIPS))
+
+
+def score_trips(model: DataFrame, trips: DataFrame, odd_score: float = 6) -> DataFrame:
+    """How many spreads each trip is off in each aspect, their Euclidean norm as `score`, and the `oddest`.
+
+    A trip `is_odd` above `odd_score`. One that lacks a value, or has no positive distance or
+    duration, `is_incomplete` instead, and is scored on the measures that it has.
     """
-    surprises = Lookup(model.select("pattern", "surprise"), ["pattern"])
-    (rarest,) = surprises.rows.agg(F.max("surprise")).first()
-    unseen = max(rarest or 0, math.log(odd_ratio)) + 1
-
-    scored = _banded(trips)
-    for aspect in ASPECTS:
-        found = surprises.attach(scored.select("*", _pattern(aspect)), "left")
-        scored = found.select(*scored.columns, F.coalesce("surprise", F.lit(unseen)).alias(f"{aspect}_score"))
-    parts = [F.col(f"{aspect}_score") for aspect in ASPECTS]
-    score = reduce(add, parts)
+    settings = Lookup(model.select("measure", "setting", "usual"), ["setting"])
+    overall = dict(settings.rows.where(F.isnull("setting")).select("measure", "usual").collect())
+
+    scored = _measured(trips)
+    for name, measure in MEASURES.items():
+        finer = []
+        for columns in measure.settings:
+            finer.append(f"usual_{len(finer)}")
+            found = settings.attach(scored.withColumn("setting", _setting(name, columns)), "left")
+            scored = found.select(*scored.columns, F.col("usual").alias(finer[-1]))
+        if name in overall:
+            of_all = F.struct(*(F.lit(value).alias(part) for part, value in overall[name].asDict().items()))
+            off = _spreads_off(F.col(name), F.coalesce(*finer, of_all), of_all, measure.least_spread)
+        else:
+            off = F.lit(0.0)
+        scored = scored.withColumn(f"{name}_off", off).drop(*finer)
+
+    parts = [
+        F.greatest(F.lit(0.0), *(f"{name}_off" for name in MEASURES if MEASURES[name].aspect == aspect))
+        for aspect in ASPECTS
+    ]
+    score = reduce(F.hypot, parts)
     oddest = F.element_at(F.lit(list(ASPECTS)), F.array_position(F.array(*parts), F.greatest(*parts)).cast("int"))
     return scored.select(
         "trip_id",
         score.alias("score"),
-        (score > math.log(odd_ratio)).alias("is_odd"),
+        (score > odd_score).alias("is_odd"),
+        (F.isnull("log_pace") | F.isnull("latitude")).alias("is_incomplete"),
         F.when(score > 0, oddest).otherwise("none").alias("oddest"),
-        *parts,
+        *(part.alias(f"{aspect}_score") for aspect, part in zip(ASPECTS, parts)),
     )
 
 
@@ -87,23 +118,35 @@ def odd_trips(trips: DataFrame) -> DataFrame:
     return score_trips(learn_usual_trips(trips), trips)
 
 
-def _banded(trips: DataFrame) -> DataFrame:
-    def size_band(value: Column) -> Column:
-        return F.when(value > 0, log_band(value, BANDS_PER_UNIT) + 1)
+def _measured(trips: DataFrame) -> DataFrame:
+    """The measures and what their settings are made of. Logarithms and clamps keep the bins few."""
+
+    def degrees(name: str) -> Column:
+        return F.when(has_known_point(), F.greatest(F.least(name, F.lit(180)), F.lit(-180)))
 
-    bands = {
-        "month": F.when(F.isnotnull("pickup_ts"), F.xxhash64(month_start())),
-        "day_part": is_weekend().cast("int") * 24 + F.floor(F.hour("pickup_ts") / DAY_PART_HOURS) + 1,
-        "district": F.when(has_known_point(), F.xxhash64(*DISTRICT.keys)),
-        "area": F.when(has_known_point(), F.xxhash64(*AREA.keys)),
-        "distance_band": size_band(finite_distance()),
-        "duration_band": size_band(elapsed_seconds() / MINUTE),
+    log_distance, log_seconds = F.log(finite_distance()), F.log(elapsed_seconds())
+    columns = {
+        "day": slot_no(DAY).cast("double"),
+        "latitude": degrees("pickup_latitude"),
+        "longitude": degrees("pickup_longitude"),
+        "log_distance": log_distance,
+        "log_seconds": log_seconds,
+        "log_pace": log_seconds - log_distance,
+        "area": F.xxhash64(*AREA.nullable_keys),
+        "distance_band": F.floor(log_distance * DISTANCE_BANDS_PER_UNIT),
+        "day_part": is_weekend().cast("int") * 24 + F.floor(F.hour("pickup_ts") / DAY_PART_HOURS),
     }
-    return trips.select("trip_id", *(F.coalesce(band, F.lit(NO_BAND)).alias(name) for name, band in bands.items()))
+    return trips.select("trip_id", computed_once(*(value.alias(name) for name, value in columns.items())))
+
+
+def _setting(measure: str, columns: tuple[str, ...]) -> Column:
+    return F.xxhash64(F.lit(measure), *columns) if columns else F.lit(None).cast("bigint")
 
 
-def _pattern(aspect: str) -> Column:
-    return F.xxhash64(F.lit(aspect), *ASPECTS[aspect]).alias("pattern")
+def _spreads_off(value: Column, usual: Column, of_all: Column, least_spread: float) -> Column:
+    down, up = (F.least(usual[side], of_all[side] * WIDEST_SPREAD) for side in ("down", "up"))
+    spread = F.when(value < usual["median"], down).otherwise(up)
+    return F.abs(value - usual["median"]) / F.greatest(spread, F.lit(least_spread))
 
 
 def trip_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:

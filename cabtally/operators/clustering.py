@@ -52,8 +52,9 @@ def cluster_means(points: DataFrame, axes: Sequence[str], weight: str = "1") ->
 def refine_clusters(points: DataFrame, axes: Sequence[str], most_steps: int) -> DataFrame:
     """Improve the points' `cluster`s, numbered from 1, until they settle; add each `gap` to its mean.
 
-    No step raises the sum of squared gaps. A cluster that falls empty starts again on the point
-    that is served worst, so one is lost only if there are fewer distinct points than clusters.
+    No step raises the sum of squared gaps, so ending after `most_steps` still gives a sound result.
+    Clusters that fall empty start again on the points that are served worst, so one is lost only if
+    there are fewer distinct points than clusters.
     """
 
     def centres_of(rows: DataFrame) -> list[Point]:
@@ -61,13 +62,12 @@ def refine_clusters(points: DataFrame, axes: Sequence[str], most_steps: int) ->
 
     points = clustered = materialize(points)
     seeds = centres = centres_of(points)
+    wanted = len(seeds)
     for _ in range(most_steps):
         assigned = with_nearest(points, axes, seeds)
         moved = centres_of(assigned)
         if len(moved) < len(seeds):
-            gap = F.sqrt(F.array_min("squared_distances"))
-            worst_served = with_distances(points, axes, moved).where(gap > _NO_GAP).orderBy(gap.desc())
-            seeds = moved + [tuple(point) for point in worst_served.select(*axes).take(1)]
+            seeds = _refilled(points, axes, moved, wanted)
             continue
         settled = max(map(math.dist, seeds, moved)) <= _NO_GAP
         clustered, centres, seeds = assigned, moved, moved
@@ -75,3 +75,15 @@ def refine_clusters(points: DataFrame, axes: Sequence[str], most_steps: int) ->
             break
     gap = F.sqrt(F.element_at("squared_distances", F.col("cluster")))
     return with_distances(clustered, axes, centres).withColumn("gap", gap).drop("squared_distances")
+
+
+def _refilled(points: DataFrame, axes: Sequence[str], centres: list[Point], wanted: int) -> list[Point]:
+    """`centres` and then, one by one, the point farthest from them all, until there are enough or none has a gap."""
+    gap = F.sqrt(F.array_min("squared_distances"))
+    while len(centres) < wanted:
+        served_badly = with_distances(points, axes, centres).where(gap > _NO_GAP)
+        worst = served_badly.orderBy(gap.desc(), *axes).select(*axes).first()
+        if worst is None:
+            break
+        centres = [*centres, tuple(worst)]
+    return centres

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabtally.models import areas, durations, long_trips, oddness
 from cabtally.models.linear import HELD_OUT, TRAINING
@@ -101,10 +102,29 @@ def test_forecasts_learn_the_weekly_pattern_and_ignore_the_future(spark):
     assert all(forecast > 90 if day.weekday() == 4 else forecast < 2 for day, forecast in alone.collect())
 
 
-def test_a_flood_of_repeated_trips_hardly_moves_a_forecast(spark):
-    daily = [trip(str(date(2016, 1, 1) + timedelta(day))) for day in range(335)] * 10
-    rows = areas.forecast_pickups(trips_frame(spark, daily + [trip("2016-11-28")] * 2_000), areas.FORECAST_HISTORY)
-    assert all(10 <= row.forecast_pickups < 11 for row in rows.collect())
+# The pickups of one area on each day from 1 January to 14 December, of which 335 are history.
+DEMAND = {
+    "opens in November": lambda day: 100 * (day >= 305),
+    "closes in November": lambda day: 100 * (day < 305),
+    "closes as the forecast starts": lambda day: 100 * (305 <= day < 335),
+    "is flooded on one day": lambda day: 10 + 2_000 * (day == 332),
+}
+
+
+@pytest.mark.parametrize("name", DEMAND)
+def test_forecasts_beat_the_weaker_baseline_when_demand_jumps(spark, name):
+    counts = np.array([[DEMAND[name](day) for day in range(349)], [50] * 349])
+    days = [(int(area + 1), int(day), int(count)) for (area, day), count in np.ndenumerate(counts)]
+    trips = spark.createDataFrame(days, "area int, day int, pickups int").selectExpr(
+        "TIMESTAMP_NTZ '2016-01-01' + make_dt_interval(day) AS pickup_ts",
+        "double(area) AS pickup_latitude",
+        "1D AS pickup_longitude",
+        "explode(array_repeat(0, pickups))",
+    )
+    forecast = np.array([row[3] for row in sorted(areas.forecast_pickups(trips, areas.FORECAST_HISTORY).collect())])
+    guesses = (forecast.reshape(2, 14), counts[:, :335].mean(axis=1, keepdims=True), np.tile(counts[:, 328:335], 2))
+    error, *baselines = (((counts[:, 335:] - guess) ** 2).sum() for guess in guesses)
+    assert error < max(baselines) * (1 if name == "closes as the forecast starts" else 0.01)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "edge_dir"])
@@ -131,26 +151,36 @@ def test_rhythm_groups_find_planted_rhythms(spark):
     assert {row.group_no for row in rows} == {1, 2, 3, 4} and max(row.gap for row in rows) < 1e-9
 
 
-def test_planted_faults_score_above_nearly_all_complete_trips(spark, medium_dir):
+def test_rhythm_groups_keep_their_number_when_most_areas_are_alike(spark):
+    hours = [1] * 9 + [6, 7, 8]
+    trips = [trip(f"2016-05-01 {hour:02}:00", point=(1, area)) for area, hour in enumerate(hours, 1)] * 20
+    rows = areas.rhythm_groups(trips_frame(spark, trips), USUAL_YEAR).collect()
+    assert {row.group_no for row in rows} == {1, 2, 3, 4} and {row.gap for row in rows} == {0}
+
+
+def test_faults_that_recur_in_the_table_are_not_learned_as_usual(spark, medium_dir, tmp_path):
+    # The faults are made up for the test.
     rank = (40.7463, -73.9716)
-    planted = {
-        "date": trip("2030-05-04 09:00", 600, 2.0, rank),
-        "place": trip("2016-05-04 09:00", 600, 2.0, (48.85, 2.35)),
-        "distance": trip("2016-05-04 09:00", 600, 1e6, rank),
-        "duration": trip("2016-05-04 09:00", 7_000, 0.5, rank),
-        "usual": trip("2016-05-04 09:00", 600, 2.0, rank),
-    }
-    trips = read_trips(spark, medium_dir)
-    model = oddness.learn_usual_trips(trips)
-    *faults, usual = sorted(oddness.score_trips(model, trips_frame(spark, planted.values())).collect())
-    assert [row.oddest for row in faults] == list(planted)[:4] and not usual.is_odd
-
-    sql = f"SELECT trip_id, distance > 0 AND duration > 0 AND area IS NOT NULL FROM {TRIPS}"
-    is_complete, scored = dict(sql_rows(medium_dir, sql)), oddness.odd_trips(trips).collect()
-    complete = [row for row in scored if is_complete[row.trip_id]]
-    assert all(row.is_odd for row in scored if not is_complete[row.trip_id])
+    planted = [
+        ("date", trip("2030-05-04 09:00", 600, 2.0, rank)),
+        ("place", trip("2016-05-04 09:00", 600, 2.0, (48.85, 2.35))),
+        ("distance", trip("2016-05-04 09:00", 400_000, 2_400.0, rank)),
+        ("duration", trip("2016-05-04 09:00", 80_000, 2.0, rank)),
+        ("duration", trip("2016-05-04 09:00", 30, 10.0, (40.9, -73.8))),
+    ]
+    faults = trips_frame(spark, [fault for _, fault in planted] * 60).withColumn("trip_id", F.expr("-trip_id"))
+    read_trips(spark, medium_dir).union(faults).write.parquet(f"{tmp_path}/trips.parquet")
+    scored = {row.trip_id: row for row in oddness.trip_scores_query(spark, str(tmp_path)).collect()}
+    found = [scored[trip_id] for trip_id in sorted((row.trip_id for row in faults.collect()), reverse=True)]
+    assert [(row.is_odd, row.oddest) for row in found] == [(True, aspect) for aspect, _ in planted] * 60
+
+    def rows_where(condition: str) -> list:
+        return [scored[trip_id] for (trip_id,) in sql_rows(medium_dir, f"SELECT trip_id FROM {TRIPS} WHERE {condition}")]
+
+    assert all(row.is_odd for row in rows_where("distance >= 200 OR duration > 72000 OR year(pickup_ts) IN (2009, 2041)"))
+    complete = rows_where("distance > 0 AND duration > 0 AND area IS NOT NULL")
     assert np.mean([row.is_odd for row in complete]) < 0.01
-    assert all(row.is_odd and row.score > np.quantile([other.score for other in complete], 0.99) for row in faults)
+    assert sum(not row.is_incomplete for row in scored.values()) == len(complete) + len(found)
 
 
 def test_every_trip_gets_a_finite_score(spark, edge_dir):

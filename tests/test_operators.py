@@ -108,3 +108,9 @@ def test_a_cluster_that_falls_empty_starts_again_if_it_can(spark, places, cluste
     points = spark.createDataFrame(zip(places, [1, 2, 2, 3, 3, 3]), "x int, cluster int")
     rows = refine_clusters(points, ["x"], most_steps=20).collect()
     assert {row.cluster for row in rows} == set(range(1, clusters + 1)) and {row.gap for row in rows} == {0}
+
+
+@pytest.mark.parametrize(("places", "starts"), [([-1, 1, -2, 2, -3, 3], 3), ([-1, 1, -2, 2, -3, 3, -4, 4], 4)])
+def test_clusters_that_fall_empty_at_once_all_start_again(spark, places, starts):
+    points = spark.createDataFrame([(x, abs(x)) for x in places], "x int, cluster int")
+    assert {row.cluster for row in refine_clusters(points, ["x"], most_steps=20).collect()} == set(range(1, starts + 1))

@@ -14,7 +14,6 @@ from cabtally.functions.times import DURATION_RULES
 from cabtally.operators.ordering import COUNT_ORDERS
 from cabtally.periods import Period
 from cabtally.plans import report_runs, saved_counts
-from cabtally.plans.intake import typed_trips
 from cabtally.plans.reports import distance_report, duration_report, location_report, weekday_report
 from cabtally.sinks.folders import create_table
 from cabtally.sources.text_files import folder_name, read_lines
@@ -68,12 +67,19 @@ def count_weekdays(
     argument("root", "the folder under which each report's folder is replaced"),
     argument("year", "the year of the yearly reports", type=int),
     argument("month", "its month for the monthly reports", type=int, choices=range(1, 13), metavar="month"),
-    argument("--raw", "read raw trip files instead of a table, passing over unreadable fields", action="store_true"),
+    argument("--raw", "read raw trip files instead of a table", action="store_true"),
+    REJECTED,
 )
-def all_reports(spark: SparkSession, trips: str, root: str, year: int, month: int, raw: bool) -> None:
+def all_reports(
+    spark: SparkSession, trips: str, root: str, year: int, month: int, raw: bool, rejected: str | None
+) -> None:
     """Write all five reports from one scan."""
-    rows = typed_trips(read_lines(spark, trips)) if raw else open_trips(spark, trips)
-    report_runs.write_all_reports(rows, root, year, month)
+    if raw:
+        report_runs.write_all_line_reports(read_lines(spark, trips), root, year, month, rejected)
+    elif rejected is None:
+        report_runs.write_all_reports(open_trips(spark, trips), root, year, month)
+    else:
+        raise ValueError("only raw trip files have lines to set aside, so --rejected needs --raw")
 
 
 @commands.add(

@@ -50,3 +50,14 @@ def mean_parts() -> list[Column]:
 def mean_from_parts(measure: str) -> Column:
     """`mean_<measure>` from the columns of `sum_and_count`; null without values."""
     return F.try_divide(f"{measure}_sum", f"{measure}_count").alias(f"mean_{measure}")
+
+
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """The `exponent` and the whole `units` of a finite double, which is units * 2 ** exponent.
+
+    Units of one exponent add up without rounding, so taking a huge value out of a sum gives the
+    small ones back. Null has no units and the exponent of zero.
+    """
+    # A double has 53 bits, and the smallest is 2 ** -1074. Two more allow for rounding in the logarithm.
+    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - 54, F.lit(-1074)).cast("int")
+    return exponent, (value / F.pow(F.lit(2), exponent)).cast("bigint").cast("decimal(28,0)")

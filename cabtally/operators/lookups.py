@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from cabtally.session import shuffle_partitions
 from cabtally.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+# A Bloom filter of so many 64-bit words lets about one stray row in ten through at 50 million keys.
+FILTER_WORDS = 2**22
 
 
 class Lookup:
@@ -28,6 +31,28 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return spread_join(rows, self.rows, self.keys, how)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Those `rows`, of keys that hardly repeat, that the lookup has. Few of the others are shuffled."""
+        keys = self.rows.select(*self.keys)
+        if self.is_small:
+            return rows.join(F.broadcast(keys), self.keys, "left_semi")
+        return might_match(rows, keys).join(keys, self.keys, "left_semi")
+
+
+def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All `rows` that have one of the `keys`, and some others, by a Bloom filter of bounded size."""
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(hashed, place)) for place in range(3))
+    marks = {"_word": word, "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)}
+    words = keys.withColumns(marks).groupBy(F.col("_word").alias("_word_no")).agg(F.bit_or("_mask").alias("_bits"))
+    has_bits = F.expr("_word = _word_no AND _bits & _mask = _mask")
+    return rows.withColumns(marks).join(F.broadcast(words), has_bits, "left_semi").drop(*marks)
+
+
+def _six_bits(hashed: Column, place: int) -> Column:
+    return F.shiftright(hashed, 6 * place).bitwiseAND(63).cast("int")
+
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by a shuffle that splits the heavy keys of `rows`, and copies only their rows of `lookup`.

@@ -94,6 +94,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, source = _open(spark, path)
+    if not system.rename(source, _path(spark, new_path)):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
+    system, target = _open(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     system, target = _open(spark, path)
     return _without_links(system.makeQualified(target).toString())

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.places import LOCATION
 from cabtally.functions.times import month_start
-from cabtally.operators.aggregates import by_square, row_count
+from cabtally.operators.aggregates import by_square, sums
 from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import last_rows
 from cabtally.paths import check_outputs
-from cabtally.sinks.stored_table import StoredTable, last_commit
+from cabtally.sinks.merging import Merge
+from cabtally.sinks.stored_table import StoredTable
 from cabtally.sources.tables import SCHEMAS, TRIP_FIELDS, read_table, read_trips
 from cabtally.workspace import new_folder
 
 # Of two messages about one trip, the one that is greater in these columns is the later.
 MESSAGE_ORDER = ("sent_ts", "message_id")
 
-# A partition aims at about 100 MB, within limits that keep a store parallel and easy to list.
-TRIPS_PER_PARTITION = 4_000_000
-FEWEST_PARTITIONS = 8
-MOST_PARTITIONS = 4_096
-SHORTEST_ID_RANGE = 32_768
-# Trips that lie roughly in id order are copied without a shuffle, if that makes no more files than this.
-MOST_FILES_PER_PARTITION = 16
+# A scan is told which stretches of 2 ** ID_STRETCH_BITS ids are wanted, if they are no more than this.
+ID_STRETCH_BITS = 24
+MOST_STRETCHES = 64
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -37,54 +35,35 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 class TripStore:
     """Stored trips that feed messages are merged into.
 
-    Each trip keeps the `sent_ts` and `message_id` of the message it came from. A merge is thus
-    harmless to repeat, and an older message never replaces a newer one, whenever it comes.
-
-    Partitions are ranges of `id_range` trip ids, fixed at the first commit. Corrections mostly
-    concern recent trips, so a merge rewrites only a few. The ranges wrap around after
-    `MOST_PARTITIONS`, which bounds their number however the ids are spread.
+    Each trip keeps the `sent_ts` and `message_id` of the message it came from, and a loaded one has
+    nulls there, which are older. A merge is thus harmless to repeat, and an older message never
+    replaces a newer one, whenever it comes. It appends its messages and leaves the rest to readers,
+    so its cost depends neither on the size of the store nor on how the ids are spread.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_range: int = TRIPS_PER_PARTITION) -> None:
-        self.id_range = int(last_commit(spark, path)["properties"].get("id_range", id_range))
-        partition = F.expr(f"pmod(trip_id div {self.id_range}, {MOST_PARTITIONS})")
-        self.table = StoredTable(spark, path, f"{SCHEMAS['trip_feed']}, was_loaded boolean", partition)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        merge = Merge(["trip_id"], latest_by=MESSAGE_ORDER, flags=["was_loaded"])
+        self.table = StoredTable(spark, path, f"{SCHEMAS['trip_feed']}, was_loaded boolean", merge=merge)
 
     @classmethod
     def copy_of(cls, trips: DataFrame, path: str) -> TripStore:
         """The store under `path`, which is first filled with `trips` if it does not exist yet."""
-        spark = trips.sparkSession
-        if last_commit(spark, path)["version"]:
-            return cls(spark, path)
-        check_outputs(trips, path)
-        id_range, overlap = _id_layout(trips)
-        store = cls(spark, path, max(id_range, SHORTEST_ID_RANGE))
-        loaded = store.table.read().unionByName(trips.withColumn("was_loaded", F.lit(True)), allowMissingColumns=True)
-        store.table.commit(loaded, [], regroup=overlap > MOST_FILES_PER_PARTITION, id_range=store.id_range)
+        store = cls(trips.sparkSession, path)
+        if not store.table.version:
+            check_outputs(trips, path)
+            loaded = trips.withColumn("was_loaded", F.lit(True))
+            store.table.commit(store.table.read().unionByName(loaded, allowMissingColumns=True), [], regroup=False)
         return store
 
-    @classmethod
-    def for_feed(cls, messages: DataFrame, path: str, shortest_range: int = TRIPS_PER_PARTITION) -> TripStore:
-        """The store under `path`. A new one is empty, with longer ranges if the ids of `messages` are sparse."""
-        spark = messages.sparkSession
-        if last_commit(spark, path)["version"]:
-            return cls(spark, path)
-        id_range, _ = _id_layout(messages)
-        return cls(spark, path, max(id_range, shortest_range))
-
-    def merge(self, messages: DataFrame) -> list[str]:
-        """Apply `messages`, and return the partitions that were rewritten."""
-        latest = Lookup(latest_messages(messages), ["trip_id"])
-        touched = self.table.partitions_of(latest.rows)
-        stored = self.table.read(touched)
-        if latest.is_small:
-            # Trips without a message are copied over as they lie, and only the others are shuffled.
-            changed = self.table.regrouped(_newer(latest.attach(stored, "left_semi"), latest.rows))
-            merged = changed.unionByName(latest.attach(stored, "left_anti"))
-        else:
-            merged = self.table.regrouped(_newer(stored, latest.rows))
-        self.table.commit(merged, touched, regroup=False, id_range=self.id_range)
-        return touched
+    def merge(self, messages: DataFrame) -> None:
+        rows = messages.withColumn("was_loaded", F.lit(False)).select(*self.table.schema.names)
+        self.table.append(rows, sort=True)
+
+    def look_up(self, wanted: Lookup) -> DataFrame:
+        """The stored rows of the `wanted` trip ids. The others are skipped or sifted out where they lie."""
+        if not self.table.partitions:
+            return self.table.read()
+        return self.table.look_up(lambda rows: wanted.matching(rows.where(_near_ids(wanted.rows))))
 
     def read(self) -> DataFrame:
         """The trips, each with the message it came from and whether it was kept, updated or inserted."""
@@ -92,44 +71,29 @@ class TripStore:
         return self.table.read().select("trip_id", *TRIP_FIELDS, "message_id", outcome.alias("outcome"))
 
 
-def _id_layout(trips: DataFrame) -> tuple[int, float]:
-    """The range of ids that suits a partition, and how many scan tasks cover an id on average.
+def _near_ids(trips: DataFrame) -> Column:
+    """A condition that all ids of `trips` meet, and by which Parquet can skip most others."""
+    stretches = trips.groupBy(F.shiftright("trip_id", ID_STRETCH_BITS)).agg(F.min("trip_id"), F.max("trip_id"))
+    found = stretches.take(MOST_STRETCHES + 1)
+    if len(found) > MOST_STRETCHES:
+        found = trips.agg(F.min("trip_id"), F.max("trip_id")).collect()
+    return reduce(or_, (F.col("trip_id").between(*stretch[-2:]) for stretch in found), F.lit(False))
 
-    Each task's outermost hundredths are left out, so that a stray id does not stretch the ranges.
-    """
-    ends = F.percentile_approx(F.col("trip_id").cast("double"), [0.01, 0.99], 1_000).alias("ends")
-    tasks = trips.groupBy(F.spark_partition_id()).agg(row_count("trips"), ends)
-    size, span, cover = tasks.selectExpr("sum(trips)", "max(ends[1]) - min(ends[0])", "sum(ends[1] - ends[0])").first()
-    if not span:
-        return 1, 0.0
-    partitions = min(max(size // TRIPS_PER_PARTITION, FEWEST_PARTITIONS), MOST_PARTITIONS)
-    return math.ceil(span / partitions), cover / span
 
+def count_changes(trips: DataFrame, messages: DataFrame) -> DataFrame:
+    """The monthly location counts that would change if `messages` were merged into `trips`.
 
-def _newer(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each trip's stored row or its message. A loaded row has null for a message, and so is older."""
-    version = F.struct(*MESSAGE_ORDER, *TRIP_FIELDS)
-    old = stored.select("trip_id", "was_loaded", version.alias("old"))
-    both = old.join(messages.select("trip_id", version.alias("new")), "trip_id", "full").fillna({"was_loaded": False})
-    return both.withColumn("newer", F.greatest("old", "new")).select("trip_id", "was_loaded", "newer.*")
+    All trips are counted as they are scanned. Only those that a message may replace are joined.
+    """
+    place = ("pickup_ts", "pickup_longitude", "pickup_latitude")
 
+    def counting(rows: DataFrame, before: int, change: int) -> DataFrame:
+        return rows.select(*place, F.lit(before).alias("pickups_before"), F.lit(before + change).alias("pickups_after"))
 
-def count_changes(trips: DataFrame, messages: DataFrame) -> DataFrame:
-    """The monthly location counts that would change if `messages` were merged into `trips`."""
-    place = ("pickup_ts", "pickup_longitude", "pickup_latitude")
-    replaced = messages.select("trip_id", F.lit(True).alias("replaced")).distinct()
-    old = trips.join(replaced, "trip_id", "left").select(
-        *place, F.lit(True).alias("before"), F.isnull("replaced").alias("after")
-    )
-    new = latest_messages(messages.select("trip_id", *MESSAGE_ORDER, *place)).select(
-        *place, F.lit(False).alias("before"), F.lit(True).alias("after")
-    )
-    counts = by_square(
-        old.union(new).dropna(subset="pickup_ts"),
-        LOCATION,
-        [month_start().alias("pickup_month")],
-        [F.count_if("before").alias("pickups_before"), F.count_if("after").alias("pickups_after")],
-    )
+    latest = Lookup(latest_messages(messages.select("trip_id", *MESSAGE_ORDER, *place)), ["trip_id"])
+    signed = counting(trips, 1, 0).union(counting(latest.matching(trips), 0, -1)).union(counting(latest.rows, 0, 1))
+    month = month_start().alias("pickup_month")
+    counts = by_square(signed.dropna(subset="pickup_ts"), LOCATION, [month], sums("pickups_before", "pickups_after"))
     return counts.withColumn("difference", F.col("pickups_after") - F.col("pickups_before")).where("difference != 0")
 
 

@@ -16,6 +16,7 @@ from cabtally.functions.times import month_start, wall_clock
 from cabtally.operators.aggregates import by_square, row_count
 from cabtally.operators.ordering import last_rows, top_rows
 from cabtally.plans.intake import typed_trips
+from cabtally.sinks.merging import Merge
 from cabtally.sinks.stored_table import StoredTable
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import TRIP_FIELD_TYPES, read_table
@@ -31,7 +32,7 @@ class LocationCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "pickup_month date, location string, pickups bigint"
-        self.table = StoredTable(spark, path, schema, partition=F.col("pickup_month"))
+        self.table = StoredTable(spark, path, schema, F.col("pickup_month"), Merge(["pickup_month", "location"]))
 
     def add_new_files(self, deliveries: Deliveries) -> int:
         """Count the files that are not counted yet, and return how many there were."""
@@ -43,7 +44,7 @@ class LocationCounts:
             lines = data_lines(deliveries.lines_of(new_files))
             trips = parse_fields(lines, LOCATION_FIELDS).where(has_fields(LOCATION_FIELDS))
             counts = by_square(trips, LOCATION, [month_start().alias("pickup_month")])
-            self.table.add(counts, ["pickup_month", "location"], ledger=counted.union(new_files))
+            self.table.append(counts, ledger=counted.union(new_files))
         return added
 
     def read(self) -> DataFrame:

@@ -5,16 +5,14 @@ All jobs take their lines from the table `trip_lines` or, through `read_lines`,
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabtally import paths
 from cabtally.functions.times import month_start
 from cabtally.operators.aggregates import sums
 from cabtally.operators.lookups import Lookup
-from cabtally.paths import check_outputs
-from cabtally.session import run_together
+from cabtally.session import no_rows
 from cabtally.sinks.folders import read_back, replace_table
 from cabtally.sources.deliveries import DELIVERY_ORDER, Deliveries, TableDeliveries
 from cabtally.sources.tables import read_table
@@ -22,6 +20,9 @@ from cabtally.sources.text_files import is_header, number_lines, skip_headers
 from cabtally.sources.trip_lines import ALL_FIELDS, PICKUP, data_lines, field_texts, has_fields, parse_fields
 from cabtally.workspace import new_folder
 
+# The folder in which Spark puts the rows without a month.
+_NO_MONTH = "pickup_month=__HIVE_DEFAULT_PARTITION__"
+
 
 def typed_trips(lines: DataFrame) -> DataFrame:
     """One trip per line with a good pickup time. Any other field is null if it is unreadable."""
@@ -32,28 +33,33 @@ def typed_trips(lines: DataFrame) -> DataFrame:
 def load_trip_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     """Replace `table` with the typed trips, one folder per pickup month, and return it.
 
-    Lines that fit no month go to the table `rejected`. Nothing is shuffled: a file holds mostly
-    one month, so each task writes few files as it is.
+    Each line is parsed once and nothing is shuffled: a file holds mostly one month, so each task
+    writes few files as it is. Lines that fit no month are one more folder of the same write, with
+    their text in `undated_line`. That folder is copied to the table `rejected` and then hidden.
     """
-    check_outputs(lines, table, rejected)
+    spark = lines.sparkSession
+    paths.check_outputs(lines, table, rejected)
     lines = number_lines(lines)
-    undated = parse_fields(data_lines(lines), [PICKUP]).where(~has_fields([PICKUP])).select(*lines.columns)
-    trips = typed_trips(lines)
-    run_together(
-        lines.sparkSession,
-        partial(replace_table, trips, table, ["pickup_month"]),
-        partial(replace_table, undated, rejected),
-    )
-    return read_back(trips, table)
+    placed = {"undated_line": F.when(~has_fields([PICKUP]), F.col("line")), "pickup_month": month_start()}
+    parsed = parse_fields(data_lines(lines)).withColumns(placed).drop("line")
+    replace_table(parsed, table, ["pickup_month"])
+
+    if paths.exists(spark, undated := f"{table}/{_NO_MONTH}"):
+        written = read_back(parsed, undated).withColumnRenamed("undated_line", "line")
+        replace_table(written.select(*lines.columns), rejected)
+        paths.rename(spark, undated, f"{table}/_undated")
+    else:
+        replace_table(no_rows(spark, lines.schema), rejected)
+    return read_back(parsed.drop("undated_line"), table)
 
 
 def validate_trips(lines: DataFrame, rejected: str) -> DataFrame:
     """Write the faulty lines, unchanged, to the table `rejected`, and return one row per bad field.
 
-    A field is `missing` if it is absent or empty, and otherwise `malformed`.
+    A field is `missing` if it is absent or empty, and otherwise `malformed`. A blank line misses all five.
     """
     lines = number_lines(lines)
-    faulty = parse_fields(data_lines(lines)).where(~has_fields(ALL_FIELDS)).select(*lines.columns)
+    faulty = parse_fields(skip_headers(lines)).where(~has_fields(ALL_FIELDS)).select(*lines.columns)
     replace_table(faulty, rejected)
     checks = (
         F.struct(

@@ -8,7 +8,7 @@ LOAD_TRIP_TABLE = f"SELECT file_id, line_no, {', '.join(TRIP_FIELDS)}, pickup_mo
 _BAD_FIELDS = " UNION ALL ".join(
     f"""SELECT file_id, line_no, '{field}' AS field, nullif(texts.{field}, '') AS raw_value
         FROM texts JOIN typed USING (file_id, line_no, is_blank)
-        WHERE line_no <> 0 AND NOT is_blank AND typed.{field} IS NULL"""
+        WHERE line_no <> 0 AND typed.{field} IS NULL"""
     for field in TRIP_FIELDS
 )
 VALIDATE_TRIPS = f"""

@@ -1,4 +1,4 @@
-"""Runs that write many reports from typed trips: the whole set, and the whole history."""
+"""Runs that write many reports: the whole set, and the whole history."""
 
 from __future__ import annotations
 
@@ -14,15 +14,16 @@ from cabtally import paths
 from cabtally.functions.measures import MEAN_PARTS, finite_distance, mean_from_parts, sum_and_count
 from cabtally.functions.places import GRID_KEYS, LOCATION
 from cabtally.functions.times import elapsed_seconds, month_start, wall_clock, weekday_label, weekday_no
-from cabtally.operators.aggregates import by_square, label_squares, row_count, sums
+from cabtally.operators.aggregates import Summary, by_square, label_squares, row_count, sums
 from cabtally.operators.ordering import count_order
 from cabtally.periods import USUAL_MONTH, Period
-from cabtally.plans.intake import typed_trips
 from cabtally.plans.reports import DISTANCE_LABEL, DURATION_LABEL, location_report
 from cabtally.session import run_together
-from cabtally.sinks.folders import count_report_writes, write_tsv
+from cabtally.sinks.folders import count_report_writes, replace_table, write_tsv
 from cabtally.sources.count_lines import read_sorted_report
 from cabtally.sources.tables import read_table, read_trips
+from cabtally.sources.text_files import skip_headers
+from cabtally.sources.trip_lines import DISTANCE, DROPOFF, LOCATION_FIELDS, summarize_lines
 from cabtally.workspace import materialize, new_folder
 
 MEAN_REPORTS = ("distance_year", "duration_month")
@@ -35,18 +36,45 @@ def write_all_reports(trips: DataFrame, root: str, year: int, month: int) -> Non
     A mean goes to `root/REPORT`, counts to `root/REPORT/counts` and `root/REPORT/sorted`. Every
     run replaces all of them, so a stopped run only has to be started again.
     """
-    paths.check_outputs(trips, *(f"{root}/{name}" for name in MEAN_REPORTS + COUNT_REPORTS))
+    paths.check_outputs(trips, *_report_folders(root))
+    year_groups = materialize(_year_summary(year, month).of(Period.year(year).select(trips)))
+    run_together(trips.sparkSession, *_report_writes(year_groups, root))
+
+
+def write_all_line_reports(lines: DataFrame, root: str, year: int, month: int, rejected: str | None = None) -> None:
+    """`write_all_reports` from one scan of raw lines, with the figures of five single runs.
+
+    A line that any report cannot read is set aside in the table `rejected`, and still counts in the
+    others. Without that table the run is strict: such a line fails it, before any output is touched.
+    """
+    paths.check_outputs(lines, *_report_folders(root), rejected)
+    pickup, *point = LOCATION_FIELDS
+    summary = _year_summary(year, month).where(Period.year(year).holds())
+    year_groups, unreadable = summarize_lines(
+        skip_headers(lines), summary, [pickup], expected=[DROPOFF, DISTANCE, *point], strict=rejected is None
+    )
+    set_aside = [] if rejected is None else [partial(replace_table, unreadable, rejected)]
+    run_together(lines.sparkSession, *_report_writes(year_groups, root), *set_aside)
+
+
+def _report_folders(root: str) -> list[str]:
+    return [f"{root}/{name}" for name in MEAN_REPORTS + COUNT_REPORTS]
+
+
+def _year_summary(year: int, month: int) -> Summary:
+    """Groups of a year's trips that add up to each of the five reports."""
     in_month = Period.month(year, month).holds()
-    year_groups = materialize(
-        Period.year(year)
-        .select(trips)
-        .groupBy(F.when(in_month, weekday_no()).alias("month_weekday"), *LOCATION.nullable_keys)
-        .agg(
+    return Summary(
+        [F.when(in_month, weekday_no()).alias("month_weekday"), *LOCATION.nullable_keys],
+        [
             row_count(),
             *sum_and_count("distance", finite_distance()),
             *sum_and_count("duration", F.when(in_month, elapsed_seconds())),
-        )
+        ],
     )
+
+
+def _report_writes(year_groups: DataFrame, root: str) -> list[Callable[[], None]]:
     month_groups = year_groups.dropna(subset="month_weekday")
 
     def mean(label: str, measure: str) -> DataFrame:
@@ -59,14 +87,13 @@ def write_all_reports(trips: DataFrame, root: str, year: int, month: int) -> Non
         return count_report_writes(counts, key, f"{root}/{name}/counts", f"{root}/{name}/sorted")
 
     weekdays = month_groups.groupBy(weekday_label(F.col("month_weekday")).alias("weekday")).agg(*sums("pickups"))
-    run_together(
-        trips.sparkSession,
+    return [
         *count_writes("locations_year", locations(year_groups), "location"),
         *count_writes("locations_month", locations(month_groups), "location"),
         *count_writes("weekdays_month", weekdays, "weekday"),
         partial(write_tsv, mean(DISTANCE_LABEL, "distance"), f"{root}/distance_year"),
         partial(write_tsv, mean(DURATION_LABEL, "duration"), f"{root}/duration_month"),
-    )
+    ]
 
 
 def read_all_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -133,20 +160,18 @@ def _stretches(months: list[date]) -> list[tuple[date, date]]:
     return [(stretch[0], stretch[-1]) for stretch in stretches]
 
 
-def _usual_reports(trips: DataFrame) -> DataFrame:
-    root = new_folder(trips.sparkSession, "reports")
-    write_all_reports(trips, root, USUAL_MONTH.start.year, USUAL_MONTH.start.month)
-    return read_all_reports(trips.sparkSession, root)
-
-
 def all_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five reports for 2016 and its January from the trip table, and return their lines."""
-    return _usual_reports(read_trips(spark, data_dir))
+    root, start = new_folder(spark, "reports"), USUAL_MONTH.start
+    write_all_reports(read_trips(spark, data_dir), root, start.year, start.month)
+    return read_all_reports(spark, root)
 
 
 def all_line_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of five lenient runs on the raw lines, for the price of one scan."""
-    return _usual_reports(typed_trips(read_table(spark, data_dir, "trip_lines")))
+    root, start = new_folder(spark, "reports"), USUAL_MONTH.start
+    write_all_line_reports(read_table(spark, data_dir, "trip_lines"), root, start.year, start.month, f"{root}/rejected")
+    return read_all_reports(spark, root)
 
 
 def backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:

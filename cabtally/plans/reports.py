@@ -26,6 +26,7 @@ from cabtally.session import run_together
 from cabtally.sinks.folders import count_report_writes, replace_table, write_tsv
 from cabtally.sources.count_lines import read_mean_report, read_sorted_report
 from cabtally.sources.tables import read_table
+from cabtally.sources.text_files import skip_headers
 from cabtally.sources.trip_lines import DISTANCE, DROPOFF, LOCATION_FIELDS, PICKUP, Field, summarize_lines
 from cabtally.workspace import new_folder
 
@@ -50,14 +51,14 @@ class Report(ABC):
     def run(self, lines: DataFrame, period: Period, outputs: Sequence[str], rejected: str | None = None) -> None:
         """Scan the raw `lines` once and replace the folders `outputs` with the report.
 
-        Unreadable lines are set aside in the table `rejected`. Without it the run is strict: the
-        first such line fails it, before any output is touched.
+        Unreadable lines, blank ones among them, are set aside in the table `rejected`. Without it
+        the run is strict: the first such line fails it, before any output is touched.
         """
         if len(outputs) != len(self.output_names):
             raise ValueError(f"expected one output folder for each of {self.output_names}")
         check_outputs(lines, *outputs, rejected)
         summary = self.summary.where(period.holds())
-        result, unreadable = summarize_lines(lines, summary, self.fields, strict=rejected is None)
+        result, unreadable = summarize_lines(skip_headers(lines), summary, self.fields, strict=rejected is None)
         set_aside = [] if rejected is None else [partial(replace_table, unreadable, rejected)]
         run_together(lines.sparkSession, *self.writes(result, outputs), *set_aside)
 

@@ -1,14 +1,14 @@
 """A partitioned Parquet table that a job can update without a stop ever leaving it half done.
 
-Spark cannot safely overwrite the partitions it is reading. So an update writes the partitions it
-changes to a new `version=N` folder, and then publishes a small commit file that names the version
-of every partition. Until that file exists, readers and reruns see the table as it was.
+Spark cannot safely overwrite the partitions it is reading. So an update writes its rows to a new
+`version=N` folder, and then publishes a small commit file that names the versions, or layers, that
+make up every partition. Until that file exists, readers and reruns see the table as it was.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -17,29 +17,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabtally import paths
-from cabtally.operators.aggregates import add_up
 from cabtally.session import no_rows, run_together
 from cabtally.sinks.folders import replace_table
-from cabtally.workspace import materialize
+from cabtally.sinks.merging import Merge
+
+# Layers are not worth merging until there are so many.
+FEWEST_LAYERS_TO_MERGE = 4
+
+# For each partition, the version and the bytes of each layer, oldest first.
+Layers = Mapping[str, Sequence[Sequence[int]]]
 
 
 class StoredTable:
     """The table under `path`, which may have one writer at a time.
 
     `partition` gives a row's partition. Its values must be few enough to list, such as months or
-    bucket numbers, and must print as letters, digits, `-` and `_`.
+    bucket numbers, and must print as letters, digits, `-` and `_`. A table that is appended to has
+    a `merge` rule, whose keys must decide the partition.
 
     A commit can also carry `properties` and a `ledger`, a second table such as the list of files
     already counted. Both change together with the rows or not at all.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        merge: Merge | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = F.lit("all") if partition is None else partition
+        self.merge = merge
         self._commit = last_commit(spark, path)
 
     @property
@@ -53,17 +65,22 @@ class StoredTable:
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(self._commit["partitions"])
+        return sorted(self._layers())
 
     def reopened(self) -> StoredTable:
         """The table as of its latest commit, which another process may have made."""
-        return StoredTable(self.spark, self.path, self.schema, self.partition)
+        return StoredTable(self.spark, self.path, self.schema, self.partition, self.merge)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named `partitions` as far as they exist."""
-        versions = self._commit["partitions"]
-        names = versions.keys() if partitions is None else versions.keys() & partitions
-        return self._read([_partition_folder(self.path, versions[name], name) for name in names], self.schema)
+        layers = self._layers(partitions)
+        oldest = self._read_layers({name: own[:1] for name, own in layers.items()})
+        later = {name: own[1:] for name, own in layers.items() if len(own) > 1}
+        return self.merge.onto(oldest, self._read_layers(later)) if later else oldest
+
+    def look_up(self, select: Callable[[DataFrame], DataFrame], partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows that `select` keeps by their keys. It comes first, so that only these are merged."""
+        return self.merge.of(select(self._read_layers(self._layers(partitions))).select(*self.schema.names))
 
     def read_ledger(self, schema: StructType | str) -> DataFrame:
         """The ledger that was committed last; empty if there has been none."""
@@ -74,10 +91,6 @@ class StoredTable:
         """The names of the partitions that `rows` fall in."""
         return [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
 
-    def regrouped(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""
-        return rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part").drop("part")
-
     def commit(
         self,
         rows: DataFrame,
@@ -90,38 +103,67 @@ class StoredTable:
 
         Turn `regroup` off to save a shuffle where each task holds rows of few partitions already.
         """
+        kept = self._layers(self._layers().keys() - set(replacing))
+        written = self._write(self._regrouped(rows) if regroup else rows, ledger)
+        if clashes := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"rows fall in partitions that are not being replaced: {clashes}")
+        self._publish(kept | written, ledger, properties)
+
+    def append(self, rows: DataFrame, ledger: DataFrame | None = None, sort: bool = False, **properties: Any) -> None:
+        """Merge `rows` into the table by writing them as a new layer, in order of their keys if `sort`.
+
+        The new layer takes in any run of recent layers that has outgrown its oldest. So a row is
+        rewritten only when its layer doubles, and the layers stay logarithmic in number.
+        """
+        layers = self._layers()
+        settled = {name: _settled_layers([size for _, size in own]) for name, own in layers.items()}
+        taken_in = self._read_layers({name: own[settled[name] :] for name, own in layers.items()})
+        merged = self.merge.of(taken_in.unionByName(rows))
+        written = self._write(merged.orderBy(*self.merge.keys) if sort else self._regrouped(merged), ledger)
+        kept = {name: own[: settled[name]] for name, own in layers.items()}
+        stacked = {name: [*kept.get(name, []), *written.get(name, [])] for name in kept | written}
+        self._publish({name: own for name, own in stacked.items() if own}, ledger, properties)
+
+    def _layers(self, partitions: Iterable[str] | None = None) -> dict[str, list]:
+        layers = self._commit["partitions"]
+        return layers if partitions is None else {name: layers[name] for name in partitions if name in layers}
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""
+        return rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part").drop("part")
+
+    def _write(self, rows: DataFrame, ledger: DataFrame | None) -> dict[str, list]:
+        """Write the next version, and return its layer of each partition that has rows."""
         version = self.version + 1
-        folder, commit_file = (f"{self.path}/{kind}/version={version}" for kind in ("rows", "commits"))
-        if paths.exists(self.spark, commit_file):
+        if paths.exists(self.spark, _commit_file(self.path, version)):
             raise FileExistsError(f"another writer has changed the table under {self.path}")
-        placed = (self.regrouped(rows) if regroup else rows).select(*self.schema.names, self.partition.alias("part"))
+        folder = f"{self.path}/rows/version={version}"
+        placed = rows.select(*self.schema.names, self.partition.alias("part"))
         writes = [partial(replace_table, placed, folder, ["part"])]
         if ledger is not None:
             writes.append(partial(replace_table, ledger, f"{self.path}/ledger/version={version}"))
         run_together(self.spark, *writes)
+        # Sizes only serve to choose which layers to merge.
+        return {
+            name: [[version, paths.size(self.spark, f"{folder}/part={name}") if self.merge else 0]]
+            for name in paths.child_names(self.spark, folder, "part=")
+        }
 
-        replaced = set(replacing)
-        kept = {name: old for name, old in self._commit["partitions"].items() if name not in replaced}
-        written = dict.fromkeys(paths.child_names(self.spark, folder, "part="), version)
-        if clashes := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows fall in partitions that are not being replaced: {clashes}")
+    def _publish(self, layers: Layers, ledger: DataFrame | None, properties: dict[str, Any]) -> None:
+        version = self.version + 1
         commit = {
             "version": version,
             "schema": self.schema.jsonValue(),
-            "partitions": kept | written,
+            "merge": self.merge and self.merge._asdict(),
+            "partitions": layers,
             "ledger": self._commit["ledger"] if ledger is None else version,
             "properties": self.properties | properties,
         }
-        paths.publish_text(self.spark, commit_file, json.dumps(commit))
+        paths.publish_text(self.spark, _commit_file(self.path, version), json.dumps(commit))
         self._commit = commit
 
-    def add(self, changes: DataFrame, keys: list[str], ledger: DataFrame | None = None, **properties: Any) -> None:
-        """Add the figures in `changes` to those under the same `keys`, rewriting only their partitions."""
-        touched = []
-        if self.partitions:
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-        self.commit(add_up(self.read(touched).unionByName(changes), *keys), touched, ledger, **properties)
+    def _read_layers(self, layers: Layers) -> DataFrame:
+        return self._read(_layer_folders(self.path, layers), self.schema)
 
     def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
@@ -129,16 +171,34 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*sorted(folders))
 
 
-def _partition_folder(path: str, version: int | str, name: str) -> str:
-    return f"{path}/rows/version={version}/part={name}"
+def _settled_layers(sizes: list[int]) -> int:
+    """How many of a partition's oldest layers are each still larger than all after them."""
+    starts = range(len(sizes) - FEWEST_LAYERS_TO_MERGE + 1)
+    return next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), len(sizes))
+
+
+def _layer_folders(path: str, layers: Layers) -> list[str]:
+    return [f"{path}/rows/version={version}/part={name}" for name, own in layers.items() for version, _ in own]
+
+
+def _commit_file(path: str, version: int) -> str:
+    return f"{path}/commits/version={version}"
 
 
 def last_commit(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The latest commit of the table under `path`. Its `version` is 0 if there is no table yet."""
-    version = max(map(int, paths.child_names(spark, f"{path}/commits", "version=")), default=0)
+    """The latest commit of the table under `path`. Its `version` is 0 if there is no table yet.
+
+    Commits are numbered without gaps, so the last is found by bisection instead of listing them all.
+    """
+    version, missing = 0, 1
+    while paths.exists(spark, _commit_file(path, missing)):
+        version, missing = missing, 2 * missing
+    while missing - version > 1:
+        middle = (version + missing) // 2
+        version, missing = (middle, missing) if paths.exists(spark, _commit_file(path, middle)) else (version, middle)
     if not version:
         return {"version": 0, "partitions": {}, "ledger": None, "properties": {}}
-    return json.loads(paths.read_text(spark, f"{path}/commits/version={version}"))
+    return json.loads(paths.read_text(spark, _commit_file(path, version)))
 
 
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
@@ -146,21 +206,18 @@ def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     commit = last_commit(spark, path)
     if not commit["version"]:
         raise FileNotFoundError(f"there is no stored table under {path}")
-    return StoredTable(spark, path, StructType.fromJson(commit["schema"])).read()
+    merge = commit["merge"] and Merge(**commit["merge"])
+    return StoredTable(spark, path, StructType.fromJson(commit["schema"]), merge=merge).read()
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that the table under `path` no longer uses, for a retention job to clear."""
     commit = last_commit(spark, path)
 
-    def versions(kind: str) -> list[int]:
-        found = map(int, paths.child_names(spark, f"{path}/{kind}", "version="))
-        return sorted(version for version in found if version <= commit["version"])
-
-    folders = [
-        _partition_folder(path, version, name)
-        for version in versions("rows")
-        for name in paths.child_names(spark, f"{path}/rows/version={version}", "part=")
-        if commit["partitions"].get(name) != version
-    ]
-    return folders + [f"{path}/ledger/version={v}" for v in versions("ledger") if v != commit["ledger"]]
+    def versions(kind: str) -> list[str]:
+        found = sorted(map(int, paths.child_names(spark, f"{path}/{kind}", "version=")))
+        return [f"{path}/{kind}/version={version}" for version in found if version <= commit["version"]]
+
+    layers = [f"{rows}/part={name}" for rows in versions("rows") for name in paths.child_names(spark, rows, "part=")]
+    in_use = {*_layer_folders(path, commit["partitions"]), f"{path}/ledger/version={commit['ledger']}"}
+    return [folder for folder in layers + versions("ledger") if folder not in in_use]

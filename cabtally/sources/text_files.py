@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabtally.operators.lookups import Lookup
 from cabtally.session import no_rows, sibling_session
 from cabtally.sources.tables import BATCH_BYTES
+from cabtally.workspace import materialize
 
 # `monotonically_increasing_id` keeps the row's number within its task in the low 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -72,9 +72,13 @@ def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
     block, group = ["file_id", "block_start"], "folder" if per_folder else "file_id"
     sizes = lines.groupBy(*block).count().withColumn("folder", folder_name())
     in_order = Window.partitionBy(group).orderBy(F.length("file_id"), *block)
-    firsts = sizes.withColumn("first_line", F.sum("count").over(in_order) - F.col("count"))
-    line_no = (F.col("first_line") + F.col("block_line")).alias("line_no")
-    return Lookup(firsts, block).attach(lines).select(group, line_no, "line")
+    block_no = F.xxhash64(*block).alias("block_no")
+    firsts = sizes.select(block_no, (F.sum("count").over(in_order) - F.col("count")).alias("first_line"))
+    # Two numbers for each block after the first are far less than the plan of the scan holds about it.
+    offsets = F.broadcast(materialize(firsts.where("first_line > 0")))
+    line_no = (F.zeroifnull("first_line") + F.col("block_line")).alias("line_no")
+    numbered = lines.select("*", block_no).join(offsets, "block_no", "left")
+    return numbered.withColumn("folder", folder_name()).select(group, line_no, "line")
 
 
 def is_header(lines: DataFrame) -> Column:

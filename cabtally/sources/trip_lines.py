@@ -44,12 +44,13 @@ class Field:
         return value if self.is_time else F.when(is_finite(value.cast("float")), value)
 
 
-# The layout of a trip file. Fields 0, 3 and those from 7 on are never read.
+# The layout of a trip file. The other fields are never read.
 PICKUP = Field("pickup_ts", 1, "timestamp_ntz")
 DROPOFF = Field("dropoff_ts", 2, "timestamp_ntz")
 DISTANCE = Field("trip_distance", 4, "double")
 LONGITUDE = Field("pickup_longitude", 5, "double")
 LATITUDE = Field("pickup_latitude", 6, "double")
+DROPOFF_POINT = (Field("dropoff_longitude", 9, "float"), Field("dropoff_latitude", 10, "float"))
 
 ALL_FIELDS = (PICKUP, DROPOFF, DISTANCE, LONGITUDE, LATITUDE)
 # Locations are made from floats, and text that goes through a double is rounded twice.
@@ -80,23 +81,29 @@ def has_fields(fields: Sequence[Field]) -> Column:
 
 
 def summarize_lines(
-    lines: DataFrame, summary: Summary, needed: Sequence[Field], optional: Sequence[Field] = (), strict: bool = False
+    lines: DataFrame,
+    summary: Summary,
+    needed: Sequence[Field],
+    expected: Sequence[Field] = (),
+    optional: Sequence[Field] = (),
+    strict: bool = False,
 ) -> Screened:
-    """Summarize the trips in raw lines, and find the lines that lack a `needed` field.
+    """Summarize the trips in lines without headers, and reject those that lack a `needed` or `expected` field.
 
-    Both come from one scan: an unreadable line passes through the aggregation as a group of its
-    own. With `strict`, the first such line fails the job, even if its trip would not be wanted.
+    Both come from one scan: a rejected line passes through the aggregation as a group of its own.
+    If it has the needed fields it is summarized too, in a row of its own that the caller must add
+    to the others. With `strict`, the first such line fails the job, even if its trip is not wanted.
     """
-    lines = data_lines(lines)
-    readable = has_fields(needed)
-    trips = parse_fields(lines, [*needed, *optional])
+    is_sound = has_fields([*needed, *expected])
+    trips = parse_fields(lines, [*needed, *expected, *optional])
     if strict:
-        failure = unreadable_line_error(", ".join(field.name for field in needed), lines.columns)
-        trips = trips.where(F.when(readable, True).otherwise(failure))
-    trips = trips.where(~readable | summary.wanted)
-    unreadable = [F.when(~readable, F.col(name)).alias(name) for name in lines.columns]
-    groups = materialize(trips.groupBy(*summary.keys, *unreadable).agg(*summary.aggregates))
+        failure = unreadable_line_error(", ".join(field.name for field in (*needed, *expected)), lines.columns)
+        trips = trips.where(F.when(is_sound, True).otherwise(failure))
+    counts = has_fields(needed) & summary.wanted
+    rejected = [F.when(~is_sound, F.col(name)).alias(name) for name in lines.columns]
+    grouped = trips.where(~is_sound | summary.wanted).groupBy(*summary.keys, counts.alias("_counts"), *rejected)
+    groups = materialize(grouped.agg(*summary.aggregates))
     return Screened(
-        accepted=summary.finish(groups.where(F.isnull("line")).drop(*lines.columns)),
+        accepted=summary.finish(groups.where("_counts").drop("_counts", *lines.columns)),
         rejected=groups.where(F.isnotnull("line")).select(*lines.columns),
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cabtally.functions.places import LOCATION
 from cabtally.functions.times import DAY, EPOCH, MINUTE, seconds_since, time_after
 from cabtally.operators.aggregates import by_square, row_count, sums
+from cabtally.operators.lookups import Lookup
+from cabtally.sinks.merging import Merge
 from cabtally.sinks.stored_table import last_commit
 from cabtally.sources.tables import watch_table
 from cabtally.streaming.live_table import LiveTable
@@ -46,23 +48,26 @@ class PickupBursts(LiveTable):
 
     Lone pickups are stored too, since a late trip may make them part of a burst. Time is cut into
     spans of `span_days`, and a partition is named after the spans in which its bursts begin and
-    end. A micro-batch rewrites only the partitions that come near its own trips. Both settings are
-    fixed by the first micro-batch.
+    end. A micro-batch looks up the bursts near its own trips. It appends those that it makes, and
+    withdraws those that they replace by appending negative pickups. Both settings are fixed by the
+    first micro-batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 10 * MINUTE, span_days: int = 28) -> None:
         fixed = last_commit(spark, f"{folder}/table")["properties"]
         self.gap, self.span_days = fixed.get("gap", gap), fixed.get("span_days", span_days)
         partition = F.concat_ws("_", self._span(F.col("first")), self._span(F.col("last")))
-        super().__init__(spark, folder, "location string, first bigint, last bigint, pickups bigint", partition)
+        schema = "location string, first bigint, last bigint, pickups bigint"
+        super().__init__(spark, folder, schema, partition, Merge(["location", "first", "last"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        pieces, nearby = burst_pieces(rows, self.gap), []
+        pieces, nearby = burst_pieces(rows, self.gap), self.table.read([])
         if self.table.partitions:
             pieces = materialize(pieces)
-            nearby = self._partitions_near(pieces)
-        bursts = join_pieces(self.table.read(nearby).unionByName(pieces), self.gap)
-        self.table.commit(bursts, nearby, batch=batch, gap=self.gap, span_days=self.span_days)
+            nearby = materialize(self._bursts_near(pieces))
+        withdrawn = nearby.withColumn("pickups", -F.col("pickups"))
+        changes = join_pieces(nearby.unionByName(pieces), self.gap).unionByName(withdrawn)
+        self.table.append(changes, batch=batch, gap=self.gap, span_days=self.span_days)
 
     def present(self, stored: DataFrame) -> DataFrame:
         times = (time_after(EPOCH, F.col(end)).alias(f"{end}_pickup") for end in ("first", "last"))
@@ -71,6 +76,12 @@ class PickupBursts(LiveTable):
     def _span(self, second: Column) -> Column:
         return F.floor(second / (self.span_days * DAY))
 
+    def _bursts_near(self, pieces: DataFrame) -> DataFrame:
+        ends = (F.min("first") - self.gap).alias("earliest"), (F.max("last") + self.gap).alias("latest")
+        reach = Lookup(pieces.groupBy("location").agg(*ends), ["location"])
+        in_reach = (F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest"))
+        return self.table.look_up(lambda stored: reach.attach(stored).where(in_reach), self._partitions_near(pieces))
+
     def _partitions_near(self, pieces: DataFrame) -> list[str]:
         in_reach = F.sequence(self._span(F.col("first") - self.gap), self._span(F.col("last") + self.gap))
         spans = {span for (span,) in pieces.select(F.explode(in_reach)).distinct().collect()}

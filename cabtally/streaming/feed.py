@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabtally import paths
-from cabtally.functions.measures import finite_distance, mean_from_parts, sum_and_count
+from cabtally.functions.measures import exact_parts, finite_distance, mean_from_parts
 from cabtally.functions.times import DAY, EPOCH, HOUR, calendar_date, month_start, seconds_since, slot_no, weekday_name
-from cabtally.operators.aggregates import add_up, row_count, sums
+from cabtally.operators.aggregates import sums
 from cabtally.operators.lookups import Lookup
-from cabtally.plans.corrections import TRIPS_PER_PARTITION, TripStore
+from cabtally.plans.corrections import TripStore, latest_messages
 from cabtally.session import no_rows
 from cabtally.sinks.folders import replace_table
+from cabtally.sinks.merging import Merge
 from cabtally.sources.tables import SCHEMAS, watch_table
 from cabtally.streaming.live_table import LiveTable, StreamJob
 from cabtally.workspace import materialize, new_folder
@@ -62,9 +63,7 @@ class MessageLog:
             .parquet(*folders)
             .where((F.col("batch") < batch) & F.col("message_id").between(lowest, highest))
         )
-        # With few arrivals, the logged ids are sifted where they lie instead of being shuffled.
-        copies = arrived.attach(earlier, "left_semi") if arrived.is_small else earlier
-        return materialize(arrived.rows.join(copies, "message_id", "left_anti"))
+        return materialize(arrived.rows.join(arrived.matching(earlier), "message_id", "left_anti"))
 
 
 class LandedFeed(StreamJob):
@@ -84,34 +83,45 @@ class LandedFeed(StreamJob):
 class CorrectedWeekdayCounts(LiveTable):
     """Pickups and mean distance per month and weekday, counting each trip by its latest message.
 
-    Messages are merged into a `TripStore`, and the ledger keeps subtotals for each of its
-    partitions. Those of a rewritten partition are counted afresh rather than adjusted, because
-    subtracting a withdrawn huge distance from a sum would not give the small ones back.
+    A `TripStore` remembers each trip's latest message. A micro-batch looks up only its own trips,
+    takes out what they added before and adds what they add now. Distances are summed as
+    `exact_parts`, so a withdrawn trip leaves no residue.
     """
 
-    _FIGURES = "pickup_month date, weekday string, pickups bigint, distance_sum double, distance_count bigint"
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        figures = "pickups bigint, distance_count bigint, units decimal(38,0)"
+        schema = f"pickup_month date, weekday string, exponent int, {figures}"
+        super().__init__(spark, folder, schema, merge=Merge(["pickup_month", "weekday", "exponent"]))
+
+    def trips(self) -> TripStore:
+        return TripStore(self.spark, f"{self.folder}/trips")
 
-    def __init__(self, spark: SparkSession, folder: str, id_range: int = TRIPS_PER_PARTITION) -> None:
-        super().__init__(spark, folder, self._FIGURES)
-        self.id_range = id_range
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # The counts need the trips as they were. If a stop comes in between, the batch comes again,
+        # and merging is harmless to repeat.
+        latest = materialize(latest_messages(rows))
+        super().process(latest, batch)
+        self.trips().merge(latest)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        trips = TripStore.for_feed(rows, f"{self.folder}/trips", self.id_range)
-        touched = trips.merge(rows)
-        keys = {"part": trips.table.partition, "pickup_month": month_start(), "weekday": weekday_name()}
-        recounted = (
-            trips.table.read(touched)
-            .dropna(subset="pickup_ts")
-            .groupBy(*(key.alias(name) for name, key in keys.items()))
-            .agg(row_count(), *sum_and_count("distance", finite_distance()))
+        before = materialize(self.trips().look_up(Lookup(rows.select("trip_id"), ["trip_id"])).select(*rows.columns))
+        after = latest_messages(before.unionByName(rows))
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        sign, (exponent, units) = F.col("sign"), exact_parts(finite_distance())
+        changes = signed.dropna(subset="pickup_ts").select(
+            month_start().alias("pickup_month"),
+            weekday_name().alias("weekday"),
+            exponent.alias("exponent"),
+            sign.alias("pickups"),
+            F.when(units.isNotNull(), sign).alias("distance_count"),
+            (sign * units).alias("units"),
         )
-        untouched = self.table.read_ledger(f"part bigint, {self._FIGURES}").where(~F.col("part").isin(touched))
-        subtotals = materialize(untouched.unionByName(recounted))
-        totals = add_up(subtotals.drop("part"), "pickup_month", "weekday")
-        self.table.commit(totals, self.table.partitions, ledger=subtotals, batch=batch)
+        self.table.append(changes, batch=batch)
 
     def present(self, stored: DataFrame) -> DataFrame:
-        return stored.select("pickup_month", "weekday", "pickups", mean_from_parts("distance"))
+        distance = F.sum(F.col("units") * F.pow(F.lit(2), "exponent")).alias("distance_sum")
+        days = stored.groupBy("pickup_month", "weekday").agg(*sums("pickups", "distance_count"), distance)
+        return days.select("pickup_month", "weekday", "pickups", mean_from_parts("distance"))
 
 
 class LateMessages(LiveTable):

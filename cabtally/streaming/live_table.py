@@ -1,8 +1,8 @@
 """The frame of a streaming job: its checkpoint, its stored table and exactly-once micro-batches.
 
 Trips reach the store weeks late and must still count, so no job uses a watermark. What a job has
-to remember lies in its stored table where a micro-batch touches few partitions, and in Spark's
-state store where it needs single keys.
+to remember lies in its stored table, to which a micro-batch appends only what it changes, or in
+Spark's state store.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabtally import paths
 from cabtally.session import default_settings
 from cabtally.sinks.folders import replace_table
+from cabtally.sinks.merging import Merge
 from cabtally.sinks.stored_table import StoredTable
 
 # State that no watermark clears would outgrow the heap, so it is kept on disk.
@@ -70,9 +71,11 @@ class LiveTable(StreamJob):
     writes before that must be harmless to write twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None, merge: Merge | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table", schema, partition)
+        self.table = StoredTable(spark, f"{folder}/table", schema, partition, merge)
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:

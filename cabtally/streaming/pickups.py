@@ -12,12 +12,14 @@ from cabtally.functions.measures import finite_distance, mean_from_parts, sum_an
 from cabtally.functions.places import AREA, LOCATION
 from cabtally.functions.times import HOUR, MINUTE, hour_of_week, month_start, slot_no, slot_start, wall_clock
 from cabtally.operators.aggregates import add_up, by_square, row_count
+from cabtally.operators.lookups import Lookup
 from cabtally.operators.ordering import busiest_first, top_rows
 from cabtally.periods import Period
 from cabtally.sinks.folders import replace_table
+from cabtally.sinks.merging import Merge
 from cabtally.sources.tables import read_trips, watch_table
 from cabtally.streaming.live_table import LiveTable
-from cabtally.workspace import materialize, new_folder
+from cabtally.workspace import new_folder
 
 SLIDE_SECONDS = 15 * MINUTE
 SURGE_HISTORY = Period(date(2016, 1, 4), date(2016, 7, 4))
@@ -57,7 +59,7 @@ class SlidingAreaPickups(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "window_start timestamp_ntz, area string, pickups bigint, distance_sum double, distance_count bigint"
-        super().__init__(spark, folder, schema, partition=month_start("window_start"))
+        super().__init__(spark, folder, schema, month_start("window_start"), Merge(["window_start", "area"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         quarters = by_square(
@@ -69,7 +71,7 @@ class SlidingAreaPickups(LiveTable):
         first = F.col("quarter") - (HOUR // SLIDE_SECONDS - 1)
         windows = quarters.withColumn("quarter", F.explode(F.sequence(first, "quarter")))
         changes = windows.withColumn("window_start", slot_start(SLIDE_SECONDS, "quarter")).drop("quarter")
-        self.table.add(changes, ["window_start", "area"], batch=batch)
+        self.table.append(changes, batch=batch)
 
     def present(self, stored: DataFrame) -> DataFrame:
         return stored.select("window_start", "area", "pickups", mean_from_parts("distance"))
@@ -88,7 +90,7 @@ class SurgeAlerts(LiveTable):
         self, spark: SparkSession, folder: str, history: Period, factor: float = 3, fewest_pickups: int = 5
     ) -> None:
         schema = "area string, hour_start timestamp_ntz, pickups bigint, expected double"
-        super().__init__(spark, folder, schema, partition=month_start("hour_start"))
+        super().__init__(spark, folder, schema, month_start("hour_start"), Merge(["area", "hour_start", "expected"]))
         self.history = history
         self.factor = factor
         self.fewest_pickups = fewest_pickups
@@ -108,18 +110,19 @@ class SurgeAlerts(LiveTable):
     def apply(self, rows: DataFrame, batch: int) -> None:
         expected = self.spark.read.schema(self._EXPECTED).parquet(f"{self.folder}/expected")
         watched = rows.where(F.col("pickup_ts") >= wall_clock(self.history.end))
-        added = materialize(
+        counted = (
             by_square(watched, AREA, [slot_no(HOUR).alias("hour")])
             .withColumn("hour_start", slot_start(HOUR, "hour"))
             .withColumn("week_hour", hour_of_week("hour_start"))
             .join(expected, ["area", "week_hour"], "left")
             .select("area", "hour_start", "pickups", F.zeroifnull("expected").alias("expected"))
         )
-        touched = self.table.partitions_of(added)
-        stored = self.table.read(touched).withColumn("before", F.col("pickups"))
-        hours = add_up(stored.unionByName(added.withColumn("before", F.lit(0))), "area", "hour_start", "expected")
+        added = Lookup(counted, ["area", "hour_start"])
+        stored = self.table.look_up(added.matching, self.table.partitions_of(added.rows))
+        both = stored.withColumn("before", F.col("pickups")).unionByName(added.rows.withColumn("before", F.lit(0)))
+        hours = add_up(both, *self.table.merge.keys)
         self.set_aside("alerts", hours.where(self._surges("pickups") & ~self._surges("before")).drop("before"), batch)
-        self.table.commit(hours, touched, batch=batch)
+        self.table.append(added.rows, batch=batch)
 
     def present(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn("surge", self._surges("pickups"))

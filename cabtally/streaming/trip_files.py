@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtally.functions.measures import mean_from_parts, mean_parts
 from cabtally.functions.times import month_start
 from cabtally.operators.aggregates import Summary, row_count
+from cabtally.sinks.merging import Merge
 from cabtally.sources.tables import watch_table
-from cabtally.sources.trip_lines import DISTANCE, DROPOFF, PICKUP, summarize_lines
+from cabtally.sources.trip_lines import DISTANCE, DROPOFF, PICKUP, data_lines, summarize_lines
 from cabtally.streaming.live_table import LiveTable
 from cabtally.workspace import new_folder
 
@@ -22,13 +23,13 @@ class MonthlyMeans(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         parts = "distance_sum double, distance_count bigint, duration_sum double, duration_count bigint"
-        super().__init__(spark, folder, f"pickup_month date, trips bigint, {parts}")
+        super().__init__(spark, folder, f"pickup_month date, trips bigint, {parts}", merge=Merge(["pickup_month"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         by_month = Summary([month_start().alias("pickup_month")], [row_count("trips"), *mean_parts()])
-        months, undated = summarize_lines(rows, by_month, [PICKUP], optional=[DROPOFF, DISTANCE])
+        months, undated = summarize_lines(data_lines(rows), by_month, [PICKUP], optional=[DROPOFF, DISTANCE])
         self.set_aside("rejected", undated, batch)
-        self.table.add(months, ["pickup_month"], batch=batch)
+        self.table.append(months, batch=batch)
 
     def present(self, stored: DataFrame) -> DataFrame:
         return stored.select("pickup_month", "trips", mean_from_parts("distance"), mean_from_parts("duration"))

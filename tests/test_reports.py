@@ -86,7 +86,8 @@ def test_a_period_without_trips_gives_empty_reports(ten_trips, tmp_path):
         (GOOD_LINE.removesuffix(",-73.99,40.75"), {"location"}),
         (GOOD_LINE.replace("01-05 10:00", "01-32 10:00"), set(REPORTS)),
         (HEADER, set(REPORTS)),
-        ("  ", set()),
+        ("  ", set(REPORTS)),
+        ("", set(REPORTS)),
     ],
 )
 def test_a_strict_run_fails_only_on_fields_that_it_needs(spark, tmp_path, line, failing):
@@ -98,12 +99,37 @@ def test_a_strict_run_fails_only_on_fields_that_it_needs(spark, tmp_path, line,
             assert not (tmp_path / name).exists()
         else:
             assert all(run(report(), lines, USUAL_MONTH, tmp_path / name))
+    with pytest.raises(PySparkException, match="Unreadable line.*a.csv"):
+        report_runs.write_all_line_reports(lines, f"{tmp_path}/all", 2016, 1)
+    assert not (tmp_path / "all").exists()
 
 
 def test_a_lenient_run_sets_aside_every_copy_of_a_bad_line(spark, tmp_path):
     lines = read_lines(spark, write_file(tmp_path / "a.csv", [HEADER, "junk", GOOD_LINE, "", "junk"]))
     assert run(distance_report(), lines, USUAL_YEAR, tmp_path, tmp_path / "bad") == [["Average Distance\t2.0"]]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("block_line", "line"), [(1, "junk"), (4, "junk")])
+    rejected = spark.read.parquet(str(tmp_path / "bad")).select("block_line", "line")
+    assert_same_rows(rejected, [(1, "junk"), (3, ""), (4, "junk")])
+
+
+def test_one_scan_of_raw_lines_gives_the_five_single_runs(spark, tmp_path):
+    # Read through a double, this latitude would land on the other side of a rounding half.
+    rounded_twice = GOOD_LINE.replace("40.75", "40.750150680541992")
+    faults = [("2.0", "abc"), (" 10:10:00", ""), (",40.75", ""), ("01-05 10:00", "01-32 10:00"), (GOOD_LINE, "")]
+    faulty = [GOOD_LINE.replace(*fault) for fault in faults]
+    texts = [HEADER, *TEN_TRIPS, rounded_twice, *faulty, *(line.replace("2016", "2015") for line in faulty)]
+    lines = read_lines(spark, write_file(tmp_path / "a.csv", texts))
+    report_runs.write_all_line_reports(lines, f"{tmp_path}/all", 2016, 1, f"{tmp_path}/all/bad")
+    for name, report, period in [
+        ("distance_year", distance_report(), USUAL_YEAR),
+        ("duration_month", duration_report(), USUAL_MONTH),
+        ("locations_year", location_report(), USUAL_YEAR),
+        ("locations_month", location_report(), USUAL_MONTH),
+        ("weekdays_month", weekday_report(), USUAL_MONTH),
+    ]:
+        folders = [tmp_path / "all" / name / part.removesuffix("mean") for part in report.output_names]
+        assert list(map(folder_lines, folders)) == run(report, lines, period, tmp_path / name, tmp_path / "bad" / name)
+    assert "(40.7501,-73.9900)\t1" in folder_lines(tmp_path / "all" / "locations_year" / "counts")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/all/bad"), spark.read.parquet(f"{tmp_path}/bad/*").distinct())
 
 
 def test_the_folder_of_a_stopped_run_is_replaced(ten_trips, tmp_path):

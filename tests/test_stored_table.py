@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cabtally.sinks.merging import Merge
 from cabtally.sinks.stored_table import StoredTable, read_stored_table, superseded_folders
 from tests.comparing import assert_same_rows
 from tests.stops import stopped_at_commit
@@ -14,25 +15,35 @@ SCHEMA = "kind string, pickups bigint"
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    table = StoredTable(spark, str(tmp_path), SCHEMA, F.col("kind"))
-    table.add(spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], SCHEMA), ["kind"], spark.range(1), batch=0)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, F.col("kind"), Merge(["kind"]))
+    table.append(spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], SCHEMA), spark.range(1), batch=0)
     return table
 
 
-def test_an_update_rewrites_only_the_partitions_it_touches(spark, table):
-    untouched = table.read(["b"]).inputFiles()
-    table.add(spark.createDataFrame([("a", 4), ("c", 1)], SCHEMA), ["kind"])
-    assert_same_rows(read_stored_table(spark, table.path), [("a", 7), ("b", 5), ("c", 1)])
-    assert table.read(["b"]).inputFiles() == untouched
-    assert superseded_folders(spark, table.path) == [f"{table.path}/rows/version=1/part=a"]
+def test_an_append_rewrites_nothing(spark, table):
+    before = set(table.read().inputFiles())
+    table.append(spark.createDataFrame([("a", 4), ("b", -5), ("c", 1)], SCHEMA))
+    assert_same_rows(read_stored_table(spark, table.path), [("a", 7), ("c", 1)])
+    assert before < set(table.read().inputFiles()) and superseded_folders(spark, table.path) == []
+
+
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, pickups bigint", merge=Merge(["id"]))
+    for rows in [50_000, *[2] * 12]:
+        table.append(spark.range(rows).withColumn("pickups", F.lit(1)))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 5
+    assert table.reopened().version == 13
+    assert_same_rows(read_stored_table(spark, table.path).groupBy("pickups").count(), [(13, 2), (1, 49_998)])
+    superseded = superseded_folders(spark, table.path)
+    assert superseded == [f"{table.path}/rows/version={version}/part=all" for version in range(2, 10)]
 
 
 def test_a_stopped_update_leaves_no_trace(spark, table):
     with stopped_at_commit():
-        table.add(spark.createDataFrame([("a", 4), ("c", 1)], SCHEMA), ["kind"], spark.range(2), batch=1)
+        table.append(spark.createDataFrame([("a", 4), ("c", 1)], SCHEMA), spark.range(2), batch=1)
     table = table.reopened()
     assert (table.properties, table.read_ledger("id bigint").count()) == ({"batch": 0}, 1)
-    table.add(spark.createDataFrame([("b", 1)], SCHEMA), ["kind"])
+    table.append(spark.createDataFrame([("b", 1)], SCHEMA))
     assert_same_rows(table.read(), [("a", 3), ("b", 6)])
 
 
@@ -47,7 +58,7 @@ def test_rows_cannot_displace_a_partition_that_was_not_named(spark, table):
 
 
 def test_a_writer_that_missed_a_commit_is_refused_before_it_writes(spark, table):
-    table.reopened().add(spark.createDataFrame([("a", 4)], SCHEMA), ["kind"])
+    table.reopened().append(spark.createDataFrame([("a", 4)], SCHEMA))
     with pytest.raises(FileExistsError):
-        table.add(spark.createDataFrame([("b", 1)], SCHEMA), ["kind"])
+        table.append(spark.createDataFrame([("b", 1)], SCHEMA))
     assert_same_rows(table.reopened().read(), [("a", 7), ("b", 5)])

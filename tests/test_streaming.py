@@ -94,7 +94,7 @@ def test_each_surge_is_alerted_once(spark, edge_dir, bumpy_run):
 
 
 def test_corrected_counts(edge_dir, bumpy_run):
-    job = bumpy_run(lambda spark, folder: CorrectedWeekdayCounts(spark, folder, id_range=50), "trip_feed")
+    job = bumpy_run(CorrectedWeekdayCounts, "trip_feed")
     assert_matches_sql(job.read(), edge_dir, feed_sql.CORRECTED_WEEKDAY_COUNTS)
 
 
@@ -182,7 +182,7 @@ def test_a_correction_withdraws_a_trip_without_residue(spark, tmp_path):
     def message(number: int, trip_id: int, pickup: str | None, distance: float) -> tuple:
         return number, trip_id, datetime(2016, 2, 1), *trip(pickup, distance=distance)
 
-    inbox, job = Inbox(spark, tmp_path / "inbox", "trip_feed"), CorrectedWeekdayCounts(spark, f"{tmp_path}/job", 2)
+    inbox, job = Inbox(spark, tmp_path / "inbox", "trip_feed"), CorrectedWeekdayCounts(spark, f"{tmp_path}/job")
     first = [message(1, 1, "2016-01-04", 0.5), message(2, 2, "2016-01-04", 1e30), message(3, 3, "2016-01-05", 1)]
     job.catch_up(inbox.add(first))
     counts = job.catch_up(inbox.add([message(4, 2, "2016-01-04", 1.5), message(5, 3, None, 1)]))

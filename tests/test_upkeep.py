@@ -11,9 +11,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cabtally.operators import lookups
 from cabtally.periods import Period
-from cabtally.plans import corrections, corrections_sql, incremental_sql, intake, intake_sql
+from cabtally.plans import corrections_sql, incremental_sql, intake, intake_sql
 from cabtally.plans.corrections import TripStore
 from cabtally.plans.incremental import DeliveredTrips, LocationCounts
 from cabtally.plans.quality import without_copies
@@ -41,16 +40,31 @@ def test_loading_twice_leaves_one_table_by_month_and_the_undated_lines(spark, tm
     path = write_file(tmp_path / "a.csv", [HEADER, *TEN_TRIPS, "", "junk", ",2016-02-03 10:00:00"])
     for _ in range(2):
         table = intake.load_trip_table(read_lines(spark, path), f"{tmp_path}/trips", f"{tmp_path}/bad")
-    assert table.count() == 11 and len(list(tmp_path.glob("trips/pickup_month=*"))) == 4
+    assert table.count() == spark.read.parquet(f"{tmp_path}/trips").count() == 11
+    assert len(list(tmp_path.glob("trips/pickup_month=*"))) == 4
     february = Period.month(2016, 2).select(table)
     assert_same_rows(february.select("line_no", "trip_distance"), [(7, 5.0), (8, 8.0), (13, None)])
     assert spark.read.parquet(f"{tmp_path}/bad").collect() == [(f"file:{path}", 12, "junk")]
 
 
+def test_loading_reads_each_line_once(spark, edge_dir, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = read_table(spark, edge_dir, "trip_lines")
+    intake.load_trip_table(lines.mapInArrow(counted, lines.schema), f"{tmp_path}/trips", f"{tmp_path}/bad").collect()
+    assert seen.value == lines.count() and spark.read.parquet(f"{tmp_path}/bad").count() > 0
+
+
 def test_a_line_with_several_faults_is_set_aside_once(spark, tmp_path):
-    lines = read_lines(spark, write_file(tmp_path / "a.csv", [HEADER, TEN_TRIPS[0], HEADER]))
-    assert intake.validate_trips(lines, f"{tmp_path}/bad").where("problem = 'malformed'").count() == 5
-    assert spark.read.parquet(f"{tmp_path}/bad").select("line_no", "line").collect() == [(2, HEADER)]
+    lines = read_lines(spark, write_file(tmp_path / "a.csv", [HEADER, TEN_TRIPS[0], HEADER, " "]))
+    problems = intake.validate_trips(lines, f"{tmp_path}/bad").groupBy("line_no", "problem").count()
+    assert_same_rows(problems, [(2, "malformed", 5), (3, "missing", 5)])
+    assert spark.read.parquet(f"{tmp_path}/bad").select("line_no", "line").collect() == [(2, HEADER), (3, " ")]
 
 
 def test_removing_copies_twice_removes_nothing_more(spark, edge_dir):
@@ -112,24 +126,16 @@ def test_deliveries_in_a_folder_may_be_empty_or_oddly_named(spark, tmp_path):
     assert_same_rows(trips.summary().select("pickup_month", "trips"), [(date(2016, 1, 1), 2), (date(2016, 2, 1), 1)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_feed_batches_merge_alike_in_any_order_and_after_a_stop(spark, edge_dir, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(corrections, "SHORTEST_ID_RANGE", 1)
+def test_feed_batches_merge_alike_in_any_order_and_after_a_stop(spark, edge_dir, tmp_path):
     trips, feed = read_trips(spark, edge_dir), read_table(spark, edge_dir, "trip_feed")
     recent = F.year("sent_ts") >= 2016
     store = TripStore.copy_of(trips, str(tmp_path))
-    assert len(store.merge(feed.where(recent))) < len(store.table.partitions) / 2
+    store.merge(feed.where(recent))
     with stopped_at_commit():
         store.merge(feed.where(~recent))
-    for _ in range(2):
-        store = TripStore.copy_of(trips, str(tmp_path))
-        store.merge(feed.where(~recent))
-        assert_matches_sql(store.read(), edge_dir, corrections_sql.MERGED_TRIPS)
-
-
-@pytest.mark.parametrize("trip_id", ["id", "xxhash64(id)", "if(id = 5, 9000000000000000000, id)"])
-def test_a_store_has_a_handful_of_partitions_however_its_ids_are_spread(spark, tmp_path, trip_id):
-    messages = spark.range(5_000).selectExpr(f"{trip_id} AS trip_id")
-    store = TripStore.for_feed(messages, str(tmp_path), shortest_range=10)
-    assert 5 <= len(store.table.partitions_of(messages)) <= 12
+    store = TripStore.copy_of(trips, str(tmp_path))
+    store.merge(feed.where(~recent))
+    assert_matches_sql(store.read(), edge_dir, corrections_sql.MERGED_TRIPS)
+    while any("/version=1/" in file for file in store.read().inputFiles()):
+        store.merge(feed.withColumn("trip_id", F.col("trip_id") - store.table.version * 10**12).union(feed))
+    assert_matches_sql(store.read().where("trip_id > -1e11"), edge_dir, corrections_sql.MERGED_TRIPS)

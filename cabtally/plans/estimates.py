@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.measures import trip_measures
-from cabtally.functions.places import AREA, LOCATION, has_known_point
+from cabtally.functions.places import AREA, GRID_KEYS, LOCATION, has_known_point
 from cabtally.functions.times import WEEKDAYS, calendar_date, period_label, weekday_label, weekday_no
-from cabtally.operators.aggregates import add_up, by_square, row_count, sums
+from cabtally.operators.aggregates import add_up, label_squares, row_count, sums
 from cabtally.periods import USUAL_YEAR, Period
 from cabtally.plans.demand import GRAINS
 from cabtally.plans.distributions import PERCENTS
@@ -21,7 +22,9 @@ from cabtally.workspace import new_folder
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
-# The tasks' frequent-item sketches are merged in this many groups before they are merged into one.
+# A KLL sketch of this size takes about 400 KB at most, and is off by about 0.02% of the ranks.
+RANK_SKETCH_SIZE = 16_384
+# The tasks' sketches are merged in this many groups before they are merged into one.
 MERGE_GROUPS = 512
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
@@ -63,17 +66,26 @@ def frequent_locations(trips: DataFrame, period: Period, share: float = 0.001) -
     return found.where(F.col("estimated_pickups") >= F.col("total_pickups") * share * 0.75)
 
 
-def area_percentiles(
-    trips: DataFrame, period: Period, percents: Sequence[int] = PERCENTS, accuracy: int = 5_000
-) -> DataFrame:
-    """Percentiles of distance and duration per area, off by at most 1/`accuracy` of the ranks."""
+def area_percentiles(trips: DataFrame, period: Period, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Percentiles of distance and duration per area, from sketches that are exact for quiet areas.
+
+    Every task has a sketch of a busy area, so these are merged in groups first.
+    """
     shares = [percent / 100 for percent in percents]
-    summaries = (
-        F.struct(F.lit(measure), F.count(value), F.percentile_approx(value, shares, accuracy))
-        for measure, value in trip_measures().items()
+    stacked = F.explode(F.create_map(*chain(*((F.lit(name), value) for name, value in trip_measures().items()))))
+    merge_group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+    sketches = (
+        period.select(trips)
+        .where(has_known_point())
+        .select(*AREA.keys, stacked.alias("measure", "value"))
+        .dropna(subset="value")
+        .select("*", merge_group)
+        .groupBy(*GRID_KEYS, "measure", "merge_group")
+        .agg(row_count("trips"), F.kll_sketch_agg_double("value", RANK_SKETCH_SIZE).alias("sketch"))
     )
-    areas = by_square(period.select(trips), AREA, aggregates=[F.array(*summaries).alias("summaries")])
-    measures = areas.select("area", F.inline("summaries").alias("measure", "trips", "found")).where("trips > 0")
+    merged = F.kll_merge_agg_double("sketch", RANK_SKETCH_SIZE)
+    found = F.kll_sketch_get_quantile_double(merged, F.lit(shares)).alias("found")
+    measures = label_squares(sketches.groupBy(*GRID_KEYS, "measure").agg(*sums("trips"), found), AREA)
     percentiles = {f"p{percent}": F.get("found", place) for place, percent in enumerate(percents)}
     return measures.withColumns(percentiles).drop("found")
 

@@ -8,10 +8,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from cabtally.operators.lookups import spread_join
+from cabtally.operators import lookups
 from cabtally.periods import USUAL_YEAR
-from cabtally.plans import corrections, demand, locations, maps, quality
+from cabtally.plans import corrections, demand, estimates, locations, maps, quality
 from cabtally.plans.reports import location_report
+from cabtally.sources.text_files import number_lines, read_lines
 from cabtally.streaming.bursts import burst_pieces, join_pieces
 
 COPIES = 200_000
@@ -41,9 +42,15 @@ def shuffled_rows(plan) -> Iterator[int]:
         yield from shuffled_rows(plan.children().apply(child))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_copies_are_merged_before_any_shuffle(spark, name):
-    flood = spark.range(0, COPIES, numPartitions=4).selectExpr(
+def shuffles_of(result) -> list[int]:
+    """Run `result`, and return the rows of its shuffles from the last to the first."""
+    assert result.collect()
+    return list(shuffled_rows(result._jdf.queryExecution().executedPlan()))
+
+
+@pytest.fixture(scope="module")
+def flood(spark):
+    copies = spark.range(0, COPIES, numPartitions=4).selectExpr(
         "id AS message_id",
         "1L AS trip_id",
         "TIMESTAMP_NTZ '2016-05-01 08:00:00' AS pickup_ts",
@@ -54,14 +61,43 @@ def test_copies_are_merged_before_any_shuffle(spark, name):
         "40.75D AS pickup_latitude",
     )
     # The checkpoint hides from the optimizer that the columns are constant.
-    result = JOBS[name](flood.checkpoint())
-    assert result.collect()
-    assert 0 < max(shuffled_rows(result._jdf.queryExecution().executedPlan())) < COPIES / 20
+    return copies.checkpoint()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_copies_are_merged_before_any_shuffle(flood, name):
+    assert 0 < max(shuffles_of(JOBS[name](flood))) < COPIES / 20
+
+
+def test_a_busy_area_has_its_sketches_merged_in_groups(flood, monkeypatch, many_tasks):
+    monkeypatch.setattr(estimates, "MERGE_GROUPS", 4)
+    trips = flood.withColumn("trip_distance", F.col("message_id") + 1.0).repartition(16).checkpoint()
+    result = estimates.area_percentiles(trips, USUAL_YEAR)
+    from_groups, from_tasks = shuffles_of(result)
+    assert from_tasks == 2 * 16 and from_groups <= 2 * 4
+    found = result.where("measure = 'distance'").select("trips", "p50", "p90", "p99").first()
+    assert found == pytest.approx([share * COPIES for share in (1, 0.5, 0.9, 0.99)], abs=COPIES / 1_000)
+
+
+def test_count_changes_shuffle_only_the_corrected_trips(flood, monkeypatch, many_tasks):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    trips = flood.withColumn("trip_id", F.col("message_id"))
+    result = corrections.count_changes(trips, trips.where("trip_id % 100 = 0").withColumn("pickup_latitude", F.lit(41.0)))
+    assert max(shuffles_of(result)) < 1.1 * COPIES / 100
+    assert sorted(row.difference for row in result.collect()) == [-COPIES / 100, COPIES / 100]
+
+
+def test_numbering_shuffles_no_line(spark, tmp_path, monkeypatch, settings, many_tasks):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "lines.txt").write_text("".join(f"{number}\n" for number in range(5_000)))
+    numbered = number_lines(read_lines(spark, str(tmp_path)))
+    assert shuffles_of(numbered) == [] and numbered.where("line_no = bigint(line)").count() == 5_000
 
 
 def test_a_spread_join_splits_the_heavy_key_and_copies_no_other(spark, many_tasks):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
-    joined = spread_join(rows, spark.range(30_000).toDF("key"), ["key"]).select(F.spark_partition_id())
+    joined = lookups.spread_join(rows, spark.range(30_000).toDF("key"), ["key"]).select(F.spark_partition_id())
     tasks = Counter(task for (task,) in joined.collect())
     assert tasks.total() == 30_000 and max(tasks.values()) < 15_000
-    assert max(shuffled_rows(joined._jdf.queryExecution().executedPlan())) < 30_008
+    assert max(shuffles_of(joined)) < 30_008

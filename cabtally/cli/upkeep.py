@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
-from cabtally.cli.commands import OUTPUT, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument
+from cabtally.cli.commands import OUTPUT, RESULT, TRIP_FILES, TRIP_TABLE, Commands, argument, period_option
 from cabtally.cli.inputs import open_trips
 from cabtally.paths import protect_files
-from cabtally.plans import corrections, intake
+from cabtally.periods import Period
+from cabtally.plans import corrections, flows, history, intake, layouts
 from cabtally.plans.incremental import DeliveredTrips, LocationCounts
 from cabtally.sinks.folders import create_table
 from cabtally.sinks.stored_table import read_stored_table, superseded_folders
@@ -34,6 +37,18 @@ def validate(spark: SparkSession, files: str, output: str, rejected: str) -> Non
     create_table(intake.validate_trips(read_lines(spark, files), rejected), output)
 
 
+@commands.add(TRIP_FILES, RESULT)
+def profile_fields(spark: SparkSession, files: str, output: str) -> None:
+    """Show what each field of each file holds, to spot a changed layout."""
+    create_table(layouts.field_profiles(read_lines(spark, files)), output)
+
+
+@commands.add(TRIP_FILES, RESULT, period_option("2016"))
+def area_flows(spark: SparkSession, files: str, output: str, period: Period) -> None:
+    """Count the trips between pickup and drop-off areas, with their usual travel time."""
+    create_table(flows.area_flows(read_lines(spark, files), period), output)
+
+
 @commands.add(DELIVERIES, RESULT)
 def audit(spark: SparkSession, folder: str, output: str) -> None:
     """Check each delivered file for a missing header, bad lines and trips outside its month."""
@@ -75,6 +90,22 @@ def feed_changes(spark: SparkSession, trips: str, feed: str, output: str) -> Non
     create_table(corrections.count_changes(open_trips(spark, trips), spark.read.parquet(feed)), output)
 
 
+@commands.add(TRIP_TABLE, FEED, RESULT)
+def trip_history(spark: SparkSession, trips: str, feed: str, output: str) -> None:
+    """Write every version of every trip, with the time it was valid."""
+    create_table(history.trip_versions(open_trips(spark, trips), spark.read.parquet(feed)), output)
+
+
+@commands.add(
+    argument("versions", "a table that trip-history wrote"),
+    argument("time", "a wall-clock time, such as 2016-03-01T06:00", type=datetime.fromisoformat),
+    RESULT,
+)
+def trips_as_of(spark: SparkSession, versions: str, time: datetime, output: str) -> None:
+    """Write the typed trips as they were known at a time, for making a report again."""
+    create_table(history.trips_as_of(spark.read.parquet(versions), time), output)
+
+
 @commands.add(STORED, RESULT)
 def export(spark: SparkSession, table: str, output: str) -> None:
     """Write the current rows of a stored table as plain Parquet."""

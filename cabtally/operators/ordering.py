@@ -78,9 +78,26 @@ class SortedRows:
 
     def with_position(self) -> DataFrame:
         """The rows with a `position` that runs from 1 within each group."""
+        return self._numbered(self._sliced).select(*self._columns, "position")
+
+    def with_neighbour(self, value: Column, side: int, numbered: bool = False) -> DataFrame:
+        """The rows with the `value` of the row before (`side` -1) or after (1) in their group, as `neighbour`.
+
+        It is null at the group's end. With `numbered`, they get their `position` too.
+        """
+        keys = [*self._by, "_slice"]
+        marked = self._sliced.withColumn("_value", F.struct(value.alias("neighbour")))
+        edges = marked.groupBy(*keys).agg((F.min_by if side > 0 else F.max_by)("_value", "_row").alias("_value"))
+        across = F.lead("_value", side).over(Window.partitionBy(*self._by).orderBy("_slice"))
+        # Only a group that runs on into another slice has a row here, so there is at most one per slice.
+        seams = F.broadcast(edges.select(*keys, across.alias("_across")).dropna(subset="_across"))
+        within = F.lead("_value", side).over(Window.partitionBy(*keys).orderBy("_row"))
+        found = marked.join(seams, keys, "left").withColumn("neighbour", F.coalesce(within, "_across")["neighbour"])
+        return (self._numbered(found) if numbered else found).drop("_slice", "_row", "_value", "_across")
+
+    def _numbered(self, sliced: DataFrame) -> DataFrame:
         keys = [*self._by, "_slice"]
         slices = self._sliced.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("_row").alias("first"))
         before = F.sum("rows").over(Window.partitionBy(*self._by).orderBy("_slice")) - F.col("rows")
         shifts = slices.select(*keys, (before - F.col("first") + 1).alias("_shift"))
-        position = (F.col("_row") + F.col("_shift")).alias("position")
-        return Lookup(shifts, keys).attach(self._sliced).select(*self._columns, position)
+        return Lookup(shifts, keys).attach(sliced).withColumn("position", F.expr("_row + _shift")).drop("_shift")

@@ -7,22 +7,22 @@ something independent to compare the Spark jobs with. It reads the tables as vie
 from __future__ import annotations
 
 
-def _square(decimals: int) -> str:
-    """The name of the square that the float columns `lat` and `lon` lie in, or null."""
+def square(decimals: int, lat: str = "lat", lon: str = "lon") -> str:
+    """The name of the square that the floats `lat` and `lon` lie in, or null."""
     latitude, longitude = (
         f"if(signbit({axis}), '-', '') || printf('%.{decimals}f', round(abs({axis}) * 1e{decimals}) / 1e{decimals})"
-        for axis in ("lat", "lon")
+        for axis in (lat, lon)
     )
-    known = "isfinite(lat) AND isfinite(lon) AND (lat <> 0 OR lon <> 0)"
+    known = f"isfinite({lat}) AND isfinite({lon}) AND ({lat} <> 0 OR {lon} <> 0)"
     return f"CASE WHEN {known} THEN '(' || {latitude} || ',' || {longitude} || ')' END"
 
 
-def _time(text: str) -> str:
+def good_time(text: str) -> str:
     shape = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} > '0001' THEN try_cast({text} AS TIMESTAMP) END"
 
 
-def _number(text: str) -> str:
+def good_number(text: str) -> str:
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite(try_cast({value} AS FLOAT)) THEN {value} END"
@@ -42,8 +42,8 @@ def described(trips: str) -> str:
                CASE WHEN isfinite(trip_distance) THEN trip_distance END AS distance,
                date_diff('second', pickup_ts, dropoff_ts) AS duration,
                date_diff('second', pickup_ts::TIME, dropoff_ts::TIME) AS clock_duration,
-               {_square(4)} AS location,
-               {_square(2)} AS area,
+               {square(4)} AS location,
+               {square(2)} AS area,
                CASE WHEN {on_earth} THEN try_cast(round(lat * 1e4) AS INT) END AS lat_index,
                CASE WHEN {on_earth} THEN try_cast(round(lon * 1e4) AS INT) END AS lon_index
         FROM (SELECT *, try_cast(pickup_latitude AS FLOAT)::DOUBLE AS lat,
@@ -74,11 +74,11 @@ FIELD_TEXTS = """(
 
 TYPED_FIELDS = f"""(
     SELECT file_id, line_no, is_blank,
-           {_time("pickup_ts")} AS pickup_ts,
-           {_time("dropoff_ts")} AS dropoff_ts,
-           {_number("trip_distance")} AS trip_distance,
-           {_number("pickup_longitude")} AS pickup_longitude,
-           {_number("pickup_latitude")} AS pickup_latitude
+           {good_time("pickup_ts")} AS pickup_ts,
+           {good_time("dropoff_ts")} AS dropoff_ts,
+           {good_number("trip_distance")} AS trip_distance,
+           {good_number("pickup_longitude")} AS pickup_longitude,
+           {good_number("pickup_latitude")} AS pickup_latitude
     FROM {FIELD_TEXTS})"""
 
 LINE_TRIPS = described(f"(SELECT * FROM {TYPED_FIELDS} WHERE line_no <> 0 AND pickup_ts IS NOT NULL)")

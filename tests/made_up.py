@@ -126,7 +126,8 @@ def _edge_trip(chance: random.Random) -> tuple:
 
 def _edge_line(chance: random.Random) -> str:
     pickup, dropoff, *numbers = ("" if value is None else str(value) for value in _edge_trip(chance))
-    fields = [chance.choice(["1", "#1", '"1', ""]), pickup, dropoff, "1", *numbers, "note\twith a tab"]
+    fields = [chance.choice(["1", "#1", '"1', ""]), pickup, dropoff, "1", *numbers, "note\twith a tab", ""]
+    fields += map(str, _edge_trip(random.Random(pickup + dropoff))[-2:])
     if chance.random() < 0.3:
         place = chance.choice([1, 2, 4, 5, 6])
         fields[place] = chance.choice(ODD_TIME_TEXTS if place < 3 else ODD_NUMBER_TEXTS)

@@ -1,39 +1,14 @@
-"""The command line. It exits with 2 for wrong arguments and with 1 for a job that fails."""
+"""The command line for trip data."""
 
 from __future__ import annotations
 
-import argparse
-import sys
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
-
 from cabtally.cli import analyses, reports, streams, upkeep
-from cabtally.cli.commands import NewFolder
-from cabtally.paths import exists
-from cabtally.session import build_session
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cabtally", description="Taxi-trip reports and analyses on Spark.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (reports, upkeep, analyses, streams):
-        module.commands.add_to(subparsers)
-    return parser
+from cabtally.cli.commands import run_command
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = vars(build_parser().parse_args(arguments))
-    run = options.pop("run")
-    try:
-        spark = build_session()
-        for value in options.values():
-            if isinstance(value, NewFolder) and exists(spark, value):
-                raise FileExistsError(f"{value} exists already")
-        run(spark, **options)
-    except (ValueError, OSError, PySparkException, Py4JError) as failure:
-        print(f"cabtally: {failure}", file=sys.stderr)
-        return 1
-    return 0
+    groups = [module.commands for module in (reports, upkeep, analyses, streams)]
+    return run_command("cabtally", "Taxi-trip reports and analyses on Spark.", groups, arguments)

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+
+from cabtally.paths import exists
 from cabtally.periods import Period
+from cabtally.session import build_session
 
 Argument = tuple[str, dict[str, Any]]
 
@@ -58,3 +64,23 @@ class Commands:
             for name, settings in arguments:
                 parser.add_argument(name, **settings)
             parser.set_defaults(run=run)
+
+
+def run_command(program: str, purpose: str, groups: Sequence[Commands], arguments: Sequence[str] | None) -> int:
+    """Run the command that `arguments` name. The exit code is 2 for wrong arguments and 1 for a job that fails."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for group in groups:
+        group.add_to(subparsers)
+    options = vars(parser.parse_args(arguments))
+    run = options.pop("run")
+    try:
+        spark = build_session()
+        for value in options.values():
+            if isinstance(value, NewFolder) and exists(spark, value):
+                raise FileExistsError(f"{value} exists already")
+        run(spark, **options)
+    except (ValueError, OSError, PySparkException, Py4JError) as failure:
+        print(f"{program}: {failure}", file=sys.stderr)
+        return 1
+    return 0

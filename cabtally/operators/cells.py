@@ -15,6 +15,7 @@ from cabtally.functions.places import CELL, cell_indexes, has_point_on_earth
 from cabtally.operators.aggregates import row_count
 from cabtally.operators.graphs import components_within, connected_components
 from cabtally.operators.lookups import Lookup
+from cabtally.session import shuffle_partitions
 from cabtally.workspace import materialize
 
 TILE = ("tile_row", "tile_column")
@@ -83,7 +84,7 @@ def over_neighbours(cells: DataFrame, offsets: Sequence[Offset], *aggregates: Co
     """
     reach = max(abs(step) for offset in offsets for step in offset)
     # A stated number keeps Spark from merging partitions that only look small before the fan-out.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(cells.sparkSession)
     tiled = in_nearby_tiles(cells, reach, reach).repartition(tasks, *TILE)
     steps = F.expr(f"array({', '.join(f'struct({north}, {east})' for north, east in offsets)})")
     seen = tiled.select("*", F.posexplode(steps).alias("offset_no", "step")).select(

@@ -20,11 +20,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def per_batch(function: Callable[..., pa.Array], result_type: str, *inputs: Column | str) -> Column:
-    """The column that `function` makes of the Arrow arrays of `inputs`."""
-    bound_batches(SparkSession.active())
+def per_batch(spark: SparkSession, function: Callable[..., pa.Array], schema: str, *inputs: Column | str) -> Column:
+    """The column that `function` makes of the Arrow arrays of `inputs`, which come in bounded batches."""
+    bound_batches(spark)
     # The mark keeps the optimizer from copying the costly call into every filter that uses its result.
-    return F.arrow_udf(function, result_type).asNondeterministic()(*inputs)
+    return F.arrow_udf(function, schema).asNondeterministic()(*inputs)
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

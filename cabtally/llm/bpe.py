@@ -121,7 +121,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) ->
         ids = tokenizer.encode(texts)
         return binaries(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()) if packed else ids
 
-    return docs.withColumn("ids", per_batch(encode, "binary" if packed else "array<int>", valid_text()))
+    ids = per_batch(docs.sparkSession, encode, "binary" if packed else "array<int>", valid_text())
+    return docs.withColumn("ids", ids)
 
 
 def decode_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -133,7 +134,7 @@ def decode_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             ids = pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int64))
         return tokenizer.decode(ids)
 
-    return docs.withColumn("text", per_batch(decode, "string", "ids"))
+    return docs.withColumn("text", per_batch(docs.sparkSession, decode, "string", "ids"))
 
 
 def round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class LanguageModel:
     trees: dict[str, ContextTree]
     order: int
 
-    def prediction(self) -> Column:
+    def prediction(self, spark: SparkSession) -> Column:
         """A struct of the `lang_pred`, `score` and `bits_per_byte` of each whole `text`.
 
         The score is the chance of that language among all, and against plain bytes as "none of
@@ -41,7 +41,7 @@ class LanguageModel:
         name. A text that is null or has no letter, and any text if nothing was learned, is `und`
         with score 0 and no bits.
         """
-        return per_batch(self._predict, PREDICTION, valid_text())
+        return per_batch(spark, self._predict, PREDICTION, valid_text())
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         grams, offsets = _text_grams(texts, self.order)
@@ -83,14 +83,14 @@ def fit_languages(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with the columns of `LanguageModel.prediction`, which replace any of those names."""
-    return with_fields(docs, model.prediction())
+    return with_fields(docs, model.prediction(docs.sparkSession))
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least that score."""
     name = spare_name(docs, "language")
     is_known = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= least_score)
-    return docs.withColumn(name, model.prediction()).where(is_known).drop(name)
+    return docs.withColumn(name, model.prediction(docs.sparkSession)).where(is_known).drop(name)
 
 
 def _sample(labelled: DataFrame, texts_per_language: int, sample_bytes: int) -> DataFrame:

@@ -26,6 +26,8 @@ from cabtally.workspace import store
 USUAL_END_ID = 2
 PIECES_PER_LOT = 2**15
 
+_PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -70,7 +72,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, longest: int, end_id: int
         pieces = struct_of(start=starts, length=np.diff(bounds), ids=binaries(ids, bounds))
         return pa.ListArray.from_arrays(offsets_of(counts), pieces)
 
-    pieces = per_batch(cut, "array<struct<start: bigint, length: bigint, ids: binary>>", valid_text())
+    pieces = per_batch(docs.sparkSession, cut, _PIECES, valid_text())
     listed = docs.select("doc_id", pieces.alias("pieces"))
     return listed.select("doc_id", F.posexplode("pieces").alias("piece", "cut")).select("doc_id", "piece", "cut.*")
 

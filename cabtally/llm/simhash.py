@@ -36,17 +36,20 @@ _QUARTERS = 4
 _BASE = 128
 
 
-def fingerprint(shingle_words: int = 3) -> Column:
-    """The 64-bit SimHash of each whole `text`, with A-Z in lower case.
+def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Every row with the 64-bit SimHash of its whole `text`, with A-Z in lower case, as `fingerprint`.
 
     A bit is set if it is set in the XXH64 of over half of the word shingles, repeats included. A
     text with fewer words is one shingle. One that is null or has no word gives 0.
     """
+    if shingle_words < 1:
+        raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    return per_batch(fingerprints, "bigint", valid_text().cast("binary"))
+    text = valid_text().cast("binary")
+    return docs.withColumn("fingerprint", per_batch(docs.sparkSession, fingerprints, "bigint", text))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -98,7 +101,7 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
     """Each row's `key` and `fingerprint`; and each fingerprint's `first` key and `component`."""
-    prints = store(docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
+    prints = store(with_fingerprint(docs, shingle_words).select(document_key().alias("key"), "fingerprint"))
     distinct = store(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
     linked = connected_components(close_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(linked, "fingerprint", "left")

@@ -22,7 +22,8 @@ from cabtally.llm.tables import read_pages
 from cabtally.operators.lookups import Lookup
 from cabtally.workspace import store
 
-_SUBTREES = pa.struct({"page": pa.int64(), "layout": pa.list_(pa.int64()), "prose": pa.list_(pa.int64())})
+_HASHES = "page bigint, layout array<bigint>, prose array<bigint>"
+_ARROW_HASHES = pa.struct({"page": pa.int64(), "layout": pa.list_(pa.int64()), "prose": pa.list_(pa.int64())})
 
 
 class Recurrence(NamedTuple):
@@ -49,7 +50,7 @@ def site_templates(
     pages: DataFrame, layout: Recurrence = LAYOUT_RECURRENCE, prose: Recurrence = PROSE_RECURRENCE
 ) -> DataFrame:
     """The `template` of each `host` that has one, as subtree hashes. Copies of a page count once."""
-    hashes = per_batch(_hash_subtrees, "page bigint, layout array<bigint>, prose array<bigint>", valid_text("html"))
+    hashes = per_batch(pages.sparkSession, _hash_subtrees, _HASHES, valid_text("html"))
     hashed = pages.where(host() != "").select(host().alias("host"), hashes.alias("hashes"))
     distinct = store(hashed.select("host", "hashes.*").dropna().dropDuplicates(["host", "page"]))
     hosts = Lookup(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     lookup = Lookup(site_templates(pages) if templates is None else templates, ["host"])
     paired = lookup.attach(pages.select("page_id", "url", "html", host().alias("host")), "left")
-    text = per_batch(_extract, "string", valid_text("html"), "template")
+    text = per_batch(pages.sparkSession, _extract, "string", valid_text("html"), "template")
     return paired.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -86,7 +87,7 @@ def _hash_subtrees(pages: pa.Array) -> pa.Array:
             if element.hash is not None:
                 (prose if element.in_article or element.tag in PROSE else layout).add(element.hash)
         found.append((root.hash, list(layout), list(prose)))
-    return pa.array(found, _SUBTREES)
+    return pa.array(found, _ARROW_HASHES)
 
 
 def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:

@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     target, reference = spare_name(docs, "target"), spare_name(docs, "reference")
     references = reference_blocks(docs, window).toDF(target, reference)
     paired = docs.join(references, F.col("doc_id") == F.col(target), "left")
-    parsed = per_batch(cut, _CUT, F.col("text").cast("binary"), F.col(reference).cast("binary"))
+    parsed = per_batch(docs.sparkSession, cut, _CUT, F.col("text").cast("binary"), F.col(reference).cast("binary"))
     return with_fields(paired, parsed).drop(target, reference)
 
 

@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return tokenizer.encode(texts).value_lengths().cast(pa.int64())
 
-    return docs.withColumn("n_tokens", per_batch(count, "bigint", valid_text()))
+    return docs.withColumn("n_tokens", per_batch(docs.sparkSession, count, "bigint", valid_text()))
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class Cells:
             cell = np.concatenate([self.distances(points[step]).argmin(axis=1) for step in steps])
             return struct_of(cell=cell.astype(np.int32), gap=np.linalg.norm(points - self.pivots[cell], axis=1))
 
-        return with_fields(rows, per_batch(nearest, "cell int, gap double", "vector"))
+        return with_fields(rows, per_batch(rows.sparkSession, nearest, "cell int, gap double", "vector"))
 
 
 def choose_cells(asked: DataFrame, offered: DataFrame) -> Cells | None:

@@ -20,8 +20,10 @@ from cabtally.llm.tables import read_documents
 from cabtally.operators.ordering import top_rows
 
 UNDETERMINED = "und"
+HELD_OUT_FOLD = 2
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
+_LETTER = r"\p{L}"
 # Digits, punctuation and layout say little about a language, so all ASCII but letters reads as a space.
 _FOLDED = np.array([byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -53,7 +55,7 @@ class LanguageModel:
 
         fewest = bits.min(axis=0)
         scores = np.exp2(-np.logaddexp2.reduce(fewest - np.vstack([bits, 8 * sizes])))
-        known = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(self.trees)
+        known = np.asarray(pc.match_substring_regex(texts, _LETTER)) & bool(self.trees)
         names = pa.array([UNDETERMINED, *self.trees]).take(np.where(known, bits.argmin(axis=0) + 1, 0))
         per_byte = pa.array(fewest / np.maximum(sizes, 1), mask=~known)
         return struct_of(lang_pred=names, score=scores * known, bits_per_byte=per_byte)
@@ -87,7 +89,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least that score."""
+    """The rows, unchanged, whose text is in one of the model's languages with at least that score.
+
+    A model that has learned nothing has no grounds to reject a text, and keeps all that have a letter.
+    """
+    if not model.trees:
+        return docs.where(valid_text().rlike(_LETTER))
     name = spare_name(docs, "language")
     is_known = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= least_score)
     return docs.withColumn(name, model.prediction(docs.sparkSession)).where(is_known).drop(name)
@@ -95,7 +102,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: flo
 
 def _sample(labelled: DataFrame, texts_per_language: int, sample_bytes: int) -> DataFrame:
     texts = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn("hash", F.xxhash64("text"))
     sizes = texts.select("lang", "hash", F.octet_length("text").alias("bytes")).distinct()
     drawn = top_rows(sizes, ["hash"], texts_per_language, by=["lang"])
     drawn = drawn.withColumn("so_far", F.sum("bytes").over(Window.orderBy("position", "lang")))
@@ -128,13 +135,9 @@ def fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
 
 
-def fit_without_fold(docs: DataFrame, held_out: int = 2) -> LanguageModel:
-    """The usual model of a labelled corpus, which leaves one `fold` to measure it by."""
-    return fit_languages(docs.where(fold() != held_out))
-
-
 def languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, and whether the document was `held_out` from learning."""
     docs = read_documents(spark, data_dir)
-    found = identify_languages(docs.select("doc_id", "text"), fit_without_fold(docs, 2))
-    return found.select("doc_id", fold().eqNullSafe(2).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(fold() != HELD_OUT_FOLD)))
+    held_out = fold().eqNullSafe(HELD_OUT_FOLD).alias("held_out")
+    return found.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from cabtally.llm.batches import binaries, offsets_of, per_batch, places_within, struct_of
 from cabtally.llm.bpe import ID_TYPE, Tokenizer, read_tokenizer
@@ -84,18 +83,19 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity) -> DataFrame:
     oldest is taken. A piece that fits no sequence is an error, which `Capacity.longest_piece` avoids.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    number, lot = spare_name(pieces, "number"), spare_name(pieces, "lot")
+    number = spare_name(pieces, "number")
     # Once stored, the numbers stay the same whichever tasks are run again.
     numbered = store(pieces.withColumn(number, F.monotonically_increasing_id()))
     lots = max(1, math.ceil(numbered.count() / PIECES_PER_LOT))
 
-    def pack_lot(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(number).drop_columns([number, lot])
+    def pack_lot(lot: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(number)
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
-        return rows.append_column("sequence_id", [sequences * lots + key[0].as_py()]).append_column("offset", [offsets])
+        return pa.table({number: rows[number], "sequence_id": sequences * lots + lot[0].as_py(), "offset": offsets})
 
-    placed = StructType(numbered.drop(number).schema.fields).add("sequence_id", LongType()).add("offset", LongType())
-    return numbered.withColumn(lot, F.pmod(F.xxhash64(number), F.lit(lots))).groupBy(lot).applyInArrow(pack_lot, placed)
+    dealt = numbered.select(number, "length", F.pmod(F.xxhash64(number), F.lit(lots)).alias("lot"))
+    places = dealt.groupBy("lot").applyInArrow(pack_lot, f"{number} bigint, sequence_id bigint, offset bigint")
+    return numbered.join(places, number).drop(number)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -132,12 +132,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer: Tokenizer, capacity: Capacity) -> DataFrame:
-    """Where each piece of each document goes, with the checksum `ids_crc32` in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer, capacity.longest_piece())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: Capacity, end_id: int = USUAL_END_ID) -> DataFrame:
+    """Every piece of every document, with its ids and its place: `cut_pieces` and then `pack_pieces`."""
+    return pack_pieces(cut_pieces(docs, tokenizer, capacity.longest_piece(), end_id), capacity)
 
 
 def packing_plan_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in as few sequences of 1,024 tokens as best fit finds."""
-    return packing_plan(read_documents(spark, data_dir), read_tokenizer(), Capacity(tokens=1024))
+    """All documents in as few sequences of 1,024 tokens as best fit finds, with a checksum for each piece's ids."""
+    capacity = Capacity(tokens=1024)
+    pieces = cut_pieces(read_documents(spark, data_dir), read_tokenizer(), capacity.longest_piece())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names, with `n_chars` kept true where
+a text is cut. A document that a cut leaves without a word goes. Null, empty and very long texts, null
+ids and repeated rows fare as each operator's docstring says, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -10,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.llm.bpe import read_tokenizer
-from cabtally.llm.language import fit_without_fold, keep_known_languages
+from cabtally.llm.language import fit_languages, keep_known_languages
 from cabtally.llm.line_dedup import remove_repeated_lines
-from cabtally.llm.packing import Capacity, packing_plan
+from cabtally.llm.packing import Capacity, pack_documents
 from cabtally.llm.simhash import drop_near_duplicates
 from cabtally.llm.substring_dedup import remove_repeated_passages
 from cabtally.llm.tables import read_documents
@@ -21,7 +23,7 @@ from cabtally.workspace import store
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are in none of the languages that the labelled ones teach."""
-    return keep_known_languages(docs, fit_without_fold(docs))
+    return keep_known_languages(docs, fit_languages(docs))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def dedupe_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 1,024 tokens."""
-    return packing_plan(docs, read_tokenizer(), Capacity(tokens=1024))
+    """Place every piece of every document, with its ids and their checksum, in a sequence of 1,024 tokens."""
+    return pack_documents(docs, read_tokenizer(), Capacity(tokens=1024)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -92,6 +92,8 @@ def test_odd_texts_and_repeated_rows(spark, model, small_batches):
 def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, model):
     docs = with_clashing(documents(spark, enumerate(["the dog", "これは知らない言葉です", "42", None])), "language")
     assert_same_rows(keep_known_languages(docs, model), [(0, "the dog", "language")])
+    untaught = fit_languages(docs.withColumn("lang", F.lit(None)))
+    assert_same_rows(keep_known_languages(docs, untaught).select("doc_id"), [(0,), (1,)])
 
 
 def test_a_tie_goes_to_the_first_language_and_nothing_learned_gives_none(spark):

@@ -1,4 +1,7 @@
-"""Preparing text corpora for language models: extraction, filtering, deduplication, tokens and search."""
+"""Preparing text corpora for language models: extraction, filtering, deduplication, tokens and search.
+
+Every operator takes texts whole, however long, and gives no rows for an empty table.
+"""
 
 import sys
 

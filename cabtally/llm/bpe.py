@@ -114,7 +114,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) ->
 
     They are an array, or if `packed` a binary of little-endian unsigned 32-bit integers, as training
     shards hold them. A null or empty text has none. No special token is added, but one that the text
-    spells out gets its id. Rows are encoded one by one, so repeated rows stay.
+    spells out gets its id. Rows are encoded one by one, so repeated rows stay and no rows give none.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -34,7 +34,7 @@ def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     Ties go to the smaller id, and with fewer candidates all are returned. Candidates with the
     query's own id are left out. Repeated candidates each count, but an id is asked only once. Rows
     take no part if their id is null, or their vector null, zero, or with a null or non-finite
-    component. Shorter vectors are padded with zeros, and other columns ignored.
+    component. Shorter vectors are padded with zeros, and other columns ignored. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")

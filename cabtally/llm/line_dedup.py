@@ -24,7 +24,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     `n_lines` and `n_removed` are added or replaced, and other columns kept. A null text stays null
     and has no lines. Rows without an id come last, rows that share an id are ordered by the hash of
-    their text, and rows that share both are one document and get the same result.
+    their text, and rows that share both are one document and get the same result. Texts of any
+    length are taken whole, one too short for a window stays as it is, and no rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one line, not {window}")

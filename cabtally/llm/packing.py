@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, longest: int, end_id: int
 
     A document is the ids of its `text`, none if null, and then `end_id`. Only one of more than
     `longest` is cut, and only its first piece may be shorter. Every row is a document of its own,
-    also if its id is null or repeats.
+    also if its id is null or repeats, and no rows give no pieces.
     """
 
     def cut(texts: pa.Array) -> pa.Array:

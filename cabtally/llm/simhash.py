@@ -57,7 +57,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Fingerprints link at `radius` or fewer differing bits, and a component is named by the smallest
     `doc_id` that links reach. Repeated rows each get a row. Rows without an id link like any other,
-    and a component of only such rows has a null id.
+    and a component of only such rows has a null id. Null and empty texts share the fingerprint 0.
+    An empty table gives no rows.
     """
     prints, components = _components(docs, shingle_words, radius)
     names = components.groupBy("component").agg(F.min("first.id").alias("component_id"))

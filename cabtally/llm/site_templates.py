@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     decoded, white space within a block is one space, and each block, or line after `<br>`, is a line.
 
     `templates` are those of `pages` unless given. A page whose `html` is null or has no text gives
-    an empty text. One without a host has no template. Repeated rows each get a row.
+    an empty text. One without a host has no template. Repeated rows each get a row, pages of any
+    length are read whole, and an empty table gives no rows.
     """
     lookup = Lookup(site_templates(pages) if templates is None else templates, ["host"])
     paired = lookup.attach(pages.select("page_id", "url", "html", host().alias("host")), "left")

@@ -38,6 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     A null text stays null and has no words. Rows that share an id are not earlier than each other,
     so repeated rows get the same result. A row without an id neither loses words nor costs others any.
+    Texts of any length are taken whole, one too short for a window stays, and no rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")

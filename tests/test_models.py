@@ -175,9 +175,11 @@ def test_faults_that_recur_in_the_table_are_not_learned_as_usual(spark, medium_d
     assert [(row.is_odd, row.oddest) for row in found] == [(True, aspect) for aspect, _ in planted] * 60
 
     def rows_where(condition: str) -> list:
-        return [scored[trip_id] for (trip_id,) in sql_rows(medium_dir, f"SELECT trip_id FROM {TRIPS} WHERE {condition}")]
+        matches = sql_rows(medium_dir, f"SELECT trip_id FROM {TRIPS} WHERE {condition}")
+        return [scored[trip_id] for (trip_id,) in matches]
 
-    assert all(row.is_odd for row in rows_where("distance >= 200 OR duration > 72000 OR year(pickup_ts) IN (2009, 2041)"))
+    gross = rows_where("distance >= 200 OR duration > 72000 OR year(pickup_ts) IN (2009, 2041)")
+    assert gross and all(row.is_odd for row in gross)
     complete = rows_where("distance > 0 AND duration > 0 AND area IS NOT NULL")
     assert np.mean([row.is_odd for row in complete]) < 0.01
     assert sum(not row.is_incomplete for row in scored.values()) == len(complete) + len(found)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from cabtally.plans import corrections, demand, estimates, locations, maps, qual
 from cabtally.plans.reports import location_report
 from cabtally.sources.text_files import number_lines, read_lines
 from cabtally.streaming.bursts import burst_pieces, join_pieces
+from tests.shuffles import shuffles_of
 
 COPIES = 200_000
 
@@ -30,24 +30,6 @@ JOBS = {
 }
 
 
-def shuffled_rows(plan) -> Iterator[int]:
-    """The number of rows written by each shuffle of an executed physical plan."""
-    name = plan.nodeName()
-    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-        yield from shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
-        return
-    if name == "Exchange":
-        yield plan.metrics().apply("shuffleRecordsWritten").value()
-    for child in range(plan.children().size()):
-        yield from shuffled_rows(plan.children().apply(child))
-
-
-def shuffles_of(result) -> list[int]:
-    """Run `result`, and return the rows of its shuffles from the last to the first."""
-    assert result.collect()
-    return list(shuffled_rows(result._jdf.queryExecution().executedPlan()))
-
-
 @pytest.fixture(scope="module")
 def flood(spark):
     copies = spark.range(0, COPIES, numPartitions=4).selectExpr(
@@ -82,7 +64,8 @@ def test_a_busy_area_has_its_sketches_merged_in_groups(flood, monkeypatch, many_
 def test_count_changes_shuffle_only_the_corrected_trips(flood, monkeypatch, many_tasks):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     trips = flood.withColumn("trip_id", F.col("message_id"))
-    result = corrections.count_changes(trips, trips.where("trip_id % 100 = 0").withColumn("pickup_latitude", F.lit(41.0)))
+    moved = trips.where("trip_id % 100 = 0").withColumn("pickup_latitude", F.lit(41.0))
+    result = corrections.count_changes(trips, moved)
     assert max(shuffles_of(result)) < 1.1 * COPIES / 100
     assert sorted(row.difference for row in result.collect()) == [-COPIES / 100, COPIES / 100]
 

@@ -66,7 +66,7 @@ def test_gaps_run_across_midnight(spark):
 
 def test_flows_have_lower_medians_and_know_their_way_back(spark):
     line = "1,2016-01-05 10:00:00,2016-01-05 10:{:02}:00,1,2.0,1,{},,,1,{}".format
-    lines = lines_of(spark, [line(9, 1, 2), line(1, 1, 2), line(4, 1, 2), line(2, 1, 1), line(3, 2, 1), line(3, 2, "x")])
+    lines = lines_of(spark, ["header", line(1, 1, 2), line(4, 1, 2), line(2, 1, 1), line(3, 2, 1), line(3, 2, "x")])
     south, north = "(1.00,1.00)", "(2.00,1.00)"
     expected = [(south, north, 2, 2 / 3, 1, 60), (south, south, 1, 1 / 3, 1, 120), (north, south, 1, 1.0, 2, 180)]
     assert_same_rows(flows.area_flows(lines, USUAL_YEAR), expected)

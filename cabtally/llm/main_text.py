@@ -72,9 +72,12 @@ class _Page:
     def _with_text(self, *tags: str) -> list[Element]:
         return [element for element in self._elements if element.tag in tags and self.size(element)]
 
+    def _starts(self, *tags: str) -> list[int]:
+        return [element.start for element in self._with_text(*tags)]
+
     def furniture(self) -> Iterable[Element]:
-        headlines, mains = ([element.start for element in self._with_text(tag)] for tag in ("h1", "main"))
-        headings = [element.start for element in self._with_text(*HEADINGS)]
+        headings, mains = self._starts(*HEADINGS), self._starts("main")
+        story_starts = self._starts("h1") or self._starts("article")[:1]
         for element in self._elements:
             if not (element.attributes or element.tag in FURNITURE_TAGS or element.tag == "form"):
                 continue
@@ -82,14 +85,14 @@ class _Page:
             if element.in_article and marks == {"header"} and _holds(element, headings):
                 marks = set()
             # A form or a class such as "with-sidebar" may wrap the whole page.
-            is_large = 2 * self.size(element) > self.size(self._root)
-            wraps_story = _holds(element, mains) or _holds(element, headlines) and (is_large or element.in_article)
+            may_be_story = element.in_article or 2 * self.size(element) > self.size(self._root)
+            wraps_story = _holds(element, mains) or may_be_story and _holds(element, story_starts)
             if is_hidden or marks and (element.tag in FURNITURE_TAGS or not wraps_story):
                 yield element
 
     def story(self) -> Element:
         """The marked article; failing that, what stands around the headline, without its menus."""
-        headlines = [element.start for element in self._with_text("h1")]
+        headlines = self._starts("h1")
         if articles := self._with_text("article"):
             return max(articles, key=lambda article: (_holds(article, headlines), self.size(article)))
         self.delete(self._menus())

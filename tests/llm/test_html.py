@@ -18,9 +18,10 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import with_clashing
 
 STORY = "A story that is long enough to be the greater part of its page."
+SOUP = r"</?(p|li|td|h1|h2|a href|b|div|main|article|nav|form|script)>|[x <>'=&!-]"
 PAGES = {
     "references and spaces": ("<p> a &amp;lt;\n\t&#x42;&nbsp;&eacute; <b>bo</b>ld 1 < 2</p>", "a &lt; B é bold 1 < 2"),
-    "open tags": ("<P>one<p><b>two<br>three<ul><li>four<li>five</ul>six</i></div><p", "one\ntwo\nthree\nfour\nfive\nsix"),
+    "open tags": ("<P>a<p><b>b<br>c<ul><li>d<li>e</ul>f</i></div><p", "a\nb\nc\nd\ne\nf"),
     "scripts": ('<title>t</title><script>x="</p><p>"</script><!-- <p>c --><p title="a>b">shown<style>p{}', "shown"),
     "hidden": ('<p hidden>a</p><p style="display: none">b</p><p title="hidden">c<svg/>d</p>', "cd"),
     "furniture": (
@@ -31,9 +32,12 @@ PAGES = {
     ),
     "wrappers": (f"<form><div class='with-sidebar'><h1>Title</h1><p>{STORY}</p></div></form>", f"Title\n{STORY}"),
     "plain boxes": (
-        f"<div><a href=/>Home</a> | <a href=/n>News</a></div><div class=x3ad9f><h1>Title</h1><p>{STORY}</div><div>Buy</div>",
+        "<div><a href=/>Home</a> | <a href=/n>News</a></div>"
+        f"<div class=x3ad9f><h1>Title</h1><p>{STORY}</div><div>Buy</div>",
         f"Title\n{STORY}",
     ),
+    "no headline": (f"<div class='with-sidebar'><article class='tag-social'>{STORY}</article></div>", STORY),
+    "only an advert": ("<div class=ad>Buy</div><article></article>", ""),
     "only a menu": ("<ul><li><a href=/>Home</a></ul>", ""),
     "deep": ("<div><b>" * 20_000 + "text" + "</i>" * 20_000, "text"),
     "a huge reference": (f"<p>a&#{'9' * 5000};", "a�"),
@@ -51,7 +55,7 @@ def test_single_pages(name):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.from_regex(r"</?(p|li|td|h1|h2|a href|b|div|main|article|nav|form|script)>|[x <>\"=&!-]", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_any_soup_of_tags_gives_tidy_lines(parts):
     text = main_text(outline_of("".join(parts)), {0})
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())

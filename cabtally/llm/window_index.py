@@ -2,13 +2,12 @@
 
 The occurrences of a window are chained by `doc_id`, each to one before it. So even a passage that a
 third of the corpus shares is asked of no document more than a few times. Every batch chains its own
-repeats and sends on only its first occurrences. Records travel in compressed parcels, at about ten
-bytes a window.
+repeats and sends on only its first occurrences, at about ten bytes each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cabtally.llm.batches import bound_batches, offsets_of, places_within, struct_of
+from cabtally.llm.parcels import PARCELS, Post
 from cabtally.session import shuffle_partitions
 
 # A bucket of the index gets the windows of about so much text.
@@ -27,9 +27,8 @@ OCCURRENCES_PER_STEP = 2**21
 
 RUNS = "source bigint, runs array<struct<target: bigint, start: bigint, windows: bigint>>"
 
-_OCCURRENCE = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("place", "<u4")])
-_LINK = np.dtype([("source", "<i8"), ("target", "<i8"), ("place", "<u4")])
-_PARCELS = "bucket int, is_links boolean, size int, records binary"
+_OCCURRENCE = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("place", "<u4"), ("bucket", "<u4")])
+_LINK = np.dtype([("source", "<i8"), ("target", "<i8"), ("place", "<u4"), ("bucket", "<u4")])
 # Odd multipliers with well-spread bits. One hash names a window, and an independent one picks its bucket,
 # so that the chance of a collision does not grow with the corpus.
 _NAMING, _ROUTING = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
@@ -45,38 +44,35 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
     bound_batches(spark)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
+    post = Post.to_buckets(buckets, (_OCCURRENCE, _LINK))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in map(partial(_occurrences, window=window, buckets=buckets), batches):
+            yield from map(post.pack, _chain(found, buckets))
 
     def chain_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for links in _bucket_links(parcels):
-            yield _link_parcels(links, buckets)
-
-    return (
-        texts.mapInArrow(partial(_index_batches, window=window, buckets=buckets), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(chain_bucket, _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(_merge_links, RUNS)
-    )
-
-
-def _index_batches(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
-        sizes = np.array([len(words) for words in hashed])
-        words, windows = np.concatenate(hashed), np.maximum(sizes - window + 1, 0)
-        places = places_within(windows)
-        starts = np.repeat(offsets_of(sizes)[:-1], windows) + places
-        if len(starts):
-            docs = np.repeat(batch["doc_id"].to_numpy(), windows)
-            found = _records(_OCCURRENCE, _window_hashes(words, window, _NAMING)[starts], docs, places)
-            is_first, links = _chain(found)
-            routes = _window_hashes(words, window, _ROUTING)[starts[is_first]]
-            yield _parcels(found[is_first], routes, buckets)
-            yield _link_parcels(links, buckets)
+        yield from map(post.pack, _bucket_links(post.unpack(parcels), buckets))
+
+    def merge_links(parcels: pa.Table) -> pa.Table:
+        return _runs(np.concatenate(list(post.unpack(parcels.to_batches()))))
+
+    links = post.deliver(texts.mapInArrow(index, PARCELS)).applyInArrow(chain_bucket, PARCELS)
+    return post.deliver(links).applyInArrow(merge_links, RUNS)
+
+
+def _occurrences(batch: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
+    hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
+    sizes = np.array([len(words) for words in hashed])
+    words, windows = np.concatenate(hashed), np.maximum(sizes - window + 1, 0)
+    places = places_within(windows)
+    starts = np.repeat(offsets_of(sizes)[:-1], windows) + places
+    names, routes = (_window_hashes(words, window, multiplier)[starts] for multiplier in (_NAMING, _ROUTING))
+    docs = np.repeat(batch["doc_id"].to_numpy(), windows)
+    return _records(_OCCURRENCE, names, docs, places, _bucket(routes, buckets))
 
 
 def _window_hashes(words: np.ndarray, window: int, multiplier: np.uint64) -> np.ndarray:
-    hashes = np.zeros(len(words) - window + 1, np.uint64)
+    hashes = np.zeros(max(len(words) - window + 1, 0), np.uint64)
     for place in range(window):
         hashes ^= hashes >> 29
         hashes += words[place : place + len(hashes)]
@@ -84,8 +80,13 @@ def _window_hashes(words: np.ndarray, window: int, multiplier: np.uint64) -> np.
     return hashes
 
 
-def _chain(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which occurrences are the first of their window, and the links between the documents of each window."""
+def _bucket(routes: np.ndarray, buckets: int) -> np.ndarray:
+    """By the high bits, in which a product is mixed best."""
+    return (routes >> 32) * buckets >> 32
+
+
+def _chain(found: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first occurrence of each window, and the links between its documents, each in its source's bucket."""
     hashes = np.ascontiguousarray(found["hash"])
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
@@ -94,29 +95,31 @@ def _chain(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     repeated = np.flatnonzero(~is_first)
     repeated = repeated[np.lexsort((found["doc"][repeated], hashes[repeated]))]
-    before, after = found[repeated[:-1]], found[repeated[1:]]
-    follows = before["hash"] == after["hash"]
+    docs, follows = found["doc"][repeated], np.diff(hashes[repeated]) == 0
     is_first[repeated[:1]] = is_first[repeated[1:][~follows]] = True
-    linked = follows & (before["doc"] != after["doc"])
-    return is_first, _records(_LINK, before["doc"], after["doc"], before["place"])[linked]
+
+    linked = np.flatnonzero(follows & (docs[:-1] != docs[1:]))
+    sources, targets, places = docs[linked], docs[linked + 1], found["place"][repeated[linked]]
+    links = _records(_LINK, sources, targets, places, _bucket(sources.astype(np.uint64) * _ROUTING, buckets))
+    return found.compress(is_first), _in_order(links)
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _bucket_links(arrivals: Iterator[np.ndarray], buckets: int) -> Iterator[np.ndarray]:
     """The links among a bucket's occurrences, and those that came with them."""
     held, arrived, passing = [np.empty(0, _OCCURRENCE)], 0, []
-    for records in _opened(batches):
+    for records in arrivals:
         (passing if records.dtype == _LINK else held).append(records)
         arrived += len(records)
         if arrived >= OCCURRENCES_PER_STEP:
-            found = np.concatenate(held)
-            is_first, links = _chain(found)
+            firsts, links = _chain(np.concatenate(held), buckets)
             yield np.concatenate([links, *passing])
-            held, arrived, passing = [found[is_first]], 0, []
-    yield np.concatenate([_chain(np.concatenate(held))[1], *passing])
+            held, arrived, passing = [firsts], 0, []
+    _, links = _chain(np.concatenate(held), buckets)
+    yield np.concatenate([links, *passing])
 
 
-def _merge_links(parcels: pa.Table) -> pa.Table:
-    links = _in_order(np.concatenate(list(_opened(parcels.to_batches()))))
+def _runs(links: np.ndarray) -> pa.Table:
+    links = _in_order(links)
     sources, targets, places = links["source"], links["target"], links["place"].astype(np.int64)
     breaks = (np.diff(sources) != 0) | (np.diff(targets) != 0) | (np.diff(places) > 1)
     first, last = np.flatnonzero(np.r_[True, breaks]), np.flatnonzero(np.r_[breaks, True])
@@ -133,35 +136,5 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def _in_order(links: np.ndarray) -> np.ndarray:
-    return links[np.lexsort((links["place"], links["target"], links["source"]))]
-
-
-def _link_parcels(links: np.ndarray, buckets: int) -> pa.RecordBatch:
-    links = _in_order(links)
-    return _parcels(links, links["source"].astype(np.uint64) * _ROUTING, buckets)
-
-
-def _parcels(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket. The records are laid out byte by byte, where their likeness shows."""
-    bucket_of = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    as_bytes = records.view(np.uint8).reshape(-1, records.itemsize).take(np.argsort(bucket_of, kind="stable"), axis=0)
-    used, sizes = np.unique(bucket_of, return_counts=True)
-    bounds, codec = offsets_of(sizes), pa.Codec("zstd")
-    packed = [codec.compress(as_bytes[start:end].T.tobytes(), asbytes=True) for start, end in zip(bounds, bounds[1:])]
-    return pa.record_batch(
-        {
-            "bucket": used.astype(np.int32),
-            "is_links": np.full(len(used), records.dtype == _LINK),
-            "size": sizes.astype(np.int32),
-            "records": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    codec = pa.Codec("zstd")
-    for batch in batches:
-        for parcel in batch.to_pylist():
-            kind = _LINK if parcel["is_links"] else _OCCURRENCE
-            planes = np.frombuffer(codec.decompress(parcel["records"], parcel["size"] * kind.itemsize), np.uint8)
-            yield np.frombuffer(planes.reshape(kind.itemsize, -1).T.tobytes(), kind)
+    """Links with each run's together, in which order they also compress well."""
+    return links.take(np.lexsort((links["place"], links["target"], links["source"])))

@@ -36,7 +36,8 @@ def test_each_stage_catches_its_own_fault(spark, prose, tmp_path, library_tokeni
         None: prose[9],
     }
     rows = [(doc_id, text, "en" if doc_id else None, None, text and len(text)) for doc_id, text in texts.items()]
-    with_clashing(spark.createDataFrame(rows, COLUMNS), "row n_removed key").write.parquet(f"{tmp_path}/documents.parquet")
+    table = with_clashing(spark.createDataFrame(rows, COLUMNS), "row n_removed key")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
 
     changes = [({4, 5}, {}), ({7}, {6: prose[6]}), ({8}, {}), (set(), {9: f"{prose[7]} {prose[8]}"})]
     docs = given = read_documents(spark, str(tmp_path))
@@ -52,5 +53,6 @@ def test_each_stage_catches_its_own_fault(spark, prose, tmp_path, library_tokeni
 
 
 def test_a_repeated_row_is_packed_once(spark, prose, tmp_path):
-    spark.createDataFrame([(1, prose[0][:200], "en", "a", 200)] * 3, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.createDataFrame([(1, prose[0][:200], "en", "a", 200)] * 3, COLUMNS)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "piece"), [(1, 0)])

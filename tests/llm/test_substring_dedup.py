@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cabtally.llm import window_index
+from cabtally.llm import parcels, window_index
 from cabtally.llm.substring_dedup import long_factors, reference_blocks, remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing, words_of
@@ -47,6 +47,14 @@ def test_random_texts_of_few_words(spark, monkeypatch, many_tasks, small_batches
     assert any(0 < row.n_removed < row.n_words for row in found)
 
 
+def test_more_buckets_than_a_batch_can_address(spark, monkeypatch, small_batches):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(window_index, "BUCKET_BYTES", 400)
+    chance = random.Random(0)
+    rows = [(doc_id, " ".join(chance.choices("abcdefg", k=50))) for doc_id in range(80)]
+    assert_as_plain(documents(spark, rows), rows, 4)
+
+
 def test_odd_long_and_periodic_texts(spark):
     long = " ".join(map(str, range(150_000)))
     rows = [*enumerate(ODD_TEXTS * 2), (50, long), (51, f"new {long} new"), (52, "la " * 30_000), (53, "la " * 40_000)]

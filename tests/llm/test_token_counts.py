@@ -32,7 +32,7 @@ def test_every_limit_and_every_percentile(spark, monkeypatch, many_tasks, band_l
     kept = {limit: sum(min(length, limit) for length in lengths) for limit in range(160)}
     cut = [(limit, kept[limit], sum(lengths) - kept[limit], sum(n > limit for n in lengths)) for limit in range(1, 160)]
     assert_same_rows(truncated_totals(histogram, range(1, 160)), cut)
-    assert_same_rows(histogram.select("n_tokens", "truncated_tokens"), [(length, kept[length]) for length in set(lengths)])
+    assert_same_rows(histogram.select("n_tokens", "truncated_tokens"), [(n, kept[n]) for n in set(lengths)])
     percentiles = {rank / 100: lengths[max(rank - 1, 0)] for rank in range(101)}
     assert_same_rows(length_quantiles(histogram, list(percentiles)), percentiles.items())
 

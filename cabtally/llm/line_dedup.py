@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.llm.columns import WHITE_SPACE, document_key, spare_name
+from cabtally.llm.columns import WHITE_SPACE, document_key, spare_name, with_fields
 from cabtally.llm.tables import read_documents
 
 
@@ -36,19 +36,18 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     repeats = F.array_except(_numbers(F.size(filled) - window + 1), F.coalesce(firsts, F.array()))
     spans = F.transform(repeats, lambda start: F.sequence(F.get(filled, start), F.get(filled, start + window - 1)))
     rest = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
-    return (
+    results = F.struct(
+        F.when(F.size(kept) < F.size(lines), rest).otherwise(F.col("text")).alias("text"),
+        F.size(lines).cast("bigint").alias("n_lines"),
+        (F.size(lines) - F.size(kept)).cast("bigint").alias("n_removed"),
+    )
+    cut = (
         told.withColumn(lines, _lines())
         .withColumn(filled, F.array_compact(line_if_filled))
         .withColumn(kept, F.array_except(_numbers(F.size(lines)), F.flatten(spans)))
-        .withColumns(
-            {
-                "text": F.when(F.size(kept) < F.size(lines), rest).otherwise(F.col("text")),
-                "n_lines": F.size(lines).cast("bigint"),
-                "n_removed": (F.size(lines) - F.size(kept)).cast("bigint"),
-            }
-        )
-        .drop(key, firsts, lines, filled, kept)
     )
+    # No filter is pushed below a generator. Its copy of these steps would split the text again for every line.
+    return with_fields(cut, F.explode(F.array(results))).drop(key, firsts, lines, filled, kept)
 
 
 def first_windows(docs: DataFrame, window: int) -> DataFrame:

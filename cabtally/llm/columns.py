@@ -31,4 +31,6 @@ def valid_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """What identifies a document even where ids are null or repeat. It sorts by `doc_id`, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    # The cast gives the very type that a stored key has, so a join with one can reuse an earlier shuffle.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id: boolean, id: bigint, hash: bigint>")

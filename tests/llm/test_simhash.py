@@ -11,6 +11,7 @@ from cabtally.llm import simhash
 from cabtally.llm.tables import read_documents
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing, words_of
+from tests.shuffles import shuffles_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -73,3 +74,10 @@ def test_odd_texts_null_ids_and_repeated_rows(spark):
     assert_same_rows(simhash.near_duplicate_groups(docs), expected)
     kept = {(doc, text, "key", "copy", "fingerprint") for (doc, text), first in zip(rows, components) if doc == first}
     assert_same_rows(simhash.drop_near_duplicates(docs), kept)
+
+
+def test_dropping_shuffles_the_texts_once(spark, small_dir, many_tasks):
+    docs = read_documents(spark, small_dir)
+    kept = simhash.drop_near_duplicates(docs)
+    # The texts, and the keepers once by group and once by key.
+    assert len(shuffles_of(kept)) == 3 and kept.columns == docs.columns

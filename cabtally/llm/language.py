@@ -18,9 +18,11 @@ from cabtally.llm.columns import spare_name, valid_text, with_fields
 from cabtally.llm.context_tree import LONGEST_ORDER, ContextTree, grams_of
 from cabtally.llm.tables import read_documents
 from cabtally.operators.ordering import top_rows
+from cabtally.workspace import store
 
 UNDETERMINED = "und"
 HELD_OUT_FOLD = 2
+MOST_LANGUAGES = 2048
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 _LETTER = r"\p{L}"
@@ -68,7 +70,8 @@ def fit_languages(
 
     The languages take turns to add whole texts, in the order of their hashes, until each has
     `texts_per_language` or all have `sample_bytes`, which so bounds the model. Every language gets
-    its first text. Copies count once; rows without a language or a letter are not used.
+    its first text. Copies count once; rows without a language or a letter are not used. More than
+    `MOST_LANGUAGES` are refused.
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"the order must be from 0 to {LONGEST_ORDER}, not {order}")
@@ -103,8 +106,15 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: flo
 def _sample(labelled: DataFrame, texts_per_language: int, sample_bytes: int) -> DataFrame:
     texts = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn("hash", F.xxhash64("text"))
-    sizes = texts.select("lang", "hash", F.octet_length("text").alias("bytes")).distinct()
-    drawn = top_rows(sizes, ["hash"], texts_per_language, by=["lang"])
+    sizes = store(texts.select("lang", "hash", F.octet_length("text").alias("bytes")).distinct())
+    counts = sizes.groupBy("lang").count().limit(MOST_LANGUAGES + 1).toArrow()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} values, so it can hardly name languages")
+
+    # Hashes are even, so a language's first texts lie in a share of their range that holds twice as many.
+    is_early = F.col("hash") / 2.0**64 + 0.5 <= (2 * texts_per_language + 100) / F.col("count")
+    early = sizes.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang").where(is_early)
+    drawn = top_rows(early, ["hash"], texts_per_language, by=["lang"])
     drawn = drawn.withColumn("so_far", F.sum("bytes").over(Window.orderBy("position", "lang")))
     chosen = drawn.where((F.col("position") == 1) | (F.col("so_far") <= sample_bytes)).select("lang", "hash")
     return texts.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct()

@@ -99,8 +99,8 @@ def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, model
 def test_a_tie_goes_to_the_first_language_and_nothing_learned_gives_none(spark):
     twins = spark.createDataFrame([("b", "same words"), ("a", "same words")], "lang string, text string")
     docs = documents(spark, [(1, "same words")])
-    assert_same_rows(identify_languages(docs, fit_languages(twins)).select("lang_pred", "score"), [("a", 0.5)])
-    assert_same_rows(identify_languages(docs, fit_languages(twins.limit(0))).select("lang_pred", "score"), [("und", 0.0)])
+    for labelled, expected in [(twins, ("a", 0.5)), (twins.limit(0), ("und", 0.0))]:
+        assert_same_rows(identify_languages(docs, fit_languages(labelled)).select("lang_pred", "score"), [expected])
 
 
 def test_the_sample_is_bounded_but_misses_no_language(spark):

@@ -6,6 +6,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable
+from functools import partial
 from itertools import permutations
 from urllib.parse import unquote
 
@@ -129,8 +130,24 @@ def check_apart(spark: SparkSession, *folders: str) -> None:
 
 
 def check_outputs(rows: DataFrame, *outputs: str | None) -> None:
-    """Refuse output folders whose replacement would destroy a file of `rows` or another output."""
-    protect_files(rows.sparkSession, rows.inputFiles(), *outputs)
+    """Refuse output folders whose replacement would destroy a file of `rows` or another output.
+
+    An input may have millions of files, so they are sifted where Spark holds their names. Only local
+    ones, which may be links, and those that may lie in an output are looked at here.
+    """
+    spark = rows.sparkSession
+    # File names come as URIs, so a folder is matched only as far as it needs no escapes.
+    starts = [re.match(r"[\w:/.=-]*", _qualified(spark, path), re.ASCII)[0] for path in outputs if path is not None]
+    protect_files(spark, _input_files(rows, ["file:", *starts]), *outputs)
+
+
+def _input_files(rows: DataFrame, starts: list[str]) -> Iterable[str]:
+    """The input files whose URI begins with one of the patterns `starts`."""
+    java = partial(getattr, rows.sparkSession._jvm)
+    listed = java("scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    files = java("java.util.ArrayList")(java("scala.jdk.javaapi.CollectionConverters").asJavaCollection(listed))
+    files.removeIf(java("java.util.regex.Pattern").compile(f"^(?!{'|'.join(starts)})").asPredicate())
+    return files
 
 
 def protect_files(spark: SparkSession, uris: Iterable[str], *outputs: str | None) -> None:

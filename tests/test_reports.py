@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from cabtally import paths
 from cabtally.periods import USUAL_MONTH, USUAL_YEAR, Period
 from cabtally.plans import report_runs
 from cabtally.plans.intake import typed_trips
@@ -147,6 +148,14 @@ def test_outputs_may_cover_neither_the_input_nor_each_other(ten_trips, tmp_path,
     assert ten_trips.count() == 12
 
 
+def test_an_input_on_another_file_system_is_protected_too(spark, settings, ten_trips, tmp_path):
+    settings({"fs.viewfs.mounttable.reports.link./data": tmp_path.as_uri()})
+    lines = read_lines(spark, "viewfs://reports/data/in")
+    paths.check_outputs(lines, "viewfs://reports/data/input", "viewfs://reports/data/i n")
+    with pytest.raises(ValueError, match="holds the input"):
+        paths.check_outputs(lines, "viewfs://reports/data/in")
+
+
 def test_all_reports_agree_with_the_single_ones_and_stay_sorted_across_files(spark, medium_dir, tmp_path, many_tasks):
     trips = read_trips(spark, medium_dir)
     write_file(tmp_path / "locations_year" / "sorted" / "part-00000-stale", ["left by a stopped run"])

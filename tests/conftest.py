@@ -19,6 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs each generate new code, which is not worth optimizing or remembering.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone with daylight saving shows up any expression that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -59,6 +59,15 @@ class Post:
                 planes = np.frombuffer(codec.decompress(parcel["records"], parcel["size"] * kind.itemsize), np.uint8)
                 yield np.frombuffer(planes.reshape(kind.itemsize, -1).T.tobytes(), kind)
 
+    def repack(self, arrived: pa.Table) -> pa.Table:
+        """The records of coarser parcels in parcels of this span.
+
+        The bytes of a parcel pick its next hop, so they must not depend on the order of arrival.
+        """
+        opened = list(self.unpack(arrived.sort_by("records").to_batches()))
+        by_kind = ([records for records in opened if records.dtype == kind] for kind in self.kinds)
+        return pa.Table.from_batches(self.pack(np.concatenate(alike)) for alike in by_kind if alike)
+
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels, grouped so that each group is one whole bucket."""
         if self.span == 1:
@@ -66,9 +75,7 @@ class Post:
         finer = self.to_buckets(self.span, self.kinds)
 
         def repack(arrived: pa.Table) -> pa.Table:
-            opened = list(self.unpack(arrived.to_batches()))
-            by_kind = ([records for records in opened if records.dtype == kind] for kind in self.kinds)
-            return pa.Table.from_batches(finer.pack(np.concatenate(alike)) for alike in by_kind if alike)
+            return finer.repack(arrived)
 
         # As many shares as the span has buckets, so that a task gets about one bucket's worth.
         shared = parcels.withColumn("share", F.pmod(F.xxhash64("records"), F.lit(self.span)))

@@ -97,7 +97,8 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         .withColumn("part", F.expr("explode(sequence(if(shift = 0, own_part, 0), parts - 1))"))
     )
     pairs = visitors.join(tiles.hint("shuffle_hash"), ["counts", "part"]).select("visitor", "tile")
-    return pairs.mapInArrow(partial(_link_tiles, radius=radius), "node bigint, neighbour bigint")
+    # A task that is run again may pick other trees, and parts of two trees need not connect. So each is stored whole.
+    return store(pairs.mapInArrow(partial(_link_tiles, radius=radius), "node bigint, neighbour bigint"))
 
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:

@@ -18,12 +18,18 @@ from xxhash import xxh3_64_intdigest
 
 from cabtally.llm.batches import bound_batches, offsets_of, places_within, struct_of
 from cabtally.llm.parcels import PARCELS, Post
-from cabtally.session import shuffle_partitions
+from cabtally.session import default_settings, shuffle_partitions
+from cabtally.workspace import store
 
 # A bucket of the index gets the windows of about so much text.
 BUCKET_BYTES = 4 * 2**20
 # A bucket that a common window crowds is chained in steps of so many occurrences.
 OCCURRENCES_PER_STEP = 2**21
+# With these, Spark notices a task whose second attempt shuffles other rows, and never mixes the two.
+COMPARE_ATTEMPTS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 RUNS = "source bigint, runs array<struct<target: bigint, start: bigint, windows: bigint>>"
 
@@ -39,6 +45,9 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
 
     `texts` has a bigint `doc_id` and a binary `text`, neither null. Each distinct window of a target
     that any document with a smaller id has lies in one of its runs. A run's `start` counts words.
+
+    Texts that are read from files come in the same batches on every attempt. Others may not, and if
+    an executor is then lost, Spark repeats or fails the whole step rather than lose a link.
     """
     spark = texts.sparkSession
     bound_batches(spark)
@@ -56,7 +65,9 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
     def merge_links(parcels: pa.Table) -> pa.Table:
         return _runs(np.concatenate(list(post.unpack(parcels.to_batches()))))
 
-    links = post.deliver(texts.mapInArrow(index, PARCELS)).applyInArrow(chain_bucket, PARCELS)
+    # Which source a target is linked to depends on the order of arrival, so the links are stored before they travel.
+    with default_settings(spark, COMPARE_ATTEMPTS):
+        links = store(post.deliver(texts.mapInArrow(index, PARCELS)).applyInArrow(chain_bucket, PARCELS))
     return post.deliver(links).applyInArrow(merge_links, RUNS)
 
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import importlib
 import itertools
+import os
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cabtally import models, plans, streaming
 from cabtally.operators import lookups
+from cabtally.session import sibling_session
+from cabtally.workspace import shared_folder
 from tests.comparing import assert_matches_sql, sql_rows
 
 QUERIES_WITH_LOOKUPS = {
@@ -35,9 +40,28 @@ def queries_with_sql() -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
+    """The comparison of each selected case, by its query, SQL and folder.
+
+    On small tables a query spends most of its time being planned on one core. So several run at once,
+    each in a session of its own.
+    """
+
+    def compare(query, sql: str, folder: str) -> None:
+        assert_matches_sql(query(sibling_session(spark), folder), folder, sql)
+
+    shared_folder(spark)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["query"], case["sql"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_sql(comparisons, data_dir, query, sql):
+    comparisons[query, sql, data_dir].result()
 
 
 def test_the_edge_cases_give_every_query_something_to_compare(edge_dir):

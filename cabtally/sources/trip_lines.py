@@ -21,7 +21,7 @@ from cabtally.functions.text import parse_decimal, parse_time
 from cabtally.operators.aggregates import Summary
 from cabtally.sources.screening import Screened, unreadable_line_error
 from cabtally.sources.text_files import skip_headers
-from cabtally.workspace import materialize
+from cabtally.workspace import store
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,8 @@ def summarize_lines(
     counts = has_fields(needed) & summary.wanted
     rejected = [F.when(~is_sound, F.col(name)).alias(name) for name in lines.columns]
     grouped = trips.where(~is_sound | summary.wanted).groupBy(*summary.keys, counts.alias("_counts"), *rejected)
-    groups = materialize(grouped.agg(*summary.aggregates))
+    # In a table of columns, whatever reads the summary again passes over the text of the rejected lines.
+    groups = store(grouped.agg(*summary.aggregates))
     return Screened(
         accepted=summary.finish(groups.where("_counts").drop("_counts", *lines.columns)),
         rejected=groups.where(F.isnotnull("line")).select(*lines.columns),

@@ -11,6 +11,7 @@ from cabtally.periods import USUAL_MONTH, USUAL_YEAR
 from cabtally.plans import demand, intake, locations, maps, quality
 from cabtally.plans.reports import distance_report, location_report
 from cabtally.sources.tables import read_table, read_trips
+from cabtally.sources.trip_lines import summarize_lines
 
 
 @pytest.fixture
@@ -49,6 +50,13 @@ def test_each_line_is_split_and_each_field_parsed_once(spark, small_dir, plan):
     assert (text.count("split("), text.count("RLIKE"), text.count("Exchange")) == (1, 5, 0)
 
 
+def test_a_summary_is_read_without_the_text_of_the_rejected_lines(spark, small_dir, settings, plan):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    report = location_report()
+    accepted, rejected = summarize_lines(read_table(spark, small_dir, "trip_lines"), report.summary, report.fields)
+    assert "line:string" in plan(rejected) and "line:string" not in plan(accepted)
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(trips, plan):
     assert "TakeOrderedAndProject" in plan(locations.top_locations(trips, USUAL_YEAR))
     assert "5, Partial" in plan(locations.top_locations_by_hour(trips, USUAL_YEAR))

@@ -3,7 +3,9 @@
 Two fingerprints differ in at least as many bits as their population counts do. That holds for each
 16-bit quarter too, so a tile holds fingerprints with the same four counts, and two tiles are compared
 only if those differ by no more than the radius in all. At radius 3 this skips about 96% of all pairs
-and loses no link. Copies share one fingerprint, and tasks emit spanning trees instead of all links.
+and loses no link. Within a task, large tiles are cut up further by the counts of single bytes, which
+skips over nine in ten of the pairs of two full tiles. Copies share one fingerprint, and tasks emit
+spanning trees instead of all links.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SHINGLE_SEED = 42
 TILE_SIZE = 65_536
 # So many pairs are compared in one step, which keeps the step within the processor's cache.
 PAIRS_PER_STEP = 2**16
+# Up to so many pairs, comparing two tiles is quicker than cutting them up.
+PAIRS_WORTH_A_CUT = 2**18
 LINKS_PER_FOREST = 2**19
 
 _QUARTERS = 4
@@ -133,13 +137,9 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
     links, held = [], 0
     for batch in batches:
         for left, right in zip(*(tiles.to_numpy(zero_copy_only=False) for tiles in batch.columns)):
-            rows = max(1, PAIRS_PER_STEP // len(right))
-            for start in range(0, len(left), rows):
-                differences = (left[start : start + rows, None] ^ right).view(np.uint64)
-                close = np.flatnonzero(np.bitwise_count(differences) <= radius)
-                if len(close):
-                    links.append(np.stack([left[start + close // len(right)], right[close % len(right)]]))
-                    held += len(close)
+            for found in tile_links(left, right, radius):
+                links.append(found)
+                held += found.shape[1]
                 if held >= LINKS_PER_FOREST:
                     yield from _spanning_forest(links)
                     links, held = [], 0
@@ -147,6 +147,43 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
         yield from _spanning_forest(links)
 
 
+def tile_links(visitor: np.ndarray, tile: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """All links between two tiles, as arrays with a row for each end."""
+    for left, right in parts_in_reach(visitor, tile, radius):
+        rows = max(1, PAIRS_PER_STEP // len(right))
+        for start in range(0, len(left), rows):
+            differences = (left[start : start + rows, None] ^ right).view(np.uint64)
+            close = np.flatnonzero(np.bitwise_count(differences) <= radius)
+            if len(close):
+                yield np.stack([left[start + close // len(right)], right[close % len(right)]])
+
+
+def parts_in_reach(
+    left: np.ndarray, right: np.ndarray, radius: int, quarter: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of parts of two tiles that hold each of their links once.
+
+    A quarter has the same count throughout a tile, so a cut by the count of its low byte fixes that
+    of its high byte too. The quarters before `quarter` have been cut already.
+    """
+    if quarter == _QUARTERS or len(left) * len(right) <= PAIRS_WORTH_A_CUT:
+        yield left, right
+        return
+    (lefts, left_counts), (rights, right_counts) = _cut(left, quarter), _cut(right, quarter)
+    least_distances = np.abs(left_counts[:, None] - right_counts).sum(axis=2)
+    for row, column in np.argwhere(least_distances <= radius).tolist():
+        yield from parts_in_reach(lefts[row], rights[column], radius, quarter + 1)
+
+
+def _cut(tile: np.ndarray, quarter: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """A tile's parts by the count of the quarter's low byte, and the counts that each part then shares."""
+    in_byte = np.bitwise_count((tile >> 16 * quarter).astype(np.uint8))
+    parts = [tile[in_byte == count] for count in np.flatnonzero(np.bincount(in_byte)).tolist()]
+    firsts = np.array([part[:1] for part in parts], "<i8")
+    fields = np.hstack([firsts.view(np.uint8)[:, : 2 * quarter + 2], firsts.view("<u2")[:, quarter + 1 :]])
+    return parts, np.bitwise_count(fields).astype(np.int8)
+
+
 def _spanning_forest(links: list[np.ndarray]) -> list[pa.RecordBatch]:
     node, neighbour = np.hstack(links)
     apart = node != neighbour

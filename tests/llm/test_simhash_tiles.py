@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabtally.llm import simhash
+from cabtally.operators.graphs import label_components
 
 QUARTER_VALUES = np.arange(2**16, dtype="<u2")
 
@@ -35,3 +37,12 @@ def test_few_pairs_of_full_tiles_are_compared():
     left, right = tile_of((8, 8, 8, 8), simhash.TILE_SIZE, seed=1), tile_of((9, 7, 8, 9), simhash.TILE_SIZE, seed=2)
     compared = sum(len(own) * len(other) for own, other in simhash.parts_in_reach(left, right, 3))
     assert compared < 0.05 * len(left) * len(right)
+
+
+def test_tiles_that_are_cut_in_tasks_give_the_components_of_all_links(spark):
+    sets_of_counts = [(4, 4, 4, 4), (4, 4, 4, 5), (3, 4, 5, 4)]
+    prints = np.concatenate([tile_of(counts, 2000, seed, 0xC3C3) for seed, counts in enumerate(sets_of_counts)])
+    rows, columns = np.nonzero(np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 3, 1))
+    expected = label_components(pa.table({"node": prints[rows], "neighbour": prints[columns]}))
+    links = simhash.close_links(spark.createDataFrame(pa.table({"fingerprint": prints})), radius=3)
+    assert len(expected) > 100 and label_components(links.toArrow()) == expected

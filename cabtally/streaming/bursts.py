@@ -7,21 +7,26 @@ bursts, and these are merged with the stored bursts near them.
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.places import LOCATION
 from cabtally.functions.times import DAY, EPOCH, MINUTE, seconds_since, time_after
-from cabtally.operators.aggregates import by_square, row_count, sums
+from cabtally.operators.aggregates import by_square, row_count
 from cabtally.operators.lookups import Lookup
+from cabtally.session import shuffle_partitions
 from cabtally.sinks.merging import Merge
 from cabtally.sinks.stored_table import last_commit
 from cabtally.sources.tables import watch_table
 from cabtally.streaming.live_table import LiveTable
 from cabtally.workspace import materialize, new_folder
 
+# A task holds its sorted pieces together with the sums that merge its bursts into the table. That is
+# many times their shuffled bytes, by which Spark would size the task.
+PIECES_PER_TASK = 500_000
+
 
 def burst_pieces(trips: DataFrame, gap: int) -> DataFrame:
     """The `first` and `last` second and the `pickups` of each location in each slot of `gap` seconds.
@@ -34,13 +39,34 @@ def burst_pieces(trips: DataFrame, gap: int) -> DataFrame:
     return by_square(timed, LOCATION, [F.floor(F.col("second") / gap).alias("slot")], figures).drop("slot")
 
 
+def spread_by_location(pieces: DataFrame, count: int) -> DataFrame:
+    """Deal out up to `count` pieces to as many tasks as keep each task small and the cores busy."""
+    spark = pieces.sparkSession
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return pieces.repartition(max(fewest, math.ceil(count / PIECES_PER_TASK)), "location")
+
+
 def join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
-    """Join each location's pieces that overlap or lie at most `gap` seconds apart."""
-    # The half second makes a distance of exactly `gap` an overlap, as times are whole seconds.
-    reach = F.make_interval(secs=F.col("last") - F.col("first") + (gap + Decimal("0.5")))
-    bursts = pieces.groupBy("location", F.session_window(F.timestamp_seconds("first"), reach))
-    joined = bursts.agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums("pickups"))
-    return joined.drop("session_window")
+    """Join each location's pieces that overlap or lie at most `gap` seconds apart.
+
+    One sorted pass keeps the pieces that end a burst, with their running totals. A burst is then what
+    lies between two such ends, so nothing is grouped.
+    """
+    in_time = Window.partitionBy("location").orderBy("first")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "earliest": F.min("first").over(so_far),
+        "reached": F.max("last").over(so_far),
+        "total": F.sum("pickups").over(so_far),
+        "next": F.lead("first").over(in_time),
+    }
+    ends = pieces.withColumns(running).where(F.isnull("next") | (F.col("next") > F.col("reached") + gap))
+    return ends.select(
+        "location",
+        F.coalesce(F.lag("next").over(in_time), "earliest").alias("first"),
+        F.col("reached").alias("last"),
+        (F.col("total") - F.lag("total", default=0).over(in_time)).alias("pickups"),
+    )
 
 
 class PickupBursts(LiveTable):
@@ -65,8 +91,13 @@ class PickupBursts(LiveTable):
         if self.table.partitions:
             pieces = materialize(pieces)
             nearby = materialize(self._bursts_near(pieces))
-        withdrawn = nearby.withColumn("pickups", -F.col("pickups"))
-        changes = join_pieces(nearby.unionByName(pieces), self.gap).unionByName(withdrawn)
+            added, stored = pieces.count(), nearby.count()
+        else:
+            # There are no more pieces than trips, and these are counted without a shuffle.
+            added, stored = rows.count(), 0
+        withdrawn = spread_by_location(nearby, stored).withColumn("pickups", -F.col("pickups"))
+        both = spread_by_location(nearby.unionByName(pieces), added + stored)
+        changes = join_pieces(both, self.gap).unionByName(withdrawn)
         self.table.append(changes, batch=batch, gap=self.gap, span_days=self.span_days)
 
     def present(self, stored: DataFrame) -> DataFrame:

Shuffle each batch of corrected weekday counts once

Symptom: stream_corrected_weekday_counts shuffled about five times the bytes that it read.
Evidence: On a 0.021 GB feed, whole messages were shuffled four times: grouped by trip alone, again with the stored trips, again for the trip store, and then range-sorted, which read one shuffle twice.
Fix: Pick each trip's latest message once, over new and stored messages together, and store the winners from the tasks that hold them, sorted within each file and in small pages so that look-ups stay narrow. TripStore.look_up now takes the messages and gathers their ids only if the store has rows. Nothing new is broadcast.
Effect: at 1 GB of input CPU 185 -> 191 s, shuffle 1.02 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 118 -> 84 MB; at 6 GB of input CPU 501 -> 310 s, shuffle 6.12 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB; with hot keys, at 1 GB of input CPU 178 -> 174 s, shuffle 1.02 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 118 -> 84 MB.

@@ -55,14 +55,16 @@ class TripStore:
             store.table.commit(store.table.read().unionByName(loaded, allowMissingColumns=True), [], regroup=False)
         return store
 
-    def merge(self, messages: DataFrame) -> None:
+    def merge(self, messages: DataFrame, one_per_trip: bool = False) -> None:
+        """Add `messages`. If they are `one_per_trip` already, they need no shuffle to be stored."""
         rows = messages.withColumn("was_loaded", F.lit(False)).select(*self.table.schema.names)
-        self.table.append(rows, sort=True)
+        self.table.append(rows, sort=True, is_merged=one_per_trip)
 
-    def look_up(self, wanted: Lookup) -> DataFrame:
-        """The stored rows of the `wanted` trip ids. The others are skipped or sifted out where they lie."""
+    def look_up(self, messages: DataFrame) -> DataFrame:
+        """The stored rows of the trips in `messages`. The others are skipped or sifted out where they lie."""
         if not self.table.partitions:
             return self.table.read()
+        wanted = Lookup(messages.select("trip_id").distinct(), ["trip_id"])
         return self.table.look_up(lambda rows: wanted.matching(rows.where(_near_ids(wanted.rows))))
 
     def read(self) -> DataFrame:

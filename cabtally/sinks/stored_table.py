@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabtally import paths
-from cabtally.session import no_rows, run_together
+from cabtally.session import default_settings, no_rows, run_together
 from cabtally.sinks.folders import replace_table
 from cabtally.sinks.merging import Merge
 
 # Layers are not worth merging until there are so many.
 FEWEST_LAYERS_TO_MERGE = 4
+# Where the keys of a layer's files overlap, a look-up reads a page of each, so these get a tenth of the usual rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 # For each partition, the version and the bytes of each layer, oldest first.
 Layers = Mapping[str, Sequence[Sequence[int]]]
@@ -109,17 +111,31 @@ class StoredTable:
             raise ValueError(f"rows fall in partitions that are not being replaced: {clashes}")
         self._publish(kept | written, ledger, properties)
 
-    def append(self, rows: DataFrame, ledger: DataFrame | None = None, sort: bool = False, **properties: Any) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        ledger: DataFrame | None = None,
+        sort: bool = False,
+        is_merged: bool = False,
+        **properties: Any,
+    ) -> None:
         """Merge `rows` into the table by writing them as a new layer, in order of their keys if `sort`.
 
         The new layer takes in any run of recent layers that has outgrown its oldest. So a row is
         rewritten only when its layer doubles, and the layers stay logarithmic in number.
+
+        Set `is_merged` if the merge rule would leave `rows` as they are. Unless layers are taken in,
+        each task then writes the rows that it holds, and `sort` orders each file by itself.
         """
         layers = self._layers()
         settled = {name: _settled_layers([size for _, size in own]) for name, own in layers.items()}
-        taken_in = self._read_layers({name: own[settled[name] :] for name, own in layers.items()})
-        merged = self.merge.of(taken_in.unionByName(rows))
-        written = self._write(merged.orderBy(*self.merge.keys) if sort else self._regrouped(merged), ledger)
+        taken_in = {name: own[settled[name] :] for name, own in layers.items()}
+        if is_merged and not any(taken_in.values()):
+            with default_settings(rows.sparkSession, SMALL_PAGES):
+                written = self._write(rows.sortWithinPartitions(*self.merge.keys) if sort else rows, ledger)
+        else:
+            merged = self.merge.of(self._read_layers(taken_in).unionByName(rows))
+            written = self._write(merged.orderBy(*self.merge.keys) if sort else self._regrouped(merged), ledger)
         kept = {name: own[: settled[name]] for name, own in layers.items()}
         stacked = {name: [*kept.get(name, []), *written.get(name, [])] for name in kept | written}
         self._publish({name: own for name, own in stacked.items() if own}, ledger, properties)

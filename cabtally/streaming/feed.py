@@ -84,8 +84,9 @@ class CorrectedWeekdayCounts(LiveTable):
     """Pickups and mean distance per month and weekday, counting each trip by its latest message.
 
     A `TripStore` remembers each trip's latest message. A micro-batch looks up only its own trips,
-    takes out what they added before and adds what they add now. Distances are summed as
-    `exact_parts`, so a withdrawn trip leaves no residue.
+    takes out what they added before and adds what they add now. Its messages are shuffled once,
+    together with the stored ones, and the winners serve both the counts and the store. Distances
+    are summed as `exact_parts`, so a withdrawn trip leaves no residue.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -97,18 +98,19 @@ class CorrectedWeekdayCounts(LiveTable):
         return TripStore(self.spark, f"{self.folder}/trips")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        trips = self.trips()
+        before = materialize(trips.look_up(rows).select(*rows.columns))
+        after = materialize(latest_messages(before.unionByName(rows)))
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         # The counts need the trips as they were. If a stop comes in between, the batch comes again,
         # and merging is harmless to repeat.
-        latest = materialize(latest_messages(rows))
-        super().process(latest, batch)
-        self.trips().merge(latest)
+        super().process(signed, batch)
+        trips.merge(after, one_per_trip=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        before = materialize(self.trips().look_up(Lookup(rows.select("trip_id"), ["trip_id"])).select(*rows.columns))
-        after = latest_messages(before.unionByName(rows))
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        """Add the trips whose `sign` is 1 to the counts, and withdraw those whose `sign` is -1."""
         sign, (exponent, units) = F.col("sign"), exact_parts(finite_distance())
-        changes = signed.dropna(subset="pickup_ts").select(
+        changes = rows.dropna(subset="pickup_ts").select(
             month_start().alias("pickup_month"),
             weekday_name().alias("weekday"),
             exponent.alias("exponent"),

@@ -6,13 +6,17 @@ only if those differ by no more than the radius in all. At radius 3 this skips a
 and loses no link. Within a task, large tiles are cut up further by the counts of single bytes, which
 skips over nine in ten of the pairs of two full tiles. Copies share one fingerprint, and tasks emit
 spanning trees instead of all links.
+
+Tiles of the whole corpus would grow with it, and their pairs with its square. So they are formed within
+lots, whose number grows instead. Linked fingerprints agree on one of any radius + 1 separate bands of
+bits, so with a lot for each of its bands a fingerprint still meets all that it links to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice, product, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, islice, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cabtally.llm.batches import bound_batches, per_batch
+from cabtally.llm.batches import bound_batches, offsets_of, per_batch
 from cabtally.llm.columns import document_key, spare_name, valid_text
 from cabtally.llm.tables import read_documents
 from cabtally.operators.graphs import connected_components, label_components
@@ -29,10 +33,14 @@ from cabtally.workspace import store
 
 SHINGLE_SEED = 42
 TILE_SIZE = 65_536
+# The values of a band are dealt into shares of about so many fingerprints.
+SHARE_SIZE = 2**15
 # So many pairs are compared in one step, which keeps the step within the processor's cache.
 PAIRS_PER_STEP = 2**16
 # Up to so many pairs, comparing two tiles is quicker than cutting them up.
 PAIRS_WORTH_A_CUT = 2**18
+# Comparing a small tile costs less than the call that does it, so up to so many neighbours share one.
+TILES_PER_RUN = 16
 LINKS_PER_FOREST = 2**19
 
 _QUARTERS = 4
@@ -86,21 +94,14 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if radius < 0:
         raise ValueError(f"the radius must not be negative, but is {radius}")
     bound_batches(fingerprints.sparkSession)
-    quarters = (F.shiftright("fingerprint", 16 * place).bitwiseAND(0xFFFF) for place in range(_QUARTERS))
-    counted = fingerprints.select("fingerprint", _number(map(F.bit_count, quarters)).alias("counts"))
-    # One row for each of at most 17 ** 4 sets of counts. A crowded set is split into several tiles.
-    splits = F.broadcast(counted.groupBy("counts").agg(F.ceil(F.count("*") / TILE_SIZE).alias("parts")))
-    placed = counted.join(splits, "counts").withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    tiles = store(placed.groupBy("counts", "part", "parts").agg(F.collect_list("fingerprint").alias("tile")))
-
-    reached = F.explode(F.lit(_shifts(radius))).alias("shift")
-    visitors = tiles.select("counts", F.col("part").alias("own_part"), F.col("tile").alias("visitor"), reached)
-    visitors = (
-        visitors.withColumn("counts", F.col("counts") + F.col("shift"))
-        .join(F.broadcast(tiles.where("part = 0").select("counts", "parts")), "counts")
-        .withColumn("part", F.expr("explode(sequence(if(shift = 0, own_part, 0), parts - 1))"))
-    )
-    pairs = visitors.join(tiles.hint("shuffle_hash"), ["counts", "part"]).select("visitor", "tile")
+    lots = _deal_into_lots(fingerprints, radius)
+    split = lots.where("parts > 1")
+    earlier_part = F.expr("explode(sequence(0, part - 1))").alias("part")
+    visitors = split.where("part > 0").select("lot", earlier_part, F.col("members").alias("visitors"))
+    across = visitors.join(split.hint("shuffle_hash"), ["lot", "part"])
+    # Shifts lead one way only, so two parts of a lot each visit the other.
+    both_ways = across.selectExpr("stack(2, visitors, members, members, visitors) AS (visitors, members)")
+    pairs = lots.select(F.col("members").alias("visitors"), "members").union(both_ways)
     # A task that is run again may pick other trees, and parts of two trees need not connect. So each is stored whole.
     return store(pairs.mapInArrow(partial(_link_tiles, radius=radius), "node bigint, neighbour bigint"))
 
@@ -114,6 +115,32 @@ def _components(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataF
     return prints, store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
+def _deal_into_lots(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """The `members` of each `part` of each `lot`. Only a lot too crowded for one tile has several `parts`."""
+    shares = fingerprints.count() // SHARE_SIZE + 1
+    bands = (F.col("fingerprint").bitwiseAND(mask) for mask in _band_masks(radius))
+    # A share has a lot for each population count of its band, which makes for fewer pairs of tiles.
+    lots = [_number((band, F.bit_count(bits), F.pmod(F.xxhash64(bits), shares))) for band, bits in enumerate(bands)]
+    sizes = fingerprints.select(F.explode(F.array(lots)).alias("lot")).groupBy("lot").count()
+    # Usually no row, and never more than the bands have values.
+    crowded = sizes.select("lot", F.ceil(F.col("count") / TILE_SIZE).alias("parts")).where("parts > 1")
+    # With one band to a task, no task sorts more rows than it reads.
+    dealt = reduce(DataFrame.union, (fingerprints.select("fingerprint", lot.alias("lot")) for lot in lots))
+    placed = dealt.join(F.broadcast(crowded), "lot", "left").fillna({"parts": 1})
+    part = F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")
+    return store(placed.groupBy("lot", part, "parts").agg(F.collect_list("fingerprint").alias("members")))
+
+
+def _band_masks(radius: int) -> list[int]:
+    """Masks under at least one of which any two fingerprints within `radius` are equal."""
+    bands = radius + 1
+    if bands >= 2 ** (64 / bands):
+        # Such narrow bands would repeat more pairs than they keep apart.
+        return [0]
+    edges = (64 * band // bands for band in range(bands + 1))
+    return np.array([2**high - 2**low for low, high in pairwise(edges)], np.uint64).astype(np.int64).tolist()
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
@@ -122,7 +149,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _number(digits: Iterator[Column] | tuple[int, ...]) -> Column | int:
+def _number(digits: Iterable[Column | np.ndarray | int]) -> Column | np.ndarray | int:
     return sum(digit * _BASE**place for place, digit in enumerate(digits))
 
 
@@ -135,18 +162,53 @@ def _shifts(radius: int) -> list[int]:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     links, held = [], 0
-    for batch in batches:
-        for left, right in zip(*(tiles.to_numpy(zero_copy_only=False) for tiles in batch.columns)):
-            for found in tile_links(left, right, radius):
-                links.append(found)
-                held += found.shape[1]
-                if held >= LINKS_PER_FOREST:
-                    yield from _spanning_forest(links)
-                    links, held = [], 0
+    for visitor, tile in tiles_in_reach(batches, radius):
+        for found in tile_links(visitor, tile, radius):
+            links.append(found)
+            held += found.shape[1]
+            if held >= LINKS_PER_FOREST:
+                yield from _spanning_forest(links)
+                links, held = [], 0
     if links:
         yield from _spanning_forest(links)
 
 
+def tiles_in_reach(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tiles of each row's visitors with those tiles of its members that population counts cannot rule out."""
+    shifts = np.array(_shifts(radius))
+    for batch in batches:
+        for visitors, members in zip(*(map(_tiles, lots.to_numpy(zero_copy_only=False)) for lots in batch.columns)):
+            for run in batched(visitors.items(), TILES_PER_RUN):
+                yield from _visits(run, members, shifts)
+
+
+def _tiles(prints: np.ndarray) -> dict[int, np.ndarray]:
+    """Fingerprints by their `counts`, in ascending order of those."""
+    quarters = ((prints >> 16 * place) & 0xFFFF for place in range(_QUARTERS))
+    counts = _number(np.bitwise_count(quarter).astype(np.int64) for quarter in quarters)
+    found, sizes = np.unique(counts, return_counts=True)
+    ordered, bounds = prints[np.argsort(counts)], pairwise(offsets_of(sizes).tolist())
+    return {key: ordered[start:end] for key, (start, end) in zip(found.tolist(), bounds)}
+
+
+def _visits(
+    run: Sequence[tuple[int, np.ndarray]], members: dict[int, np.ndarray], shifts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A run of neighbouring tiles with the tiles of `members` that they reach, in one go if these are small."""
+    counts, tiles = zip(*run)
+    reached = [members[key] for key in members.keys() & np.add.outer(counts, shifts).ravel().tolist()]
+    if not reached:
+        return
+    # Tiles of different counts may be put together only as long as they are too small to be cut up.
+    if sum(map(len, tiles)) * sum(map(len, reached)) <= PAIRS_WORTH_A_CUT:
+        yield np.concatenate(tiles), np.concatenate(reached)
+    elif len(run) == 1:
+        yield from product(tiles, reached)
+    else:
+        yield from _visits(run[: len(run) // 2], members, shifts)
+        yield from _visits(run[len(run) // 2 :], members, shifts)
+
+
 def tile_links(visitor: np.ndarray, tile: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     """All links between two tiles, as arrays with a row for each end."""
     for left, right in parts_in_reach(visitor, tile, radius):

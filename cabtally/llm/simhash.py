@@ -73,8 +73,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     An empty table gives no rows.
     """
     prints, components = _components(docs, shingle_words, radius)
-    names = components.groupBy("component").agg(F.min("first.id").alias("component_id"))
-    named = spread_join(components.select("fingerprint", "component"), names, ["component"])
+    linked = components.where("is_linked")
+    names = linked.groupBy("component").agg(F.min("first.id").alias("component_id"))
+    grouped = spread_join(linked.select("fingerprint", "component"), names, ["component"]).drop("component")
+    # A fingerprint without links is a component by itself, and needs no shuffle to be named.
+    alone = components.where("NOT is_linked").select("fingerprint", F.col("first.id").alias("component_id"))
+    named = grouped.unionByName(alone)
     members = prints.select(F.col("key.id").alias("doc_id"), "fingerprint")
     return spread_join(members, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
@@ -107,11 +111,12 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key` and `fingerprint`; and each fingerprint's `first` key and `component`."""
+    """Each row's `key` and `fingerprint`; and each fingerprint's `first` key, `component` and `is_linked`."""
     prints = store(with_fingerprint(docs, shingle_words).select(document_key().alias("key"), "fingerprint"))
     distinct = store(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    linked = connected_components(close_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(linked, "fingerprint", "left")
+    # Once stored, these are planned by their true size, so a few links do not make all fingerprints move.
+    linked = store(connected_components(close_links(distinct, radius))).withColumnRenamed("node", "fingerprint")
+    labelled = distinct.join(linked, "fingerprint", "left").withColumn("is_linked", F.isnotnull("component"))
     return prints, store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 

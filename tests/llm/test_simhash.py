@@ -81,3 +81,16 @@ def test_dropping_shuffles_the_texts_once(spark, small_dir, many_tasks):
     kept = simhash.drop_near_duplicates(docs)
     # The texts, and the keepers once by group and once by key.
     assert len(shuffles_of(kept)) == 3 and kept.columns == docs.columns
+
+
+def test_fingerprints_without_links_are_named_without_a_shuffle(spark, many_tasks):
+    # Made-up texts: one-word ones that link to nothing, two long near copies, a repeated row and null ids.
+    long = " ".join(f"w{number}" for number in range(1_000))
+    longer = (f"{long} x{number}" for number in range(100))
+    near = next(text for text in longer if 0 < (plain_fingerprint(text) ^ plain_fingerprint(long)).bit_count() <= 3)
+    rows = [*((doc, f"w{doc}") for doc in range(200)), (7, "w7"), (None, "w8"), (None, None), (None, long), (300, near)]
+    groups = simhash.near_duplicate_groups(documents(spark, rows))
+    # Only the two sides of the join that gives each row its name.
+    assert sum(shuffled >= 200 for shuffled in shuffles_of(groups)) == 2
+    expected = zip([doc for doc, _ in rows], [*range(200), 7, 8, None, 300, 300])
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
